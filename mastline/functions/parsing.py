@@ -1,0 +1,64 @@
+"""Reading numbers and dates out of the text that the sources publish.
+
+Each parser first matches the whole text against its format. That keeps out what Java would accept and the
+format does not, such as `97d`, and spares Spark an exception for every bad value. None depends on ANSI mode.
+"""
+
+from mastline.functions.text import literal
+
+DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+INFERRED_TYPES = ("bigint", "double", "string")
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'^\s*+(?:{pattern})\s*+\z'"
+
+
+def parse_result(value: str) -> str:
+    """A decimal-comma number as a double: `98,5` is 98.5, while `1.234,5` and `98,5%` are null."""
+    text = f"replace(CAST({value} AS STRING), ',', '.')"
+    is_number = _matches(text, f"{DECIMAL_NUMBER}|(?i:nan|[+-]?inf(?:inity)?)")
+    return f"CASE WHEN {is_number} THEN try_cast({text} AS DOUBLE) END"
+
+
+def parse_count(value: str, sql_type: str = "INT") -> str:
+    """A whole number, or null for junk and overflow.
+
+    Text is rounded half away from zero, so `108.5` is 109. A floating-point column is rounded half to even.
+    Catalyst folds `typeof`, so only the branch for the column's type is left in the plan.
+    """
+    text = f"CAST({value} AS STRING)"
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""CASE
+        WHEN typeof({value}) IN ('tinyint', 'smallint', 'int', 'bigint') THEN try_cast({value} AS {sql_type})
+        WHEN typeof({value}) IN ('float', 'double') THEN try_cast(rint(try_cast({value} AS DOUBLE)) AS {sql_type})
+        WHEN {_matches(text, r"\d++")} THEN try_cast({text} AS {sql_type})
+        WHEN {_matches(text, DECIMAL_NUMBER)} THEN CASE
+            WHEN {magnitude} < 0.1 THEN 0
+            WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS {sql_type})
+        END
+    END"""
+
+
+def strict_integer(column: str, sql_type: str = "INT") -> str:
+    """A key column as an integer. A value that is no number fails the query rather than losing its row."""
+    complaint = f"raise_error(concat({literal(f'{column} is not a valid {sql_type}: ')}, CAST({column} AS STRING)))"
+    return f"""CASE
+        WHEN typeof({column}) IN ('int', '{sql_type.lower()}') THEN CAST({column} AS {sql_type})
+        WHEN {column} IS NOT NULL THEN coalesce({parse_count(column, sql_type)}, {complaint})
+    END"""
+
+
+def parse_date(text: str) -> str:
+    """A day/month/year date with optional leading zeros, or null if it is impossible or written otherwise."""
+    digits = rf"regexp_extract({text}, r'^\s*+(\d\d?/\d\d?/(?=0*[1-9])\d\d?\d?\d?)\s*+\z', 1)"
+    return f"try_to_date(nullif({digits}, ''), 'd/M/y')"
+
+
+def type_rank(text: str) -> str:
+    """The index in `INFERRED_TYPES` of the narrowest type that holds the text as written, padding and all."""
+    return rf"""CASE
+        WHEN {text} RLIKE r'^-?\d++\z' AND try_cast({text} AS BIGINT) IS NOT NULL THEN 0
+        WHEN {text} RLIKE r'^{DECIMAL_NUMBER}\z' THEN 1
+        WHEN {text} IS NOT NULL THEN 2
+    END"""
