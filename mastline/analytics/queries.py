@@ -132,7 +132,7 @@ def carrier_adjusted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per city and generation, and estimate states and the nation from the stored sketches."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
     warehouse.replace_table(STATION_SKETCHES, estimates.station_sketches(data.licences, data.cities))
     return estimates.estimate_stations(warehouse.table(STATION_SKETCHES))
 

@@ -48,7 +48,7 @@ class Dataset:
 
     def warehouse(self, sources: Iterable[Source] = specs.SOURCES) -> Warehouse:
         """A new warehouse in the shared folder whose raw tables are this folder's, read in place."""
-        warehouse = Warehouse.scratch(self.spark)
+        warehouse = Warehouse(self.spark)
         for source in sources:
             warehouse.register(source.table, self.path(source.name))
         return warehouse

@@ -23,8 +23,13 @@ def literals(values: Iterable[str | int]) -> str:
 
 
 def trimmed(text: str) -> str:
-    """The text without outer space separators. Spark's own `trim` would keep no-break spaces."""
-    return f"btrim({text}, '{SPACES}')"
+    """The text without outer space separators. Spark's own `trim` would keep no-break spaces.
+
+    Most labels begin and end with a visible ASCII character. Comparing two bytes spares them the search
+    through all spaces, which costs more than reading the column.
+    """
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return f"if({is_bare}, {text}, btrim({text}, '{SPACES}'))"
 
 
 def cleaned(text: str) -> str:

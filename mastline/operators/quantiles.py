@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mastline.operators.ordering import in_pieces
 from mastline.operators.relational import aggregate, join_null_safe
-from mastline.sources.storage import materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **shares: float) -> DataFrame:
@@ -18,7 +17,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **share
     """
     group = ", ".join(keys)
     counted = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], copies="count(*)")
-    ranged = materialize(counted.repartitionByRange(*keys, value).withColumn("piece", F.spark_partition_id()))
+    ranged = in_pieces(counted, [*keys, value])
 
     places = {name: f"({share}D * (size - 1))" for name, share in shares.items()}
     pieces = aggregate(ranged, [*keys, "piece"], length="sum(copies)").selectExpr(

@@ -2,11 +2,13 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions.text import literal
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the keys and compute each named SQL aggregate."""
@@ -18,6 +20,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all parts, with the name of their part in a new first column."""
+    return union_all(rows.selectExpr(f"{literal(name)} AS {column}", "*") for name, rows in parts.items())
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, in which one key may be very frequent, to a dimension that may be of any size.
 

@@ -52,7 +52,7 @@ def ingest_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_raw_tables(spark: SparkSession, data_dir: str, location: str | None = None, refresh: bool = False) -> DataFrame:
     """Load all four raw tables, into the warehouse at `location` if one is given, and report on each."""
-    warehouse = Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, location)
     return report_frame(spark, collect(warehouse, Dataset(spark, data_dir).archives, refresh))
 
 
@@ -136,16 +136,16 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything from the landed archives and summarise each table and view."""
-    return build(Warehouse.scratch(spark), Dataset(spark, data_dir).archives).objects(spark)
+    return build(Warehouse(spark), Dataset(spark, data_dir).archives).objects(spark)
 
 
 def build_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the landed archives, holding back marts whose inputs fail, and give each model's status."""
-    return build(Warehouse.scratch(spark), Dataset(spark, data_dir).archives, gated=True).statuses(spark)
+    return build(Warehouse(spark), Dataset(spark, data_dir).archives, gated=True).statuses(spark)
 
 
 def _ingest(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     collect(warehouse, Dataset(spark, data_dir).archives, sources=[source])
     return warehouse.table(source.table).select("archive_id", *source.columns)
 

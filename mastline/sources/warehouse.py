@@ -40,17 +40,13 @@ def column_types(schema: StructType) -> dict[str, str]:
 class Warehouse:
     """The tables under one location. Names are qualified, such as `raw.estacoes_smp`."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        """Open the warehouse at a location, or without one start an empty one in the cluster's shared folder."""
         self.spark = spark
-        self.location = storage.absolute(spark, location)
+        self.location = storage.absolute(spark, location or storage.new_folder(spark, "warehouse"))
         self._attached: dict[str, tuple[int, Layout]] = {}
         self._schemas: set[str] = set()
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder, for a one-off job."""
-        return cls(spark, storage.new_folder(spark, "warehouse"))
-
     def has_table(self, name: str) -> bool:
         """Whether the table was ever stored here. If so, it is in the catalog afterwards."""
         return self._layout(name) is not None
@@ -88,9 +84,7 @@ class Warehouse:
         self._switch_partitions(name, Layout(columns, partition_by=LOAD_ID, partitions={load_id: folder}), set())
 
     def partitions_like(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """The stored rows of just those partitions that `rows` has values of; none if there is no table yet."""
-        if not self.has_table(name):
-            return storage.small_table(self.spark, [], rows.schema)
+        """The stored rows of just those partitions that `rows` has values of."""
         values = [row[0] for row in rows.select(partition_by).distinct().collect()]
         return self.table(name).where(F.col(partition_by).isin(values))
 
