@@ -1,10 +1,12 @@
 """Looking back along an order: at the previous row, and at the value in force at a point in time."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions.text import literals
 from mastline.operators.relational import aggregate, join_null_safe, union_all
 from mastline.sources.storage import materialize
 
@@ -14,6 +16,15 @@ def in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, without the single task that a window over the whole table would take."""
+    pieces = in_pieces(rows, order)
+    sizes = dict(pieces.groupBy("piece").count().collect())
+    starts = itertools.accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=0)
+    within = f"row_number() OVER (PARTITION BY piece ORDER BY {', '.join(order)})"
+    return pieces.selectExpr(*rows.columns, f"bigint(array({literals(starts)})[piece]) + {within} AS {name}")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the group's preceding row as the struct `previous`, for groups of any size. `order` has no ties.
 

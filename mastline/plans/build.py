@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastline.operators.checks import compare_latest
 from mastline.plans import models
 from mastline.plans.collect import LoadedTable, collect
+from mastline.plans.conversion import BY_ARCHIVE
 from mastline.plans.models import MARTS, MODELS, STAGING, Model
 from mastline.plans.quality import QualityReport, run_checks
 from mastline.rules import DEFAULT_RULES, Rules
@@ -52,14 +54,19 @@ class Build:
 
 
 def build(
-    warehouse: Warehouse, archives: DataFrame, refresh: bool = False, gated: bool = False, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    archives: DataFrame,
+    refresh: bool = False,
+    gated: bool = False,
+    rules: Rules = DEFAULT_RULES,
+    key: Sequence[str] = BY_ARCHIVE,
 ) -> Build:
     """Build the whole warehouse from landed archives, and store the check report as `analytics.check_results`.
 
     Failed checks stop nothing, unless `gated` is set: staging is then checked first, and a mart whose inputs
     fail keeps its earlier version. Every step replaces its output whole, so a stopped build is simply rerun.
     """
-    loaded = collect(warehouse, archives, refresh)
+    loaded = collect(warehouse, archives, refresh, key=key)
     if gated:
         models.publish(warehouse, STAGING, rules)
         quality = check_published(warehouse, STAGING)
@@ -80,6 +87,12 @@ def check_published(warehouse: Warehouse, checked: Sequence[Model] = MODELS) ->
     return run_checks({name: warehouse.spark.table(table) for name, table in names.items()}, checked)
 
 
+def mart_freshness(warehouse: Warehouse) -> DataFrame:
+    """The latest period of the stored indicator mart and of the current raw data, and whether they agree."""
+    mart, staged = (warehouse.spark.table(model.table) for model in (models.INDICATOR_MART, models.INDICATORS))
+    return compare_latest(mart, staged, "mesdatper")
+
+
 def _blockers(mart: Model, quality: QualityReport) -> list[str]:
     """The marts are released together with their geography, so both dimensions gate each of them."""
     gates = {*mart.inputs, models.MUNICIPALITIES, models.AREA_CODES}

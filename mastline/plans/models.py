@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions.text import literal
 from mastline.operators.checks import LATEST_PERIOD, UNIQUE, Check, not_null
+from mastline.operators.relational import labelled_union
 from mastline.plans import marts, staging
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources import specs
@@ -143,6 +145,17 @@ def read(warehouse: Warehouse, model: Model) -> DataFrame:
     return model.sorted(warehouse.table(model.table)) if model.partition_by else warehouse.spark.table(model.table)
 
 
+def describe(warehouse: Warehouse) -> DataFrame:
+    """What a user finds under each model's name: a view or a table, its number of rows and its columns."""
+
+    def described(model: Model) -> DataFrame:
+        rows = warehouse.spark.table(model.table)
+        columns = literal(",".join(sorted(rows.columns)))
+        return rows.selectExpr(f"'{model.materialized}' AS materialized", "count(*) AS row_count", f"{columns} AS column_names")
+
+    return labelled_union("model", {model.name: described(model) for model in MODELS})
+
+
 def lineage(model: Model) -> list[Model]:
     """The models that this one needs, and itself, in an order in which they can be built."""
     return [*(needed for needed in model.inputs if isinstance(needed, Model)), model]

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.dataset import Dataset
-from mastline.functions.text import literal
-from mastline.operators.relational import union_all
 from mastline.plans import models, quality
 from mastline.plans.build import build
 from mastline.plans.collect import collect, report_frame
@@ -98,18 +96,9 @@ def indicator_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eight models and describe what a user finds under each name."""
-    models.publish(Dataset(spark, data_dir).warehouse())
-
-    def described(model: Model) -> DataFrame:
-        rows = spark.table(model.table)
-        return rows.selectExpr(
-            f"{literal(model.name)} AS model",
-            f"{literal(model.materialized)} AS materialized",
-            "count(*) AS row_count",
-            f"{literal(','.join(sorted(rows.columns)))} AS column_names",
-        )
-
-    return union_all(map(described, MODELS))
+    warehouse = Dataset(spark, data_dir).warehouse()
+    models.publish(warehouse)
+    return models.describe(warehouse)
 
 
 def query_published_models(spark: SparkSession, data_dir: str, sql: str = STATE_OVERVIEW) -> DataFrame:
