@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from mastline.functions.parsing import INFERRED_TYPES, type_rank
 from mastline.functions.text import literals
 from mastline.operators.ordering import with_previous
-from mastline.operators.relational import aggregate
+from mastline.operators.relational import aggregate, union_all
 from mastline.sources import delimited
 from mastline.sources.archives import accepted_only, cells, of_sources, per_source
 from mastline.sources.specs import CSV_SOURCES, FACT_SOURCES, Source
@@ -46,7 +46,8 @@ def inferred_types(blocks: DataFrame, verdicts: DataFrame, sources: Sequence[Sou
     A record's place in its file is its place in its block plus the sizes of the blocks before, so no task
     has to number a whole file.
     """
-    blocks = accepted_only(of_sources(blocks, sources), verdicts).where("text IS NOT NULL")
+    headers = of_sources(blocks, sources).where("block = 0")
+    blocks = of_sources(blocks, sources).where("block > 0")
     sizes = blocks.selectExpr("archive_id", "block", "source_name", f"size({delimited.records('text')}) AS records")
     earlier = "sum(records) OVER (PARTITION BY archive_id ORDER BY block) - records"
     sample = per_source(sources, lambda source: source.inference_sample)
@@ -58,7 +59,8 @@ def inferred_types(blocks: DataFrame, verdicts: DataFrame, sources: Sequence[Sou
         "record_index < room AS sampled",
         f"if({_is_token(sources)}, NULL, {type_rank('value')}) AS rank",
     )
-    tallies = aggregate(values, values.columns, values="count(rank)")
+    every_column = headers.selectExpr("archive_id", "explode(columns) AS column_name")
+    tallies = accepted_only(union_all([aggregate(values, values.columns, values="count(rank)"), every_column]), verdicts)
     widest = "max(if(sampled, rank, NULL)) OVER (PARTITION BY archive_id, column_name)"
     return aggregate(
         tallies.selectExpr("*", f"coalesce({widest}, {len(INFERRED_TYPES) - 1}) AS inferred"),

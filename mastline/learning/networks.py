@@ -60,7 +60,7 @@ def quality_segments(readings: DataFrame, segments: int = 4, starts: int = 4) ->
     means = {name.lower(): f"avg(valor) FILTER (WHERE indicador = '{name}')" for name in INDICATORS}
     networks = materialize(aggregate(readings, NETWORK, **means).dropna())
     count, *moments = networks.selectExpr("count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in means)).first()
-    if not count:
+    if not count or all(spread < 1e-9 for _, spread in moments):
         return networks.selectExpr("*", "0 AS segment", "0D AS distance")
 
     # Seeding looks at partitions and their order. Fixing both, and rounding away the last digits of the

@@ -47,7 +47,7 @@ def _solve_directly(centred: DataFrame) -> DataFrame:
 
         rows = system[system.weight.isna()].set_index("subject")
         coupled = system[system.weight.notna()]
-        matrix = np.diag(rows.contexts.to_numpy(float))
+        matrix = np.diag(rows.contexts.to_numpy(float) + 1)
         matrix[rows.index.get_indexer(coupled.subject), rows.index.get_indexer(coupled.partner)] -= coupled.weight
         return rows.assign(effect=np.linalg.solve(matrix, rows.value)).reset_index()[["problem", "subject", "effect"]]
 

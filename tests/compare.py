@@ -23,16 +23,20 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with Spark's names for their types, and the rows of an equivalent statement."""
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        result = connection.sql(statement(name))
+        result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
 

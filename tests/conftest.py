@@ -57,3 +57,15 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Keep small data in many partitions and out of broadcasts, so that it takes the paths of large data."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

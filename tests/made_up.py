@@ -45,6 +45,13 @@ def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema((column, kinds.get(column, pa.string())) for column in COLUMNS[name]))
 
 
+def typed(column: str, text: str | None) -> int | str | None:
+    """A decoded field in its column's type, as far as the models read that column."""
+    if column in _TYPES[pa.float64()].split() or column == "azimute" or text is None:
+        return None
+    return int(text) if column in (_TYPES[pa.int64()] + " " + _TYPES[pa.int32()]).split() else text
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all input tables, empty where `tables` has no rows, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
