@@ -1,53 +1,69 @@
 """Stations and quality side by side, and carriers compared on equal terms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mastline.analytics.stations import network_sizes
 from mastline.operators.effects import adjusted_means
-from mastline.operators.relational import aggregate
-from mastline.plans.entities import NETWORK, series_means
+from mastline.operators.relational import first_per_group
+from mastline.plans.entities import NETWORK, readings, series_means
 
+# Spans and correlations below this are rounding noise.
+_NEGLIGIBLE = 1e-9
 
-def city_scorecard(licences: DataFrame, readings: DataFrame) -> DataFrame:
+
+def city_scorecard(licences: DataFrame, reports: DataFrame) -> DataFrame:
     """Each carrier's stations and weakest latest indicator per municipality, and which side is missing."""
-    months = aggregate(readings, [*NETWORK, "mesdatper"], indicators="count(*)", weakest="min(struct(valor, indicador))")
-    latest = aggregate(months, NETWORK, report="max(struct(mesdatper, indicators, weakest))")
-    presence = "CASE WHEN report IS NULL THEN 'stations_only' WHEN stations IS NULL THEN 'quality_only' ELSE 'both' END"
-    return network_sizes(licences).join(latest, list(NETWORK), "full").selectExpr(
-        *NETWORK,
-        f"{presence} AS presence",
-        "coalesce(stations, 0) AS stations",
-        "coalesce(stations_5g, 0) AS stations_5g",
-        "report.mesdatper AS latest_period",
-        "CAST(report.indicators AS INT) AS indicators",
-        "report.weakest.indicador AS weakest_indicator",
-        "report.weakest.valor AS weakest_value",
+    latest = (
+        readings(first_per_group(reports, NETWORK, [F.desc("mesdatper")]))
+        .groupBy(NETWORK)
+        .agg(
+            F.max("mesdatper").alias("latest_period"),
+            F.count("*").cast("int").alias("indicators"),
+            F.min(F.struct("valor", "indicador")).alias("weakest"),
+        )
+    )
+    presence = F.when(F.isnull("weakest"), "stations_only").when(F.isnull("stations"), "quality_only").otherwise("both")
+    return (
+        network_sizes(licences)
+        .join(latest, NETWORK, "full")
+        .select(
+            *NETWORK,
+            presence.alias("presence"),
+            F.zeroifnull("stations").alias("stations"),
+            F.zeroifnull("stations_5g").alias("stations_5g"),
+            "latest_period",
+            "indicators",
+            F.col("weakest.indicador").alias("weakest_indicator"),
+            F.col("weakest.valor").alias("weakest_value"),
+        )
     )
 
 
-def quality_station_correlation(licences: DataFrame, readings: DataFrame) -> DataFrame:
+def quality_station_correlation(licences: DataFrame, reports: DataFrame) -> DataFrame:
     """Per carrier and indicator, how a city's quality correlates with its network's log size and 5G share."""
-    networks = network_sizes(licences).selectExpr(*NETWORK, "ln(stations) AS size", "stations_5g / stations AS share_5g")
-
-    def correlation(other: str) -> str:
-        defined = f"count(*) >= 3 AND least(max(quality) - min(quality), max({other}) - min({other})) >= 1e-9"
-        pearson = f"covar_pop(quality, {other}) / (stddev_pop(quality) * stddev_pop({other}))"
-        return f"CASE WHEN {defined} THEN if(abs({pearson}) < 1e-9, 0, {pearson}) END"
-
-    return aggregate(
-        series_means(readings).join(networks, list(NETWORK)),
-        ["prestadora", "indicador"],
-        cities="count(*)",
-        corr_size=correlation("size"),
-        corr_5g=correlation("share_5g"),
+    quality, stations = F.col("quality"), F.col("stations")
+    return (
+        series_means(reports)
+        .join(network_sizes(licences), NETWORK)
+        .groupBy("prestadora", "indicador")
+        .agg(
+            F.count("*").alias("cities"),
+            _correlation(quality, F.log(stations)).alias("corr_size"),
+            _correlation(quality, F.col("stations_5g") / stations).alias("corr_5g"),
+        )
     )
 
 
-def carrier_adjusted_quality(readings: DataFrame) -> DataFrame:
+def carrier_adjusted_quality(reports: DataFrame) -> DataFrame:
     """Each carrier's mean per indicator, as it is and with the effect of the cities that it serves taken out."""
-    observations = series_means(readings).selectExpr(
-        "indicador AS problem", "prestadora AS subject", "codigo_ibge AS context", "quality AS value"
-    )
-    return adjusted_means(observations).selectExpr(
-        "problem AS indicador", "subject AS prestadora", "contexts AS cities", "raw_mean", "adjusted_mean"
-    )
+    roles = {"indicador": "problem", "prestadora": "subject", "codigo_ibge": "context", "quality": "value"}
+    fitted = adjusted_means(series_means(reports).withColumnsRenamed(roles))
+    return fitted.withColumnsRenamed({"problem": "indicador", "subject": "prestadora", "contexts": "cities"})
+
+
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation, or null with fewer than three points or a constant variable."""
+    is_defined = (F.count("*") >= 3) & (F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)) >= _NEGLIGIBLE)
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(is_defined, F.when(F.abs(pearson) < _NEGLIGIBLE, 0).otherwise(pearson))

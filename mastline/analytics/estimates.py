@@ -3,42 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate, join_null_safe, lookup, top_per_group
-from mastline.plans.entities import STATION, per_station
+from mastline.operators.relational import join_null_safe, lookup, top_per_group
+from mastline.plans.entities import STATION, per_station, readings
 from mastline.rules import GENERATIONS
 from mastline.sources.storage import materialize
 
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
 
 def station_sketches(licences: DataFrame, cities: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the distinct stations per city and generation, with the city's state."""
-    sketch = f"hll_sketch_agg(xxhash64(prestadora, numero_estacao), {SKETCH_BITS})"
-    sketches = aggregate(_countable(licences), ["cod_ibge", "geracao"], sketch=sketch)
-    return sketches.join(cities.select("cod_ibge", "cod_uf"), "cod_ibge")
+    return (
+        _countable(licences)
+        .select("cod_ibge", "geracao", F.xxhash64(*STATION).alias("station"))
+        .groupBy("cod_ibge", "geracao")
+        .agg(F.hll_sketch_agg("station", SKETCH_BITS).alias("sketch"))
+        .join(cities.select("cod_ibge", "cod_uf"), "cod_ibge")
+    )
 
 
 def estimate_stations(sketches: DataFrame) -> DataFrame:
     """Distinct stations per state and for the nation, by generation and for `ALL`, from city sketches alone."""
-    states = aggregate(sketches, ["cod_uf", "geracao"], sketch="hll_union_agg(sketch)")
-    merged = states.cube("cod_uf", "geracao").agg(
-        F.expr("if(grouping(cod_uf) = 0, 'state', 'nation') AS level"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS stations_estimate"),
+    level = F.when(F.grouping("cod_uf") == 0, "state").otherwise("nation")
+    return (
+        sketches.groupBy("cod_uf", "geracao")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .cube("cod_uf", "geracao")
+        .agg(level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stations_estimate"))
+        .fillna({"geracao": "ALL"})
+        .select("level", "cod_uf", "geracao", "stations_estimate")
     )
-    return merged.selectExpr("level", "cod_uf", "coalesce(geracao, 'ALL') AS geracao", "stations_estimate")
 
 
-def indicator_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def indicator_quantiles(reports: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each carrier's low, median and high result per indicator over all months and places."""
-    quantiles = f"approx_percentile(valor, array(0.05, 0.5, 0.95), {int(1 / rank_error)})"
-    return aggregate(
-        readings,
-        ["prestadora", "indicador"],
-        readings="count(*)",
-        **{name: f"{quantiles}[{at}]" for at, name in enumerate(["p05", "p50", "p95"])},
-    )
+    quantiles = F.approx_percentile("valor", list(_QUANTILES.values()), int(1 / rank_error))
+    named = [quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)]
+    return readings(reports).groupBy("prestadora", "indicador").agg(F.count("*").alias("readings"), *named)
 
 
 def carrier_overlap(licences: DataFrame) -> DataFrame:
@@ -46,15 +50,15 @@ def carrier_overlap(licences: DataFrame) -> DataFrame:
 
     Carriers are paired only once each is a single theta sketch, so the join is no larger than the result.
     """
-    footprints = aggregate(_countable(licences), ["geracao", "prestadora"], codes=f"theta_sketch_agg(cod_ibge, {SKETCH_BITS})")
-    first, second = (footprints.toDF("geracao", f"prestadora_{side}", side) for side in "ab")
-    either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS}))"
-    return first.join(second, "geracao").where("prestadora_a < prestadora_b").selectExpr(
-        "geracao",
-        "prestadora_a",
-        "prestadora_b",
-        f"{either} AS union_estimate",
-        f"least(theta_sketch_estimate(theta_intersection(a, b)) / {either}, 1) AS overlap_estimate",
+    footprints = _countable(licences).groupBy("geracao", "prestadora").agg(F.theta_sketch_agg("cod_ibge", SKETCH_BITS))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    return (
+        footprints.toDF("geracao", "prestadora_a", "a")
+        .join(footprints.toDF("geracao", "prestadora_b", "b"), "geracao")
+        .where("prestadora_a < prestadora_b")
+        .withColumns({"union_estimate": either, "overlap_estimate": F.least(both / either, F.lit(1))})
+        .drop("a", "b")
     )
 
 
@@ -63,16 +67,19 @@ def audit_sample(licences: DataFrame, cities: DataFrame, per_stratum: int = 30,
 
     The order of drawing is a hash of the station, so the same data gives the same sample on any cluster.
     """
-    stratum = ["cod_uf", "prestadora"]
-    stations = per_station(licences, cod_ibge="min(codigo_ibge)", has_5g="bool_or(geracao <=> '5G')")
+    has_5g = F.bool_or(F.col("geracao").eqNullSafe("5G"))
+    stations = per_station(licences, F.min("codigo_ibge").alias("cod_ibge"), has_5g.alias("has_5g"))
     population = materialize(lookup(stations, cities.select("cod_ibge", "cod_uf"), "cod_ibge").drop("cod_ibge"))
-    lottery = f"xxhash64({seed}, {', '.join(STATION)}), numero_estacao"
+
+    stratum = ["cod_uf", "prestadora"]
+    lottery = [F.xxhash64(F.lit(seed), *STATION), "numero_estacao"]
     drawn = top_per_group(population, stratum, lottery, per_stratum, "draw")
-    return join_null_safe(drawn, aggregate(population, stratum, stratum_size="count(*)"), stratum).selectExpr(
-        *stratum, "draw", "numero_estacao", "has_5g", "stratum_size", f"stratum_size / least(stratum_size, {per_stratum}) AS weight"
-    )
+    size = F.count("*")
+    weight = size / F.least(size, F.lit(per_stratum))
+    strata = population.groupBy(stratum).agg(size.alias("stratum_size"), weight.alias("weight"))
+    return join_null_safe(drawn.select(*stratum, "draw", "numero_estacao", "has_5g"), strata, stratum)
 
 
 def _countable(licences: DataFrame) -> DataFrame:
     complete = licences.dropna(subset=["codigo_ibge", *STATION]).withColumnRenamed("codigo_ibge", "cod_ibge")
-    return complete.where(f"geracao IN ({literals(GENERATIONS)})")
+    return complete.where(F.col("geracao").isin(*GENERATIONS))

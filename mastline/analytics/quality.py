@@ -1,61 +1,80 @@
 """Service quality across places and carriers in one month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.operators.quantiles import exact_quantiles
-from mastline.operators.relational import aggregate
-from mastline.plans.entities import READING
+from mastline.operators.relational import stacked
+from mastline.plans.entities import READING, readings
 from mastline.rules import DEFAULT_RULES, INDICATORS, Rules
 
 
 def sample_validity(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, state and carrier, how many of the mart's samples are valid and how many measurements lack."""
-    return aggregate(
-        mart,
-        ["mesdatper", "cod_uf", "prestadora"],
-        mart_rows="count(*)",
-        valid_rows="count_if(validade_estatistica = 1)",
-        unknown_rows="count_if(numero_medidas IS NULL)",
-        valid_share="count_if(validade_estatistica = 1) / count(*)",
-        shortfall=f"sum(greatest({rules.min_measurements}L - numero_medidas, 0))",
+    valid_rows = F.count_if(F.col("validade_estatistica") == 1)
+    lacking = F.greatest(rules.min_measurements - F.col("numero_medidas").cast("bigint"), F.lit(0))
+    return mart.groupBy("mesdatper", "cod_uf", "prestadora").agg(
+        F.count("*").alias("mart_rows"),
+        valid_rows.alias("valid_rows"),
+        F.count_if(F.isnull("numero_medidas")).alias("unknown_rows"),
+        (valid_rows / F.count("*")).alias("valid_share"),
+        F.sum(lacking).alias("shortfall"),
     )
 
 
 def regional_means(mart: DataFrame) -> DataFrame:
-    """The mart's valid results averaged per state and for the nation, weighted by sample size and plain."""
-    cells = ", ".join(f"'{indicator}', {indicator.lower()}" for indicator in INDICATORS)
-    observations = (
+    """The mart's valid results averaged per state and for the nation, weighted by sample size and plain.
+
+    A city's repeated rows are merged while they are still wide, so that cities can then simply be counted.
+    """
+    city = ["mesdatper", "prestadora", "cod_ibge"]
+    level = F.when(F.grouping("cod_uf") == 0, "state").otherwise("nation")
+    return (
         mart.where("validade_estatistica = 1")
-        .selectExpr("*", f"stack({len(INDICATORS)}, {cells}) AS (indicador, valor)")
-        .where("abs(valor) < double('Infinity')")
-    )
-    nation = ["mesdatper", "prestadora", "indicador"]
-    means = observations.groupingSets([["cod_uf", *nation], nation], "cod_uf", *nation).agg(
-        F.expr("count(DISTINCT cod_ibge) AS cities"),
-        F.expr("sum(numero_medidas) AS total_weight"),
-        F.expr("sum(valor * numero_medidas) / sum(numero_medidas) AS weighted_mean"),
-        F.expr("avg(valor) AS plain_mean"),
-        F.expr("if(grouping(cod_uf) = 0, 'state', 'nation') AS level"),
+        .groupingSets([[*city, "cod_uf"], city], *city, "cod_uf")
+        .agg(level.alias("level"), *(_sums(F.col(name.lower())).alias(name) for name in INDICATORS))
+        .select("level", "cod_uf", *city, stacked({name: name for name in INDICATORS}, "indicador", "sums"))
+        .where("sums.observations > 0")
+        .groupBy("level", "cod_uf", "mesdatper", "prestadora", "indicador")
+        .agg(
+            F.count("*").alias("cities"),
+            F.sum("sums.weight").alias("total_weight"),
+            (F.sum("sums.weighted") / F.sum("sums.weight")).alias("weighted_mean"),
+            (F.sum("sums.plain") / F.sum("sums.observations")).alias("plain_mean"),
+        )
     )
-    return means.selectExpr("level", "* EXCEPT (level)")
 
 
-def percentiles(readings: DataFrame) -> DataFrame:
+def percentiles(reports: DataFrame) -> DataFrame:
     """The exact 10th, 50th and 90th percentile over municipalities, per month, carrier and indicator."""
-    spread = exact_quantiles(readings, ["mesdatper", "prestadora", "indicador"], "valor", p10=0.1, p50=0.5, p90=0.9)
+    group = ["mesdatper", "prestadora", "indicador"]
+    spread = exact_quantiles(readings(reports), group, "valor", p10=0.1, p50=0.5, p90=0.9)
     return spread.withColumnRenamed("size", "cities")
 
 
-def carrier_ranking(readings: DataFrame) -> DataFrame:
+def carrier_ranking(reports: DataFrame) -> DataFrame:
     """Each reading ranked among the carriers of its municipality, month and indicator."""
-    contest = "PARTITION BY mesdatper, codigo_ibge, indicador ORDER BY valor DESC"
-    whole = f"OVER ({contest} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return readings.selectExpr(
+    valor = F.col("valor")
+    best_first = Window.partitionBy("mesdatper", "codigo_ibge", "indicador").orderBy(valor.desc())
+    contest = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carriers = F.count("*").over(contest)
+    return readings(reports.repartition("mesdatper", "codigo_ibge")).select(
         *READING,
-        "valor",
-        f"CAST(count(*) {whole} AS INT) AS carriers",
-        f"rank() OVER ({contest}) AS quality_rank",
-        f"max(valor) {whole} - valor AS gap_to_best",
-        f"try_divide(sum(valor) {whole} - valor, count(*) {whole} - 1) AS rivals_mean",
+        valor,
+        carriers.cast("int").alias("carriers"),
+        F.rank().over(best_first).alias("quality_rank"),
+        (F.max(valor).over(contest) - valor).alias("gap_to_best"),
+        F.try_divide(F.sum(valor).over(contest) - valor, carriers - 1).alias("rivals_mean"),
+    )
+
+
+def _sums(value: Column) -> Column:
+    """The aggregates of one indicator's finite values from which both means can be put together."""
+    finite = F.when(F.abs(value) < float("inf"), value)
+    weight = F.when(finite.isNotNull(), F.col("numero_medidas"))
+    return F.struct(
+        F.count(finite).alias("observations"),
+        F.sum(finite).alias("plain"),
+        F.sum(weight).alias("weight"),
+        F.sum(value * weight).alias("weighted"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastline.analytics import comparisons, estimates, quality, series, sites, stations
 from mastline.dataset import Dataset
+from mastline.plans.entities import readings
 from mastline.plans.models import CITY_MART, INDICATOR_MART
 from mastline.sources.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def shared_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean long table with one value per month, municipality, carrier and indicator."""
-    return Dataset(spark, data_dir).readings
+    return readings(Dataset(spark, data_dir).reports)
 
 
 def sample_validity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,54 +81,54 @@ def regional_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spread of each carrier's monthly results over municipalities."""
-    return quality.percentiles(Dataset(spark, data_dir).readings)
+    return quality.percentiles(Dataset(spark, data_dir).reports)
 
 
 def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers of each municipality ranked by every indicator, month by month."""
-    return quality.carrier_ranking(Dataset(spark, data_dir).readings)
+    return quality.carrier_ranking(Dataset(spark, data_dir).reports)
 
 
 def indicator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and yearly change of every reading."""
-    return series.changes(Dataset(spark, data_dir).readings)
+    return series.changes(Dataset(spark, data_dir).reports)
 
 
 def indicator_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where quality improves or decays over the long run."""
-    return series.trends(Dataset(spark, data_dir).readings)
+    return series.trends(Dataset(spark, data_dir).reports)
 
 
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more months of falling quality."""
-    return series.decline_streaks(Dataset(spark, data_dir).readings)
+    return series.decline_streaks(Dataset(spark, data_dir).reports)
 
 
 def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results far from their series' usual level, such as outages or typing errors."""
-    return series.outliers(Dataset(spark, data_dir).readings)
+    return series.outliers(Dataset(spark, data_dir).reports)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a carrier did not report on a municipality."""
-    return series.reporting_gaps(Dataset(spark, data_dir).readings)
+    return series.reporting_gaps(Dataset(spark, data_dir).reports)
 
 
 def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations and latest quality of each carrier in each municipality."""
     data = Dataset(spark, data_dir)
-    return comparisons.city_scorecard(data.licences, data.readings)
+    return comparisons.city_scorecard(data.licences, data.reports)
 
 
 def quality_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more stations, or more 5G, go with better quality."""
     data = Dataset(spark, data_dir)
-    return comparisons.quality_station_correlation(data.licences, data.readings)
+    return comparisons.quality_station_correlation(data.licences, data.reports)
 
 
 def carrier_adjusted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers' quality with the effect of the municipalities that they serve taken out."""
-    return comparisons.carrier_adjusted_quality(Dataset(spark, data_dir).readings)
+    return comparisons.carrier_adjusted_quality(Dataset(spark, data_dir).reports)
 
 
 def approx_station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def approx_station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, median and high results of each carrier."""
-    return estimates.indicator_quantiles(Dataset(spark, data_dir).readings)
+    return estimates.indicator_quantiles(Dataset(spark, data_dir).reports)
 
 
 def approx_carrier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

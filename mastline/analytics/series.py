@@ -1,97 +1,98 @@
-"""Service quality over time.
+"""Service quality over time, from the `reports` of `mastline.plans.entities`.
 
 A series has at most one reading per calendar month, so its window stays small however many raw rows repeat it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from mastline.functions.periods import month_number, period_of
-from mastline.operators.relational import aggregate
-from mastline.plans.entities import NETWORK, READING, SERIES
+from mastline.plans.entities import NETWORK, READING, SERIES, series
 from mastline.sources.storage import materialize
 
-_SERIES = f"PARTITION BY {', '.join(SERIES)}"
-
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_SPREAD = 0.6745
 
 
-def with_months(readings: DataFrame) -> DataFrame:
-    """Add `month`, which counts calendar months without a jump at the turn of the year."""
-    return readings.selectExpr("*", f"{month_number('mesdatper')} AS month")
-
-
-def changes(readings: DataFrame) -> DataFrame:
+def changes(reports: DataFrame) -> DataFrame:
     """Each reading with its change over one and twelve calendar months, and its three-month mean."""
-
-    def back(first: int, last: int) -> str:
-        return f"OVER ({_SERIES} ORDER BY month RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"
-
-    return with_months(readings).selectExpr(
+    in_time = Window.partitionBy(SERIES).orderBy("month")
+    quarter = in_time.rangeBetween(-2, 0)
+    valor = F.col("valor")
+    return series(reports).select(
         *READING,
-        "valor",
-        f"valor - max(valor) {back(1, 1)} AS change_1m",
-        f"valor - max(valor) {back(12, 12)} AS change_12m",
-        f"avg(valor) {back(2, 0)} AS mean_3m",
-        f"CAST(count(*) {back(2, 0)} AS INT) AS months_3m",
+        valor,
+        (valor - F.max(valor).over(in_time.rangeBetween(-1, -1))).alias("change_1m"),
+        (valor - F.max(valor).over(in_time.rangeBetween(-12, -12))).alias("change_12m"),
+        F.avg(valor).over(quarter).alias("mean_3m"),
+        F.count("*").over(quarter).cast("int").alias("months_3m"),
     )
 
 
-def trends(readings: DataFrame, min_readings: int = 6) -> DataFrame:
+def trends(reports: DataFrame, min_readings: int = 6) -> DataFrame:
     """The least-squares line through each series: its slope per year and its value in the last month."""
-    slope = "regr_slope(valor, month)"
-    fitted = aggregate(
-        with_months(readings),
-        SERIES,
-        readings="count(*)",
-        first_period="min(mesdatper)",
-        last_period="max(mesdatper)",
-        slope_per_year=f"if(abs(12 * {slope}) < 1e-8, 0, 12 * {slope})",
-        fitted_last=f"avg(valor) + {slope} * (max(month) - avg(month))",
+    slope = F.regr_slope("valor", "month")
+    return (
+        series(reports)
+        .groupBy(SERIES)
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("mesdatper").alias("first_period"),
+            F.max("mesdatper").alias("last_period"),
+            F.when(F.abs(12 * slope) < 1e-8, 0).otherwise(12 * slope).alias("slope_per_year"),
+            (F.avg("valor") + slope * (F.max("month") - F.avg("month"))).alias("fitted_last"),
+        )
+        .where(F.col("readings") >= min_readings)
     )
-    return fitted.where(f"readings >= {min_readings}")
 
 
-def decline_streaks(readings: DataFrame, min_falls: int = 3) -> DataFrame:
+def decline_streaks(reports: DataFrame, min_falls: int = 3) -> DataFrame:
     """The runs of consecutive months in which a series kept falling. A gap or an equal value ends a run."""
-    in_order = f"OVER ({_SERIES} ORDER BY month)"
-    fell = f"lag(month) {in_order} = month - 1 AND valor < lag(valor) {in_order}"
-    marked = with_months(readings).selectExpr("*", f"{fell} AS fell")
-    runs = marked.selectExpr("*", f"max(if(fell, NULL, mesdatper)) {in_order} AS start_period")
-    streaks = aggregate(
-        runs,
-        [*SERIES, "start_period"],
-        end_period="max(mesdatper)",
-        falls="CAST(count(*) - 1 AS INT)",
-        start_value="max(valor)",
-        end_value="min(valor)",
+    in_time = Window.partitionBy(SERIES).orderBy("month")
+    fell = (F.lag("month").over(in_time) == F.col("month") - 1) & (F.col("valor") < F.lag("valor").over(in_time))
+    return (
+        series(reports)
+        .withColumn("possible_start", F.when(fell, None).otherwise(F.col("mesdatper")))
+        .withColumn("start_period", F.max("possible_start").over(in_time))
+        .groupBy(*SERIES, "start_period")
+        .agg(
+            F.max("mesdatper").alias("end_period"),
+            (F.count("*") - 1).cast("int").alias("falls"),
+            F.max("valor").alias("start_value"),
+            F.min("valor").alias("end_value"),
+        )
+        .where(F.col("falls") >= min_falls)
     )
-    return streaks.where(f"falls >= {min_falls}")
 
 
-def outliers(readings: DataFrame, min_readings: int = 12, threshold: float = 3.5) -> DataFrame:
+def outliers(reports: DataFrame, min_readings: int = 12, threshold: float = 3.5) -> DataFrame:
     """Readings far from their series' median, by a score that the outliers themselves cannot inflate."""
-    centred = readings.selectExpr(
-        "*", f"count(*) OVER ({_SERIES}) AS length", f"percentile(valor, 0.5) OVER ({_SERIES}) AS series_median"
-    ).where(f"length >= {min_readings}")
-    spread = centred.selectExpr("*", f"percentile(abs(valor - series_median), 0.5) OVER ({_SERIES}) AS spread")
-    score = f"if(spread >= 1e-9, {_NORMAL_SPREAD}D * (valor - series_median) / spread, NULL) AS score"
-    return spread.selectExpr(*READING, "valor", "series_median", score).where(f"abs(score) > {threshold}")
+    whole = Window.partitionBy(SERIES)
+    deviation, spread = F.col("valor") - F.col("series_median"), F.col("spread")
+    return (
+        series(reports)
+        .withColumns({"length": F.count("*").over(whole), "series_median": F.percentile("valor", 0.5).over(whole)})
+        .where(F.col("length") >= min_readings)
+        .withColumn("spread", F.percentile(F.abs(deviation), 0.5).over(whole))
+        .withColumn("score", F.when(spread >= 1e-9, _NORMAL_SPREAD * deviation / spread))
+        .where(F.abs("score") > threshold)
+        .select(*READING, "valor", "series_median", "score")
+    )
 
 
-def reporting_gaps(readings: DataFrame) -> DataFrame:
-    """The runs of months, up to the latest of all readings, in which a carrier stopped reporting on a place."""
-    reports = materialize(with_months(readings).select(*NETWORK, "month").distinct())
-    following = f"lead(month) OVER (PARTITION BY {', '.join(NETWORK)} ORDER BY month)"
-    silences = (
-        reports.selectExpr("*", f"{following} AS resumed")
-        .withColumn("latest", reports.selectExpr("max(month)").scalar())
-        .selectExpr("*", "coalesce(resumed - 1, latest) AS silent_until")
-    )
-    return silences.where("silent_until > month").selectExpr(
-        *NETWORK,
-        f"{period_of('month + 1')} AS gap_start",
-        f"{period_of('silent_until')} AS gap_end",
-        "silent_until - month AS months",
-        "resumed IS NULL AS still_open",
+def reporting_gaps(reports: DataFrame) -> DataFrame:
+    """The runs of months, up to the latest of all reports, in which a carrier stopped reporting on a place."""
+    months = materialize(reports.select(*NETWORK, month_number(F.col("mesdatper")).alias("month")))
+    month, resumed, silent_until = F.col("month"), F.col("resumed"), F.col("silent_until")
+    return (
+        months.withColumn("resumed", F.lead(month).over(Window.partitionBy(NETWORK).orderBy(month)))
+        .withColumn("silent_until", F.coalesce(resumed - 1, months.agg(F.max(month)).scalar()))
+        .where(silent_until > month)
+        .select(
+            *NETWORK,
+            period_of(month + 1).alias("gap_start"),
+            period_of(silent_until).alias("gap_end"),
+            (silent_until - month).alias("months"),
+            resumed.isNull().alias("still_open"),
+        )
     )

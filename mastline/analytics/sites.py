@@ -1,36 +1,42 @@
 """Where stations stand relative to each other: shared masts, and rivals nearby."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.operators.proximity import LEAF_SIZE, linked_groups, nearest_of_other_owner
-from mastline.operators.relational import aggregate, lookup
+from mastline.operators.grid import LEAF_SIZE
+from mastline.operators.proximity import linked_groups, nearest_of_other_owner
+from mastline.operators.relational import lookup
 from mastline.plans.entities import STATION, positions
-from mastline.sources.storage import materialize
+from mastline.sources.storage import stored
 
 
 def nearest_rivals(licences: DataFrame, radius_m: float = 1_000, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For every positioned station, how many stations of other carriers are within the radius, and the nearest."""
-    stations = materialize(positions(licences)).withColumnsRenamed({"prestadora": "owner", "numero_estacao": "name"})
-    return nearest_of_other_owner(stations, radius_m, leaf_size).selectExpr(
-        "owner AS prestadora",
-        "name AS numero_estacao",
-        "neighbours AS rivals",
-        "nearest.owner AS rival_prestadora",
-        "nearest.name AS rival_numero",
-        "nearest.distance AS distance_m",
+    stations = stored(positions(licences), "stations")
+    points = stations.withColumnsRenamed({"prestadora": "owner", "numero_estacao": "name"})
+    return nearest_of_other_owner(points, radius_m, leaf_size).select(
+        F.col("owner").alias("prestadora"),
+        F.col("name").alias("numero_estacao"),
+        F.col("neighbours").alias("rivals"),
+        F.col("nearest.owner").alias("rival_prestadora"),
+        F.col("nearest.name").alias("rival_numero"),
+        F.col("distance").alias("distance_m"),
     )
 
 
 def shared_sites(licences: DataFrame, radius_m: float = 50, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Every positioned station with its site: all that steps of at most the radius reach, named by the lowest."""
-    members = linked_groups(materialize(positions(licences)), radius_m, leaf_size).select(*STATION, "group")
-    tenants = aggregate(members, ["group", "prestadora"], stations="count(*)", lowest="min(numero_estacao)")
-    sites = aggregate(
-        tenants,
-        ["group"],
-        site_prestadora="min(prestadora)",
-        site_numero="min_by(lowest, prestadora)",
-        site_stations="sum(stations)",
-        site_carriers="count(*)",
+    stations = stored(positions(licences), "stations")
+    members = stored(linked_groups(stations, radius_m, leaf_size).select(*STATION, "group"), "sites")
+    sites = (
+        members.groupBy("group", "prestadora")
+        .agg(F.count("*").alias("stations"), F.min("numero_estacao").alias("lowest"))
+        .groupBy("group")
+        .agg(
+            F.min("prestadora").alias("site_prestadora"),
+            F.min_by("lowest", "prestadora").alias("site_numero"),
+            F.sum("stations").alias("site_stations"),
+            F.count("*").alias("site_carriers"),
+        )
     )
     return lookup(members, sites, "group").drop("group")

@@ -4,37 +4,37 @@
 large city or carrier over all tasks. Windows run only over the few carriers, generations or months left then.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastline.functions.generations import generation_label, generation_list, has_generation
-from mastline.functions.parsing import parse_date
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate, lookup, top_per_group
-from mastline.plans.entities import GENERATION_MASK, NETWORK, POSITION, STATION, city_stations, per_station
+from mastline.functions.generations import generation_label, generation_list, generation_mask, has_generation
+from mastline.operators.relational import lookup, stacked, top_per_group
+from mastline.plans.entities import NETWORK, STATION, city_stations, licence_date, lowest_position, per_station
 from mastline.rules import GENERATIONS
 
 SIZE_COLUMNS = {generation: f"stations_{generation.lower()}" for generation in GENERATIONS}
 
+_LAYER = ["prestadora", "geracao"]
+
 
 def directory(licences: DataFrame) -> DataFrame:
     """One record per station: its city, generations, first licence, number of frequencies and position."""
     stations = per_station(
-        licences,
-        codigo_ibge="min(codigo_ibge)",
-        generations=GENERATION_MASK,
-        first_licensed=f"min({parse_date('data_licenciamento')})",
-        frequencies="count(DISTINCT freq_tx_mhz)",
-        position=POSITION,
+        licences.withColumn("licensed", licence_date()),
+        F.min("codigo_ibge").alias("codigo_ibge"),
+        generation_label(generation_mask()).alias("geracoes"),
+        F.min("licensed").alias("first_licensed"),
+        F.count_distinct("freq_tx_mhz").alias("frequencies"),
+        lowest_position().alias("position"),
     )
-    label = f"{generation_label('generations')} AS geracoes"
-    return stations.selectExpr(*STATION, "codigo_ibge", label, "first_licensed", "frequencies", "position.*")
+    return stations.select("*", "position.*").drop("position")
 
 
 def network_sizes(licences: DataFrame) -> DataFrame:
     """Per code and carrier, its distinct `stations` and `stations_2g` to `stations_5g`."""
-    counts = {name: f"count_if({has_generation('generations', generation)})" for generation, name in SIZE_COLUMNS.items()}
-    return aggregate(city_stations(licences), NETWORK, stations="count(*)", **counts)
+    mask = F.col("generations")
+    counts = [F.count_if(has_generation(mask, generation)).alias(name) for generation, name in SIZE_COLUMNS.items()]
+    return city_stations(licences).groupBy(NETWORK).agg(F.count("*").alias("stations"), *counts)
 
 
 def rollup(licences: DataFrame, cities: DataFrame) -> DataFrame:
@@ -43,120 +43,145 @@ def rollup(licences: DataFrame, cities: DataFrame) -> DataFrame:
     Unlike in the marts, a station in two cities or generations counts once at the wider level.
     """
     stations = city_stations(licences).withColumnRenamed("codigo_ibge", "cod_ibge")
-    placed = lookup(stations, cities.select("cod_ibge", "cod_uf"), "cod_ibge")
+    grains = [[*STATION, "cod_uf", "cod_ibge"], [*STATION, "cod_uf"], STATION]
+    level = F.when(F.grouping("cod_uf") == 1, "nation").when(F.grouping("cod_ibge") == 1, "state").otherwise("city")
+    at_each_level = (
+        lookup(stations, cities.select("cod_ibge", "cod_uf"), "cod_ibge")
+        .groupingSets(grains, *grains[0])
+        .agg(level.alias("level"), F.bit_or("generations").alias("generations"))
+    )
     place = ["level", "cod_uf", "cod_ibge"]
-    grains = [[*STATION, "cod_uf", "cod_ibge"], [*STATION, "cod_uf"], [*STATION]]
-    at_each_level = placed.groupingSets(grains, *grains[0]).agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'nation' END AS level"),
-        F.expr("bit_or(generations) AS generations"),
+    return (
+        at_each_level.groupBy(*place, "prestadora", "generations")
+        .count()
+        .withColumn("geracao", F.explode(F.array_append(generation_list(F.col("generations")), "ALL")))
+        .groupBy(*place, "geracao")
+        .agg(F.sum("count").alias("stations"), F.count_distinct("prestadora").alias("carriers"))
     )
-    mixes = aggregate(at_each_level, [*place, "prestadora", "generations"], stations="count(*)")
-    per_generation = mixes.selectExpr("*", f"explode(array_append({generation_list('generations')}, 'ALL')) AS geracao")
-    return aggregate(per_generation, [*place, "geracao"], stations="sum(stations)", carriers="count(DISTINCT prestadora)")
 
 
 def generation_mix(licences: DataFrame) -> DataFrame:
     """How many of each carrier's stations run each combination of generations, and their share."""
-    mixes = aggregate(per_station(licences, generations=GENERATION_MASK), ["prestadora", "generations"], stations="count(*)")
-    return mixes.selectExpr(
+    mixes = per_station(licences, generation_mask().alias("generations")).groupBy("prestadora", "generations").count()
+    return mixes.select(
         "prestadora",
-        f"{generation_label('generations')} AS geracoes",
-        "stations",
-        "stations / sum(stations) OVER (PARTITION BY prestadora) AS share",
+        generation_label(F.col("generations")).alias("geracoes"),
+        F.col("count").alias("stations"),
+        (F.col("count") / F.sum("count").over(Window.partitionBy("prestadora"))).alias("share"),
     )
 
 
 def market_share(licences: DataFrame) -> DataFrame:
     """Each carrier's share and rank in every municipality and generation, and that market's concentration."""
-    market = "PARTITION BY codigo_ibge, geracao"
-    shares = _per_generation(network_sizes(licences)).selectExpr(
-        "codigo_ibge",
-        "geracao",
-        "prestadora",
-        "stations",
-        f"stations / sum(stations) OVER ({market}) AS share",
-        f"rank() OVER ({market} ORDER BY stations DESC) AS share_rank",
+    market = Window.partitionBy("codigo_ibge", "geracao")
+    return (
+        _per_generation(network_sizes(licences))
+        .select("codigo_ibge", "geracao", "prestadora", "stations")
+        .withColumn("share", F.col("stations") / F.sum("stations").over(market))
+        .withColumn("share_rank", F.rank().over(market.orderBy(F.desc("stations"))))
+        .withColumn("hhi", F.sum(F.col("share") ** 2).over(market))
     )
-    return shares.selectExpr("*", f"sum(share * share) OVER ({market}) AS hhi")
 
 
 def coverage_gaps(licences: DataFrame, cities: DataFrame) -> DataFrame:
     """Every city with its best generation, and whether it lacks stations, anything newer than 3G, or 5G."""
-    newest = " ".join(f"WHEN max({name}) > 0 THEN '{generation}'" for generation, name in reversed(SIZE_COLUMNS.items()))
-    served = aggregate(
-        network_sizes(licences).withColumnRenamed("codigo_ibge", "cod_ibge"),
-        ["cod_ibge"],
-        stations="sum(stations)",
-        carriers="count(*)",
-        carriers_4g="count_if(stations_4g > 0)",
-        carriers_5g="count_if(stations_5g > 0)",
-        best_generation=f"CASE {newest} END",
+    newest = F.greatest(*(F.when(F.col(name) > 0, generation) for generation, name in SIZE_COLUMNS.items()))
+    served = (
+        network_sizes(licences)
+        .groupBy(F.col("codigo_ibge").alias("cod_ibge"))
+        .agg(
+            F.sum("stations").alias("stations"),
+            F.count("*").alias("carriers"),
+            F.count_if(F.col("stations_4g") > 0).alias("carriers_4g"),
+            F.count_if(F.col("stations_5g") > 0).alias("carriers_5g"),
+            F.max(newest).alias("best_generation"),
+        )
+    )
+    best = F.col("best_generation")
+    gap = (
+        F.when(best.isNull(), "no_station")
+        .when(best == "5G", "none")
+        .when(best == "4G", "no_5g")
+        .otherwise("legacy_only")
     )
-    gap = "decode(best_generation, NULL, 'no_station', '5G', 'none', '4G', 'no_5g', 'legacy_only') AS gap"
     counts = ["stations", "carriers", "carriers_4g", "carriers_5g"]
-    return cities.join(served, "cod_ibge", "left").fillna(0, counts).selectExpr("*", gap)
+    return cities.join(served, "cod_ibge", "left").fillna(0, counts).withColumn("gap", gap)
 
 
 def capital_vs_interior(city_mart: DataFrame) -> DataFrame:
     """Each carrier's 4G and 5G stations in a state's capital and in the rest of the state."""
-    return aggregate(
-        city_mart,
-        ["cod_uf", "capital", "prestadora"],
-        cities="count(DISTINCT cod_ibge)",
-        cities_5g="count(DISTINCT cod_ibge) FILTER (WHERE tcn_5g > 0)",
-        stations_4g="coalesce(sum(tcn_4g), 0)",
-        stations_5g="coalesce(sum(tcn_5g), 0)",
-        ratio_5g_4g="try_divide(coalesce(sum(tcn_5g), 0), sum(tcn_4g))",
+    return (
+        city_mart.fillna(0, ["tcn_4g", "tcn_5g"])
+        .groupBy("cod_uf", "capital", "prestadora")
+        .agg(
+            F.count_distinct("cod_ibge").alias("cities"),
+            F.count_distinct(F.when(F.col("tcn_5g") > 0, F.col("cod_ibge"))).alias("cities_5g"),
+            F.sum("tcn_4g").alias("stations_4g"),
+            F.sum("tcn_5g").alias("stations_5g"),
+        )
+        .withColumn("ratio_5g_4g", F.try_divide("stations_5g", "stations_4g"))
     )
 
 
 def top_cities(licences: DataFrame, cities: DataFrame, count: int = 10) -> DataFrame:
     """The cities where each carrier has most stations of each generation, with their share of all its cities."""
     named = network_sizes(licences).withColumnRenamed("codigo_ibge", "cod_ibge").join(cities, "cod_ibge")
-    sizes, pair = _per_generation(named), ["prestadora", "geracao"]
-    leaders = top_per_group(sizes, pair, "stations DESC, cod_ibge", count, "place")
-    return leaders.join(aggregate(sizes, pair, total="sum(stations)"), pair).selectExpr(
-        *pair, "place", "cod_ibge", "cidade", "stations", "stations / total AS share"
+    sizes = _per_generation(named)
+    totals = sizes.groupBy(_LAYER).agg(F.sum("stations").alias("total"))
+    return (
+        top_per_group(sizes, _LAYER, [F.desc("stations"), "cod_ibge"], count, "place")
+        .join(totals, _LAYER)
+        .select(*_LAYER, "place", "cod_ibge", "cidade", "stations", (F.col("stations") / F.col("total")).alias("share"))
     )
 
 
 def rollout_timeline(licences: DataFrame) -> DataFrame:
     """Month by month, the stations and cities that each carrier's generations reached, new and in total."""
-    pair = ["prestadora", "geracao"]
-    dated = licences.dropna(subset=list(STATION)).selectExpr(
-        *pair, "numero_estacao", "codigo_ibge", f"{parse_date('data_licenciamento')} AS licensed"
-    )
-    firsts = dated.groupingSets([[*pair, "numero_estacao"], [*pair, "codigo_ibge"]], *dated.columns[:4]).agg(
-        F.expr("trunc(min(licensed), 'month') AS month"), F.expr("max(licensed) AS latest")
+    layer = Window.partitionBy(_LAYER)
+    so_far = layer.orderBy("month")
+    quiet_until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.max("last_month").over(layer))
+    quiet_months = F.months_between("quiet_until", "month").cast("int")
+    has_news = F.col("months_later") == 0
+    return (
+        _months_with_news(licences)
+        .withColumns(
+            {
+                "total_stations": F.sum("stations").over(so_far),
+                "total_cities": F.sum("cities").over(so_far),
+                "quiet_until": quiet_until,
+            }
+        )
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), quiet_months)))
+        .select(
+            *_LAYER,
+            F.add_months("month", "months_later").alias("month_start"),
+            F.when(has_news, F.col("stations")).otherwise(0).alias("new_stations"),
+            "total_stations",
+            F.when(has_news, F.col("cities")).otherwise(0).alias("new_cities"),
+            "total_cities",
+        )
     )
-    news = aggregate(
-        firsts.where(f"month IS NOT NULL AND geracao IN ({literals(GENERATIONS)})"),
-        [*pair, "month"],
-        stations="count(numero_estacao)",
-        cities="count(codigo_ibge)",
-        latest="max(latest)",
-    )
-    so_far = "OVER (PARTITION BY prestadora, geracao ORDER BY month)"
-    last_month = "trunc(max(latest) OVER (PARTITION BY prestadora, geracao), 'month')"
-    steps = news.selectExpr(
-        "*",
-        f"sum(stations) {so_far} AS total_stations",
-        f"sum(cities) {so_far} AS total_cities",
-        f"coalesce(add_months(lead(month) {so_far}, -1), {last_month}) AS quiet_until",
-    )
-    months = steps.selectExpr("*", "explode(sequence(0, CAST(months_between(quiet_until, month) AS INT))) AS later")
-    return months.selectExpr(
-        *pair,
-        "add_months(month, later) AS month_start",
-        "if(later = 0, stations, 0) AS new_stations",
-        "total_stations",
-        "if(later = 0, cities, 0) AS new_cities",
-        "total_cities",
+
+
+def _months_with_news(licences: DataFrame) -> DataFrame:
+    """Per carrier, generation and `month`, the `stations` and `cities` first licensed then, from one scan."""
+    grains = [[*_LAYER, "numero_estacao"], [*_LAYER, "codigo_ibge"]]
+    is_counted = F.isnotnull("prestadora") & F.col("geracao").isin(*GENERATIONS)
+    return (
+        licences.where("numero_estacao IS NOT NULL")
+        .withColumn("licensed", F.when(is_counted, F.trunc(licence_date(), "month")))
+        .groupingSets(grains, *_LAYER, "numero_estacao", "codigo_ibge")
+        .agg(F.min("licensed").alias("month"), F.max("licensed").alias("last_month"))
+        .where("month IS NOT NULL")
+        .groupBy(*_LAYER, "month")
+        .agg(
+            F.count("numero_estacao").alias("stations"),
+            F.count("codigo_ibge").alias("cities"),
+            F.max("last_month").alias("last_month"),
+        )
     )
 
 
 def _per_generation(sizes: DataFrame) -> DataFrame:
     """Network sizes in long form: one row for each `geracao` that has `stations`."""
-    kept = [name for name in sizes.columns if not name.startswith("stations")]
-    cells = ", ".join(f"'{generation}', {name}" for generation, name in SIZE_COLUMNS.items())
-    return sizes.selectExpr(*kept, f"stack({len(SIZE_COLUMNS)}, {cells}) AS (geracao, stations)").where("stations > 0")
+    return sizes.drop("stations").select("*", stacked(SIZE_COLUMNS, "geracao", "stations")).where("stations > 0")

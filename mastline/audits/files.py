@@ -1,83 +1,104 @@
 """What is in the landed files: headers, changes of layout, column types and placeholder values.
 
-`blocks` and `verdicts` are the results of `unpack` and `validate` in `mastline.sources.archives`.
+`blocks` and `verdicts` are the results of `unpack` and `validate` in `mastline.sources.archives`. Blocks are
+read twice, so pass them through `spread` first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.parsing import INFERRED_TYPES, type_rank
-from mastline.functions.text import literals
+from mastline.functions.text import INFERRED_TYPES, type_rank
 from mastline.operators.ordering import with_previous
-from mastline.operators.relational import aggregate, union_all
-from mastline.sources import delimited
-from mastline.sources.archives import accepted_only, cells, of_sources, per_source
+from mastline.operators.relational import union_all
+from mastline.sources import archives
+from mastline.sources.archives import IS_ACCEPTED, accepted_only, of_sources, per_source
 from mastline.sources.specs import CSV_SOURCES, FACT_SOURCES, Source
+from mastline.sources.storage import stored
 
 
 def header_mapping(verdicts: DataFrame) -> DataFrame:
     """Every header cell of every accepted archive, with the column name that it becomes."""
-    headers = verdicts.where("status = 'accepted'").selectExpr("archive_id", "columns", "posexplode(header) AS (at, header)")
-    return headers.selectExpr("archive_id", "at + 1 AS position", "header", "columns[at] AS column_name")
+    place = F.col("place")
+    return (
+        verdicts.where(IS_ACCEPTED)
+        .select("archive_id", "columns", F.posexplode("header").alias("place", "header"))
+        .select("archive_id", (place + 1).alias("position"), "header", F.col("columns")[place].alias("column_name"))
+    )
 
 
 def schema_drift(verdicts: DataFrame) -> DataFrame:
     """The columns that each accepted archive added, removed or moved since the one that landed before it."""
-    layouts = verdicts.where("status = 'accepted'").select("source_name", "landed_at", "archive_id", "columns")
-    pairs = with_previous(layouts, ["source_name"], ["landed_at", "archive_id"]).where("previous.columns <> columns")
-    columns = pairs.selectExpr("*", "explode(array_union(previous.columns, columns)) AS column_name").selectExpr(
-        "source_name",
-        "archive_id",
-        "previous.archive_id AS previous_archive_id",
-        "column_name",
-        "CAST(nullif(array_position(previous.columns, column_name), 0) AS INT) AS old_position",
-        "CAST(nullif(array_position(columns, column_name), 0) AS INT) AS new_position",
+    layouts = verdicts.where(IS_ACCEPTED).select("source_name", "landed_at", "archive_id", "columns")
+    old, new = (
+        F.nullifzero(F.array_position(columns, F.col("column_name"))).cast("int")
+        for columns in ("previous.columns", "columns")
     )
-    change = "CASE WHEN old_position IS NULL THEN 'added' WHEN new_position IS NULL THEN 'removed' ELSE 'moved' END"
-    return columns.where("old_position IS DISTINCT FROM new_position").selectExpr(
-        "* EXCEPT (old_position, new_position)", f"{change} AS change", "old_position", "new_position"
+    return (
+        with_previous(layouts, ["source_name"], ["landed_at", "archive_id"])
+        .where("previous.columns <> columns")
+        .withColumn("column_name", F.explode(F.array_union("previous.columns", "columns")))
+        .where(~old.eqNullSafe(new))
+        .select(
+            "source_name",
+            "archive_id",
+            F.col("previous.archive_id").alias("previous_archive_id"),
+            "column_name",
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved").alias("change"),
+            old.alias("old_position"),
+            new.alias("new_position"),
+        )
     )
 
 
-def inferred_types(blocks: DataFrame, verdicts: DataFrame, sources: Sequence[Source] = FACT_SOURCES) -> DataFrame:
+def inferred_types(blocks: DataFrame, sources: Sequence[Source] = FACT_SOURCES) -> DataFrame:
     """The type that each column's leading records suggest, and how many later values would not fit it.
 
     A record's place in its file is its place in its block plus the sizes of the blocks before, so no task
     has to number a whole file.
     """
-    headers = of_sources(blocks, sources).where("block = 0")
-    blocks = of_sources(blocks, sources).where("block > 0")
-    sizes = blocks.selectExpr("archive_id", "block", "source_name", f"size({delimited.records('text')}) AS records")
-    earlier = "sum(records) OVER (PARTITION BY archive_id ORDER BY block) - records"
-    sample = per_source(sources, lambda source: source.inference_sample)
-    room = sizes.selectExpr("archive_id", "block", f"{sample} - ({earlier}) AS room")
-
-    values = cells(blocks.join(room, ["archive_id", "block"])).selectExpr(
-        "archive_id",
-        "column_name",
-        "record_index < room AS sampled",
-        f"if({_is_token(sources)}, NULL, {type_rank('value')}) AS rank",
+    blocks = of_sources(blocks, sources)
+    inspected = stored(archives.inspect(blocks), "inspected")
+    accepted = accepted_only(inspected, archives.validate(inspected, sources))
+
+    earlier = F.sum("records").over(Window.partitionBy("archive_id").orderBy("block")) - F.col("records")
+    room = per_source(sources, lambda source: source.inference_sample) - earlier
+    placed = blocks.join(accepted.select("archive_id", "block", room.alias("room")), ["archive_id", "block"])
+
+    column = ["archive_id", "column_name"]
+    rank, copies, is_sampled = F.col("rank"), F.col("copies"), F.col("early")
+    tallies = (
+        archives.value_counts(placed, F.col("room"))
+        .where(~_is_token(sources))
+        .groupBy(*column, is_sampled, type_rank(F.col("value")).alias("rank"))
+        .agg(F.sum(copies).alias("copies"))
     )
-    every_column = headers.selectExpr("archive_id", "explode(columns) AS column_name")
-    tallies = accepted_only(union_all([aggregate(values, values.columns, values="count(rank)"), every_column]), verdicts)
-    widest = "max(if(sampled, rank, NULL)) OVER (PARTITION BY archive_id, column_name)"
-    return aggregate(
-        tallies.selectExpr("*", f"coalesce({widest}, {len(INFERRED_TYPES) - 1}) AS inferred"),
-        ["archive_id", "column_name"],
-        inferred_type=f"array({literals(INFERRED_TYPES)})[max(inferred)]",
-        sampled_values="sum(if(sampled, values, 0))",
-        later_misfits="sum(if(rank > inferred, values, 0))",
+    every_column = accepted.where("block = 0").select("archive_id", F.explode("columns").alias("column_name"))
+    widest_sampled = F.max(F.when(is_sampled, rank)).over(Window.partitionBy(column))
+    return (
+        union_all([tallies, every_column])
+        .withColumn("inferred", F.coalesce(widest_sampled, F.lit(INFERRED_TYPES.index("string"))))
+        .groupBy(column)
+        .agg(
+            F.lit(list(INFERRED_TYPES))[F.max("inferred")].alias("inferred_type"),
+            F.sum(F.when(is_sampled, copies).otherwise(0)).alias("sampled_values"),
+            F.sum(F.when(rank > F.col("inferred"), copies).otherwise(0)).alias("later_misfits"),
+        )
     )
 
 
-def null_tokens(blocks: DataFrame, verdicts: DataFrame, sources: Sequence[Source] = CSV_SOURCES) -> DataFrame:
+def null_tokens(blocks: DataFrame, sources: Sequence[Source] = CSV_SOURCES) -> DataFrame:
     """How often each placeholder text occurs in each column, and in how many accepted archives."""
-    token = ["source_name", "column_name", "token"]
-    matches = cells(of_sources(blocks, sources)).where(_is_token(sources)).withColumnRenamed("value", "token")
-    per_archive = accepted_only(aggregate(matches, [*token, "archive_id"], fields="count(*)"), verdicts)
-    return aggregate(per_archive, token, field_count="sum(fields)", archive_count="count(*)")
+    blocks = of_sources(blocks, sources)
+    verdicts = stored(archives.validate(archives.inspect(blocks), sources), "verdicts")
+    return (
+        archives.value_counts(accepted_only(blocks, verdicts))
+        .where(_is_token(sources))
+        .groupBy("source_name", "column_name", F.col("value").alias("token"))
+        .agg(F.sum("copies").alias("field_count"), F.count_distinct("archive_id").alias("archive_count"))
+    )
 
 
-def _is_token(sources: Sequence[Source]) -> str:
-    return per_source(sources, lambda source: f"value IN ({literals(source.null_tokens)})")
+def _is_token(sources: Sequence[Source]) -> Column:
+    return per_source(sources, lambda source: F.col("value").isin(*source.null_tokens))

@@ -3,96 +3,120 @@
 Facts are counted per code before they meet a dimension, so an unknown or null code is no hot key.
 """
 
-from pyspark.sql import DataFrame
-
-from mastline.functions.generations import count_column
-from mastline.functions.parsing import parse_result, strict_integer
-from mastline.functions.periods import period_key
-from mastline.functions.text import cleaned, literal, literals
-from mastline.operators.relational import aggregate, lookup, union_all
-from mastline.plans.entities import GENERATION_MASK, NETWORK, STATION
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mastline.functions import sql
+from mastline.functions.generations import count_column, generation_mask
+from mastline.operators.relational import lookup, stacked, union_all
+from mastline.plans.entities import STATION
 from mastline.plans.marts import STATION_COUNTS
 from mastline.rules import DEFAULT_RULES, GENERATIONS, INDICATORS, Rules
 
 
 def unmatched_codes(staged: DataFrame, municipalities: DataFrame, area_codes: DataFrame) -> DataFrame:
     """The codes of a staged fact that the register lacks, or that have no area code, with their rows."""
-    networks = aggregate(staged, NETWORK, copies="count(*)")
-    codes = aggregate(networks, ["codigo_ibge"], row_count="sum(copies)", carriers="count(prestadora)")
-    matched = _with_registered(codes, municipalities).join(area_codes.toDF("codigo_ibge", "cn"), "codigo_ibge", "left")
-    problem = "CASE WHEN registered IS NULL THEN 'no_municipality' WHEN cn IS NULL THEN 'no_area_code' END AS problem"
-    return matched.selectExpr("codigo_ibge", problem, "row_count", "carriers").where("problem IS NOT NULL")
+    codes = staged.groupBy("codigo_ibge").agg(
+        F.count("*").alias("row_count"), F.count_distinct("prestadora").alias("carriers")
+    )
+    problem = F.when(F.isnull("registered"), "no_municipality").when(F.isnull("cn"), "no_area_code")
+    return (
+        _with_registered(codes, municipalities)
+        .join(area_codes.withColumnRenamed("cod_ibge", "codigo_ibge"), "codigo_ibge", "left")
+        .select("codigo_ibge", problem.alias("problem"), "row_count", "carriers")
+        .where("problem IS NOT NULL")
+    )
 
 
 def station_funnel(licences: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Every licence row as counted in the station marts, or under the first reason why it is not."""
-    later = f"""CASE
-        WHEN geracao NOT IN ({literals(GENERATIONS)}) THEN 'other_generation'
-        WHEN numero_estacao IS NULL THEN 'no_number'
-    END"""
-    reasons = licences.selectExpr("codigo_ibge", "if(geracao IS NULL, 'no_generation', NULL) AS earlier", f"{later} AS later")
-    return _funnel(reasons, municipalities)
+    generation = F.col("geracao")
+    earlier = F.when(generation.isNull(), "no_generation")
+    later = F.when(~generation.isin(*GENERATIONS), "other_generation").when(F.isnull("numero_estacao"), "no_number")
+    return _funnel(licences, earlier, F.col("codigo_ibge"), later, municipalities)
 
 
 def indicator_funnel(raw: DataFrame, municipalities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw indicator row as counted in the indicator mart, or under the first reason why it is not."""
-    earlier = f"""CASE
-        WHEN servico IS DISTINCT FROM {literal(rules.service)} THEN 'other_service'
-        WHEN tipo IS DISTINCT FROM {literal(rules.indicator_type)} THEN 'other_type'
-    END"""
-    period = period_key(strict_integer("ano"), strict_integer("mes"))
-    later = f"""CASE
-        WHEN earlier IS NOT NULL THEN NULL
-        WHEN ({period} >= {rules.first_period}) IS NOT TRUE THEN 'early_period'
-        WHEN ({cleaned("indicador")} IN ({literals(INDICATORS)})) IS NOT TRUE THEN 'other_indicator'
-        WHEN {parse_result("resultado")} IS NULL THEN 'no_result'
-    END"""
-    code = f"if(earlier IS NULL, {strict_integer('codigo_ibge', 'BIGINT')}, NULL) AS codigo_ibge"
-    return _funnel(raw.selectExpr("*", f"{earlier} AS earlier").selectExpr(code, "earlier", f"{later} AS later"), municipalities)
+    period = F.expr(sql.period_key(sql.strict_integer("ano"), sql.strict_integer("mes")))
+    earlier = _first_unmet(
+        other_service=F.col("servico") == rules.service,
+        other_type=F.col("tipo") == rules.indicator_type,
+    )
+    later = _first_unmet(
+        early_period=period >= rules.first_period,
+        other_indicator=F.expr(sql.cleaned("indicador")).isin(*INDICATORS),
+        no_result=F.expr(sql.parse_result("resultado")).isNotNull(),
+    )
+    return _funnel(raw, earlier, F.expr(sql.municipality_code("codigo_ibge")), later, municipalities)
 
 
 def reconcile_station_marts(
     national: DataFrame, states: DataFrame, cities: DataFrame, licences: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """Per carrier and generation, the three marts' totals beside the true number of distinct station numbers."""
-    listed = aggregate(licences, ["codigo_ibge", *STATION], generations=GENERATION_MASK)
-    registered = lookup(listed, municipalities.selectExpr("cod_ibge AS codigo_ibge"), "codigo_ibge", "left_semi")
-    distinct = aggregate(aggregate(registered, STATION, generations="bit_or(generations)"), ["prestadora"], **STATION_COUNTS)
-
+    listed = licences.groupBy(F.col("codigo_ibge").alias("cod_ibge"), *STATION).agg(generation_mask().alias("mask"))
+    distinct = (
+        lookup(listed, municipalities.select("cod_ibge"), "cod_ibge", "left_semi")
+        .groupBy(STATION)
+        .agg(F.bit_or("mask").alias("generations"))
+        .groupBy("prestadora")
+        .agg(*map(F.expr, STATION_COUNTS))
+    )
     sides = {"national_total": national, "state_total": states, "city_total": cities, "distinct_numbers": distinct}
-    cells = ", ".join(f"'{generation}', {count_column(generation)}" for generation in GENERATIONS)
-    counts = union_all(
-        side.selectExpr("prestadora", f"stack({len(GENERATIONS)}, {cells}) AS (geracao, {name})")
-        for name, side in sides.items()
+    counts = {generation: count_column(generation) for generation in GENERATIONS}
+    return (
+        union_all(side.select("prestadora", stacked(counts, "geracao", name)) for name, side in sides.items())
+        .groupBy("prestadora", "geracao")
+        .agg(*(F.sum(name).alias(name) for name in sides))
+        .where("national_total IS NOT NULL")
+        .withColumn("overcount", F.col("national_total") - F.col("distinct_numbers"))
     )
-    totals = aggregate(counts, ["prestadora", "geracao"], **{name: f"sum({name})" for name in sides})
-    return totals.where("national_total IS NOT NULL").selectExpr("*", "national_total - distinct_numbers AS overcount")
 
 
 def indicator_mart_duplicates(staged: DataFrame, municipalities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The keys that the indicator mart repeats, split into spellings in the reports and repeats in the register."""
     key = ["mesdatper", "cod_ibge", "prestadora"]
-    reports = aggregate(
-        staged.where(f"mesdatper >= {rules.first_period}").withColumnRenamed("codigo_ibge", "cod_ibge"),
-        key,
-        staged_rows="count(*)",
-        spellings="array_join(sort_array(collect_set(municipio)), '|')",
+    spellings = F.array_join(F.sort_array(F.collect_set("municipio")), "|")
+    mart_rows = F.col("staged_rows") * F.col("municipality_rows")
+    return (
+        staged.where(F.col("mesdatper") >= rules.first_period)
+        .withColumnRenamed("codigo_ibge", "cod_ibge")
+        .groupBy(key)
+        .agg(F.count("*").alias("staged_rows"), spellings.alias("spellings"))
+        .join(municipalities.groupBy("cod_ibge").agg(F.count("*").alias("municipality_rows")), "cod_ibge")
+        .where(mart_rows > 1)
+        .select(*key, mart_rows.alias("mart_rows"), "staged_rows", "municipality_rows", "spellings")
     )
-    joined = reports.join(aggregate(municipalities, ["cod_ibge"], municipality_rows="count(*)"), "cod_ibge")
-    return joined.selectExpr(
-        *key, "staged_rows * municipality_rows AS mart_rows", "staged_rows", "municipality_rows", "spellings"
-    ).where("mart_rows > 1")
 
 
-def _funnel(reasons: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Count outcomes, given the reasons that apply `earlier` and `later` than the lookup of the code."""
-    counted = _with_registered(aggregate(reasons, reasons.columns, copies="count(*)"), municipalities)
-    outcome = "coalesce(earlier, if(registered, NULL, 'no_municipality'), later, 'counted') AS outcome"
-    outcomes = aggregate(counted.selectExpr(outcome, "copies"), ["outcome"], row_count="sum(copies)")
-    summary = aggregate(outcomes, [], outcomes="collect_list(struct(outcome, row_count))", total="sum(row_count)")
-    return summary.selectExpr("inline(outcomes)", "total").selectExpr("outcome", "row_count", "row_count / total AS share")
+def _first_unmet(**conditions: Column) -> Column:
+    """The name of the first condition that is false or null, if any."""
+    return F.coalesce(*(F.when(condition, None).otherwise(name) for name, condition in conditions.items()))
+
+
+def _funnel(facts: DataFrame, earlier: Column, code: Column, later: Column, municipalities: DataFrame) -> DataFrame:
+    """Count outcomes, given the reasons for a loss that apply `earlier` and `later` than the lookup of the code."""
+    goes_on = F.isnull("earlier")
+    reasons = (
+        facts.withColumn("earlier", earlier)
+        .groupBy("earlier", F.when(goes_on, code).alias("codigo_ibge"), F.when(goes_on, later).alias("later"))
+        .count()
+    )
+    outcome = F.coalesce("earlier", _first_unmet(no_municipality=F.col("registered")), "later", F.lit("counted"))
+    outcomes = (
+        _with_registered(reasons, municipalities)
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+    # There are seven outcomes at most, so they fit into one row beside their total.
+    return (
+        outcomes.agg(F.collect_list(F.struct("outcome", "row_count")).alias("all"), F.sum("row_count").alias("total"))
+        .select(F.inline("all"), "total")
+        .select("outcome", "row_count", (F.col("row_count") / F.col("total")).alias("share"))
+    )
 
 
 def _with_registered(codes: DataFrame, municipalities: DataFrame) -> DataFrame:
-    register = municipalities.selectExpr("cod_ibge AS codigo_ibge", "true AS registered").distinct()
-    return codes.join(register, "codigo_ibge", "left")
+    register = municipalities.select(F.col("cod_ibge").alias("codigo_ibge"), F.lit(True).alias("registered"))
+    return codes.join(register.distinct(), "codigo_ibge", "left")

@@ -1,55 +1,88 @@
 """Rows that are in the wrong place, or in none."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mastline.functions import sql
 from mastline.functions.geo import distance_m
-from mastline.functions.parsing import strict_integer
-from mastline.functions.text import cleaned, folded, trimmed
+from mastline.functions.text import folded
 from mastline.operators.near_match import within_one_edit
 from mastline.operators.quantiles import exact_quantiles
-from mastline.operators.relational import aggregate, lookup
+from mastline.operators.relational import first_per_group, lookup
 from mastline.plans.entities import STATION, positions
 from mastline.plans.staging import is_mobile
 from mastline.rules import DEFAULT_RULES, Rules
-from mastline.sources.storage import materialize
+from mastline.sources.storage import materialize, stored
 
+_NAME = ["state", "name"]
 
-def recover_codes(raw: DataFrame, cities: DataFrame, raw_area_codes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+
+def recover_codes(
+    raw: DataFrame, cities: DataFrame, raw_area_codes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For mobile indicator rows with a missing or unknown code, the city of their state with the closest name.
 
     Names are folded and may differ by one edit. The area-code table is what links a city to its state's
     abbreviation. `best_matches` above 1 means that the suggested code is only the lowest of several.
     """
-    named = raw.where(f"{is_mobile(rules)} AND municipio IS NOT NULL")
-    spellings = aggregate(named, ["codigo_ibge", "uf", "municipio"], copies="count(*)").selectExpr(
-        f"{strict_integer('codigo_ibge', 'BIGINT')} AS cod_ibge", f"{trimmed('uf')} AS uf", f"{trimmed('municipio')} AS municipio", "copies"
+    orphans = materialize(_orphan_names(raw, cities, rules))
+    known = materialize(_city_names(cities, raw_area_codes))
+    at_each_distance = (
+        within_one_edit(orphans, known, "name", on=["state"])
+        .join(known.withColumnRenamed("name", "match"), ["state", "match"])
+        .groupBy(*_NAME, "distance")
+        .agg(F.min("cod_ibge").alias("cod_ibge"), F.sum("cities").alias("best_matches"))
     )
-    orphans = aggregate(lookup(spellings, cities.select("cod_ibge"), "cod_ibge", "left_anti"), ["uf", "municipio"], row_count="sum(copies)")
-    orphans = materialize(orphans.selectExpr("*", "upper(uf) AS state").withColumn("name", folded("municipio")))
-
-    states = raw_area_codes.selectExpr(
-        f"{strict_integer('co_municipio_ibge', 'BIGINT')} AS cod_ibge", f"{cleaned('uf_cn')} AS state"
-    ).distinct()
-    candidates = cities.withColumn("name", folded("cidade")).join(states, "cod_ibge")
-    names = materialize(aggregate(candidates, ["state", "name"], cities="count(*)", cod_ibge="min(cod_ibge)"))
-
-    matches = within_one_edit(orphans, names, "name", on=["state"]).join(names.withColumnRenamed("name", "match"), ["state", "match"])
-    at_distance = aggregate(matches, ["state", "name", "distance"], cod_ibge="min(cod_ibge)", cities="sum(cities)")
-    best = aggregate(at_distance, ["state", "name"], best="min(struct(distance, cod_ibge, cities))")
-    return lookup(orphans, best, ["state", "name"], "left").selectExpr(
-        "uf", "municipio", "row_count", "best.cod_ibge", "best.distance", "coalesce(best.cities, 0) AS best_matches"
+    return (
+        lookup(orphans, first_per_group(at_each_distance, _NAME, ["distance"]), _NAME, "left")
+        .select("uf", "municipio", "row_count", "cod_ibge", "distance", "best_matches")
+        .fillna({"best_matches": 0})
     )
 
 
 def misplaced_stations(licences: DataFrame, max_distance_m: float = 100_000, min_stations: int = 5) -> DataFrame:
     """Stations far from the median position of their municipality's stations, as after a lost minus sign."""
-    stations = materialize(positions(licences, codigo_ibge="min(codigo_ibge)").where("codigo_ibge IS NOT NULL"))
-    coordinates = stations.selectExpr("codigo_ibge", "posexplode(array(latitude, longitude)) AS (axis, degrees)")
-    medians = exact_quantiles(coordinates, ["codigo_ibge", "axis"], "degrees", median=0.5).where(f"size >= {min_stations}")
-    centres = aggregate(medians, ["codigo_ibge"], north="min_by(median, axis)", east="max_by(median, axis)")
-    distance = distance_m("latitude", "longitude", "north", "east")
+    stations = positions(licences, F.min("codigo_ibge").alias("codigo_ibge")).where("codigo_ibge IS NOT NULL")
+    stations = stored(stations, "stations")
+    each_coordinate = F.posexplode(F.array("latitude", "longitude")).alias("axis", "value")
+    centres = (
+        exact_quantiles(stations.select("codigo_ibge", each_coordinate), ["codigo_ibge", "axis"], "value", median=0.5)
+        .where(F.col("size") >= min_stations)
+        .groupBy("codigo_ibge")
+        .agg(F.min_by("median", "axis").alias("north"), F.max_by("median", "axis").alias("east"))
+    )
+    distance = distance_m(*map(F.col, ["latitude", "longitude", "north", "east"]))
     return (
         lookup(stations, centres, "codigo_ibge")
-        .selectExpr(*STATION, "codigo_ibge", "latitude", "longitude", f"{distance} AS distance_m")
-        .where(f"distance_m > {max_distance_m}")
+        .select(*STATION, "codigo_ibge", "latitude", "longitude", distance.alias("distance_m"))
+        .where(F.col("distance_m") > max_distance_m)
+    )
+
+
+def _orphan_names(raw: DataFrame, cities: DataFrame, rules: Rules) -> DataFrame:
+    """The spellings in mobile rows whose code is no city's, with their `row_count`, `state` and folded `name`."""
+    spellings = (
+        raw.where(f"{is_mobile(rules)} AND municipio IS NOT NULL")
+        .groupBy(F.expr(sql.municipality_code("codigo_ibge")).alias("cod_ibge"), "uf", "municipio")
+        .count()
+    )
+    return (
+        lookup(spellings, cities.select("cod_ibge"), "cod_ibge", "left_anti")
+        .groupBy(*(F.expr(sql.trimmed(name)).alias(name) for name in ("uf", "municipio")))
+        .agg(F.sum("count").alias("row_count"))
+        .withColumns({"state": F.upper("uf"), "name": folded("municipio")})
+    )
+
+
+def _city_names(cities: DataFrame, raw_area_codes: DataFrame) -> DataFrame:
+    """Per `state` and folded `name`, the number of `cities` and their lowest `cod_ibge`."""
+    states = raw_area_codes.select(
+        F.expr(sql.municipality_code("co_municipio_ibge")).alias("cod_ibge"),
+        F.expr(sql.cleaned("uf_cn")).alias("state"),
+    )
+    return (
+        cities.withColumn("name", folded("cidade"))
+        .join(states.distinct(), "cod_ibge")
+        .groupBy(_NAME)
+        .agg(F.count("*").alias("cities"), F.min("cod_ibge").alias("cod_ibge"))
     )

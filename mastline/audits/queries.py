@@ -37,18 +37,20 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that each fact file's first records suggest, and the later values that break them."""
-    return files.inferred_types(*_unpacked(spark, data_dir, specs.FACT_SOURCES))
+    return files.inferred_types(_blocks(spark, data_dir, specs.FACT_SOURCES))
 
 
 def null_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholder texts that the load turns into nulls, per source and column."""
-    return files.null_tokens(*_unpacked(spark, data_dir, specs.CSV_SOURCES))
+    return files.null_tokens(_blocks(spark, data_dir, specs.CSV_SOURCES))
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw numbers and dates that parsing turns into nulls."""
     data = Dataset(spark, data_dir)
-    failures = {source.name: values.parse_failures(data[source], parsers) for source, parsers in values.LENIENT_COLUMNS.items()}
+    failures = {
+        source.name: values.parse_failures(data[source], parsers) for source, parsers in values.LENIENT_COLUMNS.items()
+    }
     return labelled_union("table_name", failures)
 
 
@@ -112,10 +114,9 @@ def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.validate(archives.unpack(Dataset(spark, data_dir).archives).hint("rebalance"))
+    return archives.verdicts_on(Dataset(spark, data_dir).archives)
 
 
-def _unpacked(spark: SparkSession, data_dir: str, sources: tuple[specs.Source, ...]) -> tuple[DataFrame, DataFrame]:
+def _blocks(spark: SparkSession, data_dir: str, sources: tuple[specs.Source, ...]) -> DataFrame:
     landed = archives.of_sources(Dataset(spark, data_dir).archives, sources)
-    blocks = archives.spread(archives.unpack(landed), storage.new_folder(spark, "unpacked"))
-    return blocks, archives.validate(blocks)
+    return archives.spread(archives.unpack(landed), storage.new_folder(spark, "unpacked"))

@@ -3,49 +3,72 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.parsing import parse_count, parse_date, parse_result
-from mastline.functions.text import literal
-from mastline.operators.relational import aggregate
+from mastline.functions import sql
+from mastline.operators.relational import stacked
 from mastline.plans.entities import READING, parsed_indicators
 from mastline.sources import specs
 
 # The columns that are parsed leniently, so that a bad value becomes null without a trace.
 LENIENT_COLUMNS = {
-    specs.INDICATORS: {"resultado": parse_result, "numero_de_medidas": parse_count, "numero_de_coletores": parse_count},
-    specs.AREA_CODES: {"dt_inicio_vigencia_cn": parse_date},
-    specs.STATIONS: {"data_licenciamento": parse_date},
+    specs.INDICATORS: {
+        "resultado": sql.parse_result,
+        "numero_de_medidas": sql.parse_count,
+        "numero_de_coletores": sql.parse_count,
+    },
+    specs.AREA_CODES: {"dt_inicio_vigencia_cn": sql.parse_date},
+    specs.STATIONS: {"data_licenciamento": sql.parse_date},
 }
 
 
 def parse_failures(raw: DataFrame, parsers: Mapping[str, Callable[[str], str]]) -> DataFrame:
     """The distinct texts that each column's parser turns into null, with their rows. Each is parsed only once."""
-    cells = ", ".join(f"{literal(column)}, string({column})" for column in parsers)
-    texts = raw.selectExpr(f"stack({len(parsers)}, {cells}) AS (column_name, raw_value)").where("raw_value IS NOT NULL")
-    fails = " ".join(f"WHEN {literal(column)} THEN ({parse('raw_value')}) IS NULL" for column, parse in parsers.items())
+    texts = stacked({name: F.col(name).cast("string") for name in parsers}, "column_name", "raw_value")
+    fails = F.coalesce(
+        *(F.when(F.col("column_name") == name, F.expr(parse("raw_value")).isNull()) for name, parse in parsers.items())
+    )
     # As part of the count, the test stays above the aggregate; as a filter it would sink to every raw row.
-    counted = aggregate(texts, texts.columns, row_count=f"if(CASE column_name {fails} END, count(*), 0)")
-    return counted.where("row_count > 0")
+    return (
+        raw.select(texts)
+        .where("raw_value IS NOT NULL")
+        .groupBy("column_name", "raw_value")
+        .agg(F.when(fails, F.count("*")).alias("row_count"))
+        .where("row_count > 0")
+    )
 
 
 def station_conflicts(licences: DataFrame) -> DataFrame:
-    """The station numbers that are registered under several codes or carriers, with the lists of both."""
-    claims = licences.where("numero_estacao IS NOT NULL").select("numero_estacao", "codigo_ibge", "prestadora").distinct()
-    numbers = aggregate(
-        claims, ["numero_estacao"], codes="sort_array(collect_set(codigo_ibge))", carriers="sort_array(collect_set(prestadora))"
-    )
-    return numbers.where("size(codes) > 1 OR size(carriers) > 1").selectExpr(
-        "numero_estacao",
-        "bigint(size(codes)) AS code_count",
-        "bigint(size(carriers)) AS carrier_count",
-        "array_join(CAST(codes AS ARRAY<STRING>), '|') AS codes",
-        "array_join(carriers, '|') AS carriers",
+    """The station numbers that are registered under several codes or carriers, with the lists of both.
+
+    Repeats are removed before the lists are built, so a number's task holds no more than its result row.
+    """
+    codes, carriers = (F.sort_array(F.collect_set(name)) for name in ("codigo_ibge", "prestadora"))
+    return (
+        licences.where("numero_estacao IS NOT NULL")
+        .select("numero_estacao", "codigo_ibge", "prestadora")
+        .distinct()
+        .groupBy("numero_estacao")
+        .agg(
+            F.size(codes).cast("bigint").alias("code_count"),
+            F.size(carriers).cast("bigint").alias("carrier_count"),
+            F.array_join(codes.cast("array<string>"), "|").alias("codes"),
+            F.array_join(carriers, "|").alias("carriers"),
+        )
+        .where("code_count > 1 OR carrier_count > 1")
     )
 
 
 def indicator_conflicts(raw: DataFrame) -> DataFrame:
     """The readings that were reported with different results, of which staging keeps the greatest."""
-    results = aggregate(parsed_indicators(raw), [*READING, "valor"], copies="count(valor)").where("copies > 0")
-    return aggregate(
-        results, READING, row_count="sum(copies)", distinct_values="count(*)", lowest="min(valor)", highest="max(valor)"
-    ).where("distinct_values > 1")
+    return (
+        parsed_indicators(raw)
+        .groupBy(READING)
+        .agg(
+            F.count("valor").alias("row_count"),
+            F.count_distinct("valor").alias("distinct_values"),
+            F.min("valor").alias("lowest"),
+            F.max("valor").alias("highest"),
+        )
+        .where("distinct_values > 1")
+    )

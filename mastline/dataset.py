@@ -74,5 +74,5 @@ class Dataset:
         return entities.cities(self[models.MUNICIPALITIES])
 
     @cached_property
-    def readings(self) -> DataFrame:
-        return entities.readings(self[specs.INDICATORS])
+    def reports(self) -> DataFrame:
+        return entities.reports(self[specs.INDICATORS])

@@ -1,5 +1 @@
-"""Scalar building blocks: cleaning, parsing, periods, generations, headers and distances.
-
-Most are written as Spark SQL text that takes and returns an expression. The same definition then serves the
-catalog views, which can only be defined in SQL, and DataFrame code, through `selectExpr` or `expr`.
-"""
+"""Scalar building blocks: cleaning, parsing, periods, generations, headers and distances."""

@@ -4,37 +4,37 @@
 through a shuffle, where a distinct count per generation would send one row for each.
 """
 
-from mastline.functions.text import literals
-from mastline.rules import GENERATIONS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-BITS = {generation: 1 << place for place, generation in enumerate(GENERATIONS)}
+from mastline.functions import sql
+from mastline.rules import GENERATIONS
 
 
-def generation_bit(label: str) -> str:
-    """The mask of one cleaned label: 0 for an unknown generation and null for none."""
-    known = " ".join(f"WHEN {label} = '{generation}' THEN {bit}" for generation, bit in BITS.items())
-    return f"CASE {known} WHEN {label} IS NOT NULL THEN 0 END"
+def generation_mask(label: str = "geracao") -> Column:
+    """The aggregate of a group's cleaned labels: the mask of the known generations among them, else 0."""
+    return F.coalesce(F.bit_or(F.expr(sql.generation_bit(label))), F.lit(0))
 
 
-def has_generation(mask: str, generation: str) -> str:
+def has_generation(mask: Column, generation: str) -> Column:
     """Whether the mask holds this generation."""
-    return f"({mask} & {BITS[generation]} > 0)"
+    return mask.bitwiseAND(sql.GENERATION_BITS[generation]) > 0
 
 
-def generation_list(mask: str) -> str:
+def generation_list(mask: Column) -> Column:
     """The generations of a mask as an ascending array."""
-    lists = (
-        f"WHEN {value} THEN array({literals(name for name, bit in BITS.items() if value & bit)})"
-        for value in range(1, 1 << len(BITS))
-    )
-    return f"CASE {mask} {' '.join(lists)} ELSE array() END"
+    return F.array_compact(F.array(*_members(mask)))
 
 
-def generation_label(mask: str) -> str:
+def generation_label(mask: Column) -> Column:
     """The generations of a mask as text such as `2G+4G`, empty if there is none."""
-    return f"array_join({generation_list(mask)}, '+')"
+    return F.concat_ws("+", *_members(mask))
 
 
 def count_column(generation: str) -> str:
     """The name of the station marts' column for a generation."""
     return f"tcn_{generation.lower()}"
+
+
+def _members(mask: Column) -> list[Column]:
+    return [F.when(has_generation(mask, generation), generation) for generation in GENERATIONS]

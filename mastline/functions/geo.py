@@ -1,33 +1,37 @@
 """Positions and distances on a spherical Earth, in degrees and metres."""
 
-import math
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
 
-def valid_position(latitude: str, longitude: str) -> str:
+def valid_position(latitude: Column, longitude: Column) -> Column:
     """Whether the coordinates are on the globe and are not the placeholder (0, 0)."""
-    return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} <> 0 OR {longitude} <> 0))"
+    return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
 
 
-def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The great-circle distance by the haversine formula, exactly 0 for equal positions."""
-    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
-    return f"({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1D))))"
+    north = F.sin(F.radians(lat2 - lat1) / 2) ** 2
+    east = F.sin(F.radians(lon2 - lon1) / 2) ** 2
+    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1).otherwise(haversine)))
 
 
-def cartesian(latitude: str, longitude: str) -> dict[str, str]:
+def cartesian(latitude: str, longitude: str) -> dict[str, Column]:
     """Earth-centred x, y and z in metres. A grid over them has no seam at the poles or the date line."""
-    ring = f"{EARTH_RADIUS_M} * cos(radians({latitude}))"
-    return {
-        "x": f"{ring} * cos(radians({longitude}))",
-        "y": f"{ring} * sin(radians({longitude}))",
-        "z": f"{EARTH_RADIUS_M} * sin(radians({latitude}))",
-    }
+    north, east = F.radians(latitude), F.radians(longitude)
+    ring = EARTH_RADIUS_M * F.cos(north)
+    return {"x": ring * F.cos(east), "y": ring * F.sin(east), "z": EARTH_RADIUS_M * F.sin(north)}
 
 
-def chord_m(arc_m: float) -> float:
+def chord_m(arc: float | np.ndarray) -> float | np.ndarray:
     """The straight-line distance between two points that lie this far apart along the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+    return 2 * EARTH_RADIUS_M * np.sin(np.minimum(arc / (2 * EARTH_RADIUS_M), np.pi / 2))
+
+
+def arc_m(chord: float | np.ndarray) -> float | np.ndarray:
+    """The distance along the surface between two points that lie this far apart in a straight line."""
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_M), 1))

@@ -2,30 +2,31 @@
 
 from collections.abc import Collection
 
-from mastline.functions.text import literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def period_key(year: str, month: str) -> str:
-    """The year's digits followed by the month's in two places. A null side is skipped, not propagated."""
-    digits = f"concat_ws('', CAST({year} AS STRING), lpad(CAST({month} AS STRING), 2, '0'))"
-    return f"try_cast(nullif({digits}, '') AS INT)"
+def may_fall_in(year: Column, month: Column, periods: Collection[int]) -> Column:
+    """A filter that keeps at least the rows whose `sql.period_key` is one of these six-digit or longer periods.
 
-
-def may_fall_in(year: str, month: str, periods: Collection[int]) -> str:
-    """A filter that keeps at least the rows whose `period_key` is one of these six-digit or longer periods.
-
-    Unlike a filter on the key itself, it compares plain columns, so Parquet can skip row groups with it.
+    Unlike a filter on the key itself, it compares plain columns, so Parquet can skip row groups with it. The key
+    cuts a month to two digits and skips a null one, which is why such odd rows are kept too.
     """
-    years = literals(sorted({period // 100 for period in periods}))
-    months = literals(sorted({period % 100 for period in periods}))
-    return f"({year} IN ({years}) AND ({month} IN ({months}) OR {month} > 99)) OR {year} IN ({literals(periods)})"
+    years = sorted({period // 100 for period in periods})
+    months = sorted({period % 100 for period in periods})
+    return (year.isin(years) & (month.isin(months) | (month > 99))) | year.isin(*periods)
 
 
-def month_number(period: str) -> str:
+def month_number(period: Column) -> Column:
     """Months since the year 0, in which January is one more than December."""
-    return f"(CAST({period} DIV 100 AS INT) * 12 + {period} % 100 - 1)"
+    return (period / 100).cast("int") * 12 + period % 100 - 1
 
 
-def period_of(month: str) -> str:
+def period_of(month: Column) -> Column:
     """The period of a `month_number`."""
-    return f"(CAST(({month}) DIV 12 AS INT) * 100 + ({month}) % 12 + 1)"
+    return (month / 12).cast("int") * 100 + month % 12 + 1
+
+
+def first_day(period: Column) -> Column:
+    """The date on which the period begins."""
+    return F.make_date((period / 100).cast("int"), period % 100, F.lit(1))

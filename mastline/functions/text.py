@@ -1,45 +1,29 @@
-"""Cleaning and comparing labels."""
+"""Placeholders, types and spellings of raw text."""
 
-import unicodedata
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode space separators (category Zs). Tabs and line breaks are not among them.
-SPACES = "".join(char for char in map(chr, range(0x3001)) if unicodedata.category(char) == "Zs")
+from mastline.functions.sql import DECIMAL_NUMBER
 
+INFERRED_TYPES = ("bigint", "double", "string")
 
-def literal(value: str | int | None) -> str:
-    """A Python value as a SQL literal."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return "NULL" if value is None else str(value)
-
-
-def literals(values: Iterable[str | int]) -> str:
-    """A comma-separated list of SQL literals, for `IN (...)` or `array(...)`."""
-    return ", ".join(map(literal, values)) or "NULL"
-
-
-def trimmed(text: str) -> str:
-    """The text without outer space separators. Spark's own `trim` would keep no-break spaces.
-
-    Most labels begin and end with a visible ASCII character. Comparing two bytes spares them the search
-    through all spaces, which costs more than reading the column.
-    """
-    is_bare = f"{text} BETWEEN '!' AND '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
-    return f"if({is_bare}, {text}, btrim({text}, '{SPACES}'))"
 
+def null_if_token(text: Column, tokens: Iterable[str]) -> Column:
+    """Null where the whole text equals one of the placeholder tokens, else the text as written."""
+    return F.when(~text.isin(*tokens), text)
 
-def cleaned(text: str) -> str:
-    """The label trimmed and upper-cased. Accents stay as written."""
-    return f"upper({trimmed(text)})"
 
-
-def null_if_token(text: str, tokens: Iterable[str]) -> str:
-    """Null where the whole text equals one of the placeholder tokens, else the text as written."""
-    return f"if({text} IN ({literals(tokens)}), NULL, {text})"
+def type_rank(text: Column) -> Column:
+    """The index in `INFERRED_TYPES` of the narrowest type that holds the text as written, padding and all."""
+    return (
+        F.when(text.rlike(r"^-?\d++\z") & text.try_cast("bigint").isNotNull(), 0)
+        .when(text.rlike(rf"^{DECIMAL_NUMBER}\z"), 1)
+        .when(text.isNotNull(), 2)
+    )
 
 
 def folded(name: str | Column) -> Column:
@@ -48,9 +32,7 @@ def folded(name: str | Column) -> Column:
     Spark has no Unicode decomposition, so this one runs on Arrow batches.
     """
 
-    def fold(names):
-        import pyarrow.compute as pc
-
+    def fold(names: pa.Array) -> pa.Array:
         decomposed = pc.utf8_normalize(names, form="NFKD")
         return pc.ascii_lower(pc.replace_substring_regex(decomposed, "[^A-Za-z0-9]+", ""))
 

@@ -1,37 +1,53 @@
 """Area codes over time. Only start dates count: the published end dates overlap and leave gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.parsing import parse_date, strict_integer
+from mastline.functions import sql
+from mastline.functions.periods import first_day
 from mastline.operators.ordering import as_of
-from mastline.operators.relational import aggregate
+from mastline.plans.entities import readings
 
 
 def assignments(raw: DataFrame) -> DataFrame:
     """One `cn` per `cod_ibge` and `valid_from`, the highest if several start on one day."""
-    dated = raw.selectExpr(
-        f"{strict_integer('co_municipio_ibge', 'BIGINT')} AS cod_ibge",
-        f"{strict_integer('cn')} AS cn",
-        f"{parse_date('dt_inicio_vigencia_cn')} AS valid_from",
+    dated = raw.select(
+        F.expr(sql.municipality_code("co_municipio_ibge")).alias("cod_ibge"),
+        F.expr(sql.strict_integer("cn")).alias("cn"),
+        F.expr(sql.parse_date("dt_inicio_vigencia_cn")).alias("valid_from"),
     )
-    return aggregate(dated.dropna(), ["cod_ibge", "valid_from"], cn="max(cn)")
+    return dated.dropna().groupBy("cod_ibge", "valid_from").agg(F.max("cn").alias("cn"))
 
 
 def validity_spans(raw: DataFrame) -> DataFrame:
     """Each municipality's area codes as numbered spans without gap or overlap. The last has no end."""
-    in_order = "OVER (PARTITION BY cod_ibge ORDER BY valid_from)"
-    changes = assignments(raw).selectExpr("*", f"lag(cn) {in_order} AS before").where("cn IS DISTINCT FROM before")
-    return changes.selectExpr(
-        "cod_ibge", f"row_number() {in_order} AS version", "cn", "valid_from", f"date_sub(lead(valid_from) {in_order}, 1) AS valid_to"
+    in_time = Window.partitionBy("cod_ibge").orderBy("valid_from")
+    return (
+        assignments(raw)
+        .withColumn("before", F.lag("cn").over(in_time))
+        .where("cn IS DISTINCT FROM before")
+        .select(
+            "cod_ibge",
+            F.row_number().over(in_time).alias("version"),
+            "cn",
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(in_time), 1).alias("valid_to"),
+        )
     )
 
 
-def codes_as_of(readings: DataFrame, raw: DataFrame, current: DataFrame) -> DataFrame:
+def codes_as_of(reports: DataFrame, raw: DataFrame, current: DataFrame) -> DataFrame:
     """For each month and code with readings, the area code in force on its first day and the current one."""
-    months = aggregate(readings, ["mesdatper", "codigo_ibge"], readings="count(*)").selectExpr(
-        "mesdatper", "codigo_ibge AS cod_ibge", "readings", "make_date(mesdatper DIV 100, mesdatper % 100, 1) AS valid_from"
+    months = (
+        readings(reports)
+        .groupBy("mesdatper", F.col("codigo_ibge").alias("cod_ibge"))
+        .agg(F.count("*").alias("readings"))
+        .withColumn("valid_from", first_day(F.col("mesdatper")))
     )
-    then = as_of(months, assignments(raw), ["cod_ibge"], "valid_from", "cn")
-    return then.join(current.withColumnRenamed("cn", "cn_now"), "cod_ibge", "left").selectExpr(
-        "mesdatper", "cod_ibge AS codigo_ibge", "readings", "cn AS cn_then", "cn_now", "cn IS DISTINCT FROM cn_now AS differs"
+    return (
+        as_of(months, assignments(raw), ["cod_ibge"], "valid_from", "cn")
+        .withColumnRenamed("cn", "cn_then")
+        .join(current.withColumnRenamed("cn", "cn_now"), "cod_ibge", "left")
+        .select("mesdatper", F.col("cod_ibge").alias("codigo_ibge"), "readings", "cn_then", "cn_now")
+        .withColumn("differs", ~F.equal_null("cn_then", "cn_now"))
     )

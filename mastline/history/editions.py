@@ -7,20 +7,18 @@ over a number is as small as the list of editions, which the calendar bounds.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.generations import generation_label
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate, union_all
-from mastline.plans.entities import GENERATION_MASK, STATION
+from mastline.functions.generations import generation_label, generation_mask
+from mastline.plans.entities import STATION
 from mastline.rules import GENERATIONS
 from mastline.sources.warehouse import Warehouse
 
 STATION_HISTORY = "analytics.station_history"
 
 _ATTRIBUTES = ("prestadora", "codigo_ibge", "geracoes")
-_ENTRY = f"struct({', '.join(_ATTRIBUTES)})"
-_BY_NUMBER = "OVER (PARTITION BY numero_estacao ORDER BY edition)"
+_STILL_OPEN = "never"
 
 
 def edition_dates(editions: DataFrame) -> list[date]:
@@ -31,19 +29,25 @@ def edition_dates(editions: DataFrame) -> list[date]:
 def change_feed(editions: DataFrame) -> DataFrame:
     """The numbers that each edition added, removed or changed, with their old and new entry."""
     dates = edition_dates(editions)
-    steps = _entries(editions, dates).selectExpr(
-        "*",
-        f"if(lag(edition) {_BY_NUMBER} = edition - 1, lag(entry) {_BY_NUMBER}, NULL) AS before",
-        f"lead(edition) {_BY_NUMBER} <=> edition + 1 AS stays",
-    )
+    edition, entry = F.col("edition"), F.col("entry")
+    in_order = Window.partitionBy("numero_estacao").orderBy(edition)
+    neighbours = {
+        "before": F.when(F.lag(edition).over(in_order) == edition - 1, F.lag(entry).over(in_order)),
+        "vanishing": F.when(~F.lead(edition).over(in_order).eqNullSafe(edition + 1), entry),
+    }
     # An entry is compared with the edition before it, and also with the one after if it is missing there.
-    sides = "stack(2, edition, before, entry, edition + 1, if(stays, NULL, entry), NULL) AS (edition, old, new)"
-    changes = steps.selectExpr("numero_estacao", sides).where(f"old IS DISTINCT FROM new AND edition BETWEEN 2 AND {len(dates)}")
-    return changes.selectExpr(
-        f"{_date_of('edition', dates)} AS edition_date",
-        "numero_estacao",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        *(f"{side}.{name} AS {side}_{name}" for name in _ATTRIBUTES for side in ("old", "new")),
+    comparisons = F.stack(F.lit(2), edition, "before", entry, edition + 1, "vanishing", F.lit(None))
+    return (
+        _entries(editions, dates)
+        .withColumns(neighbours)
+        .select("numero_estacao", comparisons.alias("edition", "old", "new"))
+        .where(~F.equal_null("old", "new") & edition.between(2, len(dates)))
+        .select(
+            _date_of(edition, dates).alias("edition_date"),
+            "numero_estacao",
+            F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed").alias("change"),
+            *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _ATTRIBUTES for side in ("old", "new")),
+        )
     )
 
 
@@ -54,75 +58,97 @@ def merge_editions(warehouse: Warehouse, editions: DataFrame) -> None:
     closing, so only the open versions are rewritten. Editions that it already covers are passed over, which
     makes a repeated merge harmless.
     """
-    dates, carried = edition_dates(editions), []
+    dates, open_versions = edition_dates(editions), None
     if warehouse.has_table(STATION_HISTORY):
         history = warehouse.table(STATION_HISTORY)
-        if covered := history.selectExpr("max(coalesce(valid_to, valid_from))").first()[0]:
-            dates = [day for day in dates if day > covered]
-        open_versions = history.where("closed = 'never'")
-        carried = [open_versions.selectExpr("numero_estacao", "0 AS edition", "valid_from", f"{_ENTRY} AS entry")]
+        covered = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0] or date.min
+        dates = [day for day in dates if day > covered]
         if not dates:
             return
+        open_versions = history.where(F.col("closed") == _STILL_OPEN)
 
-    entries = _entries(editions, dates).selectExpr("*", f"{_date_of('edition', dates)} AS valid_from")
-    continues = f"lag(edition) {_BY_NUMBER} = edition - 1 AND lag(entry) {_BY_NUMBER} = entry"
-    marked = union_all([entries, *carried]).selectExpr("*", f"{continues} AS continues")
-    runs = marked.selectExpr("* EXCEPT (valid_from)", f"max(if(continues, NULL, valid_from)) {_BY_NUMBER} AS valid_from")
-    versions = aggregate(runs, ["numero_estacao", "valid_from", "entry"], valid_to=_date_of("max(edition) + 1", dates))
-    rows = versions.selectExpr(
-        "numero_estacao",
-        "valid_from",
-        "valid_to",
-        "valid_to IS NULL AS is_current",
-        "entry.*",
-        "coalesce(string(valid_to), 'never') AS closed",
-    )
-    warehouse.replace_partitions(STATION_HISTORY, rows, "closed", also=["never"])
+    entries = _entries(editions, dates).withColumn("valid_from", _date_of(F.col("edition"), dates))
+    if open_versions:
+        as_entries = {"edition": F.lit(0), "entry": F.struct(*_ATTRIBUTES)}
+        entries = entries.union(open_versions.withColumns(as_entries).select(entries.columns))
+    closed = F.coalesce(F.col("valid_to").cast("string"), F.lit(_STILL_OPEN))
+    versions = _versions(entries, dates).withColumn("closed", closed)
+    warehouse.replace_partitions(STATION_HISTORY, versions, "closed", also=[_STILL_OPEN])
 
 
 def generation_churn(editions: DataFrame) -> DataFrame:
     """Per edition, carrier and generation: its stations, and how many were switched on and off since the last."""
-    dates, pair = edition_dates(editions), ["prestadora", "geracao"]
-    known = editions.dropna(subset=list(STATION)).where(f"geracao IN ({literals(GENERATIONS)})")
-    present = known.selectExpr(*pair, "numero_estacao", f"{_number_of('edition_date', dates)} AS edition").distinct()
-    before = "lag(edition) OVER (PARTITION BY prestadora, geracao, numero_estacao ORDER BY edition)"
-    counts = aggregate(
-        present.selectExpr("*", f"{before} = edition - 1 AS stayed"), [*pair, "edition"], stations="count(*)", stayed="count_if(stayed)"
+    dates, layer = edition_dates(editions), ["prestadora", "geracao"]
+    edition, stations, stayed = F.col("edition"), F.col("stations"), F.col("stayed")
+    counts = (
+        editions.dropna(subset=STATION)
+        .where(F.col("geracao").isin(*GENERATIONS))
+        .select(*layer, "numero_estacao", _number_of(F.col("edition_date"), dates).alias("edition"))
+        .distinct()
+        .withColumn("seen_before", F.lag(edition).over(Window.partitionBy("numero_estacao", *layer).orderBy(edition)))
+        .groupBy(*layer, edition)
+        .agg(F.count("*").alias("stations"), F.count_if(F.col("seen_before") == edition - 1).alias("stayed"))
     )
-    timelines = aggregate(counts, pair, counts="map_from_entries(collect_list((edition, struct(stations, stayed))))")
-
-    def count(name: str, edition: str) -> str:
-        return f"coalesce(try_element_at(counts, {edition}).{name}, 0)"
-
-    return timelines.selectExpr("*", f"posexplode({_calendar(dates)}) AS (previous, edition_date)").selectExpr(
-        "edition_date",
-        *pair,
-        f"{count('stations', 'previous + 1')} AS stations",
-        f"if(previous > 0, {count('stations', 'previous + 1')} - {count('stayed', 'previous + 1')}, NULL) AS opened",
-        f"if(previous > 0, {count('stations', 'previous')} - {count('stayed', 'previous + 1')}, NULL) AS closed",
+    stations_before = F.lag(stations).over(Window.partitionBy(layer).orderBy(edition))
+    return _in_every_edition(counts, layer, len(dates)).select(
+        _date_of(edition, dates).alias("edition_date"),
+        *layer,
+        stations,
+        F.when(edition > 1, stations - stayed).alias("opened"),
+        (stations_before - stayed).alias("closed"),
     )
 
 
 def _entries(editions: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One `entry` per number and `edition`, which counts these dates from 1."""
-    wanted = editions.where(editions.edition_date.isin(dates)).where("numero_estacao IS NOT NULL")
-    entries = aggregate(
-        wanted,
-        ["edition_date", "numero_estacao"],
-        prestadora="min(prestadora)",
-        codigo_ibge="min(codigo_ibge)",
-        geracoes=generation_label(GENERATION_MASK),
+    entry = F.struct(
+        F.min("prestadora").alias("prestadora"),
+        F.min("codigo_ibge").alias("codigo_ibge"),
+        generation_label(generation_mask()).alias("geracoes"),
+    )
+    return (
+        editions.where(F.col("edition_date").isin(dates) & F.isnotnull("numero_estacao"))
+        .groupBy("numero_estacao", "edition_date")
+        .agg(entry.alias("entry"))
+        .select("numero_estacao", _number_of(F.col("edition_date"), dates).alias("edition"), "entry")
+    )
+
+
+def _versions(entries: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """One row per run of equal entries in consecutive editions, valid from the first one's `valid_from`."""
+    edition, entry = F.col("edition"), F.col("entry")
+    in_order = Window.partitionBy("numero_estacao").orderBy(edition)
+    continues = (F.lag(edition).over(in_order) == edition - 1) & (F.lag(entry).over(in_order) == entry)
+    return (
+        entries.withColumn("starts_on", F.when(continues, None).otherwise(F.col("valid_from")))
+        .withColumn("valid_from", F.max("starts_on").over(in_order))
+        .groupBy("numero_estacao", "valid_from", entry)
+        .agg(_date_of(F.max(edition) + 1, dates).alias("valid_to"))
+        .select("numero_estacao", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "entry.*")
+    )
+
+
+def _in_every_edition(counts: DataFrame, keys: Sequence[str], editions: int) -> DataFrame:
+    """Counts per keys and `edition`, with a row of zeros for each edition in which some keys have none."""
+    measures = [name for name in counts.columns if name not in (*keys, "edition")]
+    by_edition = F.map_from_entries(F.collect_list(F.struct("edition", F.struct(*measures))))
+    return (
+        counts.groupBy(*keys)
+        .agg(by_edition.alias("by_edition"))
+        .withColumn("edition", F.explode(F.sequence(F.lit(1), F.lit(editions))))
+        .withColumn("counts", F.try_element_at("by_edition", "edition"))
+        .select(*keys, "edition", "counts.*")
+        .fillna(0, measures)
     )
-    return entries.selectExpr("numero_estacao", f"{_number_of('edition_date', dates)} AS edition", f"{_ENTRY} AS entry")
 
 
-def _calendar(dates: Sequence[date]) -> str:
-    return f"CAST(array({literals(day.isoformat() for day in dates) if dates else ''}) AS ARRAY<DATE>)"
+def _calendar(dates: Sequence[date]) -> Column:
+    return F.lit([day.isoformat() for day in dates]).cast("array<date>")
 
 
-def _number_of(day: str, dates: Sequence[date]) -> str:
-    return f"CAST(array_position({_calendar(dates)}, {day}) AS INT)"
+def _number_of(day: Column, dates: Sequence[date]) -> Column:
+    return F.array_position(_calendar(dates), day).cast("int")
 
 
-def _date_of(edition: str, dates: Sequence[date]) -> str:
-    return f"try_element_at({_calendar(dates)}, {edition})"
+def _date_of(edition: Column, dates: Sequence[date]) -> Column:
+    return F.get(_calendar(dates), edition - 1)

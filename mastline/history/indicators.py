@@ -1,33 +1,42 @@
 """Late reports and corrections. The stored tables are partitioned by month, and only touched months are rewritten."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.parsing import parse_count
+from mastline.functions import sql
 from mastline.functions.periods import may_fall_in
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate
 from mastline.plans import models
-from mastline.plans.entities import READING, usable_indicators
+from mastline.plans.entities import READING, REPORT, readings, reported_value, usable_indicators
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources import specs
-from mastline.sources.storage import materialize
+from mastline.sources.storage import stored
 from mastline.sources.warehouse import Warehouse
 
 CURRENT_READINGS = "analytics.current_readings"
 
-# Over the usable updates of one reading, the one published last; ties go to the highest id.
-LATEST_UPDATE = "max(struct(published_at, update_id, valor, medidas))"
+# A version of a reading. Of two such structs the greater was published later, or at once with a higher id.
+_VERSION = ("published_at", "update_id", "valor", "medidas")
+
+
+def latest_version() -> Column:
+    """The aggregate of one reading's usable updates that gives the winning one as a struct."""
+    return F.max(F.struct(*_VERSION))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """For each reading that has usable updates, the winning one as the struct `latest`."""
-    return aggregate(usable_indicators(updates, keep=["published_at", "update_id"]), READING, latest=LATEST_UPDATE)
+    """For each reading that has usable updates, the winning one as `latest`."""
+    usable = usable_indicators(updates, keep=["published_at", "update_id"])
+    return usable.groupBy(READING).agg(latest_version().alias("latest"))
 
 
-def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+def store_readings(warehouse: Warehouse, reports: DataFrame) -> None:
     """Start `analytics.current_readings` from a full load."""
-    unrevised = ["CAST(NULL AS BIGINT) AS update_id", "'base' AS origin", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at"]
-    warehouse.replace_table(CURRENT_READINGS, readings.selectExpr(*READING, "valor", "medidas", *unrevised), "mesdatper")
+    unrevised = {
+        "update_id": F.lit(None).cast("bigint"),
+        "origin": F.lit("base"),
+        "published_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    warehouse.replace_table(CURRENT_READINGS, readings(reports).withColumns(unrevised), "mesdatper")
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -35,14 +44,20 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     Each row remembers when it was published, so batches may come in any order and more than once.
     """
-    winners = materialize(latest_updates(updates.withColumn("published_at", updates.published_at.cast("timestamp_ntz"))))
-    stored = warehouse.partitions_like(CURRENT_READINGS, winners, "mesdatper")
-    origin = "CASE WHEN origin IS NULL THEN 'inserted' WHEN origin = 'base' AND latest IS NOT NULL THEN 'updated' ELSE origin END"
-    merged = stored.join(winners, list(READING), "full").selectExpr(
-        *READING, "greatest(latest, struct(published_at, update_id, valor, medidas)) AS won", f"{origin} AS origin"
+    updates = updates.withColumn("published_at", F.col("published_at").cast("timestamp_ntz"))
+    winners = stored(latest_updates(updates), "updates")
+    origin = (
+        F.when(F.isnull("origin"), "inserted")
+        .when((F.col("origin") == "base") & F.isnotnull("latest"), "updated")
+        .otherwise(F.col("origin"))
+    )
+    merged = (
+        warehouse.partitions_like(CURRENT_READINGS, winners, "mesdatper")
+        .join(winners, READING, "full")
+        .withColumn("won", F.greatest("latest", F.struct(*_VERSION)))
+        .select(*READING, "won.valor", "won.medidas", "won.update_id", origin.alias("origin"), "won.published_at")
     )
-    rows = merged.select(*READING, "won.valor", "won.medidas", "won.update_id", "origin", "won.published_at")
-    warehouse.replace_partitions(CURRENT_READINGS, rows, "mesdatper")
+    warehouse.replace_partitions(CURRENT_READINGS, merged, "mesdatper")
 
 
 def refresh_mart(warehouse: Warehouse, updates: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES) -> list[int]:
@@ -51,33 +66,41 @@ def refresh_mart(warehouse: Warehouse, updates: DataFrame, load_id: str, rules:
     A month is rebuilt from all its raw rows, so the mart equals a full rebuild. The same `load_id` again
     replaces that load, so a stopped refresh is simply rerun.
     """
-    raw = specs.INDICATORS
+    raw, period = specs.INDICATORS, F.col("mesdatper")
     types = dict(warehouse.table(raw.table).dtypes)
-    additions = updates.selectExpr(*(f"CAST({name} AS {types[name]}) AS {name}" for name in raw.columns))
+    additions = updates.select(*(F.col(name).cast(types[name]) for name in raw.columns))
     warehouse.append(raw.table, additions, load_id)
 
-    touched = models.INDICATORS.apply(additions, rules=rules).where(f"mesdatper >= {rules.first_period}")
-    periods = sorted(row.mesdatper for row in touched.select("mesdatper").distinct().collect())
+    touched = models.INDICATORS.apply(additions, rules=rules).where(period >= rules.first_period)
+    periods = sorted(row.mesdatper for row in touched.select(period).distinct().collect())
     if periods:
-        candidates = warehouse.table(raw.table).where(may_fall_in(parse_count("ano"), parse_count("mes"), periods))
-        staged = models.INDICATORS.apply(candidates, rules=rules).where(f"mesdatper IN ({literals(periods)})")
-        dimensions = (model.apply(warehouse.table(model.inputs[0].table)) for model in models.INDICATOR_MART.inputs[1:])
-        rows = models.INDICATOR_MART.apply(staged, *dimensions, rules=rules)
+        year, month = (F.expr(sql.parse_count(name)) for name in ("ano", "mes"))
+        candidates = warehouse.table(raw.table).where(may_fall_in(year, month, periods))
+        rows = models.INDICATOR_MART.apply(
+            models.INDICATORS.apply(candidates, rules=rules).where(period.isin(periods)),
+            models.MUNICIPALITIES.apply(warehouse.table(specs.MUNICIPALITIES.table)),
+            models.AREA_CODES.apply(warehouse.table(specs.AREA_CODES.table)),
+            rules=rules,
+        )
         warehouse.replace_partitions(models.INDICATOR_MART.table, rows, "mesdatper", also=periods)
     return periods
 
 
-def restatements(readings: DataFrame, updates: DataFrame) -> DataFrame:
+def restatements(reports: DataFrame, updates: DataFrame) -> DataFrame:
     """Per month and carrier, how many readings the updates add, raise, lower or confirm, and by how much."""
-    compared = latest_updates(updates).join(readings, list(READING), "left")
-    change = "if(latest.valor <> valor, abs(latest.valor - valor), NULL)"
-    return aggregate(
-        compared,
-        ["mesdatper", "prestadora"],
-        inserted="count_if(valor IS NULL)",
-        raised="count_if(latest.valor > valor)",
-        lowered="count_if(latest.valor < valor)",
-        unchanged="count_if(latest.valor = valor)",
-        mean_abs_change=f"avg({change})",
-        max_abs_change=f"max({change})",
+    old, new = F.col("old"), F.col("latest.valor")
+    change = F.when(new != old, F.abs(new - old))
+    return (
+        latest_updates(updates)
+        .join(reports, REPORT, "left")
+        .withColumn("old", reported_value("indicador"))
+        .groupBy("mesdatper", "prestadora")
+        .agg(
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count_if(new > old).alias("raised"),
+            F.count_if(new < old).alias("lowered"),
+            F.count_if(new == old).alias("unchanged"),
+            F.avg(change).alias("mean_abs_change"),
+            F.max(change).alias("max_abs_change"),
+        )
     )

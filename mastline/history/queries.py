@@ -1,6 +1,7 @@
 """The history jobs over a folder of tables. Those that store a table use a new warehouse in the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline.dataset import Dataset
 from mastline.history import area_codes, editions, indicators
@@ -17,15 +18,16 @@ def area_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_code_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area code in force in each reported month, beside the current one that the mart shows."""
     data = Dataset(spark, data_dir)
-    return area_codes.codes_as_of(data.readings, data[specs.AREA_CODES], data[models.AREA_CODES])
+    return area_codes.codes_as_of(data.reports, data[specs.AREA_CODES], data[models.AREA_CODES])
 
 
 def indicator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge in the earlier and then the later arrivals, and return the stored table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    indicators.store_readings(warehouse, data.readings)
-    halfway = data.updates.selectExpr("min(received_at) + (max(received_at) - min(received_at)) / 2").scalar()
-    for arrived in (data.updates.received_at <= halfway, data.updates.received_at > halfway):
+    indicators.store_readings(warehouse, data.reports)
+    received = F.col("received_at")
+    halfway = data.updates.agg(F.min(received) + (F.max(received) - F.min(received)) / 2).scalar()
+    for arrived in (received <= halfway, received > halfway):
         indicators.merge_updates(warehouse, data.updates.where(arrived))
     return warehouse.table(indicators.CURRENT_READINGS).drop("published_at")
 
@@ -43,7 +45,7 @@ def indicator_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much corrections and late reports change figures that were already published."""
     data = Dataset(spark, data_dir)
-    return indicators.restatements(data.readings, data.updates)
+    return indicators.restatements(data.reports, data.updates)
 
 
 def station_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:

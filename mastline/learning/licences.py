@@ -1,33 +1,29 @@
 """What normal licence rows look like: predicting a missing generation, and ranking implausible rows.
 
-Both models rest on whole-number counts of binned values, so they do not depend on how rows are partitioned.
+Both models rest on whole-number counts of binned values, so they do not depend on how rows are partitioned, and
+the bins bound their size however many rows there are.
 """
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.parsing import parse_date
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate, lookup, top_per_group
-from mastline.plans.entities import STATION
+from mastline.learning.linear import clipped
+from mastline.operators.relational import lookup, top_per_group
+from mastline.plans.entities import STATION, licence_date
 from mastline.rules import GENERATIONS
-from mastline.sources.storage import materialize
+from mastline.sources.storage import materialize, stored
 
 _RADIO = ("freq_tx_mhz", "largura_mhz", "potencia_w")
-_KNOWN_GENERATION = f"if(geracao IN ({literals(GENERATIONS)}), geracao, NULL)"
-
-
-def _log_bin(column: str, per_doubling: int) -> str:
-    """Even steps on a log scale, with one bin at each end for everything absurd, so that there are few bins."""
-    return f"if({column} IS NULL, NULL, int(round(log2(least(greatest({column}, 0.01), 1e5)) * {per_doubling})))"
-
-
-_BINS = {
-    "band": _log_bin("freq_tx_mhz", 8),
-    "width": _log_bin("largura_mhz", 4),
-    "power": _log_bin("potencia_w", 3),
-    "year": "if(licensed IS NULL, NULL, least(greatest(year(licensed), 1980), 2100))",
+_BINS = ("band", "width", "power", "year")
+
+# For each aspect of a record that can surprise: the bin that is judged, and the bins that it usually depends on.
+_ASPECTS = {
+    "frequency": ("band", ["generation"]),
+    "bandwidth": ("width", ["generation", "band"]),
+    "power": ("power", ["generation"]),
+    "date": ("year", ["generation"]),
 }
 
 
@@ -37,28 +33,18 @@ def predict_generation(licences: DataFrame) -> DataFrame:
     Returns the distinct examples without a known generation (`unlabelled`), and those of station numbers that
     end in 0 or 5 (`test`), which are held out whole so that no station is on both sides.
     """
-    distinct = _with_dates(licences.where("numero_estacao IS NOT NULL"), ["numero_estacao", *_RADIO, "geracao"])
-    split = "CASE WHEN geracao IS NULL THEN 'unlabelled' WHEN right(numero_estacao, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
-    examples = distinct.selectExpr("numero_estacao", *_RADIO, "licensed", f"{_KNOWN_GENERATION} AS geracao").distinct()
-    examples = materialize(examples.selectExpr("*", f"{split} AS split"))
-
-    labels = sorted(row.geracao for row in examples.where("split = 'train'").select("geracao").distinct().collect())
-    if not labels:
-        return examples.selectExpr("*", "CAST(NULL AS STRING) AS predicted")
-
-    # A null feature gives no token. Band and width also count together, as each band has its own channel plan.
-    tokens = [f"concat('{name}=', {name})" for name in _BINS] + ["concat('channel=', band, '/', width)"]
-    binned = examples.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _BINS.items()))
-    encoded = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14).transform(
-        binned.selectExpr(
-            *examples.columns,
-            f"split(concat_ws(' ', {', '.join(tokens)}), ' ') AS tokens",
-            f"array_position(array({literals(labels)}), geracao) - 1 AS label",
-        )
+    is_held_out = F.right("numero_estacao", F.lit(1)).isin("0", "5")
+    examples = stored(
+        licences.where("numero_estacao IS NOT NULL")
+        .select("numero_estacao", *_RADIO, licence_date().alias("licensed"), _known_generation().alias("geracao"))
+        .distinct()
+        .withColumn("split", F.when(F.isnull("geracao"), "unlabelled").when(is_held_out, "test").otherwise("train")),
+        "examples",
     )
-    model = NaiveBayes(smoothing=0.01).fit(encoded.where("split = 'train'"))
-    predicted = model.transform(encoded.where("split <> 'train'"))
-    return predicted.selectExpr(*examples.columns, f"array({literals(labels)})[int(prediction)] AS predicted")
+    binned = examples.withColumn("bins", _radio_bins())
+    counts = materialize(binned.groupBy("bins", "geracao", "split").count())
+    predicted = lookup(binned.where("split <> 'train'"), _likeliest_generations(counts), "bins")
+    return predicted.select(*examples.columns, "predicted")
 
 
 def suspect_records(licences: DataFrame, per_reason: int = 200) -> DataFrame:
@@ -68,61 +54,87 @@ def suspect_records(licences: DataFrame, per_reason: int = 200) -> DataFrame:
     the location that is usual for the municipality. An aspect's surprise is how many times rarer the record's
     value is than the commonest one, in bits. `score` adds them up, and `reason` names the greatest.
     """
-    fields = [*STATION, "codigo_ibge", "geracao", *_RADIO, "latitude", "longitude"]
-    records = _with_dates(licences, fields).selectExpr(
-        "*",
-        f"struct({_KNOWN_GENERATION} AS generation, {', '.join(f'{sql} AS {name}' for name, sql in _BINS.items())}) AS radio",
-        f"struct({_degree('latitude')} AS north, {_degree('longitude')} AS east) AS square",
+    fields = [*STATION, "codigo_ibge", "geracao", *_RADIO, "latitude", "longitude", "licensed"]
+    distinct = licences.withColumn("licensed", licence_date()).groupBy(fields).agg(F.count("*").alias("row_count"))
+    records = stored(distinct, "records").withColumns(
+        {
+            "bins": _radio_bins(_known_generation().alias("generation")),
+            "square": _square(*(F.floor(clipped(F.col(name), -200, 200)) for name in ("latitude", "longitude"))),
+        }
     )
-    records = materialize(records)
-    scored = lookup(records, _radio_surprise(records), "radio")
-    scored = lookup(scored.hint("rebalance"), _location_surprise(records), ["codigo_ibge", "square"], "left")
-
-    aspects = ["frequency", "bandwidth", "power", "date", "location"]
-    worst = ", ".join(f"struct({aspect} AS bits, '{aspect}' AS name)" for aspect in aspects)
-    judged = scored.fillna({"location": 0}).selectExpr(
-        f"greatest({worst}).name AS reason", f"{' + '.join(aspects)} AS score", *fields, "licensed", "row_count"
+    scored = lookup(records, _radio_surprise(records), "bins")
+    scored = lookup(scored, _location_surprise(records), ["codigo_ibge", "square"], "left").fillna({"location": 0})
+
+    aspects = [*_ASPECTS, "location"]
+    worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("aspect")) for name in aspects))
+    judged = scored.withColumns({"reason": worst.aspect, "score": sum(map(F.col, aspects))}).where("score > 0")
+    queue = top_per_group(judged, ["reason"], [F.desc("score"), *fields], per_reason, "place")
+    return queue.select("reason", "place", "score", *fields, "row_count")
+
+
+def _known_generation() -> Column:
+    return F.when(F.col("geracao").isin(*GENERATIONS), F.col("geracao"))
+
+
+def _radio_bins(*further: Column) -> Column:
+    """Even steps on a log scale, and years, with one bin at each end for everything absurd."""
+
+    def log_bin(column: str, per_doubling: int) -> Column:
+        return F.rint(F.log2(clipped(F.col(column), 0.01, 1e5)) * per_doubling).cast("int")
+
+    return F.struct(
+        log_bin("freq_tx_mhz", 8).alias("band"),
+        log_bin("largura_mhz", 4).alias("width"),
+        log_bin("potencia_w", 3).alias("power"),
+        clipped(F.year("licensed"), 1980, 2100).alias("year"),
+        *further,
     )
-    order = ", ".join(["score DESC", *fields, "licensed", "row_count"])
-    queue = top_per_group(judged.where("score > 0"), ["reason"], order, per_reason, "place")
-    return queue.selectExpr("reason", "place", "* EXCEPT (reason, place)")
 
 
-def _with_dates(licences: DataFrame, fields: list[str]) -> DataFrame:
-    """The distinct combinations of these fields and the date as written, parsed only after they collapsed."""
-    distinct = aggregate(licences, [*fields, "data_licenciamento"], row_count="count(*)")
-    return distinct.selectExpr(*fields, f"{parse_date('data_licenciamento')} AS licensed", "row_count")
+def _square(north: Column, east: Column) -> Column:
+    return F.struct(north.alias("north"), east.alias("east"))
 
 
-def _degree(coordinate: str) -> str:
-    return f"if({coordinate} IS NULL, NULL, floor(least(greatest({coordinate}, -200), 200)))"
+def _likeliest_generations(counts: DataFrame) -> DataFrame:
+    """The `predicted` generation of each combination of `bins`, learned from the `count` of training examples."""
+    training, asked = counts.where("split = 'train'"), counts.select("bins").distinct()
+    labels = sorted(row.geracao for row in training.select("geracao").distinct().collect())
+    if not labels:
+        return asked.withColumn("predicted", F.lit(None).cast("string"))
+
+    # A null bin gives no token. Band and width also count together, as each band has its own channel plan.
+    channel = F.concat(F.lit("channel="), "bins.band", F.lit("/"), "bins.width")
+    tokens = F.array_compact(F.array(channel, *(F.concat(F.lit(f"{name}="), f"bins.{name}") for name in _BINS)))
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14)
+    label = F.array_position(F.lit(labels), F.col("geracao")) - 1
+    examples = encoder.transform(training.withColumns({"tokens": tokens, "label": label}))
+    model = NaiveBayes(smoothing=0.01, weightCol="count").fit(examples)
+    answers = model.transform(encoder.transform(asked.withColumn("tokens", tokens)))
+    return answers.select("bins", F.lit(labels)[F.col("prediction").cast("int")].alias("predicted"))
 
 
 def _radio_surprise(records: DataFrame) -> DataFrame:
-    """The surprise of each combination of bins. The bins bound this table, however many records there are."""
-    aspects = {
-        "frequency": ("generation", "band"),
-        "bandwidth": ("generation, band", "width"),
-        "power": ("generation", "power"),
-        "date": ("generation", "year"),
-    }
-    cells = aggregate(records, ["radio"], records="count(*)").select("*", "radio.*")
-    counted = cells.selectExpr(
-        "*", *(f"sum(records) OVER (PARTITION BY {given}, {value}) AS like_{value}" for given, value in aspects.values())
-    )
-    return counted.selectExpr(
-        "radio",
-        *(
-            f"if({value} IS NULL, 0, log2(max(like_{value}) OVER (PARTITION BY {given}) / like_{value})) AS {aspect}"
-            for aspect, (given, value) in aspects.items()
-        ),
-    )
+    """The surprise of each combination of `bins` in each of the radio aspects. A null bin is no surprise."""
+    alike, surprises = {}, []
+    for aspect, (judged, given) in _ASPECTS.items():
+        alike[aspect] = F.sum("count").over(Window.partitionBy(*given, judged))
+        commonest = F.max(aspect).over(Window.partitionBy(given))
+        surprises.append(F.when(F.isnull(judged), 0).otherwise(F.log2(commonest / F.col(aspect))).alias(aspect))
+    return records.groupBy("bins").count().select("*", "bins.*").withColumns(alike).select("bins", *surprises)
 
 
 def _location_surprise(records: DataFrame) -> DataFrame:
-    """The surprise of each degree square per code. Squares share counts with their neighbours, as cities straddle them."""
-    squares = aggregate(records.dropna(subset=["codigo_ibge", "latitude", "longitude"]), ["codigo_ibge", "square"], records="count(*)")
-    around = "struct(square.north + step DIV 3 - 1 AS north, square.east + step % 3 - 1 AS east) AS square"
-    shared = squares.selectExpr("*", "explode(sequence(0, 8)) AS step").selectExpr("codigo_ibge", around, "records")
-    nearby = aggregate(shared, ["codigo_ibge", "square"], records="sum(records)")
-    return nearby.selectExpr("codigo_ibge", "square", "log2(max(records) OVER (PARTITION BY codigo_ibge) / records) AS location")
+    """The surprise of each degree square per code. A square counts its eight neighbours, as cities straddle them."""
+    step = F.explode(F.lit([-1, 0, 1]))
+    neighbour = _square(F.col("square.north") + F.col("up"), F.col("square.east") + F.col("across"))
+    commonest = F.max("records").over(Window.partitionBy("codigo_ibge"))
+    return (
+        records.dropna(subset=["codigo_ibge", "latitude", "longitude"])
+        .groupBy("codigo_ibge", "square")
+        .count()
+        .withColumn("up", step)
+        .withColumn("across", step)
+        .groupBy("codigo_ibge", neighbour.alias("square"))
+        .agg(F.sum("count").alias("records"))
+        .select("codigo_ibge", "square", F.log2(commonest / F.col("records")).alias("location"))
+    )

@@ -1,23 +1,24 @@
-"""Ridge regression that predicts with a plain SQL expression."""
+"""Ridge regression that predicts with a plain column expression."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> str | None:
-    """Fit complete examples in one distributed pass. Returns SQL for the prediction, or None without examples."""
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
+    """Fit complete examples in one distributed pass, and return the prediction. Without examples it is 0."""
     training = examples.select(label, *features)
     if training.isEmpty():
-        return None
+        return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LinearRegression(labelCol=label, regParam=penalty, solver="normal").fit(vectors)
-    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features))
-    return f"({' + '.join([f'{model.intercept}D', *terms])})"
+    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    return sum((weight * F.col(feature) for feature, weight in weights), F.lit(model.intercept))
 
 
-def clipped(value: str, limit: float) -> str:
-    """The value held within ±limit, so that an outage does not steer a least-squares fit. Null stays null."""
-    return f"CASE WHEN {value} < {-limit} THEN {-limit} WHEN {value} > {limit} THEN {limit} ELSE {value} END"
+def clipped(value: Column, low: float, high: float) -> Column:
+    """The value held within the limits, so that an absurd one does not steer a model. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

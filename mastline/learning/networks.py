@@ -2,87 +2,99 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from mastline.analytics.stations import SIZE_COLUMNS, network_sizes
-from mastline.functions.text import literal
 from mastline.learning.linear import fit_linear
-from mastline.operators.relational import aggregate, lookup
-from mastline.plans.entities import NETWORK
+from mastline.operators.relational import lookup
+from mastline.plans.entities import NETWORK, network_means
 from mastline.plans.staging import INDICATOR_COLUMNS
-from mastline.rules import INDICATORS
 from mastline.session import side_by_side
 from mastline.sources.storage import materialize
 
 _PROFILES_PER_TASK = 500_000
 
+# An indicator that varies less than this tells no networks apart.
+_MIN_DEVIATION = 1e-9
 
-def predict_quality(licences: DataFrame, readings: DataFrame, indicator: str = "IND4") -> DataFrame:
+
+def predict_quality(licences: DataFrame, reports: DataFrame, indicator: str = "IND4") -> DataFrame:
     """Estimate each network's mean indicator from its stations, also where nobody measured it (`unmeasured`).
 
-    A linear model takes the network's size and generation shares, its municipality's size and its carrier's.
-    The carrier's mean residual, shrunk towards 0, is added. Codes divisible by 5 are held out as `test`.
+    A linear model takes the network's size and generation shares, and its municipality's size. The carrier's
+    mean residual, shrunk towards that of all carriers, is added. Codes divisible by 5 are held out as `test`.
     """
-    actuals = aggregate(readings.where(f"indicador = {literal(indicator)}"), NETWORK, actual="avg(valor)")
     features = {
-        "log_size": "ln(stations)",
-        "log_city_size": "ln(sum(stations) OVER (PARTITION BY codigo_ibge))",
-        **{f"share_{name}": f"{name} / stations" for name in SIZE_COLUMNS.values()},
+        "log_size": F.log("stations"),
+        "log_city_size": F.log(F.sum("stations").over(Window.partitionBy("codigo_ibge"))),
+        **{f"share_{name}": F.col(name) / F.col("stations") for name in SIZE_COLUMNS.values()},
     }
-    networks = network_sizes(licences).join(actuals, list(NETWORK), "left").selectExpr(
-        *NETWORK,
-        "stations",
-        "actual",
-        "CASE WHEN actual IS NULL THEN 'unmeasured' WHEN codigo_ibge % 5 = 0 THEN 'test' ELSE 'train' END AS split",
-        *(f"{sql} AS {name}" for name, sql in features.items()),
-    )
+    split = F.when(F.isnull("actual"), "unmeasured").when(F.col("codigo_ibge") % 5 == 0, "test").otherwise("train")
+    actuals = reports.groupBy(NETWORK).agg(F.avg(indicator.lower()).alias("actual"))
+    networks = network_sizes(licences).join(actuals, NETWORK, "left").withColumns(features | {"split": split})
     networks = materialize(networks)
     training = networks.where("split = 'train'")
 
     # Slopes are fitted within carriers, so that a large carrier's own quality is not put down to its size.
-    means = aggregate(training, ["prestadora"], **{f"mean_{name}": f"avg({name})" for name in ["actual", *features]})
-    centred = lookup(training, means, "prestadora").selectExpr(*(f"{name} - mean_{name} AS {name}" for name in ["actual", *features]))
-    slopes = fit_linear(materialize(centred), list(features), "actual") or "0D"
-    overall = training.selectExpr(f"avg(actual - {slopes})").scalar()
-    carriers = aggregate(training, ["prestadora"], total=f"sum(actual - {slopes})", seen="count(*)")
-    return lookup(networks, carriers, "prestadora", "left").withColumn("overall", overall).selectExpr(
-        *NETWORK, "stations", "actual", "split", f"{slopes} + coalesce((total + overall) / (seen + 1), overall) AS predicted"
+    explained = fit_linear(_within_carriers(training, ["actual", *features]), list(features), "actual")
+    residual = F.col("actual") - explained
+    carriers = training.groupBy("prestadora").agg(F.sum(residual).alias("residuals"), F.count("*").alias("seen"))
+    offset = (F.zeroifnull("residuals") + training.agg(F.avg(residual)).scalar()) / (F.zeroifnull("seen") + 1)
+    return lookup(networks, carriers, "prestadora", "left").select(
+        *NETWORK, "stations", "actual", "split", (explained + offset).alias("predicted")
     )
 
 
-def quality_segments(readings: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+def quality_segments(reports: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
     """Cluster the networks that report all indicators by their standardised means, best of several k-means runs.
 
     Segments are numbered from the best centre to the worst, and `distance` is to the own segment's centre.
     """
-    means = {name.lower(): f"avg(valor) FILTER (WHERE indicador = '{name}')" for name in INDICATORS}
-    networks = materialize(aggregate(readings, NETWORK, **means).dropna())
-    count, *moments = networks.selectExpr("count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in means)).first()
-    if not count or all(spread < 1e-9 for _, spread in moments):
-        return networks.selectExpr("*", "0 AS segment", "0D AS distance")
-
-    # Seeding looks at partitions and their order. Fixing both, and rounding away the last digits of the
-    # means, makes the segments depend on the data alone.
-    axes = [f"z_{name}" for name in INDICATOR_COLUMNS]
-    scores = (
-        f"round(({name} - {mean}D) / {spread}D, 11) AS z_{name}" if spread >= 1e-9 else f"0D AS z_{name}"
-        for name, (mean, spread) in zip(INDICATOR_COLUMNS, moments)
-    )
-    laid_out = networks.repartition(math.ceil(count / _PROFILES_PER_TASK), *NETWORK).sortWithinPartitions(*NETWORK)
-    profiles = VectorAssembler(inputCols=axes, outputCol="features").transform(materialize(laid_out.selectExpr("*", *scores)))
-
-    def run(seed: int):
-        return KMeans(k=segments, seed=seed, initSteps=segments + 1, maxIter=100, tol=1e-3).fit(profiles)
-
-    best = min(side_by_side(readings.sparkSession, run, range(starts)), key=lambda fit: round(fit.summary.trainingCost, 6))
-    levels = [-centre.sum() for centre in best.clusterCenters()]
-    order = sorted(range(len(levels)), key=levels.__getitem__)
-    assigned = best.transform(profiles).drop("features")
-    centres = aggregate(assigned, ["prediction"], **{f"centre_{axis}": f"avg({axis})" for axis in axes})
-    return lookup(assigned, centres, "prediction").selectExpr(
+    networks = materialize(network_means(reports).dropna())
+    profiles, axes = _standardised(networks)
+    if not axes:
+        return networks.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(materialize(profiles))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, initSteps=segments + 1, maxIter=100, tol=1e-3).fit(vectors)
+
+    fits = side_by_side(reports.sparkSession, fit, range(starts))
+    best = min(fits, key=lambda model: round(model.summary.trainingCost, 6))
+    levels = [centre.sum() for centre in best.clusterCenters()]
+    best_first = sorted(range(len(levels)), key=lambda cluster: -levels[cluster])
+
+    assigned = best.transform(vectors).drop("features")
+    centres = assigned.groupBy("prediction").agg(*(F.avg(axis).alias(f"centre_{axis}") for axis in axes))
+    return lookup(assigned, centres, "prediction").select(
         *networks.columns,
-        f"int(array_position(array({', '.join(map(str, order))}), prediction)) - 1 AS segment",
-        f"sqrt({' + '.join(f'pow({axis} - centre_{axis}, 2)' for axis in axes)}) AS distance",
+        (F.array_position(F.lit(best_first), F.col("prediction")) - 1).cast("int").alias("segment"),
+        F.sqrt(sum((F.col(axis) - F.col(f"centre_{axis}")) ** 2 for axis in axes)).alias("distance"),
     )
+
+
+def _within_carriers(networks: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns less their carrier's mean."""
+    means = networks.groupBy("prestadora").agg(*(F.avg(name).alias(f"mean_{name}") for name in columns))
+    centred = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in columns]
+    return materialize(lookup(networks, means, "prestadora").select(centred))
+
+
+def _standardised(networks: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The networks with a standard score for each indicator that varies, and the names of these scores.
+
+    The seeding of k-means looks at partitions and their order. Fixing both, and dropping the last digits of the
+    means, makes the segments depend on the data alone.
+    """
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in INDICATOR_COLUMNS]
+    count, *measured = networks.agg(F.count("*"), *moments).first()
+    scores = {
+        f"z_{name}": F.round((F.col(name) - mean) / deviation, 11)
+        for name, (mean, deviation) in zip(INDICATOR_COLUMNS, measured, strict=True)
+        if count and deviation >= _MIN_DEVIATION
+    }
+    partitions = max(math.ceil(count / _PROFILES_PER_TASK), 1)
+    return networks.repartition(partitions, *NETWORK).sortWithinPartitions(NETWORK).withColumns(scores), list(scores)

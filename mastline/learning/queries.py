@@ -19,19 +19,19 @@ def suspect_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality estimated from station counts, also where a carrier has stations but no measurements."""
     data = Dataset(spark, data_dir)
-    return networks.predict_quality(data.licences, data.readings)
+    return networks.predict_quality(data.licences, data.reports)
 
 
 def quality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal carrier networks grouped into four segments of similar quality."""
-    return networks.quality_segments(Dataset(spark, data_dir).readings)
+    return networks.quality_segments(Dataset(spark, data_dir).reports)
 
 
 def forecast_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-month forecast of every series, made for the latest month so that it can be checked."""
-    return series.forecast(Dataset(spark, data_dir).readings)
+    return series.forecast(Dataset(spark, data_dir).reports)
 
 
 def impute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the indicators that monthly reports lack, and of a hidden tenth to prove them on."""
-    return series.impute(Dataset(spark, data_dir).readings)
+    return series.impute(Dataset(spark, data_dir).reports)

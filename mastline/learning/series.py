@@ -1,110 +1,165 @@
 """Estimating indicator values that are not there yet, or were left out of a report.
 
-Both models work in units of each series' own level and spread, so one pooled regression serves all series.
+Both models work on standardised deviations from each series' own level, so one pooled regression serves all series.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from mastline.analytics.series import with_months
-from mastline.functions.text import literals
+from mastline.functions.periods import month_number
 from mastline.learning.linear import clipped, fit_linear
-from mastline.operators.relational import aggregate, lookup
-from mastline.plans.entities import NETWORK, READING, SERIES
-from mastline.rules import INDICATORS
-from mastline.sources.storage import materialize
+from mastline.plans.entities import NETWORK, READING, REPORT, SERIES, indicator_in, series
+from mastline.plans.staging import INDICATOR_COLUMNS
+from mastline.sources.storage import stored
 
+_FORECAST_FEATURES = ["lag_1", "lag_2", "lag_3", "recent"]
+_IMPUTE_FEATURES = ["neighbours", "report", "report_neighbours"]
 
-def forecast(readings: DataFrame, min_history: int = 6) -> DataFrame:
+# Keeps the spread of a constant series from being 0.
+_MIN_SPREAD = 1e-6
+
+
+def forecast(reports: DataFrame, min_history: int = 6, training_months: int = 6) -> DataFrame:
     """Forecast the latest month of every series from the months before, beside its `actual` and `last_value`.
 
-    The level is the median of the last twelve readings. The model learns from all earlier months how far the
-    next value follows the last few and the recent half of that year.
+    The level is the median of the last twelve readings. From the last `training_months` readings of every
+    series, the model learns how far the next value follows the last three and the recent half of that year.
     """
-    histories = materialize(aggregate(readings, SERIES, history="sort_array(collect_list(struct(mesdatper, valor)))"))
-    target = histories.selectExpr("max(element_at(history, -1).mesdatper)").scalar()
-    series = histories.withColumn("mesdatper", target).selectExpr(
+    known, length = F.col("known"), F.size("past")
+    targets = _split_off_latest_month(reports).where(length >= min_history)
+    first_origin = F.greatest(length - training_months, F.lit(min_history))
+    origins = targets.select("past", F.explode(F.sequence(first_origin, length)).alias("known")).where(known < length)
+    examples = _with_forecast_features(origins).withColumn("next", _standardised(F.get("past", known)))
+    step = fit_linear(examples, _FORECAST_FEATURES, "next")
+    return _with_forecast_features(targets.withColumn("known", length)).select(
         *SERIES,
         "mesdatper",
-        "if(element_at(history, -1).mesdatper = mesdatper, element_at(history, -1).valor, NULL) AS actual",
-        "slice(history.valor, 1, size(history) - int(element_at(history, -1).mesdatper = mesdatper)) AS past",
-    ).where(f"size(past) >= {min_history}")
-
-    def quantile(ordered: str, share: float) -> str:
-        return f"({ordered}[int(floor({share} * (size({ordered}) - 1)))] + {ordered}[int(ceil({share} * (size({ordered}) - 1)))]) / 2"
-
-    def standardised(value: str) -> str:
-        return clipped(f"(({value} - level) / spread)", 2)
-
-    features = {f"lag_{back}": f"coalesce(get(past, known - {back}), level)" for back in (1, 2, 3)}
-    features["recent"] = quantile("half_year", 0.5)
-
-    def described(origins: DataFrame) -> DataFrame:
-        """The features of each series at the moment when its first `known` readings were in."""
-        windows = origins.selectExpr(
-            "*",
-            "sort_array(slice(past, greatest(known - 11, 1), least(known, 12))) AS year",
-            "sort_array(slice(past, greatest(known - 5, 1), least(known, 6))) AS half_year",
-        )
-        scaled = windows.selectExpr(
-            "*", f"{quantile('year', 0.5)} AS level", f"{quantile('year', 0.75)} - {quantile('year', 0.25)} + 1e-6 AS spread"
-        )
-        return scaled.selectExpr("*", *(f"{standardised(sql)} AS {name}" for name, sql in features.items()))
-
-    origins = series.selectExpr("past", f"explode(sequence({min_history}, size(past))) AS known")
-    examples = described(origins.where("known < size(past)"))
-    step = fit_linear(examples.selectExpr(*features, f"{standardised('get(past, known)')} AS next"), list(features), "next")
-    return described(series.selectExpr("*", "size(past) AS known")).selectExpr(
-        *SERIES, "mesdatper", "actual", "element_at(past, -1) AS last_value", f"level + spread * {step or 0} AS forecast"
+        "actual",
+        F.element_at("past", -1).alias("last_value"),
+        (F.col("level") + F.col("spread") * step).alias("forecast"),
     )
 
 
-def impute(readings: DataFrame) -> DataFrame:
+def impute(reports: DataFrame) -> DataFrame:
     """Estimate the indicators that a monthly report lacks (`missing`), and a held-out tenth of all (`hidden`).
 
     An estimate starts from its series' mean, or its indicator's if the series has nothing to show. It moves
     with the series' neighbouring months and with the other indicators of the same report, which share outages.
     """
-    reports = aggregate(
-        readings, ["mesdatper", *NETWORK], **{name: f"max(valor) FILTER (WHERE indicador = '{name}')" for name in INDICATORS}
+    slots = _slots(stored(reports.drop("medidas"), "reports"))
+    # This table has one row for each of the eight indicators.
+    scales = F.broadcast(stored(_indicator_scales(slots), "scales"))
+    described = _with_impute_features(slots.join(scales.select("indicador", "spread"), "indicador"))
+    examples = stored(described.select(*READING, "kind", "actual", "level", "deviation", *_IMPUTE_FEATURES), "slots")
+
+    deviation = fit_linear(examples.where("deviation IS NOT NULL"), _IMPUTE_FEATURES, "deviation")
+    estimate = F.coalesce("level", "overall") + F.col("spread") * deviation
+    return (
+        examples.where("kind IS NOT NULL")
+        .join(scales, "indicador")
+        .select(*READING, "kind", "actual", F.least(F.greatest(estimate, "lowest"), "highest").alias("estimate"))
+    )
+
+
+def _split_off_latest_month(reports: DataFrame) -> DataFrame:
+    """Each series with the latest `mesdatper` of all, its `actual` value then, and its earlier ones as `past`."""
+    history = F.sort_array(F.collect_list(F.struct("mesdatper", "valor")))
+    histories = series(reports).groupBy(SERIES).agg(history.valor.alias("values"), F.max("mesdatper").alias("last"))
+    histories = stored(histories, "histories")
+    is_current = F.col("last") == F.col("mesdatper")
+    return histories.withColumn("mesdatper", histories.agg(F.max("last")).scalar()).select(
+        *SERIES,
+        "mesdatper",
+        F.when(is_current, F.element_at("values", -1)).alias("actual"),
+        F.slice("values", 1, F.size("values") - is_current.cast("int")).alias("past"),
     )
-    slots = reports.selectExpr("mesdatper", *NETWORK, f"posexplode(array({', '.join(INDICATORS)})) AS (slot, actual)")
-    is_hidden = "pmod(codigo_ibge % 10 + mesdatper + slot + 1, 10) = 0"
-    slots = with_months(slots).selectExpr(
-        "* EXCEPT (slot)",
-        f"array({literals(INDICATORS)})[slot] AS indicador",
-        f"CASE WHEN actual IS NULL THEN 'missing' WHEN {is_hidden} THEN 'hidden' END AS kind",
-        f"if({is_hidden}, NULL, actual) AS seen",
+
+
+def _with_forecast_features(origins: DataFrame) -> DataFrame:
+    """Describe each series at the moment when the first `known` readings of its `past` were in."""
+    known = F.col("known")
+
+    def latest(count: int) -> Column:
+        start = F.greatest(known - (count - 1), F.lit(1))
+        return F.sort_array(F.slice("past", start, F.least(known, F.lit(count))))
+
+    values = [*(F.coalesce(F.get("past", known - back), "level") for back in (1, 2, 3)), _quantile("half_year", 0.5)]
+    spread = _quantile("year", 0.75) - _quantile("year", 0.25) + _MIN_SPREAD
+    return (
+        origins.withColumns({"year": latest(12), "half_year": latest(6)})
+        .withColumns({"level": _quantile("year", 0.5), "spread": spread})
+        .withColumns(dict(zip(_FORECAST_FEATURES, map(_standardised, values), strict=True)))
     )
 
-    def mean_of_others(value: str, window: str) -> str:
-        """Leaving the own slot out makes a training slot look just like one that has to be estimated."""
-        return f"try_divide(sum({value}) {window} - coalesce({value}, 0), count({value}) {window} - int({value} IS NOT NULL))"
 
-    in_time = f"PARTITION BY {', '.join(SERIES)} ORDER BY month"
-    levels = slots.selectExpr(
-        "*",
-        f"{mean_of_others('seen', f'OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)')} AS level",
-        f"{mean_of_others('seen', f'OVER ({in_time} RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING)')} AS nearby",
+def _quantile(ordered: str, share: float) -> Column:
+    position = (F.size(ordered) - 1) * share
+    return (F.get(ordered, F.floor(position).cast("int")) + F.get(ordered, F.ceil(position).cast("int"))) / 2
+
+
+def _standardised(value: Column) -> Column:
+    return clipped((value - F.col("level")) / F.col("spread"), -2, 2)
+
+
+def _slots(reports: DataFrame) -> DataFrame:
+    """All eight slots of every report, with the `kind` of those to estimate and the value that may be `seen`."""
+    slot, actual = F.col("slot"), F.col("actual")
+    is_hidden = (F.col("codigo_ibge") % 10 + F.col("mesdatper") + slot + 1) % 10 == 0
+    return (
+        reports.repartition(*NETWORK)
+        .select(*REPORT, F.posexplode(F.array(*INDICATOR_COLUMNS)).alias("slot", "actual"))
+        .select(
+            *REPORT,
+            indicator_in(slot).alias("indicador"),
+            month_number(F.col("mesdatper")).alias("month"),
+            actual,
+            F.when(actual.isNull(), "missing").when(is_hidden, "hidden").alias("kind"),
+            F.when(~is_hidden, actual).alias("seen"),
+        )
     )
-    levels = materialize(levels)
-    indicators = aggregate(
-        levels,
-        ["indicador"],
-        overall="avg(seen)",
-        lowest="min(seen)",
-        highest="max(seen)",
-        spread="coalesce(avg(abs(seen - level)), 0) + 1e-6",
+
+
+def _indicator_scales(slots: DataFrame) -> DataFrame:
+    """Per indicator, the `overall` mean, the range, and the usual `spread` within one series."""
+    return (
+        slots.groupBy(SERIES)
+        .agg(
+            F.avg("seen").alias("level"),
+            F.min("seen").alias("lowest"),
+            F.max("seen").alias("highest"),
+            F.stddev_pop("seen").alias("spread"),
+        )
+        .groupBy("indicador")
+        .agg(
+            F.avg("level").alias("overall"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            (F.avg("spread") + _MIN_SPREAD).alias("spread"),
+        )
     )
-    deviations = lookup(levels, indicators, "indicador").selectExpr("*", "(seen - level) / spread AS deviation")
-    in_report = f"OVER (PARTITION BY mesdatper, {', '.join(NETWORK)})"
-    features = {
-        "neighbours": "(nearby - level) / spread",
-        "report": mean_of_others("deviation", in_report),
-        "report_neighbours": mean_of_others("(nearby - level) / spread", in_report),
-    }
-    examples = materialize(deviations.selectExpr("*", *(f"coalesce({sql}, 0) AS {name}" for name, sql in features.items())))
-    deviation = fit_linear(examples.where("deviation IS NOT NULL"), list(features), "deviation")
-    estimate = f"coalesce(level, overall) + spread * {deviation or 0}"
-    return examples.where("kind IS NOT NULL").selectExpr(
-        *READING, "kind", "actual", f"least(greatest({estimate}, lowest), highest) AS estimate"
+
+
+def _with_impute_features(slots: DataFrame) -> DataFrame:
+    """Add the series' `level`, the slot's `deviation` from it, and the deviations around the slot."""
+    in_time = Window.partitionBy(SERIES).orderBy("month")
+    all_months = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    close_months = in_time.rangeBetween(-2, 2)
+    in_report = Window.partitionBy(*NETWORK, "mesdatper")
+    seen, level, spread = F.col("seen"), F.col("level"), F.col("spread")
+    return (
+        slots.withColumns({"level": _mean_of_others(seen, all_months), "nearby": _mean_of_others(seen, close_months)})
+        .withColumns({"deviation": (seen - level) / spread, "neighbours": (F.col("nearby") - level) / spread})
+        .withColumns(
+            {
+                "report": _mean_of_others(F.col("deviation"), in_report),
+                "report_neighbours": _mean_of_others(F.col("neighbours"), in_report),
+            }
+        )
+        .fillna(0, _IMPUTE_FEATURES)
     )
+
+
+def _mean_of_others(value: Column, window: WindowSpec) -> Column:
+    """Leaving the own slot out makes a training slot look just like one that has to be estimated."""
+    others = F.count(value).over(window) - value.isNotNull().cast("int")
+    return F.try_divide(F.sum(value).over(window) - F.zeroifnull(value), others)

@@ -3,11 +3,11 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.text import literal, literals
 from mastline.operators.relational import union_all
 
 NOT_NULL = "not_null"
@@ -24,67 +24,73 @@ class Check:
     source: str | None = None
 
 
+class Figure(NamedTuple):
+    """A whole number about a table: a SQL aggregate over its rows, or over the `count` of each `per` value."""
+
+    table: str
+    aggregate: str
+    per: str | None = None
+
+
 def not_null(*columns: str) -> tuple[Check, ...]:
     return tuple(Check(NOT_NULL, column) for column in columns)
 
 
-def measure(
-    tables: Mapping[str, DataFrame],
-    checks: Mapping[str, Iterable[Check]],
-    figures: Mapping[str, Mapping[str, str]] | None = None,
-) -> DataFrame:
-    """Rows of `model`, `column_name`, `measure` and `value`: the failures of each check, and each figure.
+def figures_for(table: str, check: Check) -> list[Figure]:
+    """What has to be measured to decide a check."""
+    if check.kind == NOT_NULL:
+        return [Figure(table, f"count_if({check.column} IS NULL)")]
+    if check.kind == UNIQUE:
+        return [Figure(table, f"count_if({check.column} IS NOT NULL AND count > 1)", per=check.column)]
+    if check.kind == LATEST_PERIOD:
+        return [Figure(side, f"coalesce(max({check.column}), -1)") for side in (table, check.source)]
+    raise ValueError(f"unknown kind of check: {check.kind}")
+
+
+def failures(table: str, check: Check, measured: Mapping[Figure, int]) -> int:
+    """The null rows or the repeated values that fail a check, or 1 if the latest periods differ."""
+    values = [measured[figure] for figure in figures_for(table, check)]
+    return int(values[0] != values[1]) if check.kind == LATEST_PERIOD else values[0]
+
+
+def measure(tables: Mapping[str, DataFrame], figures: Iterable[Figure]) -> dict[Figure, int]:
+    """Compute all figures in one query, in which those of one table share a pass over it."""
+    passes = defaultdict(list)
+    for figure in dict.fromkeys(figures):
+        passes[figure.table, figure.per].append(figure)
+    if not passes:
+        return {}
 
-    `figures` names further whole-table aggregates, which share the scan with the checks. Only a uniqueness
-    check needs a pass of its own.
-    """
-    aggregates = defaultdict(list)
     parts = []
-    for name, declared in checks.items():
-        for check in declared:
-            label, column = (name, check.column, check.kind), check.column
-            if check.kind == NOT_NULL:
-                aggregates[name].append((label, f"count_if({column} IS NULL)"))
-            elif check.kind == UNIQUE:
-                counts = tables[name].where(f"{column} IS NOT NULL").groupBy(column).count()
-                parts.append(_aggregated(counts, [(label, "count_if(count > 1)")]))
-            elif check.kind == LATEST_PERIOD:
-                # The two sides cancel out in the sum below exactly if they are equal.
-                aggregates[name].append((label, f"coalesce(max({column}), -1)"))
-                aggregates[check.source].append((label, f"-coalesce(max({column}), -1)"))
-            else:
-                raise ValueError(f"unknown kind of check: {check.kind}")
-    for name, named in (figures or {}).items():
-        aggregates[name] += [((name, "", figure), aggregate) for figure, aggregate in named.items()]
-
-    parts += [_aggregated(tables[name], labelled) for name, labelled in aggregates.items()]
-    value = f"if(measure = '{LATEST_PERIOD}', CAST(sum(value) <> 0 AS BIGINT), sum(value)) AS value"
-    return union_all(parts).groupBy("model", "column_name", "measure").agg(F.expr(value))
-
-
-def null_offenders(rows: DataFrame, columns: Sequence[str], trace: Sequence[str]) -> DataFrame:
-    """`failing_rows` per null `column_name` and combination of the `trace` expressions, in one scan."""
-    nulls = ", ".join(f"if({column} IS NULL, {literal(column)}, NULL)" for column in columns)
+    for number, ((table, per), wanted) in enumerate(passes.items()):
+        rows = tables[table].groupBy(per).count() if per else tables[table]
+        values = F.array(*(F.expr(figure.aggregate) for figure in wanted)).cast("array<bigint>")
+        parts.append(rows.agg(F.lit(number).alias("number"), values.alias("values")))
+    found = dict(union_all(parts).collect())
+    return {
+        figure: value
+        for number, wanted in enumerate(passes.values())
+        for figure, value in zip(wanted, found[number], strict=True)
+    }
+
+
+def null_offenders(rows: DataFrame, columns: Sequence[str], trace: Sequence[Column]) -> DataFrame:
+    """`failing_rows` per null `column_name` and combination of the `trace` columns, in one scan."""
     offending = rows.where(" OR ".join(f"{column} IS NULL" for column in columns))
-    traced = offending.selectExpr(f"explode(array({nulls})) AS column_name", *trace).where("column_name IS NOT NULL")
-    return traced.groupBy(*traced.columns).agg(F.expr("count(*) AS failing_rows"))
+    null_columns = F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in columns)))
+    traced = offending.select(F.explode(null_columns).alias("column_name"), *trace)
+    return traced.groupBy(*traced.columns).agg(F.count("*").alias("failing_rows"))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each non-null key that occurs more than once, with its `occurrences` and its `distinct_rows`."""
-    variants = rows.where(f"{key} IS NOT NULL").groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    keys = variants.groupBy(key).agg(F.expr("sum(copies) AS occurrences"), F.expr("count(*) AS distinct_rows"))
+    variants = rows.where(F.isnotnull(key)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    keys = variants.groupBy(key).agg(F.sum("copies").alias("occurrences"), F.count("*").alias("distinct_rows"))
     return keys.where("occurrences > 1")
 
 
 def compare_latest(model: DataFrame, source: DataFrame, column: str) -> DataFrame:
     """One row of `model_max`, `source_max` and `passed`. Two empty sides pass and one empty side fails."""
-    sides = union_all([model.selectExpr(f"{column} AS in_model"), source.selectExpr(f"{column} AS in_source")])
-    maxima = sides.selectExpr("max(in_model) AS model_max", "max(in_source) AS source_max")
-    return maxima.selectExpr("*", "coalesce(model_max, -1) = coalesce(source_max, -1) AS passed")
-
-
-def _aggregated(rows: DataFrame, labelled: Sequence[tuple[tuple[str, str, str], str]]) -> DataFrame:
-    values = rows.selectExpr(*(f"CAST({sql} AS BIGINT) AS value_{at}" for at, (_, sql) in enumerate(labelled)))
-    cells = ", ".join(f"{literals(label)}, value_{at}" for at, (label, _) in enumerate(labelled))
-    return values.selectExpr(f"stack({len(labelled)}, {cells}) AS (model, column_name, measure, value)")
+    sides = union_all([model.select(F.col(column).alias("in_model")), source.select(F.col(column).alias("in_source"))])
+    maxima = sides.agg(F.max("in_model").alias("model_max"), F.max("in_source").alias("source_max"))
+    return maxima.withColumn("passed", F.coalesce("model_max", F.lit(-1)) == F.coalesce("source_max", F.lit(-1)))

@@ -1,10 +1,19 @@
 """Connected components of a graph whose linked nodes mostly have nearby names, as cells of a grid do."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.operators.relational import aggregate, lookup
+from mastline.functions import geo
+from mastline.operators import kernels
+from mastline.operators.relational import lookup
+from mastline.session import ship_with_tasks
 from mastline.sources.storage import materialize
 
+ship_with_tasks(geo, kernels)
+
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
     """For each `node` in the edges `a`-`b`, the lowest node that it is connected to, as `component`.
@@ -15,42 +24,25 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     """
     kind = edges.schema["a"].dataType.simpleString()
 
-    def join_chunks(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def roots(chunk: pa.Table) -> pa.RecordBatch:
-            nodes = pc.unique(pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks)).sort()
-            a, b = (pc.index_in(chunk[end], nodes).to_numpy() for end in "ab")
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            return pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-        held = []
-        for batch in batches:
-            held.append(batch)
-            while sum(map(len, held)) >= edges_per_chunk:
-                table = pa.Table.from_batches(held)
-                yield roots(table.slice(0, edges_per_chunk))
-                held = table.slice(edges_per_chunk).to_batches()
-        if sum(map(len, held)):
-            yield roots(pa.Table.from_batches(held))
+    def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(kernels.lowest_connected, kernels.in_chunks(batches, edges_per_chunk))
 
     passes = []
-    edges = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    roots = F.col("roots")
+    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while not passes or not edges.isEmpty():
-        ordered = edges.distinct().orderBy("a", "b")
-        local = ordered.mapInArrow(join_chunks, f"node {kind}, root {kind}")
-        found = materialize(aggregate(local, ["node"], roots="array_sort(collect_set(root))"))
-        passes.append(found.selectExpr("node", "roots[0] AS component"))
-        edges = found.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        found = materialize(
+            edges.distinct()
+            .orderBy("a", "b")
+            .mapInArrow(join_chunks, f"node {kind}, root {kind}")
+            .groupBy("node")
+            .agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        )
+        passes.append(found.select("node", roots[0].alias("component")))
+        edges = found.select(roots[0].alias("a"), F.explode(F.slice(roots, 2, F.size(roots))).alias("b"))
 
     labels = passes.pop()
     while passes:
-        later = labels.selectExpr("node AS component", "component AS merged")
-        labels = lookup(passes.pop(), later, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+        relabelled = lookup(passes.pop(), labels.toDF("component", "merged"), "component", "left")
+        labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return labels

@@ -1,8 +1,11 @@
 """Separating the effect of a subject from that of the contexts in which it happens to be observed."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.operators.relational import aggregate, lookup, union_all
+from mastline.operators.relational import lookup, union_all
 from mastline.sources.storage import materialize, stored
 
 _SUBJECT = ["problem", "subject"]
@@ -20,38 +23,51 @@ def adjusted_means(observations: DataFrame, direct_up_to: int = 64, tolerance: f
     small system and solves it at once. With more it is never formed, but solved by conjugate gradients.
     """
     observations = materialize(observations)
-    sums = aggregate(observations, _SUBJECT, contexts="count(*)", raw_mean="avg(value)")
-    problems = materialize(aggregate(sums, ["problem"], mean="sum(contexts * raw_mean) / sum(contexts)", subjects="count(*)"))
-    centred = lookup(observations, problems, "problem").selectExpr(*_SUBJECT, "context", "value - mean AS value")
-    few = problems.where(f"subjects > {direct_up_to}").isEmpty()
-    effects = _solve_directly(centred) if few else _solve_iteratively(centred, tolerance)
-    return lookup(sums.join(effects, _SUBJECT), problems, "problem").selectExpr(
-        *_SUBJECT, "contexts", "raw_mean", "mean + effect AS adjusted_mean"
+    subjects = observations.groupBy(_SUBJECT).agg(F.count("*").alias("contexts"), F.avg("value").alias("raw_mean"))
+    mean = F.sum(F.col("contexts") * F.col("raw_mean")) / F.sum("contexts")
+    problems = materialize(subjects.groupBy("problem").agg(mean.alias("mean"), F.count("*").alias("subjects")))
+
+    centred = lookup(observations, problems, "problem").select(
+        *_SUBJECT, "context", (F.col("value") - F.col("mean")).alias("value")
+    )
+    few_subjects = problems.where(F.col("subjects") > direct_up_to).isEmpty()
+    effects = _solve_directly(centred) if few_subjects else _solve_iteratively(centred, tolerance)
+    return lookup(subjects.join(effects, _SUBJECT), problems, "problem").select(
+        *_SUBJECT, "contexts", "raw_mean", (F.col("mean") + F.col("effect")).alias("adjusted_mean")
     )
 
 
 def _without_contexts(rows: DataFrame) -> DataFrame:
     """Per subject, the sum of `value` after each context took its best effect out."""
-    effects = aggregate(rows, _CONTEXT, effect="sum(value) / (count(*) + 1)")
-    return aggregate(lookup(rows, effects, _CONTEXT), _SUBJECT, value="sum(value - effect)", contexts="count(*)")
+    effects = rows.groupBy(_CONTEXT).agg((F.sum("value") / (F.count("*") + 1)).alias("effect"))
+    return (
+        lookup(rows, effects, _CONTEXT)
+        .groupBy(_SUBJECT)
+        .agg(F.sum(F.col("value") - F.col("effect")).alias("value"), F.count("*").alias("contexts"))
+    )
 
 
 def _solve_directly(centred: DataFrame) -> DataFrame:
-    casts = aggregate(centred, _CONTEXT, members="array_sort(collect_list(subject))")
-    shapes = aggregate(casts, ["problem", "members"], weight="count(*) / (size(members) + 1)")
-    entries = shapes.selectExpr("*", "explode(members) AS subject").selectExpr("*", "explode(members) AS partner")
-    coupling = aggregate(entries, [*_SUBJECT, "partner"], weight="sum(weight)")
-
-    def solve(system):
-        import numpy as np
+    """Contexts with the same subjects add the same to the system, so it is summed over distinct sets of them."""
+    coupling = (
+        centred.groupBy(_CONTEXT)
+        .agg(F.sort_array(F.collect_list("subject")).alias("members"))
+        .groupBy("problem", "members")
+        .agg((F.count("*") / (F.size("members") + 1)).alias("weight"))
+        .withColumn("subject", F.explode("members"))
+        .withColumn("partner", F.explode("members"))
+        .groupBy(*_SUBJECT, "partner")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
+    def solve(system: pd.DataFrame) -> pd.DataFrame:
         rows = system[system.weight.isna()].set_index("subject")
         coupled = system[system.weight.notna()]
         matrix = np.diag(rows.contexts.to_numpy(float) + 1)
         matrix[rows.index.get_indexer(coupled.subject), rows.index.get_indexer(coupled.partner)] -= coupled.weight
-        return rows.assign(effect=np.linalg.solve(matrix, rows.value)).reset_index()[["problem", "subject", "effect"]]
+        return rows.assign(effect=np.linalg.solve(matrix, rows.value)).reset_index()[[*_SUBJECT, "effect"]]
 
-    schema = centred.selectExpr(*_SUBJECT, "value AS effect").schema
+    schema = centred.select(*_SUBJECT, F.col("value").alias("effect")).schema
     return union_all([_without_contexts(centred), coupling]).groupBy("problem").applyInPandas(solve, schema)
 
 
@@ -60,23 +76,26 @@ def _solve_iteratively(centred: DataFrame, tolerance: float, max_steps: int = 1_
 
     No eigenvalue of the system is below 1, so the length of the residual bounds the error of every effect.
     """
+    effect, residual, direction, scale, image = map(F.col, ["effect", "residual", "direction", "scale", "image"])
     links = stored(centred, "observations")
-    start = _without_contexts(links).selectExpr(*_SUBJECT, "contexts + 1 AS scale", "0D AS effect", "value AS residual")
-    state = stored(start.selectExpr("*", "0D AS direction"), "effects")
-    previous = first_length = None
+    start = _without_contexts(links).selectExpr(
+        *_SUBJECT, "contexts + 1 AS scale", "0D AS effect", "value AS residual", "0D AS direction"
+    )
+    state = stored(start, "effects")
+    previous_energy = first_length = None
     for _ in range(max_steps):
-        length, energy = state.selectExpr("sqrt(sum(residual * residual))", "sum(residual * residual / scale)").first()
+        length, energy = state.agg(F.sqrt(F.sum(residual**2)), F.sum(residual**2 / scale)).first()
         first_length = first_length or length
         if length <= max(tolerance, first_length * 1e-15):
             return state.select(*_SUBJECT, "effect")
-        keep = energy / previous if previous else 0.0
-        aimed = state.selectExpr("* EXCEPT (direction)", f"residual / scale + {keep}D * direction AS direction")
-        spread = lookup(links.drop("value"), aimed.selectExpr(*_SUBJECT, "direction AS value"), _SUBJECT)
-        pushed = aimed.join(_without_contexts(spread), _SUBJECT).selectExpr(*aimed.columns, "value + direction AS image")
-        pushed = stored(pushed, "effects")
-        step = energy / pushed.selectExpr("sum(direction * image)").first()[0]
-        state = pushed.selectExpr(
-            *_SUBJECT, "scale", f"effect + {step}D * direction AS effect", f"residual - {step}D * image AS residual", "direction"
-        )
-        previous = energy
+
+        momentum = energy / previous_energy if previous_energy else 0.0
+        aimed = state.withColumn("direction", residual / scale + momentum * direction)
+        spread = lookup(links.drop("value"), aimed.select(*_SUBJECT, direction.alias("value")), _SUBJECT)
+        imaged = aimed.join(_without_contexts(spread), _SUBJECT).withColumn("image", F.col("value") + direction)
+        imaged = stored(imaged.drop("value", "contexts"), "effects")
+
+        step = energy / imaged.agg(F.sum(direction * image)).first()[0]
+        state = imaged.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        previous_energy = energy
     raise ArithmeticError(f"the effects did not converge in {max_steps} steps")

@@ -3,21 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def within_one_edit(left: DataFrame, right: DataFrame, text: str, on: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of a `text` of `left` and a `match` of `right`, equal in `on`, with `distance` 0 or 1.
 
     Two such texts become equal when at most one character is deleted from each, so an equi-join on these
-    deletions misses none. A deletion stems from a number of distinct texts that the alphabet and its length
-    bound, however many rows there are. Texts that are null or empty match nothing.
+    deletions misses none. The alphabet and the length bound how many distinct texts share a deletion, however
+    many rows there are. Texts that are null or empty match nothing.
     """
 
-    def deletions(rows: DataFrame, name: str) -> DataFrame:
-        texts = rows.where(f"{text} <> ''").selectExpr(*on, f"{text} AS {name}").distinct()
-        cut = texts.selectExpr("*", f"explode(sequence(0, length({name}))) AS kept")
-        return cut.selectExpr(*on, name, f"xxhash64(concat(left({name}, kept), substring({name}, kept + 2))) AS rest")
+    def deletions(rows: DataFrame) -> DataFrame:
+        texts = rows.where(F.col(text) != "").select(*on, text).distinct()
+        cuts = texts.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(text))))
+        rest = F.concat(F.left(text, "kept"), F.substr(text, F.col("kept") + 2))
+        return cuts.select(*on, text, F.xxhash64(rest).alias("rest"))
 
-    candidates = deletions(left, text).join(deletions(right, "match"), [*on, "rest"])
-    measured = candidates.selectExpr(*on, text, "match", f"levenshtein({text}, match, 1) AS distance")
-    return measured.where("distance >= 0").distinct()
+    return (
+        deletions(left)
+        .join(deletions(right).withColumnRenamed(text, "match"), [*on, "rest"])
+        .select(*on, text, "match", F.levenshtein(text, "match", threshold=1).alias("distance"))
+        .where("distance >= 0")
+        .distinct()
+    )

@@ -3,11 +3,10 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastline.functions.text import literals
-from mastline.operators.relational import aggregate, join_null_safe, union_all
+from mastline.operators.relational import join_null_safe, union_all
 from mastline.sources.storage import materialize
 
 
@@ -21,23 +20,19 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     pieces = in_pieces(rows, order)
     sizes = dict(pieces.groupBy("piece").count().collect())
     starts = itertools.accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=0)
-    within = f"row_number() OVER (PARTITION BY piece ORDER BY {', '.join(order)})"
-    return pieces.selectExpr(*rows.columns, f"bigint(array({literals(starts)})[piece]) + {within} AS {name}")
+    start = F.lit(list(starts)).cast("array<bigint>")[F.col("piece")]
+    within_piece = F.row_number().over(Window.partitionBy("piece").orderBy(*order))
+    return pieces.withColumn(name, start + within_piece).drop("piece")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the group's preceding row as the struct `previous`, for groups of any size. `order` has no ties.
 
-    A plain `lag` would sort each group in one task. Here it runs within pieces, and a piece's first row takes
-    the last row of the piece before.
+    A plain `lag` would sort each group in one task. Here the rows are numbered and joined to the number before.
     """
-    group, row = ", ".join(keys), f"struct({', '.join(dict.fromkeys([*order, *rows.columns]))})"
-    pieces = in_pieces(rows, [*keys, *order])
-    seams = aggregate(pieces, [*keys, "piece"], tail=f"max({row})").selectExpr(
-        *keys, "piece", f"lag(tail) OVER (PARTITION BY {group} ORDER BY piece) AS seam"
-    )
-    lagged = pieces.selectExpr("*", f"lag({row}) OVER (PARTITION BY {group}, piece ORDER BY {', '.join(order)}) AS within")
-    return join_null_safe(lagged, seams, [*keys, "piece"]).selectExpr(*rows.columns, "coalesce(within, seam) AS previous")
+    placed = numbered(rows, [*keys, *order], "place")
+    earlier = placed.select(*keys, (F.col("place") + 1).alias("place"), F.struct(*rows.columns).alias("previous"))
+    return join_null_safe(placed, earlier, [*keys, "place"], "left").drop("place")
 
 
 def as_of(facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -46,6 +41,7 @@ def as_of(facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str,
     Both sides are sorted into one timeline per key, so no fact is paired with every change. Reduce them to
     one row per key and time first: the calendar then bounds a timeline.
     """
-    timeline = union_all([facts.selectExpr("*", "true AS is_fact"), changes.selectExpr(*keys, time, value, "false AS is_fact")])
-    latest = f"last({value}, true) OVER (PARTITION BY {', '.join(keys)} ORDER BY {time}, is_fact) AS {value}"
-    return timeline.selectExpr(*facts.columns, "is_fact", latest).where("is_fact").drop("is_fact")
+    changes = changes.select(*keys, time, value, F.lit(False).alias("is_fact"))
+    timeline = union_all([facts.withColumn("is_fact", F.lit(True)), changes])
+    latest = F.last(value, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(time, "is_fact"))
+    return timeline.withColumn(value, latest).where("is_fact").drop("is_fact")

@@ -1,12 +1,15 @@
 """Column profiles."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
-from mastline.functions.text import trimmed
-from mastline.operators.relational import aggregate
+from mastline.functions import sql
 from mastline.sources.storage import small_table
 
+# The values of all columns pass through one aggregate, each in the slot for its type.
+_SLOTS = {"text": "string", "whole": "bigint", "fraction": "double"}
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text how many are padded and the longest.
@@ -14,33 +17,45 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     One scan counts the values of all columns, and the figures come from those counts. Numbers keep their
     type, so Spark treats all NaN as one value, and 0.0 and -0.0 too.
     """
-    fields = rows.schema.fields
-
-    def slots(field: StructField) -> str:
-        floating = isinstance(field.dataType, FloatType | DoubleType)
-        slot = "BIGINT" if isinstance(field.dataType, IntegralType) else "DOUBLE" if floating else "STRING"
-        value = f"`{field.name}`"
-        return ", ".join(f"CAST({value if kind == slot else 'NULL'} AS {kind})" for kind in ("STRING", "BIGINT", "DOUBLE"))
-
-    cells = ", ".join(f"{place}, {slots(field)}" for place, field in enumerate(fields))
-    values = rows.selectExpr(f"stack({len(fields)}, {cells}) AS (place, text, whole, fraction)")
-    figures = aggregate(
-        aggregate(values, values.columns, copies="count(*)"),
-        ["place"],
-        row_count="sum(copies)",
-        null_count="sum(if(text IS NULL AND whole IS NULL AND fraction IS NULL, copies, 0))",
-        distinct_count="count(text) + count(whole) + count(fraction)",
-        padded_count=f"sum(if(text <> {trimmed('text')}, copies, 0))",
-        max_length="max(length(text))",
+    copies = F.col("count")
+    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("fraction")
+    is_padded = F.col("text") != F.expr(sql.trimmed("text"))
+    figures = (
+        _value_counts(rows)
+        .groupBy("place")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(is_padded, copies)).alias("padded_count"),
+            F.max(F.length("text")).alias("max_length"),
+        )
     )
     columns = small_table(
         rows.sparkSession,
-        [(place, field.name, isinstance(field.dataType, StringType)) for place, field in enumerate(fields)],
+        [(place, field.name, isinstance(field.dataType, StringType)) for place, field in enumerate(rows.schema)],
         "place int, column_name string, is_text boolean",
     )
-    return columns.join(figures, "place", "left").selectExpr(
+    return columns.join(figures, "place", "left").select(
         "column_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
-        "if(is_text, coalesce(padded_count, 0), NULL) AS padded_count",
-        "if(is_text, max_length, NULL) AS max_length",
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
+        F.when(F.col("is_text"), F.zeroifnull("padded_count")).alias("padded_count"),
+        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
     )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The `count` of each distinct value of the column at each `place`."""
+    empty = {slot: F.lit(None).cast(kind) for slot, kind in _SLOTS.items()}
+    cells = []
+    for place, field in enumerate(rows.schema):
+        slot = _slot_for(field.dataType)
+        cells += [F.lit(place), *(empty | {slot: rows[place].cast(_SLOTS[slot])}).values()]
+    values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", *_SLOTS))
+    return values.groupBy("place", *_SLOTS).count()
+
+
+def _slot_for(kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
+        return "whole"
+    return "fraction" if isinstance(kind, FloatType | DoubleType) else "text"

@@ -1,76 +1,47 @@
 """Exact neighbour searches on the globe that never list the pairs of a crowded place.
 
-Points are put into cubes of an Earth-centred grid. A cube with more than `leaf_size` points is divided until
-every leaf is small, so no row and no task holds a whole city. Each leaf then walks down the cubes around it:
-one that is out of range is dropped, one that is wholly in range is settled from its totals, and only leaves
-on the edge of the range are compared point by point.
-
-Every point has an `owner`, and only points of other owners count as its neighbours.
+Points at one position are first merged into a weighted spot. `grid` cuts the search into small neighbourhoods,
+and each task reduces a neighbourhood straight to counts, nearest spots or links.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.geo import cartesian, chord_m, distance_m
+from mastline.functions import geo
+from mastline.operators import kernels
 from mastline.operators.components import connected_components
-from mastline.operators.relational import aggregate, lookup, union_all
-from mastline.sources.storage import materialize
-
-LEAF_SIZE = 256
-
-_AXES = "xyz"
-_DIVISIONS = 4
-
-# Boxes decide only where they are right by more than this; anything closer gets the exact distance.
-_MARGIN_M = 0.002
-
-_SUMMARY = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in (*_AXES, "owner")}
-
-
-def _length(side: Callable[[str], str]) -> str:
-    return f"sqrt({' + '.join(f'pow({side(axis)}, 2)' for axis in _AXES)})"
-
-
-# The least and the greatest distance between the boxes of a leaf and a cube, and from a point to a cube's.
-_GAP = _length(lambda axis: f"greatest(own.min_{axis} - max_{axis}, min_{axis} - own.max_{axis}, 0)")
-_SPAN = _length(lambda axis: f"greatest(own.max_{axis} - min_{axis}, max_{axis} - own.min_{axis})")
-_POINT_GAP = _length(lambda axis: f"greatest(here.{axis} - max_{axis}, min_{axis} - here.{axis}, 0)")
+from mastline.operators.grid import LEAF_SIZE, MARGIN_M, cube_of, find_contacts
+from mastline.operators.relational import lookup, union_all
+from mastline.session import ship_with_tasks
 
+ship_with_tasks(geo, kernels)
 
-class _Contacts(NamedTuple):
-    near: DataFrame
-    """A point `here` and an array `others` of one leaf's points in range, each with its `distance`."""
-
-    settled: DataFrame | None
-    """A point `here` and an array `others` of the `owner` and `weight` in cubes that are wholly in range."""
+_SPOT = ["latitude", "longitude", "owner"]
+_FOUND_SCHEMA = """latitude double, longitude double, owner string, weight bigint,
+    nearest struct<millimetres: bigint, owner: string, name: string, latitude: double, longitude: double>"""
 
 
 def nearest_of_other_owner(points: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Add to each point the number of `neighbours` within the radius, and the `nearest` of them or null.
+    """Add to each point the number of other owners' `neighbours` within the radius, the `nearest` and its `distance`.
 
-    Points have `owner`, `name`, `latitude` and `longitude`; `nearest` has `owner`, `name` and `distance`.
-    Distances compare in whole millimetres, and ties go to the lowest owner and then the lowest name.
+    Points, and `nearest`, have `owner`, `name`, `latitude` and `longitude`. Distances compare in whole
+    millimetres, and ties go to the lowest owner and then the lowest name.
     """
+    reach = float(geo.chord_m(radius_m))
+    spots = points.groupBy(_SPOT).agg(F.min("name").alias("name"), F.count("*").alias("weight"))
+    contacts = find_contacts(spots, reach, 64 * reach, leaf_size, _settle_unless_nearest)
+
+    def compare(neighbourhood: pa.Table) -> pa.Table:
+        return kernels.nearest_neighbours(neighbourhood, reach)
 
-    def settle_unless_nearest(visits: DataFrame) -> DataFrame:
-        has_neighbour_for_all = "min_owner < max_owner OR min_owner < own.min_owner OR min_owner > own.max_owner"
-        bound = f"min(least(bound, if({has_neighbour_for_all}, span, NULL))) OVER (PARTITION BY leaf)"
-        bounded = visits.selectExpr("* EXCEPT (bound)", f"{bound} AS bound")
-        return bounded.selectExpr("*", f"covered AND gap > bound + {_MARGIN_M} AS settled")
-
-    spot = ["latitude", "longitude", "owner"]
-    contacts = _search(
-        aggregate(points, spot, name="min(name)", weight="count(*)"), radius_m, 2, leaf_size, settle_unless_nearest
-    )
-    counted = [*(f"here.{name}" for name in spot), "aggregate(others, 0L, (total, other) -> total + other.weight) AS weight"]
-    ranked = "struct(round(other.distance * 1000) AS millimetres, other.owner, other.name, other.distance)"
-    parts = [contacts.near.selectExpr(*counted, f"array_min(transform(others, other -> {ranked})) AS nearest")]
+    parts = [contacts.neighbourhoods.applyInArrow(compare, _FOUND_SCHEMA)]
     if contacts.settled:
-        parts.append(contacts.settled.selectExpr(*counted))
-    found = aggregate(union_all(parts), spot, neighbours="sum(weight)", nearest="min(nearest)")
-    return lookup(points, found, spot, "left").fillna({"neighbours": 0})
+        parts.append(contacts.settled.select(*_SPOT, F.col("other_weight").alias("weight")))
+    found = union_all(parts).groupBy(_SPOT).agg(F.sum("weight").alias("neighbours"), F.min("nearest").alias("nearest"))
+
+    distance = geo.distance_m(*map(F.col, ["latitude", "longitude", "nearest.latitude", "nearest.longitude"]))
+    return lookup(points, found, _SPOT, "left").fillna({"neighbours": 0}).withColumn("distance", distance)
 
 
 def linked_groups(points: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -79,96 +50,31 @@ def linked_groups(points: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
     All points in a cube of half the radius are linked, so such cubes are the nodes of the graph, and a single
     link between two of them is enough.
     """
+    reach = float(geo.chord_m(radius_m))
+    placed = points.withColumn("node", cube_of(geo.cartesian("latitude", "longitude").values(), reach / 2))
+    spots = placed.withColumnRenamed("node", "owner").groupBy(_SPOT).agg(F.count("*").alias("weight"))
+    # Dividing these top cubes four times gives exactly the nodes, so the smallest leaves have one owner.
+    contacts = find_contacts(spots, reach, 2048 * reach, leaf_size, _stop_at_first_link)
 
-    def stop_at_first_link(visits: DataFrame) -> DataFrame:
-        linked = "min_owner = max_owner AND bool_or(covered) OVER (PARTITION BY leaf, min_owner, max_owner)"
-        return visits.selectExpr("*", f"{linked} AS linked", "covered AS settled").where("covered OR NOT linked")
-
-    cube = _cube(cartesian("latitude", "longitude").values(), chord_m(radius_m) / 2)
-    placed = points.selectExpr("*", f"{cube} AS node")
-    spots = aggregate(placed.selectExpr("latitude", "longitude", "node AS owner"), ["latitude", "longitude", "owner"], weight="count(*)")
-    contacts = _search(spots, radius_m, 8, leaf_size, stop_at_first_link)
-    edges = union_all(
-        part.selectExpr("here.owner AS a", "explode(array_distinct(others.owner)) AS b") for part in contacts if part
-    )
+    def compare(neighbourhood: pa.Table) -> pa.Table:
+        return kernels.linked_owners(neighbourhood, reach)
+
+    edges = contacts.neighbourhoods.applyInArrow(compare, "a string, b string")
+    if contacts.settled:
+        edges = edges.union(contacts.settled.select("owner", "other_owner"))
     grouped = lookup(placed, connected_components(edges), "node", "left")
-    return grouped.selectExpr(*points.columns, "coalesce(component, node) AS group")
-
-
-def _search(
-    spots: DataFrame, radius_m: float, radii_per_cube: int, leaf_size: int, triage: Callable[[DataFrame], DataFrame]
-) -> _Contacts:
-    """Find each distinct spot's contacts. `triage` marks which visits to crowded cubes are `settled` by totals."""
-    reach = chord_m(radius_m)
-    side = reach * radii_per_cube
-    located = spots.selectExpr("*", *(f"{sql} AS {axis}" for axis, sql in cartesian("latitude", "longitude").items()))
-    levels, leaves, totals = _index(located, side, leaf_size)
-
-    visits = leaves.selectExpr("cube AS leaf", f"struct({', '.join(_SUMMARY)}) AS own", "double('Infinity') AS bound")
-    for axis in _AXES:
-        low, high = f"own.min_{axis} - {reach + _MARGIN_M}D", f"own.max_{axis} + {reach + _MARGIN_M}D"
-        visits = visits.selectExpr("*", f"explode(sequence(floor(({low}) / {side}D), floor(({high}) / {side}D))) AS {axis}")
-    visits = visits.selectExpr("leaf", "own", "bound", "concat_ws(':', x, y, z) AS parent")
-
-    pairs, settled = [], []
-    for cubes in levels:
-        visits = (
-            lookup(visits, cubes, "parent")
-            .selectExpr("*", f"{_GAP} AS gap", f"{_SPAN} AS span", f"{_SPAN} <= {reach - _MARGIN_M}D AS covered")
-            .where(f"gap <= {reach + _MARGIN_M}D AND least(min_owner, own.min_owner) < greatest(max_owner, own.max_owner)")
-        )
-        if totals:
-            visits = materialize(triage(visits))
-            settled.append(visits.where("settled").select("leaf", "cube"))
-            visits = visits.where("NOT settled")
-        pairs.append(visits.where(f"size <= {leaf_size}").select("leaf", "cube"))
-        visits = visits.where(f"size > {leaf_size}").selectExpr("leaf", "own", "bound", "cube AS parent")
-
-    own_points = leaves.selectExpr("cube AS leaf", "points AS own_points")
-    squared = " + ".join(f"pow(other.{axis} - here.{axis}, 2)" for axis in _AXES)
-    candidates = f"filter(points, other -> {squared} <= {(reach + _MARGIN_M) ** 2}D AND other.owner <> here.owner)"
-    distance = distance_m("here.latitude", "here.longitude", "other.latitude", "other.longitude")
-    measured = f"struct({', '.join(f'other.{name}' for name in spots.columns)}, {distance} AS distance)"
-    near = (
-        lookup(lookup(union_all(pairs), own_points, "leaf").hint("rebalance"), leaves, "cube")
-        .selectExpr("* EXCEPT (own_points)", "explode(own_points) AS here")
-        .where(f"{_POINT_GAP} <= {reach + _MARGIN_M}D")
-        .selectExpr("here", f"filter(transform({candidates}, other -> {measured}), other -> other.distance <= {radius_m}) AS others")
-    )
-    if not totals:
-        return _Contacts(near, None)
-    weights = aggregate(lookup(union_all(settled), totals, "cube"), ["leaf", "owner"], weight="sum(weight)")
-    owners = aggregate(weights, ["leaf"], owners="collect_list(struct(owner, weight))").join(own_points, "leaf")
-    each_point = owners.selectExpr("owners", "explode(own_points) AS here")
-    return _Contacts(near, each_point.selectExpr("here", "filter(owners, other -> other.owner <> here.owner) AS others"))
-
-
-def _index(spots: DataFrame, side: float, leaf_size: int) -> tuple[list[DataFrame], DataFrame, DataFrame | None]:
-    """The cubes of each level; the leaves with their `points`; and, if any cube is crowded, weights per owner."""
-    members = spots.selectExpr("*", f"{_cube(_AXES, side)} AS cube").selectExpr("*", "cube AS parent")
-    levels, memberships, in_leaves = [], [], []
-    while True:
-        members = materialize(members)
-        cubes = aggregate(members, ["parent", "cube"], size="count(*)", **_SUMMARY)
-        levels.append(materialize(cubes))
-        memberships.append(members)
-        crowded = levels[-1].where(f"size > {leaf_size}").select("cube")
-        if crowded.isEmpty():
-            in_leaves.append(members)
-            break
-        in_leaves.append(lookup(members, crowded, "cube", "left_anti"))
-        side /= _DIVISIONS
-        # Spots that no grid can part, such as many owners of one position, are parted by a hash instead.
-        part = _cube(_AXES, side) if side > _MARGIN_M else f"pmod(xxhash64(cube, {', '.join(spots.columns)}), 64)"
-        members = lookup(members, crowded, "cube", "left_semi").selectExpr(
-            *spots.columns, f"concat(cube, '/', {part}) AS cube", "cube AS parent"
-        )
-
-    points = f"collect_list(struct({', '.join(spots.columns)}))"
-    leaves = materialize(aggregate(union_all(in_leaves), ["cube"], points=points, **_SUMMARY))
-    totals = aggregate(union_all(memberships), ["cube", "owner"], weight="sum(weight)") if len(levels) > 1 else None
-    return levels, leaves, totals
-
-
-def _cube(coordinates, side: float) -> str:
-    return f"concat_ws(':', {', '.join(f'floor(({value}) / {side}D)' for value in coordinates)})"
+    return grouped.select(*points.columns, F.coalesce("component", "node").alias("group"))
+
+
+def _settle_unless_nearest(visits: DataFrame) -> DataFrame:
+    """A covered cube only needs counting if another one has a nearer neighbour for every spot of the leaf."""
+    certain = F.when(F.col("has_neighbour_for_all"), F.col("span"))
+    bounded = visits.withColumn("bound", F.min(F.least("bound", certain)).over(Window.partitionBy("leaf")))
+    return bounded.withColumn("settled", F.col("covered") & (F.col("gap") > F.col("bound") + MARGIN_M))
+
+
+def _stop_at_first_link(visits: DataFrame) -> DataFrame:
+    """A covered cube links its owners to the whole leaf, which then has no use for other cubes of that owner."""
+    covered = F.col("covered")
+    linked = F.isnotnull("sole_owner") & F.bool_or(covered).over(Window.partitionBy("leaf", "sole_owner"))
+    return visits.withColumns({"linked": linked, "settled": covered}).where("covered OR NOT linked")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from mastline.operators.ordering import in_pieces
-from mastline.operators.relational import aggregate, join_null_safe
+from mastline.operators.relational import join_null_safe
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **shares: float) -> DataFrame:
@@ -15,23 +16,30 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **share
     which cuts a large group into pieces. The pieces' sizes tell which of them hold a wanted position, and
     only those are sorted.
     """
-    group = ", ".join(keys)
-    counted = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], copies="count(*)")
+    counted = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranged = in_pieces(counted, [*keys, value])
 
-    places = {name: f"({share}D * (size - 1))" for name, share in shares.items()}
-    pieces = aggregate(ranged, [*keys, "piece"], length="sum(copies)").selectExpr(
-        "*",
-        f"sum(length) OVER (PARTITION BY {group} ORDER BY piece) - length AS start",
-        f"sum(length) OVER (PARTITION BY {group}) AS size",
+    group = Window.partitionBy(*keys)
+    pieces = (
+        ranged.groupBy(*keys, "piece")
+        .agg(F.sum("copies").alias("length"))
+        .withColumns({"end": F.sum("length").over(group.orderBy("piece")), "size": F.sum("length").over(group)})
     )
-    wanted = pieces.where(" OR ".join(f"ceil({at}) >= start AND floor({at}) < start + length" for at in places.values()))
-    ranked = join_null_safe(ranged, wanted, [*keys, "piece"]).selectExpr(
-        "*", f"start + sum(copies) OVER (PARTITION BY {group}, piece ORDER BY {value}) AS stop"
+    start, end = F.col("end") - F.col("length"), F.col("end")
+    positions = {name: (F.col("size") - 1) * float(share) for name, share in shares.items()}
+    holds_a_position = F.exists(F.array(*positions.values()), lambda at: (F.ceil(at) >= start) & (F.floor(at) < end))
+
+    values_so_far = start + F.sum("copies").over(Window.partitionBy(*keys, "piece").orderBy(value))
+    return (
+        join_null_safe(ranged, pieces.where(holds_a_position), [*keys, "piece"])
+        .withColumn("values_so_far", values_so_far)
+        .groupBy(*keys, "size")
+        .agg(*(_interpolated(F.col(value), position).alias(name) for name, position in positions.items()))
     )
 
-    def interpolated(at: str) -> str:
-        below, above = (f"min({value}) FILTER (WHERE stop > {side}({at}))" for side in ("floor", "ceil"))
-        return f"if({below} = {above}, {below}, (ceil({at}) - {at}) * {below} + ({at} - floor({at})) * {above})"
 
-    return aggregate(ranked, [*keys, "size"], **{name: interpolated(at) for name, at in places.items()})
+def _interpolated(value: Column, position: Column) -> Column:
+    """The aggregate that gives the value at a fractional position, counted from 0."""
+    low, high = F.floor(position), F.ceil(position)
+    below, above = (F.min(F.when(F.col("values_so_far") > index, value)) for index in (low, high))
+    return F.when(below == above, below).otherwise((high - position) * below + (position - low) * above)

@@ -1,19 +1,11 @@
 """Small relational building blocks that several jobs share."""
 
 import functools
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastline.functions.text import literal
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by the keys and compute each named SQL aggregate."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -22,7 +14,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all parts, with the name of their part in a new first column."""
-    return union_all(rows.selectExpr(f"{literal(name)} AS {column}", "*") for name, rows in parts.items())
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())
+
+
+def stacked(values: Mapping[str, Column | str], label: str, value: str) -> Column:
+    """A generator of one row per entry, with its key in the column `label` and its content in `value`.
+
+    Unlike `DataFrame.unpivot`, it lets Spark keep the partitioning of the rows for later steps.
+    """
+    cells = [cell for name, content in values.items() for cell in (F.lit(name), content)]
+    return F.stack(F.lit(len(values)), *cells).alias(label, value)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,15 +39,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
-    renamed = right.withColumnsRenamed({key: f"other_{key}" for key in on})
-    condition = functools.reduce(operator.and_, (F.expr(f"{key} <=> other_{key}") for key in on))
-    return left.join(renamed, condition, how).drop(*(f"other_{key}" for key in on))
+    others = {key: f"other_{key}" for key in on}
+    conditions = [F.equal_null(key, other) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), conditions, how).drop(*others.values())
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
     Spark plans this as a group limit before the shuffle, so a task sends at most `count` rows per group.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}")
-    return numbered.where(f"{rank} <= {count}")
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, keys, order, 1, "rank_in_group").drop("rank_in_group")

@@ -32,13 +32,13 @@ class Build:
 
     def objects(self, spark: SparkSession) -> DataFrame:
         """Every raw table and built model with its size, its failing checks and its control total."""
-        quality = self.quality
-        rows = [(table.table_name, table.row_count, 0, None) for table in self.loaded] + [
-            (model.name, quality.row_counts[model.name], quality.failed_checks(model), quality.control_totals[model.name])
-            for model in MODELS
-            if model.name not in self.blocked
-        ]
-        return small_table(spark, rows, "object_name string, row_count bigint, failed_checks bigint, control_total bigint")
+        rows = [(table.table_name, table.row_count, 0, None) for table in self.loaded]
+        for model in MODELS:
+            if model.name not in self.blocked:
+                size, total = self.quality.row_counts[model.name], self.quality.control_totals.get(model.name)
+                rows.append((model.name, size, self.quality.failed_checks(model), total))
+        schema = "object_name string, row_count bigint, failed_checks bigint, control_total bigint"
+        return small_table(spark, rows, schema)
 
     def statuses(self, spark: SparkSession) -> DataFrame:
         """Every model as `passed`, `failed` or `skipped`."""

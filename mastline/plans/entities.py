@@ -1,51 +1,78 @@
-"""The things that analyses count: cities, stations and readings.
+"""The things that analyses count: cities, stations, networks, reports, readings and series.
 
-The marts reproduce the published figures with their quirks. These definitions are the strict ones: a city is
-one code, a station is one carrier and number, and a reading is one value per month.
+The marts reproduce the published figures with their quirks. These definitions are the strict ones:
+
+- a city is one municipality code;
+- a station is one carrier and station number;
+- a network is one carrier in one city;
+- a report is one network's indicators in one month, and a reading is one indicator of a report;
+- a series is one network's readings of one indicator over the months.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.generations import generation_bit
+from mastline.functions import sql
+from mastline.functions.generations import generation_mask
 from mastline.functions.geo import valid_position
-from mastline.functions.parsing import parse_count, parse_result, strict_integer
-from mastline.functions.text import cleaned, literals
-from mastline.operators.relational import aggregate
-from mastline.plans.staging import is_mobile
+from mastline.functions.periods import month_number
+from mastline.operators.relational import stacked
+from mastline.plans.staging import INDICATOR_COLUMNS, is_mobile
 from mastline.rules import DEFAULT_RULES, INDICATORS, Rules
 
-STATION = ("prestadora", "numero_estacao")
-NETWORK = ("codigo_ibge", "prestadora")
-SERIES = (*NETWORK, "indicador")
-READING = ("mesdatper", *SERIES)
-
-# Aggregates over the staged licence rows of one station.
-GENERATION_MASK = f"coalesce(bit_or({generation_bit('geracao')}), 0)"
-POSITION = f"min(struct(latitude, longitude)) FILTER (WHERE {valid_position('latitude', 'longitude')})"
+STATION = ["prestadora", "numero_estacao"]
+NETWORK = ["codigo_ibge", "prestadora"]
+REPORT = ["mesdatper", *NETWORK]
+READING = [*REPORT, "indicador"]
+SERIES = [*NETWORK, "indicador"]
 
 
 def cities(municipalities: DataFrame) -> DataFrame:
     """One row per code of the staged register: `cod_ibge`, with its lowest name `cidade` and lowest `cod_uf`."""
-    return aggregate(municipalities.where("cod_ibge IS NOT NULL"), ["cod_ibge"], cidade="min(municipio)", cod_uf="min(cod_uf)")
+    return (
+        municipalities.where("cod_ibge IS NOT NULL")
+        .groupBy("cod_ibge")
+        .agg(F.min("municipio").alias("cidade"), F.min("cod_uf").alias("cod_uf"))
+    )
 
 
-def per_station(licences: DataFrame, within: Sequence[str] = (), /, **measures: str) -> DataFrame:
-    """Aggregate staged licence rows per station, or per station and the further columns in `within`."""
-    return aggregate(licences.dropna(subset=list(STATION)), [*within, *STATION], **measures)
+def per_station(licences: DataFrame, *measures: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregate staged licence rows per station, or per station and the further columns in `within`.
+
+    Rows without a carrier are dropped after grouping: for a filter before it, Spark would clean each label twice.
+    """
+    return (
+        licences.where("numero_estacao IS NOT NULL")
+        .groupBy(*within, *STATION)
+        .agg(F.count("prestadora").alias("with_carrier"), *measures)
+        .where("with_carrier > 0")
+        .drop("with_carrier")
+    )
 
 
 def city_stations(licences: DataFrame) -> DataFrame:
     """One row per code and station that has a known generation there, with their mask `generations`."""
     coded = licences.where("codigo_ibge IS NOT NULL")
-    return per_station(coded, ["codigo_ibge"], generations=GENERATION_MASK).where("generations > 0")
+    return per_station(coded, generation_mask().alias("generations"), within=["codigo_ibge"]).where("generations > 0")
+
 
+def licence_date() -> Column:
+    """The date of a licence row, or null if it cannot be read."""
+    return F.expr(sql.parse_date("data_licenciamento"))
 
-def positions(licences: DataFrame, /, **measures: str) -> DataFrame:
-    """The stations that have a valid position, with the lowest as `latitude` and `longitude`."""
-    stations = per_station(licences, position=POSITION, **measures).where("position IS NOT NULL")
-    return stations.select(*STATION, *measures, "position.*")
+
+def lowest_position() -> Column:
+    """The aggregate of a station's licence rows that gives its position: their lowest valid pair of coordinates."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    return F.min(F.when(valid_position(latitude, longitude), F.struct(latitude, longitude)))
+
+
+def positions(licences: DataFrame, *measures: Column) -> DataFrame:
+    """The stations that have a position, with their `latitude`, `longitude` and any further aggregates."""
+    stations = per_station(licences, lowest_position().alias("position"), *measures)
+    return stations.where("position IS NOT NULL").select("*", "position.*").drop("position")
 
 
 def parsed_indicators(raw: DataFrame, keep: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,44 +81,88 @@ def parsed_indicators(raw: DataFrame, keep: Sequence[str] = (), rules: Rules = D
     Usable is a mobile row with a real month, a code, a carrier, one of the eight indicators and a finite result.
     """
     typed = raw.selectExpr(
-        f"{strict_integer('ano')} AS ano",
-        f"{strict_integer('mes')} AS mes",
-        f"{strict_integer('codigo_ibge', 'BIGINT')} AS codigo_ibge",
-        f"{cleaned('prestadora')} AS prestadora",
-        f"{cleaned('indicador')} AS indicador",
-        f"{parse_result('resultado')} AS result",
-        f"{parse_count('numero_de_medidas')} AS medidas",
-        f"{_has_reading_key(rules)} AS keyed",
+        f"{sql.strict_integer('ano')} AS ano",
+        f"{sql.strict_integer('mes')} AS mes",
+        f"{sql.municipality_code('codigo_ibge')} AS codigo_ibge",
+        f"{sql.cleaned('prestadora')} AS prestadora",
+        f"{sql.cleaned('indicador')} AS indicador",
+        f"{sql.parse_result('resultado')} AS result",
+        f"{sql.parse_count('numero_de_medidas')} AS medidas",
+        f"{_has_report_key(rules)} AS keyed",
         *keep,
     )
-    usable = f"keyed AND indicador IN ({literals(INDICATORS)}) AND abs(result) < double('Infinity')"
-    return typed.selectExpr(
-        "if(keyed, ano * 100 + mes, NULL) AS mesdatper", *SERIES, f"if({usable}, result, NULL) AS valor", "medidas", *keep
-    )
+    period = "if(keyed, ano * 100 + mes, NULL) AS mesdatper"
+    usable = f"keyed AND indicador IN ({sql.literals(INDICATORS)}) AND abs(result) < double('Infinity')"
+    return typed.selectExpr(period, *SERIES, f"if({usable}, result, NULL) AS valor", "medidas", *keep)
 
 
 def usable_indicators(raw: DataFrame, keep: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The usable rows of `parsed_indicators`."""
-    return parsed_indicators(raw.where(_has_reading_key(rules)), keep, rules).where("valor IS NOT NULL")
+    return parsed_indicators(raw.where(_has_report_key(rules)), keep, rules).where("valor IS NOT NULL")
 
 
-def readings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per month, code, carrier and indicator, with its greatest result and greatest measurement count.
+def reports(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per report: the greatest usable results as `ind1` to `ind8`, and their counts in the array `medidas`.
 
-    Unusable results are dropped after grouping: Spark would evaluate a filter before it by parsing twice.
+    Analyses start from this wide form, which has an eighth of the rows to group and to shuffle, and turn it
+    into readings only where they need them.
     """
-    rows = parsed_indicators(raw.where(_has_reading_key(rules)), rules=rules)
-    grouped = aggregate(rows, READING, valor="max(valor)", medidas="max(medidas) FILTER (WHERE valor IS NOT NULL)")
-    return grouped.where("valor IS NOT NULL")
+
+    def greatest(measure: str, indicator: str) -> Column:
+        return F.expr(f"max({measure}) FILTER (WHERE indicador = '{indicator}' AND valor IS NOT NULL)")
+
+    results = [greatest("valor", indicator).alias(indicator.lower()) for indicator in INDICATORS]
+    counts = F.array(*(greatest("medidas", indicator) for indicator in INDICATORS))
+    return (
+        parsed_indicators(raw.where(_has_report_key(rules)), rules=rules)
+        .groupBy(REPORT)
+        .agg(*results, counts.alias("medidas"))
+        .where(F.coalesce(*INDICATOR_COLUMNS).isNotNull())
+    )
 
 
-def series_means(readings: DataFrame) -> DataFrame:
+def readings(reports: DataFrame) -> DataFrame:
+    """The reports in long form: one row per reading, with its `valor` and `medidas`."""
+    slot = F.col("slot")
+    return (
+        reports.select(*REPORT, "medidas", F.posexplode(F.array(*INDICATOR_COLUMNS)).alias("slot", "valor"))
+        .where("valor IS NOT NULL")
+        .select(*REPORT, indicator_in(slot).alias("indicador"), "valor", F.col("medidas")[slot].alias("medidas"))
+    )
+
+
+def series(reports: DataFrame) -> DataFrame:
+    """The readings with their `month` number, placed so that grouping them by series needs no further shuffle.
+
+    A network has one report per month, so the calendar bounds what one task gets of it.
+    """
+    return readings(reports.repartition(*NETWORK)).withColumn("month", month_number(F.col("mesdatper")))
+
+
+def network_means(reports: DataFrame) -> DataFrame:
+    """Each network's unweighted means over all months, as `ind1` to `ind8`."""
+    return reports.groupBy(NETWORK).agg(*(F.avg(name).alias(name) for name in INDICATOR_COLUMNS))
+
+
+def series_means(reports: DataFrame) -> DataFrame:
     """The unweighted mean of each series over all its months, as `quality`."""
-    return aggregate(readings, SERIES, quality="avg(valor)")
+    means = stacked(dict(zip(INDICATORS, INDICATOR_COLUMNS, strict=True)), "indicador", "quality")
+    return network_means(reports).select(*NETWORK, means).where("quality IS NOT NULL")
+
+
+def indicator_in(slot: Column) -> Column:
+    """The name of the indicator at this place of a report, counted from 0."""
+    return F.lit(list(INDICATORS))[slot]
+
+
+def reported_value(indicator: str) -> Column:
+    """The value, in a report's `ind1` to `ind8`, of the indicator that this column names."""
+    entries = [entry for name in INDICATORS for entry in (F.lit(name), name.lower())]
+    return F.create_map(*entries)[F.col(indicator)]
 
 
-def _has_reading_key(rules: Rules) -> str:
+def _has_report_key(rules: Rules) -> str:
     """The part of being usable that needs no parsing of text, and so reaches the Parquet scan."""
-    year, month = strict_integer("ano"), strict_integer("mes")
+    year, month = sql.strict_integer("ano"), sql.strict_integer("mes")
     return f"""({is_mobile(rules)} AND codigo_ibge IS NOT NULL AND prestadora IS NOT NULL
         AND {year} >= 1000 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12)"""

@@ -4,19 +4,19 @@ No dimension is broadcast by hint, since the register grows with the facts; Spar
 measured it as small. Facts are reduced before they meet a dimension, so the largest city is no hot key.
 """
 
-from mastline.functions.generations import count_column, generation_bit, has_generation
-from mastline.functions.text import literals
+from mastline.functions import sql
+from mastline.functions.generations import count_column
 from mastline.plans.staging import INDICATOR_COLUMNS
 from mastline.rules import GENERATIONS, Rules
 
 COUNT_COLUMNS = tuple(map(count_column, GENERATIONS))
 
-# Over rows that hold each number once per group: null without the generation, 0 with only null numbers.
-STATION_COUNTS = {
-    count_column(generation): f"sum(if({has_generation('generations', generation)}, int(numero_estacao IS NOT NULL), NULL))"
-    for generation in GENERATIONS
-}
-_COUNTS = ", ".join(f"{sql} AS {name}" for name, sql in STATION_COUNTS.items())
+# Aggregates over rows that hold each number once per group: null without the generation, 0 with only null numbers.
+STATION_COUNTS = tuple(
+    f"sum(int(numero_estacao IS NOT NULL)) FILTER (WHERE generations & {bit} > 0) AS {count_column(generation)}"
+    for generation, bit in sql.GENERATION_BITS.items()
+)
+_COUNTS = ", ".join(STATION_COUNTS)
 
 
 def stations_by_carrier(stations: str, municipalities: str, rules: Rules) -> str:
@@ -44,7 +44,7 @@ def stations_by_city(stations: str, municipalities: str, area_codes: str, rules:
     """Counts per municipality, with its area code and whether it is a capital."""
     return f"""
         SELECT uf, cod_uf, cn AS cod_area, cod_ibge, municipio AS cidade,
-               if(cod_ibge IN ({literals(rules.capitals)}), 'SIM', 'NÃO') AS capital,
+               if(cod_ibge IN ({sql.literals(rules.capitals)}), 'SIM', 'NÃO') AS capital,
                prestadora, {", ".join(COUNT_COLUMNS)}
         FROM ({_city_counts(stations, municipalities)})
         LEFT JOIN {area_codes} USING (cod_ibge)"""
@@ -80,11 +80,12 @@ def regions(municipalities: str, area_codes: str) -> str:
 
 def _city_stations(stations: str) -> str:
     """One row per code, carrier and number, with the mask of its generations. The number spreads a large city."""
+    mask = f"bit_or({sql.generation_bit('geracao')})"
     return f"""
-        SELECT codigo_ibge AS cod_ibge, prestadora, numero_estacao, bit_or({generation_bit("geracao")}) AS generations
+        SELECT codigo_ibge AS cod_ibge, prestadora, numero_estacao, {mask} AS generations
         FROM {stations}
         GROUP BY ALL
-        HAVING bit_or({generation_bit("geracao")}) IS NOT NULL"""
+        HAVING {mask} IS NOT NULL"""
 
 
 def _city_counts(stations: str, municipalities: str) -> str:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.text import literal
 from mastline.operators.checks import LATEST_PERIOD, UNIQUE, Check, not_null
 from mastline.operators.relational import labelled_union
 from mastline.plans import marts, staging
@@ -150,8 +149,11 @@ def describe(warehouse: Warehouse) -> DataFrame:
 
     def described(model: Model) -> DataFrame:
         rows = warehouse.spark.table(model.table)
-        columns = literal(",".join(sorted(rows.columns)))
-        return rows.selectExpr(f"'{model.materialized}' AS materialized", "count(*) AS row_count", f"{columns} AS column_names")
+        return rows.agg(
+            F.lit(model.materialized).alias("materialized"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+        )
 
     return labelled_union("model", {model.name: described(model) for model in MODELS})
 

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastline.functions.text import literal
 from mastline.operators import checks
-from mastline.operators.relational import union_all
+from mastline.operators.checks import Figure
+from mastline.operators.relational import labelled_union, union_all
 from mastline.plans.models import MODELS, Model
 from mastline.sources.storage import small_table
 
@@ -30,7 +31,7 @@ class QualityReport:
 
     results: tuple[CheckResult, ...]
     row_counts: Mapping[str, int]
-    control_totals: Mapping[str, int | None]
+    control_totals: Mapping[str, int]
 
     @property
     def passed(self) -> bool:
@@ -53,21 +54,22 @@ class QualityReport:
 
 def run_checks(tables: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> QualityReport:
     """Evaluate all checks of the models, found by name in `tables`, as one Spark query. A failure stops nothing."""
-    figures = {
-        model.name: {"row_count": "count(*)", "control_total": model.control_total or "NULL"} for model in models
-    }
-    measured = checks.measure(tables, {model.name: model.checks for model in models}, figures).collect() if models else []
-    values = {(row.model, row.column_name, row.measure): row.value for row in measured}
-
-    labels = [(model.name, check.column, check.kind) for model in models for check in model.checks]
-    results = tuple(CheckResult(*label, values[label], values[label] == 0) for label in labels)
-    for result in results:
-        if not result.passed:
-            log.warning("%s on %s.%s has %d failures", result.check_name, *result[:2], result.failures)
+    declared = [(model.name, check) for model in models for check in model.checks]
+    sizes = {model.name: Figure(model.name, "count(*)") for model in models}
+    totals = {model.name: Figure(model.name, model.control_total) for model in models if model.control_total}
+    deciding = [figure for name, check in declared for figure in checks.figures_for(name, check)]
+    measured = checks.measure(tables, [*deciding, *sizes.values(), *totals.values()])
+
+    results = []
+    for name, check in declared:
+        failures = checks.failures(name, check, measured)
+        results.append(CheckResult(name, check.column, check.kind, failures, passed=failures == 0))
+        if failures:
+            log.warning("%s on %s.%s has %d failures", check.kind, name, check.column, failures)
     return QualityReport(
-        results,
-        {model.name: values[model.name, "", "row_count"] for model in models},
-        {model.name: values[model.name, "", "control_total"] for model in models},
+        tuple(results),
+        {name: measured[figure] for name, figure in sizes.items()},
+        {name: measured[figure] for name, figure in totals.items()},
     )
 
 
@@ -76,30 +78,26 @@ def null_failures(tables: Mapping[str, DataFrame], models: Sequence[Model] = MOD
 
     def offenders(model: Model) -> DataFrame:
         rows = tables[model.name]
-
-        def first_present(*names: str) -> str:
-            return next((name for name in names if name in rows.columns), "NULL")
-
         trace = [
-            f"CAST({first_present('codigo_ibge', 'cod_ibge')} AS BIGINT) AS cod_ibge",
-            f"CAST({first_present('prestadora')} AS STRING) AS prestadora",
-            f"CAST({first_present('mesdatper')} AS INT) AS mesdatper",
+            _first_present(rows, "codigo_ibge", "cod_ibge").cast("bigint").alias("cod_ibge"),
+            _first_present(rows, "prestadora").cast("string").alias("prestadora"),
+            _first_present(rows, "mesdatper").cast("int").alias("mesdatper"),
         ]
         columns = [check.column for check in model.checks if check.kind == checks.NOT_NULL]
-        return _of_model(model, checks.null_offenders(rows, columns, trace))
+        return checks.null_offenders(rows, columns, trace)
 
-    return union_all(map(offenders, models))
+    return labelled_union("model", {model.name: offenders(model) for model in models})
 
 
 def key_failures(tables: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> DataFrame:
     """The keys that fail a uniqueness check. In a dimension they multiply the rows of the marts."""
     return union_all(
-        _of_model(model, checks.repeated_keys(tables[model.name], check.column))
+        checks.repeated_keys(tables[model.name], check.column).select(F.lit(model.name).alias("model"), "*")
         for model in models
         for check in model.checks
         if check.kind == checks.UNIQUE
     )
 
 
-def _of_model(model: Model, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"{literal(model.name)} AS model", "*")
+def _first_present(rows: DataFrame, *names: str) -> Column:
+    return next((F.col(name) for name in names if name in rows.columns), F.lit(None))

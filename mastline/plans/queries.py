@@ -48,7 +48,9 @@ def ingest_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, specs.MUNICIPALITIES)
 
 
-def collect_raw_tables(spark: SparkSession, data_dir: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+def collect_raw_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Load all four raw tables, into the warehouse at `location` if one is given, and report on each."""
     warehouse = Warehouse(spark, location)
     return report_frame(spark, collect(warehouse, Dataset(spark, data_dir).archives, refresh))

@@ -4,9 +4,7 @@ Each is a function from the names of its inputs to Spark SQL, because only SQL c
 follows its tables. `Model.apply` runs the same text over DataFrames. Codes may arrive as numbers or as text.
 """
 
-from mastline.functions.parsing import parse_count, parse_date, parse_result, strict_integer
-from mastline.functions.periods import period_key
-from mastline.functions.text import cleaned, literal, trimmed
+from mastline.functions import sql
 from mastline.rules import INDICATORS, Rules
 
 INDICATOR_COLUMNS = tuple(indicator.lower() for indicator in INDICATORS)
@@ -14,16 +12,16 @@ INDICATOR_COLUMNS = tuple(indicator.lower() for indicator in INDICATORS)
 
 def is_mobile(rules: Rules) -> str:
     """Whether a raw indicator row is about mobile quality. The untrimmed comparison reaches the Parquet scan."""
-    return f"(servico = {literal(rules.service)} AND tipo = {literal(rules.indicator_type)})"
+    return f"(servico = {sql.literal(rules.service)} AND tipo = {sql.literal(rules.indicator_type)})"
 
 
 def municipalities(raw: str, rules: Rules) -> str:
     """The register of municipalities, typed and trimmed. Repeated and null codes stay for the checks to find."""
     return f"""
-        SELECT {strict_integer("codigo_municipio_completo", "BIGINT")} AS cod_ibge,
-               {trimmed("nome_municipio")} AS municipio,
-               {strict_integer("cod_uf")} AS cod_uf,
-               {trimmed("uf")} AS uf
+        SELECT {sql.municipality_code("codigo_municipio_completo")} AS cod_ibge,
+               {sql.trimmed("nome_municipio")} AS municipio,
+               {sql.strict_integer("cod_uf")} AS cod_uf,
+               {sql.trimmed("uf")} AS uf
         FROM {raw}"""
 
 
@@ -33,22 +31,22 @@ def area_codes(raw: str, rules: Rules) -> str:
     In a struct, null is the lowest value, so the greatest pair is the winner. An aggregate finds it before
     the shuffle, however many rows one code has.
     """
-    start = parse_date("dt_inicio_vigencia_cn")
+    start = sql.parse_date("dt_inicio_vigencia_cn")
     return f"""
-        SELECT {strict_integer("co_municipio_ibge", "BIGINT")} AS cod_ibge,
-               max(struct({start} AS start, {strict_integer("cn")} AS cn)).cn AS cn
+        SELECT {sql.municipality_code("co_municipio_ibge")} AS cod_ibge,
+               max(struct({start} AS start, {sql.strict_integer("cn")} AS cn)).cn AS cn
         FROM {raw}
-        WHERE {cleaned("vigente")} = 'SIM'
+        WHERE {sql.cleaned("vigente")} = 'SIM'
         GROUP BY ALL"""
 
 
 def stations(raw: str, rules: Rules) -> str:
     """Every licence row with a clean carrier and generation. All other columns, also future ones, pass through."""
     return f"""
-        SELECT {strict_integer("codigo_ibge", "BIGINT")} AS codigo_ibge,
-               {cleaned("empresa_estacao")} AS prestadora,
+        SELECT {sql.municipality_code("codigo_ibge")} AS codigo_ibge,
+               {sql.cleaned("empresa_estacao")} AS prestadora,
                string(numero_estacao) AS numero_estacao,
-               {cleaned("geracao")} AS geracao,
+               {sql.cleaned("geracao")} AS geracao,
                * EXCEPT (codigo_ibge, empresa_estacao, numero_estacao, geracao)
         FROM {raw}"""
 
@@ -61,29 +59,29 @@ def indicators(raw: str, rules: Rules) -> str:
     """
 
     def greatest(measure: str, indicator: str) -> str:
-        return f"max({measure}) FILTER (WHERE indicador = {literal(indicator)})"
+        return f"max({measure}) FILTER (WHERE indicador = {sql.literal(indicator)})"
 
     def weakest(measure: str) -> str:
         return f"least(NULL, {', '.join(greatest(measure, name) for name in rules.sampled_indicators)})"
 
     results = ", ".join(f"{greatest('valor', name)} AS {name.lower()}" for name in INDICATORS)
     return f"""
-        SELECT {period_key("ano", "mes")} AS mesdatper, ano, mes, {literal(rules.service_code)} AS servico,
+        SELECT {sql.period_key("ano", "mes")} AS mesdatper, ano, mes, {sql.literal(rules.service_code)} AS servico,
                prestadora, codigo_ibge, uf, municipio, {results},
                {weakest("medidas")} AS numero_medidas,
                {weakest("coletores")} AS numero_coletores,
                if({weakest("medidas")} >= {rules.min_measurements}, 1, 0) AS validade_estatistica
         FROM (
-            SELECT {strict_integer("ano")} AS ano,
-                   {strict_integer("mes")} AS mes,
-                   {strict_integer("codigo_ibge", "BIGINT")} AS codigo_ibge,
-                   {cleaned("prestadora")} AS prestadora,
-                   {trimmed("uf")} AS uf,
-                   {trimmed("municipio")} AS municipio,
-                   {cleaned("indicador")} AS indicador,
-                   {parse_result("resultado")} AS valor,
-                   {parse_count("numero_de_medidas")} AS medidas,
-                   {parse_count("numero_de_coletores")} AS coletores
+            SELECT {sql.strict_integer("ano")} AS ano,
+                   {sql.strict_integer("mes")} AS mes,
+                   {sql.municipality_code("codigo_ibge")} AS codigo_ibge,
+                   {sql.cleaned("prestadora")} AS prestadora,
+                   {sql.trimmed("uf")} AS uf,
+                   {sql.trimmed("municipio")} AS municipio,
+                   {sql.cleaned("indicador")} AS indicador,
+                   {sql.parse_result("resultado")} AS valor,
+                   {sql.parse_count("numero_de_medidas")} AS medidas,
+                   {sql.parse_count("numero_de_coletores")} AS coletores
             FROM {raw}
             WHERE {is_mobile(rules)}
         )

@@ -1,9 +1,10 @@
-"""Session settings for the command line, and running independent Spark jobs side by side."""
+"""Session settings, shipping helpers to executors, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these: the jobs also run in a session that somebody else configured.
@@ -22,6 +23,12 @@ def session_builder(app_name: str = "mastline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send these small modules along with the tasks that call them, so executors need no copy of the package."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark job per item at the same time, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:

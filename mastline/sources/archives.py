@@ -4,30 +4,33 @@ An archive is a row of `archive_id`, `source_name`, `file_name` and `landed_at`,
 `content` or, if it is too large for a cell, its place on shared storage in `path`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mastline.functions import headers
-from mastline.functions.text import literal, literals, null_if_token
-from mastline.sources import delimited, specs, storage, unzip, workbook
+from mastline.functions.text import null_if_token
+from mastline.session import ship_with_tasks
+from mastline.sources import batching, delimited, specs, storage, unzip, workbook
 from mastline.sources.specs import SOURCES, Source
 
-# The few helpers that run in tasks travel with them, so executors need no copy of this package.
-for _module in (headers, specs, delimited, workbook, unzip):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(batching, delimited, headers, specs, unzip, workbook)
 
 BLOCK_BYTES = 2**20
-IDENTITY = ("archive_id", "source_name", "file_name", "landed_at")
+IDENTITY = ["archive_id", "source_name", "file_name", "landed_at"]
+IDENTITY_SCHEMA = "archive_id bigint, source_name string, file_name string, landed_at timestamp_ntz"
+IS_ACCEPTED = "status = 'accepted'"
+IS_REJECTED = "status <> 'accepted'"
 
-_IDENTITY_SCHEMA = "archive_id bigint, source_name string, file_name string, landed_at timestamp_ntz"
-_BLOCK_SCHEMA = f"""{_IDENTITY_SCHEMA}, block int, header array<string>, columns array<string>, text binary,
-    problem string, reason string"""
+_BLOCK_FACTS = f"""{IDENTITY_SCHEMA}, block int, header array<string>, columns array<string>, problem string,
+    reason string"""
 _MEMBER_SCHEMA = "archive_id bigint, ordinal int, member_name string, size_bytes bigint, sha256 string, is_data boolean"
+_VALUE_SCHEMA = "archive_id bigint, source_name string, column_name string, early boolean, value string, copies bigint"
+_BLOCKS_PER_ROW_GROUP = 16
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -40,24 +43,24 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     if not {source.name for source in SOURCES} & set(storage.list_names(spark, location)):
         return spark.read.parquet(location)
     files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    relative = f"substring(path, {len(storage.absolute(spark, location)) + 2})"
-    return files.selectExpr(
-        f"xxhash64({relative}) AS archive_id",
-        f"substring_index({relative}, '/', 1) AS source_name",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
+    relative = F.substr("path", F.lit(len(storage.absolute(spark, location)) + 2))
+    return files.select(
+        F.xxhash64(relative).alias("archive_id"),
+        F.substring_index(relative, "/", 1).alias("source_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "path",
     )
 
 
 def of_sources(rows: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The archives, blocks or verdicts of these sources."""
-    return rows.where(f"source_name IN ({literals(source.name for source in sources)})")
+    return rows.where(F.col("source_name").isin([source.name for source in sources]))
 
 
-def per_source(sources: Sequence[Source], value: Callable[[Source], str | int]) -> str:
-    """SQL for a value that depends on the row's `source_name`."""
-    return f"CASE source_name {' '.join(f'WHEN {literal(source.name)} THEN {value(source)}' for source in sources)} END"
+def per_source(sources: Sequence[Source], value: Callable[[Source], Column | int | list[str]]) -> Column:
+    """A value that depends on the row's `source_name`."""
+    return F.coalesce(*(F.when(F.col("source_name") == source.name, F.lit(value(source))) for source in sources))
 
 
 def list_members(archives: DataFrame, extract_to: str | None = None, sources: Sequence[Source] = SOURCES) -> DataFrame:
@@ -66,125 +69,145 @@ def list_members(archives: DataFrame, extract_to: str | None = None, sources: Se
     With `extract_to`, computing the result also writes each data member to `archive_id=<id>/` below it.
     """
     by_name = {source.name: source for source in sources}
-    schema = StructType.fromDDL(_MEMBER_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
     folder = extract_to and storage.absolute(archives.sparkSession, extract_to)
 
-    def catalogue(batches):
-        rows = (
-            member | {"archive_id": archive["archive_id"]}
-            for archive in unzip.each_row(batches)
-            for member in unzip.members(archive, by_name.get(archive["source_name"]), folder)
-        )
-        return unzip.in_batches(rows, arrow_schema, BLOCK_BYTES)
+    def catalogue(archive: dict) -> Iterator[dict]:
+        for member in unzip.members(archive, by_name.get(archive["source_name"]), folder):
+            yield member | {"archive_id": archive["archive_id"]}
 
-    return _task_input(archives).mapInArrow(catalogue, schema)
+    return _rows_from_each(_task_input(archives), catalogue, _MEMBER_SCHEMA)
 
 
 def unpack(archives: DataFrame, sources: Sequence[Source] = SOURCES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each archive's data member as blocks of text, and a row with a `problem` where reading it stopped.
+    """Each archive's data member as numbered blocks of `text`, and a row with a `problem` where reading stopped.
 
     Only inflating is bound to one task per archive. Shuffle or `spread` the blocks before parsing them.
     """
     by_name = {source.name: source for source in sources}
-    schema = StructType.fromDDL(_BLOCK_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
 
-    def inflate(batches):
-        rows = (
-            block | {name: archive[name] for name in IDENTITY}
-            for archive in unzip.each_row(batches)
-            for block in unzip.text_blocks(archive, by_name.get(archive["source_name"]), block_bytes)
-        )
-        return unzip.in_batches(rows, arrow_schema, 4 * BLOCK_BYTES)
+    def inflate(archive: dict) -> Iterator[dict]:
+        for block in unzip.text_blocks(archive, by_name.get(archive["source_name"]), block_bytes):
+            yield block | {name: archive[name] for name in IDENTITY}
 
-    return _task_input(archives).mapInArrow(inflate, schema).withColumn("text", F.expr("CAST(text AS STRING)"))
+    return _rows_from_each(_task_input(archives), inflate, f"{_BLOCK_FACTS}, text binary")
 
 
 def spread(blocks: DataFrame, folder: str) -> DataFrame:
     """Store blocks in small row groups, so that archives are inflated once and any task can take any part."""
-    blocks.write.option("parquet.block.row.count.limit", 32).parquet(folder, partitionBy="source_name")
+    writer = blocks.write.option("parquet.block.row.count.limit", _BLOCKS_PER_ROW_GROUP)
+    writer.parquet(folder, partitionBy="source_name")
     return blocks.sparkSession.read.schema(blocks.schema).parquet(folder)
 
 
-def validate(blocks: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+def inspect(blocks: DataFrame) -> DataFrame:
+    """The blocks with their number of `records` in place of their text, or a `problem` if it does not parse."""
+
+    def count_records(block: dict) -> Iterator[dict]:
+        text = block.pop("text")
+        try:
+            yield block | {"records": delimited.parse(text, block["columns"]).num_rows if text else 0}
+        except delimited.MalformedFile as error:
+            yield block | {"problem": "malformed", "reason": str(error)}
+
+    return _rows_from_each(blocks, count_records, f"{_BLOCK_FACTS}, records bigint")
+
+
+def validate(inspected: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """One verdict per archive: `status`, the `reason` for a rejection, `record_count`, `header` and `columns`."""
-    lines = blocks.selectExpr(
-        *IDENTITY, "header", "if(block = 0, columns, NULL) AS columns", "problem", "reason",
-        f"explode_outer({delimited.records('text')}) AS record", "is_valid_utf8(text) AS is_utf8",
+    problem = F.when(F.isnotnull("problem"), F.struct("block", "problem", "reason"))
+    archives = inspected.groupBy(IDENTITY).agg(
+        F.max("header").alias("header"),
+        F.max("columns").alias("columns"),
+        F.sum("records").alias("records"),
+        F.min(problem).alias("first"),
     )
-    # Records collapse in a hash aggregate first; the few rows with a header or a problem pass through it.
-    tallies = lines.groupBy(*IDENTITY, "header", "columns", "problem", "reason").agg(
-        F.expr("count(record) AS records"),
-        F.expr(f"max(size({delimited.fields('record')})) AS widest"),
-        F.expr("bool_and(is_utf8) AS is_utf8"),
+
+    known = per_source(sources, lambda source: list(source.known_headers))
+    lacks_columns = F.size(F.array_intersect(known, "columns")) < per_source(sources, lambda s: s.min_known_columns)
+    missing = F.concat(F.lit("missing "), F.array_join(F.array_except(known, "columns"), ", "))
+    lacks_records = F.col("records") < per_source(sources, lambda source: source.min_records)
+    status = (
+        F.when(F.isnotnull("first"), F.col("first.problem"))
+        .when(lacks_columns, "missing_columns")
+        .when(lacks_records, "empty")
+        .otherwise("accepted")
     )
-    facts = tallies.groupBy(*IDENTITY).agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("header", "columns", "problem", "reason", "widest")),
-        F.expr("sum(records) AS records"),
-        F.expr("bool_and(is_utf8) AS is_utf8"),
+    reason = (
+        F.when(F.col("status") == "missing_columns", missing)
+        .when(F.col("status") == "empty", "there is no record after the header")
+        .otherwise(F.col("first.reason"))
     )
-    known = per_source(sources, lambda source: f"array({literals(source.known_headers)})")
-    verdict = f"""CASE
-        WHEN problem IS NOT NULL THEN array(problem, reason)
-        WHEN NOT is_utf8 THEN array('malformed', 'the text is not UTF-8')
-        WHEN widest > size(columns)
-            THEN array('malformed', format_string('a record has %d fields, the header %d', widest, size(columns)))
-        WHEN size(array_intersect({known}, columns)) < {per_source(sources, lambda source: source.min_known_columns)}
-            THEN array('missing_columns', concat('missing ', array_join(array_except({known}, columns), ', ')))
-        WHEN records < {per_source(sources, lambda source: source.min_records)}
-            THEN array('empty', 'there is no record after the header')
-        ELSE array('accepted', NULL)
-    END"""
-    return facts.selectExpr("*", f"{verdict} AS verdict").selectExpr(
-        *IDENTITY,
-        "verdict[0] AS status",
-        "verdict[1] AS reason",
-        "if(verdict[0] = 'accepted', records, NULL) AS record_count",
-        "header",
-        "columns",
+    record_count = F.when(F.expr(IS_ACCEPTED), F.col("records"))
+    return archives.withColumn("status", status).select(
+        *IDENTITY, "status", reason.alias("reason"), record_count.alias("record_count"), "header", "columns"
     )
 
 
+def verdicts_on(archives: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """Validate archives without keeping their text."""
+    return validate(inspect(unpack(archives, sources).hint("rebalance")), sources)
+
+
 def accepted_only(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of archives that were not rejected. The rejected are few, so Spark usually broadcasts them."""
-    return rows.join(verdicts.where("status <> 'accepted'").select("archive_id"), "archive_id", "left_anti")
+    return rows.join(verdicts.where(IS_REJECTED).select("archive_id"), "archive_id", "left_anti")
 
 
 def table_rows(blocks: DataFrame, source: Source, other_columns: Sequence[str] = ()) -> DataFrame:
-    """The records of one source's blocks as its raw table: columns found by header, null tokens replaced.
+    """The records of one source's accepted blocks as its raw table: columns found by header, null tokens replaced.
 
     A further column whose name the table itself needs gets a trailing `_`, which no header can produce.
     """
     wanted = [*source.known_headers, *other_columns]
     names = [*source.columns, *(f"{name}_" if name in ("archive_id", "load_id") else name for name in other_columns)]
-    places = ", ".join(f"CAST(array_position(columns, {literal(header)}) AS INT) - 1" for header in wanted)
-    return (
-        of_sources(blocks, [source])
-        .selectExpr("archive_id", f"array({places}) AS places", "text")
-        .selectExpr("archive_id", "places", f"explode({delimited.records('text')}) AS record")
-        .selectExpr("archive_id", "places", f"{delimited.fields('record')} AS fields")
-        .selectExpr("archive_id", *(f"get(fields, places[{at}]) AS `{name}`" for at, name in enumerate(names)))
-        .selectExpr("archive_id", *(f"{delimited.content(f'`{name}`')} AS `{name}`" for name in names))
-        .selectExpr("archive_id", *(f"{null_if_token(f'`{name}`', source.null_tokens)} AS `{name}`" for name in names))
+
+    def read_records(block: dict) -> Iterator[list]:
+        records = delimited.parse(block["text"], block["columns"])
+        absent = pa.nulls(records.num_rows, pa.string())
+        yield [block["archive_id"], *(records[name] if name in block["columns"] else absent for name in wanted)]
+
+    schema = ", ".join(["archive_id bigint", *(f"`{name}` string" for name in names)])
+    texts = of_sources(blocks, [source]).where("block > 0").select("archive_id", "columns", "text")
+    return _columns_from_each(texts, read_records, schema).select(
+        "archive_id", *(null_if_token(F.col(name), source.null_tokens).alias(name) for name in names)
     )
 
 
-def cells(blocks: DataFrame) -> DataFrame:
-    """One row per field, with its `record_index` in the block, its `column_name` and its `value` as written.
+def value_counts(blocks: DataFrame, early_records: Column | int = 0) -> DataFrame:
+    """The `copies` of each `value`, as written, of each `column_name` in each accepted block.
 
-    Missing last fields are empty text.
+    The first `early_records` of a block are counted apart, as `early`.
     """
-    carried = [name for name in blocks.columns if name not in ("header", "columns", "text", "problem", "reason")]
-    return (
-        blocks.selectExpr(*carried, "columns", f"posexplode({delimited.records('text')}) AS (record_index, record)")
-        .selectExpr(*carried, "columns", "record_index", f"{delimited.fields('record')} AS fields")
-        .selectExpr(*carried, "record_index", "fields", "posexplode(columns) AS (place, column_name)")
-        .selectExpr(*carried, "record_index", "column_name", "coalesce(get(fields, place), '') AS field")
-        .selectExpr(*carried, "record_index", "column_name", f"{delimited.content('field')} AS value")
+
+    def count_values(block: dict) -> Iterator[list]:
+        records = delimited.parse(block["text"], block["columns"])
+        cut = max(block["early_records"], 0)
+        for early, part in ((True, records[:cut]), (False, records[cut:])):
+            for name in part.column_names if part.num_rows else ():
+                yield [block["archive_id"], block["source_name"], name, early, *part[name].value_counts().flatten()]
+
+    texts = blocks.where("block > 0").select(
+        "archive_id", "source_name", "columns", "text", F.lit(early_records).alias("early_records")
+    )
+    return _columns_from_each(texts, count_values, _VALUE_SCHEMA)
+
+
+def _rows_from_each(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
+    """Turn each archive or block into a few rows."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: batching.from_rows(batching.expanded(batches, expand), arrow_schema), schema)
+
+
+def _columns_from_each(blocks: DataFrame, expand: Callable[[dict], Iterable[list]], ddl: str) -> DataFrame:
+    """Turn each block into many rows, given as Arrow columns and constants."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+    return blocks.mapInArrow(
+        lambda batches: batching.from_columns(batching.expanded(batches, expand), arrow_schema), schema
     )
 
 
 def _task_input(archives: DataFrame) -> DataFrame:
     payload = [name for name in ("content", "path") if name in archives.columns]
-    return archives.selectExpr(*IDENTITY[:3], "CAST(landed_at AS TIMESTAMP_NTZ) AS landed_at", *payload)
+    return archives.select(*IDENTITY, *payload).withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mastline.functions.headers import column_names
-from mastline.functions.parsing import INFERRED_TYPES, type_rank
-from mastline.functions.text import literal, null_if_token
+from mastline.functions.text import INFERRED_TYPES, null_if_token, type_rank
 
 
 def read_csv(
@@ -27,38 +26,21 @@ def read_csv(
     value that does not fit its type fails the read. Turn `multiline` off if no value holds a line break:
     Spark can then split one large file over many tasks.
     """
-    options = {"sep": separator, "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": multiline}
-    first_record = spark.read.options(**options).csv(location).first()
-    if first_record is None:
-        raise ValueError(f"{location} holds no header")
-    header = [cell or "" for cell in first_record]
-    names = column_names(header)
-
-    # Spark checks every file's header against the schema's names, which it can only do if they are unique.
-    comparable = "" not in header and len({cell.lower() for cell in header}) == len(header)
-    as_text = StructType()
-    for name in header if comparable else names:
-        as_text.add(name, "string")
-    text = (
-        spark.read.options(**options, header=True, mode="FAILFAST", enforceSchema=not comparable, columnPruning=False)
-        .csv(location, as_text)
-        .toDF(*names)
-        .selectExpr(*(f"{null_if_token(f'`{name}`', null_tokens)} AS `{name}`" for name in names))
-    )
-
+    text = _read_text(spark, location, separator, multiline)
+    text = text.withColumns({name: null_if_token(F.col(name), null_tokens) for name in text.columns})
     if schema is None:
         types = infer_types(text.limit(inference_sample))
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         require_columns(text, declared.names)
         types = {field.name: field.dataType.simpleString() for field in declared}
-    return text.selectExpr(*(f"{_converted(name, types.get(name, 'string'))} AS `{name}`" for name in names))
+    return text.withColumns({name: _converted(name, kind) for name, kind in types.items() if kind != "string"})
 
 
 def infer_types(sample: DataFrame) -> dict[str, str]:
     """The narrowest of bigint, double and string that fits all the values of each text column."""
-    ranks = sample.agg(*(F.expr(f"max({type_rank(f'`{name}`')})") for name in sample.columns)).first()
-    return {name: INFERRED_TYPES[-1 if rank is None else rank] for name, rank in zip(sample.columns, ranks)}
+    ranks = sample.agg(*(F.max(type_rank(F.col(name))).alias(name) for name in sample.columns)).first()
+    return {name: "string" if rank is None else INFERRED_TYPES[rank] for name, rank in ranks.asDict().items()}
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -67,8 +49,21 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
-def _converted(name: str, sql_type: str) -> str:
-    if sql_type == "string":
-        return f"`{name}`"
-    complaint = f"raise_error(concat({literal(f'{name} is not a valid {sql_type}: ')}, `{name}`))"
-    return f"if(`{name}` IS NULL, NULL, coalesce(try_cast(`{name}` AS {sql_type}), {complaint}))"
+def _read_text(spark: SparkSession, location: str, separator: str, multiline: bool) -> DataFrame:
+    options = {"sep": separator, "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": multiline}
+    first_record = spark.read.options(**options).csv(location).first()
+    if first_record is None:
+        raise ValueError(f"{location} holds no header")
+    header = [cell or "" for cell in first_record]
+    names = column_names(header)
+
+    # Spark checks every file's header against the schema's names, which it can only do if they are unique.
+    comparable = "" not in header and len({cell.lower() for cell in header}) == len(header)
+    schema = StructType([StructField(name, StringType()) for name in (header if comparable else names)])
+    options |= {"header": True, "mode": "FAILFAST", "enforceSchema": not comparable, "columnPruning": False}
+    return spark.read.options(**options).csv(location, schema).toDF(*names)
+
+
+def _converted(name: str, kind: str) -> Column:
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a valid {kind}: "), name))
+    return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast(kind), complaint))

@@ -1,6 +1,6 @@
 """`;`-separated text that arrives as one compressed stream, which Spark's CSV reader cannot split.
 
-A task cuts the stream into blocks of whole records. Spark expressions then take the blocks apart wherever
+One task cuts the stream into blocks of whole records. Spark spreads the blocks, and Arrow parses them wherever
 they land, so one very large file is still parsed by the whole cluster.
 
 A quote is special only as the first character of a field, a doubled quote inside stands for one, and a
@@ -12,18 +12,28 @@ import csv
 import io
 import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
+SEPARATOR = ";"
+
 # No real record is this long. Beyond it a quote was left open, and the task would only run out of memory.
 MAX_RECORD_BYTES = 256 * 2**20
 
-# A quoted field, a record and a field. The patterns mean the same to Python and to Java.
-_QUOTED = r'"(?<![^;\n]")(?:[^"]++|"")*+"?'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?=[^\n]))++'
-_FIELD = rf";((?:{_QUOTED})?[^;]*+)"
-
-_WHOLE_LINES = re.compile(rf'(?:(?:[^"]*\n)|[^"\n]*+(?:(?>{_QUOTED}|")[^"\n]*+)++\n)*+'.encode())
+_WHOLE_RECORDS = re.compile(
+    rb"""(?:
+        [^"]* \n                                    # lines without any quote,
+      | [^"\n]*+ (?:                                # or one record with
+            (?> "(?<![^;\r\n]") (?:[^"]++|"")*+ "?  # quoted fields, which may span lines,
+              | " )                                 # and quotes inside plain fields
+            [^"\n]*+
+        )++ \n
+    )*+""",
+    re.VERBOSE,
+)
 
 
 class MalformedFile(Exception):
@@ -34,12 +44,9 @@ def read_blocks(stream: BinaryIO, block_bytes: int) -> tuple[list[str], Iterator
     """The header's cells, and the rest of the stream in blocks that end at the end of a record."""
     blocks = _cut(stream, block_bytes)
     for block in blocks:
-        if line := re.search(_RECORD.encode(), block):
-            try:
-                cells = re.findall(_FIELD, ";" + line[0].decode())
-            except UnicodeDecodeError as error:
-                raise MalformedFile("the header is not UTF-8") from error
-            return [_unquote(cell) for cell in cells], itertools.chain([block[line.end() :]], blocks)
+        text = _decoded(block)
+        if header := next(_records(text), None):
+            return header, itertools.chain([text.read().encode()], blocks)
     raise MalformedFile("there is no header")
 
 
@@ -47,41 +54,56 @@ def write_blocks(rows: Iterable[list[str]], block_bytes: int) -> Iterator[bytes]
     """Rows of cells as the same kind of blocks, for data that did not arrive as text."""
     buffer = io.StringIO()
     for row in rows:
-        csv.writer(buffer, delimiter=";").writerow(row)
+        csv.writer(buffer, delimiter=SEPARATOR).writerow(row)
         if buffer.tell() >= block_bytes:
             yield buffer.getvalue().encode()
             buffer = io.StringIO()
     yield buffer.getvalue().encode()
 
 
-def records(block: str) -> str:
-    """SQL for the array of a block's records. Blank lines are none."""
-    return f"regexp_extract_all({block}, r'{_RECORD}', 0)"
+def parse(block: bytes, columns: Sequence[str]) -> pa.Table:
+    """The records of a block as columns of text. Blank lines are no records, and missing last fields are empty."""
+    try:
+        # The leading blank line keeps Arrow from taking the start of a value for a byte order mark.
+        return arrow_csv.read_csv(
+            pa.py_buffer(b"\n" + block),
+            arrow_csv.ReadOptions(column_names=columns, block_size=len(block) + 1, use_threads=False),
+            arrow_csv.ParseOptions(delimiter=SEPARATOR, newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return _parse_uneven(block, columns)
+
 
+def _parse_uneven(block: bytes, columns: Sequence[str]) -> pa.Table:
+    """Arrow refuses short records along with real faults. This slower way tells them apart."""
+    records = list(_records(_decoded(block)))
+    widest = max(map(len, records), default=0)
+    if widest > len(columns):
+        raise MalformedFile(f"a record has {widest} fields, the header {len(columns)}")
+    transposed = itertools.zip_longest(columns, *records, fillvalue="")
+    return pa.table({name: pa.array(values, pa.string()) for name, *values in transposed})
 
-def fields(record: str) -> str:
-    """SQL for the array of a record's fields, still in their quotes. Most records take the plain split."""
-    quoted = f"regexp_extract_all(concat(';', {record}), r'{_FIELD}')"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ';'))"""
 
+def _records(text: io.StringIO) -> Iterator[list[str]]:
+    csv.field_size_limit(MAX_RECORD_BYTES)
+    return filter(None, csv.reader(text, delimiter=SEPARATOR))
 
-def content(field: str) -> str:
-    """SQL for a field without its quotes."""
-    inside, after = (f"""regexp_extract({field}, r'(?s)^"((?:[^"]++|"")*+)"?(.*)', {group})""" for group in (1, 2))
-    return f"""if(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
+
+def _decoded(block: bytes) -> io.StringIO:
+    try:
+        return io.StringIO(block.decode(), newline="")
+    except UnicodeDecodeError as error:
+        raise MalformedFile("the text is not UTF-8") from error
 
 
 def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while chunk := stream.read(max(block_bytes, len(pending))):
         pending += chunk
-        if end := _WHOLE_LINES.match(pending).end():
+        if end := _WHOLE_RECORDS.match(pending).end():
             yield pending[:end]
             pending = pending[end:]
         elif len(pending) > MAX_RECORD_BYTES:
             raise MalformedFile("a record never ends")
     yield pending
-
-
-def _unquote(cell: str) -> str:
-    return re.sub(r'^"((?:[^"]|"")*+)"?', lambda quoted: quoted[1].replace('""', '"'), cell)

@@ -31,8 +31,13 @@ class Source:
     """What the files call `columns`, if they call them otherwise."""
 
     keeps_other_columns: bool = False
+    """Whether columns that a file adds are stored too."""
+
     min_known_columns: int = 0
+    """A file with fewer of `columns` is rejected."""
+
     min_records: int = 0
+    """A file with fewer records is rejected."""
 
     banner_rows: int | None = None
     """For a workbook, the rows above its header. CSV sources leave this unset."""
@@ -52,6 +57,10 @@ class Source:
     def known_headers(self) -> tuple[str, ...]:
         return self.file_columns or self.columns
 
+    def other_columns(self, found: Sequence[str]) -> list[str]:
+        """Those of the columns found in the files that the raw table stores beyond its own."""
+        return [name for name in found if self.keeps_other_columns and name not in self.known_headers]
+
     def data_member(self, names: Sequence[str]) -> int | None:
         """The index of the first member that holds the data, among names in the archive's own order."""
         for index, name in enumerate(names):

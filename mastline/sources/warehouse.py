@@ -2,8 +2,9 @@
 
 New rows always go to a new folder, and the catalog is pointed at it once the write has finished. A job that
 stops halfway therefore leaves the previous table whole, and running queries keep their files. Nothing is
-deleted here. Each switch is also noted beside the data, so that a session without a metastore finds the
-tables again. One job writes to a warehouse at a time, and one catalog holds one warehouse.
+deleted here; `unused_folders` tells what may be. Each switch is also noted beside the data, so that a session
+without a metastore finds the tables again. One job writes to a table at a time, and one catalog holds one
+warehouse.
 """
 
 import logging
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastline.functions.text import literal
+from mastline.functions.sql import literal
 from mastline.sources import storage
 
 log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
 
+_VERSIONS = "_versions"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -53,8 +56,12 @@ class Warehouse:
 
     def attach_all(self, schemas: Iterable[str] = ("raw", "analytics")) -> list[str]:
         """Put every stored table into the catalog, and return their names."""
-        folders = ((schema, storage.list_names(self.spark, f"{self.location}/{schema}")) for schema in schemas)
-        return [f"{schema}.{name}" for schema, names in folders for name in names if self.has_table(f"{schema}.{name}")]
+        names = (
+            f"{schema}.{folder}"
+            for schema in schemas
+            for folder in storage.list_names(self.spark, f"{self.location}/{schema}")
+        )
+        return list(filter(self.has_table, names))
 
     def table(self, name: str) -> DataFrame:
         """The stored rows, with the columns in the order in which they were written."""
@@ -78,7 +85,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Add rows as one load. Appending under the same id again replaces that load, so a rerun adds nothing."""
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         storage.write_parquet(rows, folder)
         columns = column_types(rows.schema) | {LOAD_ID: "string"}
         self._switch_partitions(name, Layout(columns, partition_by=LOAD_ID, partitions={load_id: folder}), set())
@@ -97,14 +104,27 @@ class Warehouse:
         """Let this session read a table or view without naming its schema."""
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name.partition('.')[2]} AS TABLE {name}")
 
+    def new_folder(self, name: str) -> str:
+        """An unused place for rows that will be published as the table or as one of its partitions."""
+        return f"{self._folder(name)}/{uuid.uuid4().hex}"
+
     def publish(self, name: str, layout: Layout) -> None:
         """Make folders that are completely written the content of a table."""
         version, before = self._attached.get(name) or (len(self._notes(name)), None)
-        storage.write_note(self.spark, f"{self._folder(name)}/_versions/{version + 1:09}.json", asdict(layout))
+        storage.write_note(self.spark, f"{self._folder(name)}/{_VERSIONS}/{version + 1:09}.json", asdict(layout))
         self._point_catalog(name, layout, before)
         self._attached[name] = (version + 1, layout)
         log.info("published version %d of %s", version + 1, name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and unfinished writes, which can go once no job or query is running."""
+        unused = []
+        for name in self.attach_all():
+            layout, home = self._layout(name), self._folder(name)
+            in_use = {f"{home}/{_VERSIONS}", layout.folder, *(layout.partitions or {}).values()}
+            unused += sorted({f"{home}/{entry}" for entry in storage.list_names(self.spark, home)} - in_use)
+        return unused
+
     def _layout(self, name: str) -> Layout | None:
         if name not in self._attached:
             notes = self._notes(name)
@@ -116,7 +136,7 @@ class Warehouse:
         return self._attached[name][1]
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> Layout:
-        folder, columns = self._new_folder(name), column_types(rows.schema)
+        folder, columns = self.new_folder(name), column_types(rows.schema)
         if partition_by is None:
             storage.write_parquet(rows, folder)
             return Layout(columns, folder=folder)
@@ -136,27 +156,32 @@ class Warehouse:
         self.publish(name, after)
 
     def _point_catalog(self, name: str, layout: Layout, before: Layout | None) -> None:
-        sql, by = self.spark.sql, layout.partition_by
-        if before and by and (before.partition_by, before.columns) == (by, layout.columns):
-            old = before.partitions
-        else:
-            old = {}
-            columns = ", ".join(f"`{column}` {kind}" for column, kind in layout.columns.items())
-            partitioning = f"PARTITIONED BY ({by})" if by else ""
-            location = literal(layout.folder or self._folder(name))
-            self._create_schema(name)
-            self._drop_entry(name)
-            sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
-
-        new = layout.partitions or {}
-        spec = {value: f"PARTITION ({by} = {literal(value)})" for value in old | new}
-        if added := [f"{spec[value]} LOCATION {literal(new[value])}" for value in new if value not in old]:
-            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        """Move the catalog entry to the new folders. It is made anew only if its columns are unknown or differ."""
+        if before is None or (before.columns, before.partition_by) != (layout.columns, layout.partition_by):
+            self._create_entry(name, layout)
+            before = replace(layout, partitions={})
+        if layout.partition_by:
+            self._point_partitions(name, layout.partition_by, before.partitions, layout.partitions)
+        elif layout.folder != before.folder:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(layout.folder)}")
+
+    def _point_partitions(self, name: str, column: str, old: dict[str, str], new: dict[str, str]) -> None:
+        partition = {value: f"PARTITION ({column} = {literal(value)})" for value in old | new}
+        if added := [f"{partition[value]} LOCATION {literal(new[value])}" for value in new if value not in old]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         for value in old:
             if value not in new:
-                sql(f"ALTER TABLE {name} DROP {spec[value]}")
+                self.spark.sql(f"ALTER TABLE {name} DROP {partition[value]}")
             elif new[value] != old[value]:
-                sql(f"ALTER TABLE {name} {spec[value]} SET LOCATION {literal(new[value])}")
+                self.spark.sql(f"ALTER TABLE {name} {partition[value]} SET LOCATION {literal(new[value])}")
+
+    def _create_entry(self, name: str, layout: Layout) -> None:
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in layout.columns.items())
+        partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
+        location = literal(layout.folder or self._folder(name))
+        self._create_schema(name)
+        self._drop_entry(name)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
 
     def _drop_entry(self, name: str) -> None:
         """Forget an external table. Dropping a managed one would delete files that are somebody else's."""
@@ -174,8 +199,5 @@ class Warehouse:
     def _folder(self, name: str) -> str:
         return f"{self.location}/{name.replace('.', '/')}"
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self._folder(name)}/{uuid.uuid4().hex}"
-
     def _notes(self, name: str) -> list[str]:
-        return storage.list_notes(self.spark, f"{self._folder(name)}/_versions")
+        return storage.list_notes(self.spark, f"{self._folder(name)}/{_VERSIONS}")

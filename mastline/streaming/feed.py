@@ -1,17 +1,20 @@
 """Jobs on the feed of indicator updates, which delivers some late, out of order or twice."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastline.analytics.series import with_months
-from mastline.history.indicators import LATEST_UPDATE
-from mastline.operators.relational import aggregate, lookup
-from mastline.plans.entities import READING, SERIES, parsed_indicators, usable_indicators
+from mastline.functions.periods import month_number
+from mastline.history.indicators import latest_version
+from mastline.operators.relational import lookup
+from mastline.plans.entities import NETWORK, READING, parsed_indicators, reported_value, usable_indicators
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources.storage import stored
 from mastline.sources.warehouse import Warehouse
 from mastline.streaming.marts import INDICATOR_SCHEMA
-from mastline.streaming.runtime import start, upsert
+from mastline.streaming.runtime import drop_repeats, start, upsert
 
 LATEST_READINGS = "analytics.latest_readings"
 FEED_HOURS = "analytics.feed_hours"
@@ -21,85 +24,85 @@ QUALITY_ALERTS = "analytics.quality_alerts"
 
 UPDATE_SCHEMA = f"update_id bigint, published_at timestamp_ntz, received_at timestamp_ntz, {INDICATOR_SCHEMA}"
 
-_MINUTE_US = 60_000_000
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def maintain_latest_readings(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep in `analytics.latest_readings` each reading's last published value and its number of versions."""
-    latest = aggregate(_usable_once(updates), READING, latest=LATEST_UPDATE, versions="count(*)")
+    latest = (
+        _usable_once(updates)
+        .groupBy(READING)
+        .agg(latest_version().alias("latest"), F.count("*").alias("versions"))
+        .select(*READING, "latest.update_id", "latest.valor", "latest.medidas", "versions")
+    )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(*READING, "latest.update_id", "latest.valor", "latest.medidas", "versions")
-        upsert(warehouse, LATEST_READINGS, rows, READING, "mesdatper")
+        upsert(warehouse, LATEST_READINGS, changed, READING, "mesdatper")
 
     return start(latest, warehouse, LATEST_READINGS, store, every)
 
 
-def monitor(updates: DataFrame, warehouse: Warehouse, every: str | None = None, late_minutes: int = 60) -> StreamingQuery:
+def monitor(
+    updates: DataFrame, warehouse: Warehouse, every: str | None = None, late_after: timedelta = timedelta(hours=1)
+) -> StreamingQuery:
     """Keep in `analytics.feed_hours` the volume, unusable rows and delivery delay per hour of publication."""
-    deliveries = parsed_indicators(updates, keep=["update_id", "published_at", "received_at"]).selectExpr(
+    hour = ["publish_date", "publish_hour"]
+    deliveries = parsed_indicators(updates, keep=["update_id", "published_at", "received_at"]).select(
         "update_id",
-        "date(published_at) AS publish_date",
-        "hour(published_at) AS publish_hour",
-        "valor IS NULL AS is_unusable",
-        f"{_microseconds('published_at', 'received_at')} AS delay_us",
+        F.to_date("published_at").alias("publish_date"),
+        F.hour("published_at").alias("publish_hour"),
+        F.isnull("valor").alias("is_unusable"),
+        _microseconds(F.col("published_at"), F.col("received_at")).alias("delay_us"),
     )
-    hours = aggregate(
-        deliveries.dropDuplicates(["update_id"]),
-        ["publish_date", "publish_hour"],
-        updates="count(*)",
-        unusable="count_if(is_unusable)",
-        late=f"count_if(delay_us > {late_minutes * _MINUTE_US})",
-        max_delay_us="max(delay_us)",
+    hours = (
+        drop_repeats(deliveries, ["update_id"])
+        .groupBy(hour)
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if("is_unusable").alias("unusable"),
+            F.count_if(F.col("delay_us") > late_after // _MICROSECOND).alias("late"),
+            F.max("delay_us").alias("max_delay_us"),
+        )
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, FEED_HOURS, changed, ["publish_date", "publish_hour"])
+        upsert(warehouse, FEED_HOURS, changed, hour)
 
     return start(hours, warehouse, FEED_HOURS, store, every)
 
 
-def track_bursts(updates: DataFrame, warehouse: Warehouse, every: str | None = None, pause_minutes: int = 30) -> StreamingQuery:
+def track_bursts(
+    updates: DataFrame, warehouse: Warehouse, every: str | None = None, pause: timedelta = timedelta(minutes=30)
+) -> StreamingQuery:
     """Keep in `analytics.publication_bursts` each carrier's runs of updates without a longer pause.
 
     A session window would send all of a carrier's updates to one task. Updates within one slot as long as the
     pause always share a burst, so state holds only slots, and bursts are joined up from those. A late update
     that fills a gap thereby unites two bursts.
     """
-    pause, slot = pause_minutes * _MINUTE_US, ["prestadora", "slot"]
-    since_year_one = _microseconds("TIMESTAMP_NTZ '0001-01-01'", "published_at")
-    slots = aggregate(
-        _usable_once(updates).selectExpr("*", f"{since_year_one} DIV {pause} AS slot"),
-        slot,
-        first_published="min(published_at)",
-        last_published="max(published_at)",
-        updates="count(*)",
-        oldest_period="min(mesdatper)",
-        newest_period="max(mesdatper)",
+    since_year_one = _microseconds(F.lit("0001-01-01").cast("timestamp_ntz"), F.col("published_at"))
+    slots = (
+        _usable_once(updates)
+        .groupBy("prestadora", F.call_function("div", since_year_one, F.lit(pause // _MICROSECOND)).alias("slot"))
+        .agg(
+            F.min("published_at").alias("first_published"),
+            F.max("published_at").alias("last_published"),
+            F.count("*").alias("updates"),
+            F.min("mesdatper").alias("oldest_period"),
+            F.max("mesdatper").alias("newest_period"),
+        )
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, PUBLICATION_SLOTS, changed, slot)
-        in_order = "OVER (PARTITION BY prestadora ORDER BY slot)"
-        silence = _microseconds(f"lag(last_published) {in_order}", "first_published")
-        marked = warehouse.table(PUBLICATION_SLOTS).selectExpr("*", f"{silence} > {pause} AS starts_burst")
-        bursts = aggregate(
-            marked.selectExpr("*", f"count_if(starts_burst) {in_order} AS burst"),
-            ["prestadora", "burst"],
-            first_published="min(first_published)",
-            last_published="max(last_published)",
-            updates="sum(updates)",
-            oldest_period="min(oldest_period)",
-            newest_period="max(newest_period)",
-        )
-        warehouse.replace_table(PUBLICATION_BURSTS, bursts.drop("burst"))
+        upsert(warehouse, PUBLICATION_SLOTS, changed, ["prestadora", "slot"])
+        warehouse.replace_table(PUBLICATION_BURSTS, _bursts(warehouse.table(PUBLICATION_SLOTS), pause))
 
     return start(slots, warehouse, PUBLICATION_BURSTS, store, every)
 
 
 def raise_alerts(
     updates: DataFrame,
-    readings: DataFrame,
+    reports: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
     min_history: int = 6,
@@ -107,26 +110,49 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to `analytics.quality_alerts` each valid update that is worse than its series' twelve months before.
 
-    The history is stored once as one row per series, so an update meets one row and not one per month.
+    The `reports` are that history. They are computed once, when the job starts.
     """
-    history = stored(aggregate(with_months(readings), SERIES, past="collect_list(struct(month, valor))"), "history")
-    valid = usable_indicators(updates, ["update_id"], rules).where(f"medidas >= {rules.min_measurements}")
+    history = stored(reports.drop("medidas").withColumnRenamed("mesdatper", "past_period"), "history")
+    valid = usable_indicators(updates, ["update_id"], rules).where(F.col("medidas") >= rules.min_measurements)
+    months_back = month_number(F.col("mesdatper")) - month_number(F.col("past_period"))
+    past_value = reported_value("indicador")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        year_before = "filter(past, earlier -> month - earlier.month BETWEEN 1 AND 12).valor AS year_before"
-        compared = lookup(with_months(batch), history, SERIES).selectExpr("update_id", *READING, "valor", year_before)
-        alerts = compared.selectExpr(
-            "* EXCEPT (year_before)", "array_min(year_before) AS previous_low", "size(year_before) AS history_months"
-        ).where(f"history_months >= {min_history} AND valor < previous_low")
+        alerts = (
+            lookup(batch, history, NETWORK)
+            .where(months_back.between(1, 12))
+            .groupBy("update_id", *READING, "valor")
+            .agg(F.min(past_value).alias("previous_low"), F.count(past_value).cast("int").alias("history_months"))
+            .where((F.col("history_months") >= min_history) & (F.col("valor") < F.col("previous_low")))
+        )
         warehouse.append(QUALITY_ALERTS, alerts.hint("rebalance"), load_id=f"batch-{batch_id}")
 
-    return start(valid.dropDuplicates(["update_id"]), warehouse, QUALITY_ALERTS, store, every)
+    return start(drop_repeats(valid, ["update_id"]), warehouse, QUALITY_ALERTS, store, every)
+
+
+def _bursts(slots: DataFrame, pause: timedelta) -> DataFrame:
+    """Join each carrier's slots up wherever no more than the pause lies between them."""
+    in_time = Window.partitionBy("prestadora").orderBy("slot")
+    silence = _microseconds(F.lag("last_published").over(in_time), F.col("first_published"))
+    return (
+        slots.withColumn("starts_burst", silence > pause // _MICROSECOND)
+        .withColumn("burst", F.count_if("starts_burst").over(in_time))
+        .groupBy("prestadora", "burst")
+        .agg(
+            F.min("first_published").alias("first_published"),
+            F.max("last_published").alias("last_published"),
+            F.sum("updates").alias("updates"),
+            F.min("oldest_period").alias("oldest_period"),
+            F.max("newest_period").alias("newest_period"),
+        )
+        .drop("burst")
+    )
 
 
 def _usable_once(updates: DataFrame) -> DataFrame:
-    return usable_indicators(updates, keep=["update_id", "published_at"]).dropDuplicates(["update_id"])
+    return drop_repeats(usable_indicators(updates, keep=["update_id", "published_at"]), ["update_id"])
 
 
-def _microseconds(start: str, end: str) -> str:
-    """The time between two zone-less timestamps, whatever the session's time zone."""
-    return f"(({end} - {start}) DIV INTERVAL 1 MICROSECOND)"
+def _microseconds(since: Column, until: Column) -> Column:
+    """The time between two zone-less timestamps. Unlike `timestamp_diff`, it ignores the session's time zone."""
+    return F.call_function("div", until - since, F.expr("INTERVAL 1 MICROSECOND"))

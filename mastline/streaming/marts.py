@@ -4,23 +4,23 @@ The dimensions are read when a job starts; rows that were already counted keep t
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastline.functions.generations import generation_bit
-from mastline.operators.relational import aggregate
+from mastline.functions import sql
 from mastline.plans import marts, models
 from mastline.plans.collect import converted_files, publish_raw_tables
 from mastline.rules import DEFAULT_RULES, Rules
-from mastline.sources.archives import of_sources
+from mastline.sources.archives import IDENTITY_SCHEMA, of_sources
 from mastline.sources.specs import FACT_SOURCES
 from mastline.sources.warehouse import Warehouse
-from mastline.streaming.runtime import join_static, start, upsert
+from mastline.streaming.runtime import drop_repeats, join_static, start, upsert
 
 LIVE_STATE_MART = "analytics.live_erbs_uf"
 LIVE_STAGED_INDICATORS = "analytics.live_stg_indicadores"
 LIVE_INDICATOR_MART = "analytics.live_indicadores"
 
-ARCHIVE_SCHEMA = "archive_id bigint, source_name string, file_name string, landed_at timestamp_ntz, content binary"
+ARCHIVE_SCHEMA = f"{IDENTITY_SCHEMA}, content binary"
 LICENCE_SCHEMA = "codigo_ibge bigint, empresa_estacao string, numero_estacao string, geracao string"
 INDICATOR_SCHEMA = """ano int, mes int, codigo_ibge bigint, prestadora string, uf string, municipio string,
     servico string, tipo string, indicador string, resultado string, numero_de_medidas string,
@@ -42,7 +42,11 @@ def ingest_archives(archives: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def maintain_state_mart(
-    licences: DataFrame, municipalities: DataFrame, area_codes: DataFrame, warehouse: Warehouse, every: str | None = None
+    licences: DataFrame,
+    municipalities: DataFrame,
+    area_codes: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `analytics.live_erbs_uf` equal to the state mart over all raw licence rows received so far.
 
@@ -50,15 +54,19 @@ def maintain_state_mart(
     """
     group = ["uf", "cod_uf", "cod_area", "prestadora"]
     regions = warehouse.spark.sql(marts.regions("{register}", "{codes}"), register=municipalities, codes=area_codes)
-    staged = models.STATIONS.apply(licences.where("geracao IS NOT NULL")).selectExpr(
-        "codigo_ibge AS cod_ibge", "prestadora", "numero_estacao", f"{generation_bit('geracao')} AS generations"
+    staged = models.STATIONS.apply(licences.where("geracao IS NOT NULL")).select(
+        F.col("codigo_ibge").alias("cod_ibge"),
+        "prestadora",
+        "numero_estacao",
+        F.expr(sql.generation_bit("geracao")).alias("generations"),
     )
-    first_seen = join_static(staged, regions, "cod_ibge", spread_by="numero_estacao").drop("cod_ibge").dropDuplicates()
+    placed = join_static(staged, regions, "cod_ibge", spread_by="numero_estacao").drop("cod_ibge")
+    counts = drop_repeats(placed).groupBy(group).agg(*map(F.expr, marts.STATION_COUNTS))
 
-    def store(counts: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, LIVE_STATE_MART, counts, group)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        upsert(warehouse, LIVE_STATE_MART, changed, group)
 
-    return start(aggregate(first_seen, group, **marts.STATION_COUNTS), warehouse, LIVE_STATE_MART, store, every)
+    return start(counts, warehouse, LIVE_STATE_MART, store, every)
 
 
 def maintain_indicator_mart(

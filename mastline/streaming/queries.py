@@ -7,9 +7,8 @@ one it starts afresh in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.dataset import ARCHIVES, INDICATOR_UPDATES, Dataset
-from mastline.operators.relational import aggregate, union_all
 from mastline.plans import models
-from mastline.plans.collect import converted_files
+from mastline.plans.collect import loaded_archives
 from mastline.sources import specs
 from mastline.sources.warehouse import LOAD_ID, Warehouse
 from mastline.streaming import feed, marts
@@ -21,16 +20,15 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, location: str | No
     warehouse = Warehouse(spark, location)
     archives = read_stream(spark, Dataset(spark, data_dir).path(ARCHIVES), marts.ARCHIVE_SCHEMA)
     marts.ingest_archives(archives, warehouse).awaitTermination()
-    rows = union_all(warehouse.table(source.table).select("archive_id") for source in specs.FACT_SOURCES)
-    verdicts = converted_files(warehouse, specs.FACT_SOURCES).ledger().select("archive_id", "source_name", "status")
-    return verdicts.join(aggregate(rows, ["archive_id"], row_count="count(*)"), "archive_id", "left").fillna({"row_count": 0})
+    return loaded_archives(warehouse, specs.FACT_SOURCES).select("archive_id", "source_name", "status", "row_count")
 
 
 def stream_station_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The state station mart, kept current while licence rows stream in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     licences = read_stream(spark, data.path(specs.STATIONS.name), marts.LICENCE_SCHEMA)
-    marts.maintain_state_mart(licences, data[models.MUNICIPALITIES], data[models.AREA_CODES], warehouse).awaitTermination()
+    dimensions = data[models.MUNICIPALITIES], data[models.AREA_CODES]
+    marts.maintain_state_mart(licences, *dimensions, warehouse).awaitTermination()
     return warehouse.table(marts.LIVE_STATE_MART)
 
 
@@ -38,7 +36,8 @@ def stream_indicator_mart(spark: SparkSession, data_dir: str, location: str | No
     """The wide indicator mart, kept current while long indicator rows stream in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     raw = read_stream(spark, data.path(specs.INDICATORS.name), marts.INDICATOR_SCHEMA)
-    marts.maintain_indicator_mart(raw, data[models.MUNICIPALITIES], data[models.AREA_CODES], warehouse).awaitTermination()
+    dimensions = data[models.MUNICIPALITIES], data[models.AREA_CODES]
+    marts.maintain_indicator_mart(raw, *dimensions, warehouse).awaitTermination()
     return warehouse.table(marts.LIVE_INDICATOR_MART)
 
 
@@ -66,7 +65,7 @@ def stream_publication_bursts(spark: SparkSession, data_dir: str, location: str
 def stream_quality_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The valid updates that are the worst of their series in a year."""
     warehouse = Warehouse(spark, location)
-    feed.raise_alerts(_updates(spark, data_dir), Dataset(spark, data_dir).readings, warehouse).awaitTermination()
+    feed.raise_alerts(_updates(spark, data_dir), Dataset(spark, data_dir).reports, warehouse).awaitTermination()
     return warehouse.table(feed.QUALITY_ALERTS).drop(LOAD_ID)
 
 

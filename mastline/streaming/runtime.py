@@ -1,8 +1,9 @@
-"""What the streaming jobs share: the file source, starting a query, and the upsert sink."""
+"""What the streaming jobs share: the file source, starting a query, skew-proof steps and the upsert sink."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +50,9 @@ def start(
         return writer.option("checkpointLocation", f"{warehouse.location}/progress/{name}").start()
 
 
-def upsert(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
+def upsert(
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None
+) -> None:
     """Put the rows in the place of the stored ones with their keys.
 
     Of a partitioned table, only the partitions that the rows are in are read and rewritten. Leave `partition_by`
@@ -64,6 +67,20 @@ def upsert(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str
         warehouse.replace_table(table, rows.hint("rebalance"))
 
 
+def drop_repeats(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Keep the first row of each value of the keys, or of all columns, across all batches.
+
+    On a stream, `dropDuplicates` shuffles every row, so all copies of a much repeated one would reach the same
+    task. Each task therefore first thins out the exact copies among the rows that it read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def join_static(
     stream: DataFrame, dimension: DataFrame, key: str, spread_by: str, broadcast_rows: int = 1_000_000
 ) -> DataFrame:

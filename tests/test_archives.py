@@ -155,7 +155,7 @@ def test_the_inference_sample_ends_at_its_record_whatever_the_blocks(spark):
     late = [["1.5", "x", "1", 1, "x"], [2**63, "NÃO IDENTIFICADA", "2", "1,5", ""], ["-3", "-.5", "", "", ""]]
     text = made_up.csv_text([list("abcde"), *early, *late])
     blocks = archives.unpack(landed(spark, made_up.archive(1, specs.INDICATORS, text)), block_bytes=100).repartition(5)
-    result = files.inferred_types(blocks, archives.validate(blocks), [replace(specs.INDICATORS, inference_sample=50)])
+    result = files.inferred_types(blocks, [replace(specs.INDICATORS, inference_sample=50)])
     assert_same_rows(
         result.drop("archive_id"),
         [("a", "bigint", 50, 2), ("b", "double", 50, 1), ("c", "string", 0, 0), ("d", "double", 50, 1), ("e", "string", 50, 0)],
@@ -163,23 +163,16 @@ def test_the_inference_sample_ends_at_its_record_whatever_the_blocks(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 10_000])
-def test_any_text_parses_as_with_the_csv_module_wherever_it_is_cut(spark, block_bytes):
+def test_any_text_parses_as_with_the_csv_module_wherever_it_is_cut(block_bytes):
     dice = random.Random(block_bytes)
-    pieces = ['"', '"', '""', ";", ";", "\n", "\r\n", "a", "ção", " ", "\\", "\N{GRINNING FACE}", "\x85", "\0"]
-    texts = ["h\n" + "".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(400)]
-    blocks = [
-        (number, order, block.decode())
-        for number, text in enumerate(texts)
-        for order, block in enumerate(delimited.read_blocks(io.BytesIO(text.encode()), block_bytes)[1])
-    ]
-    parsed = (
-        spark.createDataFrame(blocks, "number int, block int, text string")
-        .selectExpr("number", "block", f"posexplode({delimited.records('text')}) AS (at, record)")
-        .orderBy("number", "block", "at")
-        .selectExpr("number", f"transform({delimited.fields('record')}, field -> {delimited.content('field')})")
-    )
-    readers = (csv.reader(io.StringIO(text[2:], newline=""), delimiter=";") for text in texts)
-    assert rows_of(parsed) == [(number, record) for number, reader in enumerate(readers) for record in reader if record]
+    pieces = [*'"";;\n\ra \\\x85\0', '""', "\r\n", "ção", "\N{GRINNING FACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    for _ in range(3000):
+        text = "".join(dice.choices(pieces, k=dice.randrange(40)))
+        records = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))
+        names = [f"c{at}" for at in range(max(map(len, records), default=1))]
+        _, blocks = delimited.read_blocks(io.BytesIO(f"h\n{text}".encode()), block_bytes)
+        parsed = [list(row.values()) for block in blocks for row in delimited.parse(block, names).to_pylist()]
+        assert parsed == [record + [""] * (len(names) - len(record)) for record in records], repr(text)
 
 
 def test_a_large_member_leaves_its_task_in_bounded_blocks(spark):

@@ -13,7 +13,7 @@ import pytest
 from mastline.analytics import estimates, queries
 from mastline.audits.queries import recover_municipality_codes
 from mastline.dataset import Dataset
-from mastline.functions.text import SPACES
+from mastline.functions.sql import SPACES
 from tests.brute_force import edit_distance, ridge_means
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import MOBILE

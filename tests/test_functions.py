@@ -9,13 +9,25 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from mastline.functions.generations import generation_bit, generation_label
+from mastline.functions.generations import generation_label
 from mastline.functions.geo import distance_m
 from mastline.functions.headers import column_names
-from mastline.functions.parsing import parse_count, parse_date, parse_result, strict_integer
-from mastline.functions.periods import may_fall_in, month_number, period_key, period_of
-from mastline.functions.text import SPACES, cleaned, folded, literal, null_if_token, trimmed
+from mastline.functions.periods import may_fall_in, month_number, period_of
+from mastline.functions.sql import (
+    SPACES,
+    cleaned,
+    generation_bit,
+    literal,
+    parse_count,
+    parse_date,
+    parse_result,
+    period_key,
+    strict_integer,
+    trimmed,
+)
+from mastline.functions.text import folded, null_if_token
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -27,7 +39,7 @@ CASES = {
     parse_result: {
         "98,5": 98.5, "98.5": 98.5, " 9,85e1\t": 98.5, "-,5": -0.5, "+5,": 5.0, "NaN": math.nan, "-Infinity": -math.inf,
         "1.234,5": None, "98,5%": None, "97d": None, "1f": None, "0x1p3": None, "": None, ",": None, "1e": None,
-        "\xa01": None, "\N{ARABIC-INDIC DIGIT ONE}": None, "1 2": None,
+        "\xa01": None, "\N{ARABIC-INDIC DIGIT ONE}": None, "1 2": None, "1,2,3": None,
     },
     parse_count: {
         "108.5": 109, "108.4": 108, "-0.5": -1, "1e2": 100, " 120\n": 120, "+007": 7, "2147483647.4": 2**31 - 1,
@@ -39,6 +51,7 @@ CASES = {
         "29/02/2000": date(2000, 2, 29), "31/12/9999": date(9999, 12, 31), "1/2/20": date(20, 2, 1), "29/02/1900": None,
         "31/02/2021": None, "31/4/2021": None, "2020-03-15": None, "00/00/0000": None, "1/1/0000": None,
         "1/13/2020": None, "0/1/2020": None, "1/1/20200": None, "1/1/2020 10:00": None, "": None,
+        "01/02/0000": None, "10/10/1582": date(1582, 10, 10), "01/02/2020\n": date(2020, 2, 1),
     },
     generation_bit: {"2G": 1, "5G": 8, "6G": 0, "": 0},
 }
@@ -84,22 +97,25 @@ def test_period_keys_skip_nulls_and_the_scan_filter_loses_none(spark):
     ]
     keyed = spark.createDataFrame([case[:2] for case in cases], "y int, m int").selectExpr("*", f"{period_key('y', 'm')} AS p")
     assert_same_rows(keyed, cases)
-    assert_same_rows(keyed.where(may_fall_in("y", "m", [202407, 202412])), keyed.where("p IN (202407, 202412)"))
+    periods = [202407, 202412]
+    assert_same_rows(keyed.where(may_fall_in(keyed.y, keyed.m, periods)), keyed.where(keyed.p.isin(periods)))
 
 
 def test_january_follows_december(spark):
-    assert spark.sql(f"SELECT {period_of(month_number('202412') + ' + 1')}").first() == (202501,)
+    assert spark.range(1).select(period_of(month_number(F.lit(202412)) + 1)).first() == (202501,)
 
 
 def test_small_helpers(spark):
     awkward = "it's \\ {a} \n"
-    expressions = [literal(awkward), null_if_token("','", [","]), null_if_token("'1,5'", [","]), *map(generation_label, "05")]
-    assert spark.range(1).selectExpr(*expressions).first() == (awkward, None, "1,5", "", "2G+4G")
+    tokens = [null_if_token(F.lit(text), [","]) for text in (",", "1,5")]
+    labels = [generation_label(F.lit(mask)) for mask in (0, 5)]
+    found = spark.range(1).select(F.expr(literal(awkward)), *tokens, *labels).first()
+    assert found == (awkward, None, "1,5", "", "2G+4G")
 
 
 def test_distances(spark):
-    cases = [("-23.5", "-46.6", "-23.5", "-46.6"), ("0", "179.5", "0", "-179.5"), ("90", "0", "-90", "0")]
-    distances = spark.range(1).selectExpr(*(distance_m(*(f"double({value})" for value in case)) for case in cases)).first()
+    cases = [(-23.5, -46.6, -23.5, -46.6), (0, 179.5, 0, -179.5), (90, 0, -90, 0)]
+    distances = spark.range(1).select(*(distance_m(*map(F.lit, case)) for case in cases)).first()
     assert distances == (0, pytest.approx(111_194.93, abs=0.01), pytest.approx(math.pi * 6_371_000))
 
 

@@ -15,7 +15,7 @@ def files_of(warehouse: Warehouse, table: str, condition: str) -> set[str]:
 def test_updates_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     warehouse = Warehouse(spark, str(tmp_path))
-    indicators.store_readings(warehouse, data.readings)
+    indicators.store_readings(warehouse, data.reports)
     untouched = files_of(warehouse, indicators.CURRENT_READINGS, "mesdatper = 202406")
 
     for part in (2, 0, 2, 1):

@@ -12,7 +12,7 @@ from mastline.sources.storage import small_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 SERIES = ["codigo_ibge", "prestadora", "indicador"]
-READINGS = "mesdatper int, codigo_ibge bigint, prestadora string, indicador string, valor double"
+REPORTS = "mesdatper int, codigo_ibge bigint, prestadora string, " + ", ".join(f"ind{n} double" for n in range(1, 9))
 
 
 def exact(name: str, data_dir: str) -> pd.DataFrame:
@@ -24,6 +24,12 @@ def plain(frame: pd.DataFrame) -> list[list]:
     return frame.astype(object).where(frame.notna(), None).values.tolist()
 
 
+def spoilt(reports, condition: str):
+    """The reports with 0 for every value that meets the condition, in which `{digit}` is the indicator's."""
+    zeroed = {f"ind{n}": F.expr(f"ind{n} * if({condition.format(digit=n)}, 0, 1)") for n in range(1, 9)}
+    return reports.withColumns(zeroed)
+
+
 def rmse(errors: pd.Series) -> float:
     return float(np.sqrt((errors**2).mean()))
 
@@ -88,9 +94,9 @@ def test_quality_is_predicted_from_stations(spark, data_dir):
 
 def test_held_out_quality_changes_no_prediction(spark, sample_dir):
     data = Dataset(spark, sample_dir)
-    spoilt = data.readings.withColumn("valor", F.expr("if(codigo_ibge % 5 = 0, 0, valor)"))
-    assert_same_rows(*(networks.predict_quality(data.licences, table).drop("actual") for table in (data.readings, spoilt)))
-    untrained = networks.predict_quality(data.licences, spoilt.where("codigo_ibge % 5 = 0"))
+    both = data.reports, spoilt(data.reports, "codigo_ibge % 5 = 0")
+    assert_same_rows(*(networks.predict_quality(data.licences, reports).drop("actual") for reports in both))
+    untrained = networks.predict_quality(data.licences, data.reports.where("codigo_ibge % 5 = 0"))
     assert untrained.where("predicted IS NOT NULL").isEmpty()
 
 
@@ -112,10 +118,10 @@ def test_forecasts_beat_the_last_value(spark, data_dir):
 
 
 def test_the_target_month_changes_no_forecast(spark, sample_dir):
-    readings = Dataset(spark, sample_dir).readings
-    target = readings.selectExpr("max(mesdatper)").first()[0]
-    spoilt = readings.withColumn("valor", F.expr(f"if(mesdatper = {target}, 0, valor)"))
-    assert_same_rows(*(series.forecast(table).drop("actual") for table in (readings, spoilt)))
+    reports = Dataset(spark, sample_dir).reports
+    target = reports.selectExpr("max(mesdatper)").first()[0]
+    both = reports, spoilt(reports, f"mesdatper = {target}")
+    assert_same_rows(*(series.forecast(table).drop("actual") for table in both))
 
 
 def test_imputation_beats_the_indicator_mean(spark, data_dir):
@@ -134,9 +140,9 @@ def test_imputation_beats_the_indicator_mean(spark, data_dir):
 
 
 def test_hidden_values_change_no_estimate(spark, sample_dir):
-    readings = Dataset(spark, sample_dir).readings
-    spoilt = readings.withColumn("valor", F.expr("if((codigo_ibge + mesdatper + int(right(indicador, 1))) % 10 = 0, 0, valor)"))
-    assert_same_rows(*(series.impute(table).drop("actual") for table in (readings, spoilt)))
+    reports = Dataset(spark, sample_dir).reports
+    both = reports, spoilt(reports, "(codigo_ibge + mesdatper + {digit}) % 10 = 0")
+    assert_same_rows(*(series.impute(table).drop("actual") for table in both))
 
 
 def test_segments_are_tight_and_their_distances_true(spark, data_dir):
@@ -159,12 +165,12 @@ def test_segments_are_tight_and_their_distances_true(spark, data_dir):
 
 
 def test_segments_depend_on_the_data_alone(spark, sample_dir):
-    readings = Dataset(spark, sample_dir).readings
-    assert_same_rows(networks.quality_segments(readings), networks.quality_segments(readings.repartition(7)))
+    reports = Dataset(spark, sample_dir).reports
+    assert_same_rows(networks.quality_segments(reports), networks.quality_segments(reports.repartition(7)))
 
 
 @pytest.mark.parametrize("levels, used", [([5.0] * 3, 1), ([1.0, 2.0] * 9, 2), ([1.0] * 300 + [1.001, 50.0, 99.0], 4)])
 def test_every_segment_that_can_be_is_used(spark, levels, used):
-    rows = [(202401, code, "A", name, level) for code, level in enumerate(levels) for name in INDICATORS]
-    segments = networks.quality_segments(small_table(spark, rows, READINGS)).select("segment").distinct()
+    rows = [(202401, code, "A", *[level] * 8) for code, level in enumerate(levels)]
+    segments = networks.quality_segments(small_table(spark, rows, REPORTS)).select("segment").distinct()
     assert sorted(rows_of(segments)) == [(segment,) for segment in range(used)]
