@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.analytics.stations import network_sizes
+from mastline.functions.periods import month_number
 from mastline.operators.effects import adjusted_means
 from mastline.operators.relational import first_per_group
-from mastline.plans.entities import NETWORK, readings, series_means
+from mastline.plans.entities import NETWORK, SERIES, licence_date, readings, series, series_means
 
 # Spans and correlations below this are rounding noise.
 _NEGLIGIBLE = 1e-9
@@ -55,6 +56,41 @@ def quality_station_correlation(licences: DataFrame, reports: DataFrame) -> Data
     )
 
 
+def quality_around_launch(
+    licences: DataFrame, reports: DataFrame, generation: str = "5G", months: int = 6, min_readings: int = 3
+) -> DataFrame:
+    """Per carrier and indicator, how quality moved from the `months` before a city's launch to those after it.
+
+    The launch is the month of the carrier's first licence for the generation in that city, and belongs to neither
+    side. A city counts if it has `min_readings` on each. This describes a change; it does not prove its cause.
+    """
+    launched = F.min(licence_date())
+    launches = (
+        licences.where(F.col("geracao") == generation)
+        .groupBy(NETWORK)
+        .agg(month_number(F.year(launched) * 100 + F.month(launched)).alias("launch"))
+    )
+    since_launch = F.col("month") - F.col("launch")
+    before = F.when(since_launch.between(-months, -1), F.col("valor"))
+    after = F.when(since_launch.between(1, months), F.col("valor"))
+    has_both_sides = F.least(F.count(before), F.count(after)) >= min_readings
+    change = F.col("after") - F.col("before")
+    return (
+        series(reports)
+        .join(launches, NETWORK)
+        .groupBy(SERIES)
+        .agg(F.avg(before).alias("before"), F.avg(after).alias("after"), has_both_sides.alias("has_both_sides"))
+        .where("has_both_sides")
+        .groupBy("prestadora", "indicador")
+        .agg(
+            F.count("*").alias("cities"),
+            F.avg("before").alias("mean_before"),
+            F.avg("after").alias("mean_after"),
+            (F.stddev_samp(change) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )
+
+
 def carrier_adjusted_quality(reports: DataFrame) -> DataFrame:
     """Each carrier's mean per indicator, as it is and with the effect of the cities that it serves taken out."""
     roles = {"indicador": "problem", "prestadora": "subject", "codigo_ibge": "context", "quality": "value"}

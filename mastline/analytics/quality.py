@@ -1,5 +1,7 @@
 """Service quality across places and carriers in one month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,23 @@ def sample_validity(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def validity_sensitivity(mart: DataFrame, thresholds: Sequence[int] = (30, 60, 109, 200, 400)) -> DataFrame:
+    """Per carrier, the rows and cities of the mart that would have a valid sample under each `min_measurements`."""
+    is_valid = F.col("numero_medidas") >= F.col("min_measurements")
+    return (
+        mart.withColumn("min_measurements", F.explode(F.lit(list(thresholds))))
+        .groupBy("prestadora", "min_measurements", "cod_ibge")
+        .agg(F.count("*").alias("rows"), F.count_if(is_valid).alias("valid"))
+        .groupBy("prestadora", "min_measurements")
+        .agg(
+            F.sum("valid").alias("valid_rows"),
+            (F.sum("valid") / F.sum("rows")).alias("valid_share"),
+            F.count_if(F.col("valid") > 0).alias("cities_ever_valid"),
+            F.count_if(F.col("valid") == F.col("rows")).alias("cities_always_valid"),
+        )
+    )
+
+
 def regional_means(mart: DataFrame) -> DataFrame:
     """The mart's valid results averaged per state and for the nation, weighted by sample size and plain.
 

@@ -74,6 +74,11 @@ def sample_validity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sample_validity(Dataset(spark, data_dir).without_area_codes(INDICATOR_MART))
 
 
+def validity_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the indicator mart would be statistically valid under a laxer or a stricter minimum sample."""
+    return quality.validity_sensitivity(Dataset(spark, data_dir).without_area_codes(INDICATOR_MART))
+
+
 def regional_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid municipal results rolled up to states and the nation."""
     return quality.regional_means(Dataset(spark, data_dir).without_area_codes(INDICATOR_MART))
@@ -126,6 +131,12 @@ def quality_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return comparisons.quality_station_correlation(data.licences, data.reports)
 
 
+def quality_around_5g_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality in the half years before and after a carrier first licensed 5G in a municipality."""
+    data = Dataset(spark, data_dir)
+    return comparisons.quality_around_launch(data.licences, data.reports)
+
+
 def carrier_adjusted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers' quality with the effect of the municipalities that they serve taken out."""
     return comparisons.carrier_adjusted_quality(Dataset(spark, data_dir).reports)

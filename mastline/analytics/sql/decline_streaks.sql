@@ -6,5 +6,6 @@ WITH drops AS (
     WHERE later.t = earlier.t + 1 AND later.valor < earlier.valor
 )
 SELECT codigo_ibge, prestadora, indicador, min(from_period) AS start_period, max(to_period) AS end_period,
-       count(*)::INT AS falls, arg_min(from_value, from_period) AS start_value, arg_max(to_value, to_period) AS end_value
+       count(*)::INT AS falls, arg_min(from_value, from_period) AS start_value,
+       arg_max(to_value, to_period) AS end_value
 FROM drops GROUP BY codigo_ibge, prestadora, indicador, run HAVING count(*) >= 3

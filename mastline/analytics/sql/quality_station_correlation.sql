@@ -1,5 +1,6 @@
 WITH observations AS (
-    SELECT codigo_ibge, prestadora, indicador, avg(valor) AS quality, ln(stations) AS size, stations_5g / stations AS modern
+    SELECT codigo_ibge, prestadora, indicador, avg(valor) AS quality, ln(stations) AS size,
+           stations_5g / stations AS modern
     FROM indicator_readings JOIN network_sizes USING (codigo_ibge, prestadora) GROUP BY ALL
 ),
 measured AS (

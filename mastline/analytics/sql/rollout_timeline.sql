@@ -3,7 +3,8 @@ WITH dated AS (
     FROM countable_licences WHERE licensed IS NOT NULL
 ),
 months AS (
-    SELECT prestadora, geracao, unnest(generate_series(min(licensed), max(licensed), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT prestadora, geracao,
+           unnest(generate_series(min(licensed), max(licensed), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated GROUP BY prestadora, geracao
 ),
 starts AS (

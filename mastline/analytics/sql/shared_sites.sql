@@ -9,5 +9,6 @@ reached (origin, station) AS (
 ),
 members AS (SELECT station, min(origin) AS site FROM reached GROUP BY station)
 SELECT station[1] AS prestadora, station[2] AS numero_estacao, site[1] AS site_prestadora, site[2] AS site_numero,
-       count(*) OVER (PARTITION BY site) AS site_stations, count(DISTINCT station[1]) OVER (PARTITION BY site) AS site_carriers
+       count(*) OVER (PARTITION BY site) AS site_stations,
+       count(DISTINCT station[1]) OVER (PARTITION BY site) AS site_carriers
 FROM members

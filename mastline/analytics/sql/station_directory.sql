@@ -1,6 +1,7 @@
 WITH stations AS (
     SELECT prestadora, numero_estacao, min(codigo_ibge) AS codigo_ibge,
-           coalesce(string_agg(DISTINCT geracao, '+' ORDER BY geracao) FILTER (geracao IN ('2G', '3G', '4G', '5G')), '') AS geracoes,
+           coalesce(string_agg(DISTINCT geracao, '+' ORDER BY geracao) FILTER (geracao IN ('2G', '3G', '4G', '5G')),
+               '') AS geracoes,
            min(try_strptime(data_licenciamento, '%d/%m/%Y'))::DATE AS first_licensed,
            count(DISTINCT freq_tx_mhz) AS frequencies,
            min([latitude, longitude]) FILTER (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180

@@ -1,4 +1,4 @@
-"""What is in the landed files: headers, changes of layout, column types and placeholder values.
+"""What is in the landed files: headers, changes of layout and content, column types and placeholder values.
 
 `blocks` and `verdicts` are the results of `unpack` and `validate` in `mastline.sources.archives`. Blocks are
 read twice, so pass them through `spread` first.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions.text import INFERRED_TYPES, type_rank
 from mastline.operators.ordering import with_previous
-from mastline.operators.relational import union_all
+from mastline.operators.relational import lookup, stacked, union_all
 from mastline.sources import archives
 from mastline.sources.archives import IS_ACCEPTED, accepted_only, of_sources, per_source
 from mastline.sources.specs import CSV_SOURCES, FACT_SOURCES, Source
@@ -52,6 +52,33 @@ def schema_drift(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def revisions(verdicts: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+    """For each file that landed again, how many records it `kept`, `added` and `removed` since its last version.
+
+    `records` is the source's raw table. Records compare by its known columns, in any order, and repeats count.
+    """
+    file = ["source_name", "file_name"]
+    versions = of_sources(verdicts, [source]).where(IS_ACCEPTED).select(archives.IDENTITY)
+    pairs = (
+        with_previous(versions, file, ["landed_at", "archive_id"])
+        .where("previous IS NOT NULL")
+        .select(*file, "archive_id", F.col("previous.archive_id").alias("previous_archive_id"))
+    )
+    sides = stacked({"old": "previous_archive_id", "new": "archive_id"}, "side", "version_id")
+    roles = pairs.select("archive_id", sides)
+    digest = F.md5(F.to_json(F.array(*source.columns)))
+    old, new = F.col("old"), F.col("new")
+    kept = F.least(old, new)
+    differences = (
+        lookup(records.withColumnRenamed("archive_id", "version_id"), roles, "version_id")
+        .groupBy("archive_id", digest)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new")))
+        .groupBy("archive_id")
+        .agg(F.sum(kept).alias("kept"), F.sum(new - kept).alias("added"), F.sum(old - kept).alias("removed"))
+    )
+    return pairs.join(differences, "archive_id", "left").fillna(0, ["kept", "added", "removed"])
+
+
 def inferred_types(blocks: DataFrame, sources: Sequence[Source] = FACT_SOURCES) -> DataFrame:
     """The type that each column's leading records suggest, and how many later values would not fit it.
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mastline.audits import files, marts, places, values
 from mastline.dataset import Dataset
 from mastline.operators.profile import profile_columns
-from mastline.operators.relational import labelled_union
+from mastline.operators.relational import labelled_union, union_all
 from mastline.plans import models
-from mastline.plans.collect import set_aside
+from mastline.plans.collect import collect, converted_files, set_aside
 from mastline.sources import archives, specs, storage
 from mastline.sources.warehouse import Warehouse
 
@@ -35,6 +35,14 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schema_drift(_verdicts(spark, data_dir))
 
 
+def archive_revisions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How each fact file that landed again differs from its last version, and so whether a refresh is due."""
+    warehouse, sources = Warehouse(spark, location), specs.FACT_SOURCES
+    collect(warehouse, Dataset(spark, data_dir).archives, sources=sources)
+    verdicts = converted_files(warehouse, sources).ledger()
+    return union_all(files.revisions(verdicts, warehouse.table(source.table), source) for source in sources)
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that each fact file's first records suggest, and the later values that break them."""
     return files.inferred_types(_blocks(spark, data_dir, specs.FACT_SOURCES))

@@ -1,5 +1,6 @@
 SELECT prestadora, geracao,
-       count(DISTINCT row(numero_estacao, cod_ibge, municipio, cod_uf, uf)) FILTER (numero_estacao IS NOT NULL) AS national_total,
+       count(DISTINCT row(numero_estacao, cod_ibge, municipio, cod_uf, uf))
+           FILTER (numero_estacao IS NOT NULL) AS national_total,
        count(DISTINCT row(numero_estacao, cn, cod_uf, uf)) FILTER (numero_estacao IS NOT NULL) AS state_total,
        national_total AS city_total, count(DISTINCT numero_estacao) AS distinct_numbers,
        national_total - distinct_numbers AS overcount

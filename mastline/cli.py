@@ -1,22 +1,28 @@
 """The command line: `python -m mastline --help`."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.catalogue import ready_made_queries
+from mastline.history.indicators import refresh_mart
 from mastline.plans import models
 from mastline.plans.build import build, check_published
 from mastline.plans.collect import collect, report_frame
 from mastline.plans.conversion import BY_ARCHIVE, BY_FILE_NAME
 from mastline.session import session_builder
 from mastline.sources.archives import read_landing
-from mastline.sources.storage import write_parquet
+from mastline.sources.storage import small_table, write_parquet
 from mastline.sources.warehouse import Warehouse
 
-Outcome = tuple[DataFrame, bool]
+
+class Outcome(NamedTuple):
+    result: DataFrame
+    passed: bool = True
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,48 +46,74 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _collect(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Load the landed archives into the four raw tables."""
     warehouse, archives = Warehouse(spark, options.warehouse), read_landing(spark, options.landing)
-    return report_frame(spark, collect(warehouse, archives, options.refresh, key=options.key)), True
+    return Outcome(report_frame(spark, collect(warehouse, archives, options.refresh, key=options.key)))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Build the eight models from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse)
     models.publish(warehouse)
-    return models.describe(warehouse), True
+    return Outcome(models.describe(warehouse))
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run the data checks, without rebuilding anything."""
-    warehouse = Warehouse(spark, options.warehouse)
-    models.attach(warehouse)
-    report = check_published(warehouse)
-    return report.to_frame(spark), report.passed
+    report = check_published(_attached(spark, options))
+    return Outcome(report.to_frame(spark), report.passed)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Collect, run and test."""
     warehouse, archives = Warehouse(spark, options.warehouse), read_landing(spark, options.landing)
     built = build(warehouse, archives, options.refresh, options.gated, key=options.key)
-    return built.statuses(spark), built.passed
+    return Outcome(built.statuses(spark), built.passed)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Add indicator rows, and rebuild only the months of the mart that they touch."""
+    periods = refresh_mart(_attached(spark, options), spark.read.parquet(options.updates), options.load_id)
+    return Outcome(small_table(spark, [(period,) for period in periods], "rebuilt_period int"))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run a SQL statement over the raw tables and models."""
-    models.attach(Warehouse(spark, options.warehouse))
-    return spark.sql(options.statement), True
+    _attached(spark, options)
+    return Outcome(spark.sql(options.statement))
+
+
+def _docs(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Describe the models: their columns, checks and inputs."""
+    return Outcome(models.dictionary(_attached(spark, options)))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """List the folders of replaced tables, which may be deleted while nothing is running."""
+    folders = Warehouse(spark, options.warehouse).unused_folders()
+    return Outcome(small_table(spark, [(folder,) for folder in folders], "folder string"))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run a ready-made query over a folder of Parquet tables."""
-    return ready_made_queries()[options.name](spark, options.data), True
+    query = ready_made_queries()[options.name]
+    if options.warehouse is None:
+        return Outcome(query(spark, options.data))
+    if "location" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps nothing between runs, so it takes no --warehouse")
+    return Outcome(query(spark, options.data, location=options.warehouse))
+
+
+def _attached(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    models.attach(warehouse)
+    return warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
     shown, stored, landed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    shown.add_argument("--rows", type=int, default=100, help="how many rows to show")
     stored.add_argument("--warehouse", required=True, help="the folder that holds the warehouse")
-    landed.add_argument("--landing", required=True, help="a folder of <source>/<file>.zip, or a Parquet table of archives")
+    landed.add_argument("--landing", required=True, help="a folder of ZIP files, or a Parquet table of archives")
     landed.add_argument("--refresh", action="store_true", help="convert archives again that were converted before")
     landed.add_argument(
         "--by-file-name",
@@ -95,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mastline", description="A warehouse for mobile-network open data.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=[*parents, shown])
         subparser.set_defaults(command=command)
         return subparser
@@ -103,12 +135,17 @@ def _parser() -> argparse.ArgumentParser:
     add("collect", _collect, landed, stored)
     add("run", _run, stored)
     add("test", _test, stored)
-    add("build", _build, landed, stored).add_argument(
-        "--gated", action="store_true", help="hold back marts whose inputs fail their checks"
-    )
+    full_build = add("build", _build, landed, stored)
+    full_build.add_argument("--gated", action="store_true", help="hold back marts whose inputs fail their checks")
+    update = add("update", _update, stored)
+    update.add_argument("--updates", required=True, help="Parquet files with the columns of the raw indicators")
+    update.add_argument("--load-id", required=True, help="a name for these rows; using it again replaces them")
     add("sql", _sql, stored).add_argument("statement")
+    add("docs", _docs, stored)
+    add("unused", _unused, stored)
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those that `list` shows")
     query.add_argument("--data", required=True, help="the folder of <table>.parquet")
+    query.add_argument("--warehouse", help="where a load or a stream keeps its tables and goes on the next time")
     commands.add_parser("list", help="Show the ready-made queries.").set_defaults(command=None)
     return parser

@@ -106,7 +106,8 @@ def parse_date(text: str) -> str:
 def period_key(year: str, month: str) -> str:
     """The year's digits followed by the month's in two places. A null side is skipped, not propagated."""
     digits = f"concat_ws('', CAST({year} AS STRING), lpad(CAST({month} AS STRING), 2, '0'))"
-    return f"try_cast(nullif({digits}, '') AS INT)"
+    is_ordinary = f"{year} >= 0 AND {year} <= 9999 AND {month} >= 0 AND {month} <= 99"
+    return f"if({is_ordinary}, {year} * 100 + {month}, try_cast({digits} AS INT))"
 
 
 def generation_bit(label: str) -> str:

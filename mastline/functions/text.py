@@ -12,9 +12,11 @@ from mastline.functions.sql import DECIMAL_NUMBER
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def null_if_token(text: Column, tokens: Iterable[str]) -> Column:
-    """Null where the whole text equals one of the placeholder tokens, else the text as written."""
-    return F.when(~text.isin(*tokens), text)
+def without_tokens(columns: Iterable[str], tokens: Iterable[str]) -> dict[str, Column]:
+    """Each text column with null where its whole value equals one of the placeholder tokens."""
+    placeholders = F.lit(list(tokens)).cast("array<string>")
+    texts = {name: F.col(name) for name in columns}
+    return {name: F.when(~F.array_contains(placeholders, text), text) for name, text in texts.items()}
 
 
 def type_rank(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Area codes over time. Only start dates count: the published end dates overlap and leave gaps."""
+"""Area codes over time. Spans follow the start dates alone: the published end dates overlap and leave gaps."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,3 +51,33 @@ def codes_as_of(reports: DataFrame, raw: DataFrame, current: DataFrame) -> DataF
         .select("mesdatper", F.col("cod_ibge").alias("codigo_ibge"), "readings", "cn_then", "cn_now")
         .withColumn("differs", ~F.equal_null("cn_then", "cn_now"))
     )
+
+
+def doubtful_codes(raw: DataFrame) -> DataFrame:
+    """The municipalities whose current area code `cn`, as staging picks it, deserves a look: one row per `doubt`.
+
+    The doubts are that no row is in force, that rows in force name several codes, that the picked row has an end
+    date, and that a row which is not in force starts later with another code.
+    """
+    rows = raw.select(
+        F.expr(sql.municipality_code("co_municipio_ibge")).alias("cod_ibge"),
+        F.expr(sql.strict_integer("cn")).alias("cn"),
+        F.expr(sql.parse_date("dt_inicio_vigencia_cn")).alias("start"),
+        F.expr(sql.parse_date("dt_fim_vigencia_cn")).isNull().alias("is_open"),
+        (F.expr(sql.cleaned("vigente")) == "SIM").alias("in_force"),
+    )
+    in_force = F.col("in_force")
+    codes = rows.groupBy("cod_ibge").agg(
+        F.max(F.when(in_force, F.struct("start", "cn", "is_open"))).alias("picked"),
+        F.max(F.struct("start", "cn")).alias("newest"),
+        F.min(F.when(in_force, F.col("cn"))).alias("lowest_in_force"),
+        F.max(F.when(in_force, F.col("cn"))).alias("highest_in_force"),
+    )
+    doubts = {
+        "none_in_force": F.isnull("picked"),
+        "several_in_force": F.col("lowest_in_force") < F.col("highest_in_force"),
+        "has_end_date": ~F.col("picked.is_open"),
+        "superseded": (F.col("newest.start") > F.col("picked.start")) & (F.col("newest.cn") != F.col("picked.cn")),
+    }
+    raised = F.array_compact(F.array(*(F.when(applies, doubt) for doubt, applies in doubts.items())))
+    return codes.where("cod_ibge IS NOT NULL").select("cod_ibge", "picked.cn", F.explode(raised).alias("doubt"))

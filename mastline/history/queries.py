@@ -21,6 +21,11 @@ def area_code_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_codes.codes_as_of(data.reports, data[specs.AREA_CODES], data[models.AREA_CODES])
 
 
+def area_code_doubts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities whose current area code is missing, contested, ending or overtaken by a later assignment."""
+    return area_codes.doubtful_codes(Dataset(spark, data_dir)[specs.AREA_CODES])
+
+
 def indicator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge in the earlier and then the later arrivals, and return the stored table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark)

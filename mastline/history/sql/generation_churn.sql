@@ -1,7 +1,9 @@
 WITH present AS (
-    SELECT DISTINCT edition_date AS listed, upper(trim(empresa_estacao)) AS prestadora, upper(trim(geracao)) AS geracao, numero_estacao
+    SELECT DISTINCT edition_date AS listed, upper(trim(empresa_estacao)) AS prestadora, upper(trim(geracao)) AS geracao,
+           numero_estacao
     FROM station_editions
-    WHERE empresa_estacao IS NOT NULL AND numero_estacao IS NOT NULL AND upper(trim(geracao)) IN ('2G', '3G', '4G', '5G')
+    WHERE empresa_estacao IS NOT NULL AND numero_estacao IS NOT NULL
+        AND upper(trim(geracao)) IN ('2G', '3G', '4G', '5G')
 ),
 states AS (
     SELECT edition_date, prestadora, geracao, numero_estacao,

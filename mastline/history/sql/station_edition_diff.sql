@@ -4,7 +4,8 @@ WITH earlier AS (
 ),
 later AS (SELECT * FROM edition_entries JOIN edition_calendar USING (edition_date) WHERE previous_date IS NOT NULL)
 SELECT edition_date, numero_estacao,
-       CASE WHEN earlier.geracoes IS NULL THEN 'added' WHEN later.geracoes IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN earlier.geracoes IS NULL THEN 'added' WHEN later.geracoes IS NULL THEN 'removed'
+           ELSE 'changed' END AS change,
        earlier.prestadora AS old_prestadora, later.prestadora AS new_prestadora,
        earlier.codigo_ibge AS old_codigo_ibge, later.codigo_ibge AS new_codigo_ibge,
        earlier.geracoes AS old_geracoes, later.geracoes AS new_geracoes

@@ -1 +1,2 @@
-SELECT DISTINCT ON (mesdatper, codigo_ibge, prestadora, indicador) * FROM usable_updates ORDER BY published_at DESC, update_id DESC
+SELECT DISTINCT ON (mesdatper, codigo_ibge, prestadora, indicador) * FROM usable_updates
+ORDER BY published_at DESC, update_id DESC

@@ -1,4 +1,4 @@
-"""The learning jobs over a folder of tables. Each result carries held-out values by which to judge it."""
+"""The learning jobs over a folder of tables. Each result carries held-out values that show how good it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 

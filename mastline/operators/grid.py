@@ -131,16 +131,21 @@ def _within_reach(visits: DataFrame, reach: float) -> DataFrame:
 
 
 def _neighbourhoods(visits: DataFrame, members: DataFrame, reach: float, batch_size: int) -> GroupedData:
+    """Deal the leaves that a leaf visits into batches, and send each batch their spots in reach and its own."""
     spots_so_far = F.sum("size").over(Window.partitionBy("leaf").orderBy("cube"))
-    batches = stored(visits.select("leaf", "own", "cube", F.ceil(spots_so_far / batch_size).alias("batch")), "batches")
-    own = members.withColumnRenamed("cube", "leaf").join(batches.select("leaf", "batch").distinct(), "leaf")
-    gap = _length("greatest(own.min_{0} - {0}, {0} - own.max_{0}, 0)")
-    candidates = members.join(batches, "cube").where(gap <= reach + MARGIN_M).drop("cube", "own")
-    both = own.withColumn("is_own", F.lit(True)).unionByName(candidates.withColumn("is_own", F.lit(False)))
-    return both.groupBy("leaf", "batch")
+    visited = visits.select("leaf", "own", "cube", F.ceil(spots_so_far / batch_size).alias("batch"))
+    itself = visited.withColumn("cube", F.col("leaf")).distinct()
+    routes = visited.withColumn("is_own", F.lit(False)).union(itself.withColumn("is_own", F.lit(True)))
+    return (
+        members.join(stored(routes, "routes"), "cube")
+        .where(_length("greatest(own.min_{0} - {0}, {0} - own.max_{0}, 0)") <= reach + MARGIN_M)
+        .drop("cube", "own")
+        .groupBy("leaf", "batch")
+    )
 
 
 def _totals(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """For every spot of a visiting leaf, the weight of each other owner in all the cubes that it visits."""
     path = F.split("cube", "/")
     enclosing = F.transform(path, lambda _, depth: F.array_join(F.slice(path, 1, depth + 1), "/"))
     weight = F.sum("weight").alias("weight")
@@ -156,5 +161,4 @@ def _totals(visits: DataFrame, members: DataFrame) -> DataFrame:
 
 def _length(side: str) -> Column:
     """The length of the vector whose side along the axis `{0}` is this SQL expression."""
-    x, y, z = (F.expr(side.format(axis)) for axis in _AXES)
-    return F.hypot(F.hypot(x, y), z)
+    return F.sqrt(F.expr(" + ".join(f"pow({side.format(axis)}, 2)" for axis in _AXES)))

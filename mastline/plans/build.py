@@ -83,8 +83,8 @@ def build(
 
 def check_published(warehouse: Warehouse, checked: Sequence[Model] = MODELS) -> QualityReport:
     """Run the checks on the models as their users see them, so that a stored mart that fell behind is noticed."""
-    names = {needed.name: needed.table for model in checked for needed in models.lineage(model)}
-    return run_checks({name: warehouse.spark.table(table) for name, table in names.items()}, checked)
+    needed = {step for model in checked for step in models.lineage(model)}
+    return run_checks({model.name: warehouse.spark.table(model.table) for model in needed}, checked, with_totals=True)
 
 
 def mart_freshness(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from mastline.plans import marts, staging
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources import specs
 from mastline.sources.specs import Source
+from mastline.sources.storage import small_table
 from mastline.sources.warehouse import Warehouse
 
 
@@ -20,6 +21,7 @@ class Model:
     """A named query over raw tables or other models."""
 
     name: str
+    purpose: str
     query: Callable[..., str]
     inputs: tuple["Source | Model", ...]
     checks: tuple[Check, ...]
@@ -54,24 +56,28 @@ _VALID_ROWS = "coalesce(sum(validade_estatistica), 0)"
 
 MUNICIPALITIES = Model(
     "stg_ibge_municipios",
+    "The register of municipalities",
     staging.municipalities,
     inputs=(specs.MUNICIPALITIES,),
     checks=(*not_null("cod_ibge", "municipio", "cod_uf", "uf"), Check(UNIQUE, "cod_ibge")),
 )
 AREA_CODES = Model(
     "stg_areas_locais",
+    "The current area code of each municipality",
     staging.area_codes,
     inputs=(specs.AREA_CODES,),
     checks=(*not_null("cod_ibge", "cn"), Check(UNIQUE, "cod_ibge")),
 )
 STATIONS = Model(
     "stg_estacoes_smp",
+    "Station licences with clean labels",
     staging.stations,
     inputs=(specs.STATIONS,),
     checks=not_null("prestadora", "numero_estacao"),
 )
 INDICATORS = Model(
     "stg_indicadores_rqual",
+    "Monthly mobile quality, with the size and validity of its sample",
     staging.indicators,
     inputs=(specs.INDICATORS,),
     checks=not_null("mesdatper", "prestadora", "codigo_ibge"),
@@ -79,6 +85,7 @@ INDICATORS = Model(
 )
 NATIONAL_MART = Model(
     "vw_erbs_br",
+    "Stations per carrier and generation",
     marts.stations_by_carrier,
     inputs=(STATIONS, MUNICIPALITIES),
     checks=not_null("prestadora"),
@@ -87,6 +94,7 @@ NATIONAL_MART = Model(
 )
 STATE_MART = Model(
     "vw_erbs_uf",
+    "Stations per state, area code, carrier and generation",
     marts.stations_by_state,
     inputs=(STATIONS, MUNICIPALITIES, AREA_CODES),
     checks=not_null("uf", "prestadora"),
@@ -95,6 +103,7 @@ STATE_MART = Model(
 )
 CITY_MART = Model(
     "vw_erbs_cid",
+    "Stations per municipality, carrier and generation",
     marts.stations_by_city,
     inputs=(STATIONS, MUNICIPALITIES, AREA_CODES),
     checks=not_null("cidade", "capital", "prestadora"),
@@ -103,6 +112,7 @@ CITY_MART = Model(
 )
 INDICATOR_MART = Model(
     "vw_indicadores",
+    "Monthly quality per municipality and carrier",
     marts.monthly_quality,
     inputs=(INDICATORS, MUNICIPALITIES, AREA_CODES),
     checks=(*not_null("mesdatper", "cn", "cidade"), Check(LATEST_PERIOD, "mesdatper", INDICATORS.name)),
@@ -158,6 +168,24 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return labelled_union("model", {model.name: described(model) for model in MODELS})
 
 
+def dictionary(warehouse: Warehouse) -> DataFrame:
+    """Every column of every published model with its type and checks, and what the model reads and is for."""
+    rows = [
+        (
+            model.name,
+            column,
+            kind,
+            [check.kind for check in model.checks if check.column == column],
+            [source.table for source in model.inputs],
+            model.purpose,
+        )
+        for model in MODELS
+        for column, kind in read(warehouse, model).dtypes
+    ]
+    schema = "model string, column_name string, type string, checks array<string>, reads array<string>, purpose string"
+    return small_table(warehouse.spark, rows, schema)
+
+
 def lineage(model: Model) -> list[Model]:
     """The models that this one needs, and itself, in an order in which they can be built."""
     return [*(needed for needed in model.inputs if isinstance(needed, Model)), model]

@@ -27,7 +27,7 @@ class CheckResult(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The outcome of every check, and the size and control total of every model that was checked."""
+    """The outcome of every check, the size of every model that was checked, and any control totals."""
 
     results: tuple[CheckResult, ...]
     row_counts: Mapping[str, int]
@@ -52,11 +52,17 @@ class QualityReport:
         )
 
 
-def run_checks(tables: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> QualityReport:
-    """Evaluate all checks of the models, found by name in `tables`, as one Spark query. A failure stops nothing."""
+def run_checks(
+    tables: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, with_totals: bool = False
+) -> QualityReport:
+    """Evaluate all checks of the models, found by name in `tables`, as one Spark query. A failure stops nothing.
+
+    Control totals come from the same scans, but need columns that the checks alone would leave unread.
+    """
     declared = [(model.name, check) for model in models for check in model.checks]
     sizes = {model.name: Figure(model.name, "count(*)") for model in models}
-    totals = {model.name: Figure(model.name, model.control_total) for model in models if model.control_total}
+    totalled = [model for model in models if with_totals and model.control_total]
+    totals = {model.name: Figure(model.name, model.control_total) for model in totalled}
     deciding = [figure for name, check in declared for figure in checks.figures_for(name, check)]
     measured = checks.measure(tables, [*deciding, *sizes.values(), *totals.values()])
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mastline.functions import headers
-from mastline.functions.text import null_if_token
+from mastline.functions.text import without_tokens
 from mastline.session import ship_with_tasks
 from mastline.sources import batching, delimited, specs, storage, unzip, workbook
 from mastline.sources.specs import SOURCES, Source
@@ -33,14 +33,16 @@ _VALUE_SCHEMA = "archive_id bigint, source_name string, column_name string, earl
 _BLOCKS_PER_ROW_GROUP = 16
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The archives at a location: a Parquet table of them, or a folder of `<source name>/<file>.zip`.
+def read_landing(spark: SparkSession, location: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """The archives at a location: a folder of ZIP files, or a Parquet table of archives.
 
-    Files are only listed here and opened by the tasks, so they may be of any size. Their id is a hash of
-    their name: as with any cached download, a file that is overwritten is read again only on a refresh.
+    A file either has the name under which it is published, or lies in a folder named after its source. Files
+    are only listed here and opened by the tasks, so they may be of any size. Their id is a hash of their name:
+    as with any cached download, a file that is overwritten is read again only on a refresh.
     """
     location = location.rstrip("/")
-    if not {source.name for source in SOURCES} & set(storage.list_names(spark, location)):
+    owners = {entry: source.name for source in sources for entry in (source.name, source.published_as)}
+    if not owners.keys() & storage.list_names(spark, location):
         return spark.read.parquet(location)
     files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
     relative = F.substr("path", F.lit(len(storage.absolute(spark, location)) + 2))
@@ -50,7 +52,7 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "path",
-    )
+    ).replace(owners, subset="source_name")
 
 
 def of_sources(rows: DataFrame, sources: Sequence[Source]) -> DataFrame:
@@ -168,9 +170,7 @@ def table_rows(blocks: DataFrame, source: Source, other_columns: Sequence[str] =
 
     schema = ", ".join(["archive_id bigint", *(f"`{name}` string" for name in names)])
     texts = of_sources(blocks, [source]).where("block > 0").select("archive_id", "columns", "text")
-    return _columns_from_each(texts, read_records, schema).select(
-        "archive_id", *(null_if_token(F.col(name), source.null_tokens).alias(name) for name in names)
-    )
+    return _columns_from_each(texts, read_records, schema).withColumns(without_tokens(names, source.null_tokens))
 
 
 def value_counts(blocks: DataFrame, early_records: Column | int = 0) -> DataFrame:

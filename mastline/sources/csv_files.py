@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mastline.functions.headers import column_names
-from mastline.functions.text import INFERRED_TYPES, null_if_token, type_rank
+from mastline.functions.text import INFERRED_TYPES, type_rank, without_tokens
 
 
 def read_csv(
@@ -27,7 +27,7 @@ def read_csv(
     Spark can then split one large file over many tasks.
     """
     text = _read_text(spark, location, separator, multiline)
-    text = text.withColumns({name: null_if_token(F.col(name), null_tokens) for name in text.columns})
+    text = text.withColumns(without_tokens(text.columns, null_tokens))
     if schema is None:
         types = infer_types(text.limit(inference_sample))
     else:

@@ -18,6 +18,9 @@ class Source:
 
     name: str
 
+    published_as: str
+    """The file name under which the archive is offered for download."""
+
     member: str
     """The end of the data member's name, in any case; for a workbook, its exact name."""
 
@@ -71,6 +74,7 @@ class Source:
 
 STATIONS = Source(
     name="estacoes_smp",
+    published_as="estacoes_smp.zip",
     member=".csv",
     columns=(
         "codigo_ibge", "empresa_estacao", "numero_estacao", "geracao", "freq_tx_mhz", "largura_mhz",
@@ -83,6 +87,7 @@ STATIONS = Source(
 
 INDICATORS = Source(
     name="indicadores_rqual",
+    published_as="indicadores_rqual.zip",
     member=".csv",
     columns=(
         "ano", "mes", "codigo_ibge", "prestadora", "uf", "municipio", "servico", "tipo", "indicador",
@@ -94,6 +99,7 @@ INDICATORS = Source(
 
 AREA_CODES = Source(
     name="areas_locais",
+    published_as="areaslocais.zip",
     member="CODIGOS_NACIONAIS_PGCN.CSV",
     columns=(
         "co_municipio_ibge", "uf_cn", "nome_uf_cn", "no_municipio_uf", "cn", "dt_inicio_vigencia_cn",
@@ -106,6 +112,7 @@ AREA_CODES = Source(
 
 MUNICIPALITIES = Source(
     name="ibge_municipios",
+    published_as="DTB_2023.zip",
     member="DTB_2023/RELATORIO_DTB_BRASIL_MUNICIPIO.ods",
     columns=("codigo_municipio_completo", "nome_municipio", "cod_uf", "uf"),
     file_columns=("codigo_municipio_completo", "nome_municipio", "uf", "nome_uf"),

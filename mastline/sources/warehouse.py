@@ -35,6 +35,10 @@ class Layout:
     partition_by: str | None = None
     partitions: dict[str, str] | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        return list(self.partitions.values()) if self.partition_by else [self.folder]
+
 
 def column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
@@ -120,10 +124,12 @@ class Warehouse:
         """The folders of replaced versions and unfinished writes, which can go once no job or query is running."""
         unused = []
         for name in self.attach_all():
-            layout, home = self._layout(name), self._folder(name)
-            in_use = {f"{home}/{_VERSIONS}", layout.folder, *(layout.partitions or {}).values()}
-            unused += sorted({f"{home}/{entry}" for entry in storage.list_names(self.spark, home)} - in_use)
-        return unused
+            home, in_use = self._folder(name), set(self._layout(name).folders)
+            parents = {home} | {folder.rpartition("/")[0] for folder in in_use if folder.startswith(f"{home}/")}
+            for parent in parents:
+                entries = (entry for entry in storage.list_names(self.spark, parent) if not entry.startswith("_"))
+                unused += {f"{parent}/{entry}" for entry in entries} - in_use - parents
+        return sorted(unused)
 
     def _layout(self, name: str) -> Layout | None:
         if name not in self._attached:

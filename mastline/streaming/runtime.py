@@ -12,8 +12,9 @@ from mastline.operators.relational import join_null_safe
 from mastline.sources import storage
 from mastline.sources.warehouse import Warehouse
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -93,8 +94,9 @@ def join_static(
     if dimension.count() <= broadcast_rows:
         return stream.join(F.broadcast(dimension), key)
     salts = min(int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
-    copies = dimension.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS salt")
-    return stream.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt").join(copies, [key, "salt"]).drop("salt")
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = stream.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    return salted.join(copies, [key, "salt"]).drop("salt")
 
 
 @contextmanager

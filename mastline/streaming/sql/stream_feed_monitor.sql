@@ -4,5 +4,6 @@ WITH deliveries AS (
     FROM indicator_updates
 )
 SELECT published_at::DATE AS publish_date, hour(published_at)::INT AS publish_hour, count(*) AS updates,
-       count(*) FILTER (NOT usable) AS unusable, count(*) FILTER (delay_us > 3600000000) AS late, max(delay_us) AS max_delay_us
+       count(*) FILTER (NOT usable) AS unusable, count(*) FILTER (delay_us > 3600000000) AS late,
+       max(delay_us) AS max_delay_us
 FROM deliveries GROUP BY ALL

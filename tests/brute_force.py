@@ -34,14 +34,17 @@ def distances(positions: Sequence[tuple[float, float]]) -> np.ndarray:
     """Metres between every two positions."""
     north, east = np.array(positions).T
     haversine = np.sin(np.radians(north[:, None] - north) / 2) ** 2
-    haversine += np.outer(np.cos(np.radians(north)), np.cos(np.radians(north))) * np.sin(np.radians(east[:, None] - east) / 2) ** 2
+    rings = np.cos(np.radians(north))
+    haversine += np.outer(rings, rings) * np.sin(np.radians(east[:, None] - east) / 2) ** 2
     return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
 def ridge_means(values: Mapping[tuple, float]) -> list[tuple]:
     """Per subject of (subject, context) observations: their number, their mean, and the mean plus its effect."""
     subjects, contexts = (sorted({key[side] for key in values}) for side in (0, 1))
-    design = np.array([[s == subject for s in subjects] + [c == context for c in contexts] for subject, context in values], float)
+    design = np.array(
+        [[s == subject for s in subjects] + [c == context for c in contexts] for subject, context in values], float
+    )
     y = np.array(list(values.values()))
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (y - y.mean()))
     return [

@@ -42,7 +42,8 @@ START = datetime(2026, 8, 1)
 def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as one of the input tables. A column that a row leaves out is null."""
     kinds = {column: kind for kind, columns in _TYPES.items() for column in columns.split()}
-    return pa.Table.from_pylist(list(rows), pa.schema((column, kinds.get(column, pa.string())) for column in COLUMNS[name]))
+    schema = pa.schema((column, kinds.get(column, pa.string())) for column in COLUMNS[name])
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def typed(column: str, text: str | None) -> int | str | None:
@@ -88,15 +89,19 @@ def sheet_row(cells: Iterable, repeats: int = 1) -> str:
             plain = f'<table:table-cell office:value-type="string"><text:p>{escape(value)}</text:p></table:table-cell>'
             return value if value.startswith("<table") else plain
         shown = f"{value:,}".replace(",", ".")
-        return f'<table:table-cell office:value-type="float" office:value="{value}"><text:p>{shown}</text:p></table:table-cell>'
+        stored = f'office:value-type="float" office:value="{value}"'
+        return f"<table:table-cell {stored}><text:p>{shown}</text:p></table:table-cell>"
 
     padding = '<table:table-cell table:number-columns-repeated="16000"/>'
-    return f'<table:table-row table:number-rows-repeated="{repeats}">{"".join(map(cell, cells))}{padding}</table:table-row>'
+    content = "".join(map(cell, cells)) + padding
+    return f'<table:table-row table:number-rows-repeated="{repeats}">{content}</table:table-row>'
 
 
 def workbook(rows: Iterable[str]) -> bytes:
     """A spreadsheet with six banner rows, these rows, a million empty ones and a second sheet."""
-    spaces = " ".join(f'xmlns:{name}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"' for name in ("office", "table", "text"))
+    spaces = " ".join(
+        f'xmlns:{name}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"' for name in ("office", "table", "text")
+    )
     first = sheet_row(["Municípios"]) + sheet_row([], 5) + "".join(rows) + sheet_row([], 1_000_000)
     sheets = f"<table:table>{first}</table:table><table:table>{sheet_row(['nota'], 9)}</table:table>"
     body = f"<office:body><office:spreadsheet>{sheets}</office:spreadsheet></office:body>"
@@ -126,8 +131,11 @@ def awkward_archives() -> list[dict]:
         '"4"G;z;3;9999999;"aberto'
     )
     indicator = [2024, 7, 3550308, "alfa", "SP", "São Paulo", *MOBILE.values()]
-    indicators = [INDICATOR_HEADER, [*indicator, "IND4", "80,5", 109, "#N/A"], [*indicator, "IND1", "NÃO IDENTIFICADA", "", ""]]
-    spaced = '<table:table-cell><text:p><text:s text:c="2"/>Rio <text:span>de</text:span> Janeiro<text:tab/></text:p></table:table-cell>'
+    indicators = [
+        INDICATOR_HEADER, [*indicator, "IND4", "80,5", 109, "#N/A"], [*indicator, "IND1", "NÃO IDENTIFICADA", "", ""]
+    ]
+    name = '<text:s text:c="2"/>Rio <text:span>de</text:span> Janeiro<text:tab/>'
+    spaced = f"<table:table-cell><text:p>{name}</text:p></table:table-cell>"
     twice = '<table:table-cell table:number-columns-repeated="2" office:value-type="float" office:value="33.0"/>'
     cities = [
         sheet_row([*MUNICIPALITY_HEADER, None, "uf"]),
@@ -145,7 +153,11 @@ def awkward_archives() -> list[dict]:
         archive(3, specs.STATIONS, stations + stations.splitlines()[1], "stations.zip"),
         archive(4, specs.INDICATORS, csv_text(indicators, "\n")),
         archive(5, specs.INDICATORS, ";".join(reversed(INDICATOR_HEADER))),
-        archive(6, specs.AREA_CODES, csv_text([[*AREA_HEADER, "Obs"], [3550308, 11, "1/2/2020", "Sim", "NULL"], ["N/A", "n/a"]])),
+        archive(
+            6,
+            specs.AREA_CODES,
+            csv_text([[*AREA_HEADER, "Obs"], [3550308, 11, "1/2/2020", "Sim", "NULL"], ["N/A", "n/a"]]),
+        ),
         archive(7, specs.MUNICIPALITIES, workbook(cities)),
         archive(8, specs.STATIONS, stations) | {"source_name": "Estacoes_SMP"},
         archive(9, specs.STATIONS, stations) | {"content": b"not a zip"},
@@ -177,7 +189,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     misspelt = ["SAO  PAULO", " Sã0 Paulo\xa0", "Guarulho", "Riio", "Roi", "-", "", "Abatia\t"]
 
     def carrier():
-        return pick(["ALFA", " alfa\xa0", "Betá", "\N{EM SPACE}GAMA"], ["", " ", "ALFA\t", "Beta\N{COMBINING ACUTE ACCENT}"])
+        return pick(
+            ["ALFA", " alfa\xa0", "Betá", "\N{EM SPACE}GAMA"], ["", " ", "ALFA\t", "Beta\N{COMBINING ACUTE ACCENT}"]
+        )
 
     def day():
         usual = [f"{dice.randint(1, 2):0{dice.randint(1, 2)}}/{dice.randint(1, 12)}/{dice.randint(2023, 2026)}"]
@@ -228,9 +242,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return dice.sample(rows * 2, len(rows) * 2)[: len(rows) * 3 // 2]
 
     cities = [
-        (3550308, " São Paulo\xa0", 35, "São Paulo"), (3550308, "São Paulo", 35, "São Paulo "), (3304557, "Rio", 33, "Rio"),
+        (3550308, " São Paulo\xa0", 35, "São Paulo"),
+        (3550308, "São Paulo", 35, "São Paulo "),
+        (3304557, "Rio", 33, "Rio"),
         (3304557, "RIO", 35, None), (3518800, "Guarulhos", 35, "São Paulo"), (4100103, None, None, "Paraná"),
-        (None, "Nenhum", 1, "Nenhum"), (None, None, None, None), (5300108, "Guarulhas", 53, ""), (5300109, "Guarulhós", 53, ""),
+        (None, "Nenhum", 1, "Nenhum"),
+        (None, None, None, None),
+        (5300108, "Guarulhas", 53, ""),
+        (5300109, "Guarulhós", 53, ""),
     ]
     areas = [
         {

@@ -40,9 +40,12 @@ class Decoded:
 
     def table_rows(self) -> list[tuple]:
         columns = [
-            self.values(name) if name in self.columns else [""] * len(self.records) for name in self.source.known_headers
+            self.values(name) if name in self.columns else [""] * len(self.records)
+            for name in self.source.known_headers
+        ]
+        return [
+            (self.id, *(None if value in self.source.null_tokens else value for value in row)) for row in zip(*columns)
         ]
-        return [(self.id, *(None if value in self.source.null_tokens else value for value in row)) for row in zip(*columns)]
 
 
 def decode_all(data_dir: str) -> list[Decoded]:
@@ -71,7 +74,8 @@ def _decode(archive: dict) -> Decoded:
         if source.is_workbook:
             header, *records = _sheet(data)[6:]
         else:
-            header, *records = filter(None, csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""), delimiter=";"))
+            text = io.StringIO(data.decode("utf-8-sig"), newline="")
+            header, *records = filter(None, csv.reader(text, delimiter=";"))
     except (ValueError, zipfile.BadZipFile):
         return Decoded(archive, "malformed")
 
@@ -92,7 +96,8 @@ def _sheet(data: bytes) -> list[list[str]]:
         cells = []
         for cell in row.childNodes:
             stored = cell.getAttribute("office:value")
-            cells += [stored.removesuffix(".0") or _text(cell)] * int(cell.getAttribute("table:number-columns-repeated") or 1)
+            repeats = int(cell.getAttribute("table:number-columns-repeated") or 1)
+            cells += [stored.removesuffix(".0") or _text(cell)] * repeats
         while cells and not cells[-1]:
             cells.pop()
         rows += [cells] * int(row.getAttribute("table:number-rows-repeated") or 1)

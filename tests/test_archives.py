@@ -18,7 +18,7 @@ from mastline.audits import queries as audits
 from mastline.plans import queries as plans
 from mastline.sources import archives, delimited, specs
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.plain_archives import accepted, decode_all
 
 INGESTS = {
@@ -77,7 +77,8 @@ def test_members_are_catalogued_and_the_data_is_extracted(spark, data_dir, tmp_p
             continue
         chosen = file.source and file.source.data_member(package.namelist())
         for index, (name, content) in enumerate(contents):
-            listing.append((file.id, index + 1, name, len(content), hashlib.sha256(content).hexdigest(), index == chosen))
+            digest = hashlib.sha256(content).hexdigest()
+            listing.append((file.id, index + 1, name, len(content), digest, index == chosen))
             if index == chosen:
                 extracted[f"archive_id={file.id}"] = content
 
@@ -120,6 +121,18 @@ def test_schema_drift(spark, data_dir):
     assert_same_rows(audits.schema_drift(spark, data_dir), expected)
 
 
+def test_archive_revisions(spark, data_dir):
+    expected, latest = [], {}
+    for file in accepted(data_dir, specs.FACT_SOURCES):
+        name, new = (file.source.name, file.archive["file_name"]), Counter(row[1:] for row in file.table_rows())
+        if name in latest:
+            previous_id, old = latest[name]
+            changes = (old & new).total(), (new - old).total(), (old - new).total()
+            expected.append((file.id, *name, previous_id, *changes))
+        latest[name] = file.id, new
+    assert_same_rows(audits.archive_revisions(spark, data_dir), expected)
+
+
 def test_null_token_report(spark, data_dir):
     hits = Counter(
         (file.source.name, name, value, file.id)
@@ -144,7 +157,9 @@ def test_inferred_types(spark, data_dir):
     for file in accepted(data_dir, specs.FACT_SOURCES):
         for name in file.columns:
             values, cut = file.values(name), file.source.inference_sample
-            sample, later = ([v for v in part if v not in file.source.null_tokens] for part in (values[:cut], values[cut:]))
+            sample, later = (
+                [v for v in part if v not in file.source.null_tokens] for part in (values[:cut], values[cut:])
+            )
             kind = next(kind for kind, fits in tests.items() if all(map(fits, sample))) if sample else "string"
             expected.append((file.id, name, kind, len(sample), sum(not tests[kind](value) for value in later)))
     assert_same_rows(audits.csv_infer_schema(spark, data_dir), expected)
@@ -158,7 +173,13 @@ def test_the_inference_sample_ends_at_its_record_whatever_the_blocks(spark):
     result = files.inferred_types(blocks, [replace(specs.INDICATORS, inference_sample=50)])
     assert_same_rows(
         result.drop("archive_id"),
-        [("a", "bigint", 50, 2), ("b", "double", 50, 1), ("c", "string", 0, 0), ("d", "double", 50, 1), ("e", "string", 50, 0)],
+        [
+            ("a", "bigint", 50, 2),
+            ("b", "double", 50, 1),
+            ("c", "string", 0, 0),
+            ("d", "double", 50, 1),
+            ("e", "string", 50, 0),
+        ],
     )
 
 
@@ -181,7 +202,8 @@ def test_a_large_member_leaves_its_task_in_bounded_blocks(spark):
     count, largest = blocks.selectExpr("count(text)", "max(octet_length(text))").first()
     assert count > 40 and largest < 10_100
     rows = archives.table_rows(blocks.repartition(8), specs.STATIONS)
-    assert rows.selectExpr("count(DISTINCT numero_estacao)", "collect_set(empresa_estacao)").first() == (20_000, ['a\n"b"'])
+    found = rows.selectExpr("count(DISTINCT numero_estacao)", "collect_set(empresa_estacao)").first()
+    assert found == (20_000, ['a\n"b"'])
 
 
 def test_a_quote_that_never_closes_cannot_exhaust_a_task(monkeypatch):

@@ -13,6 +13,7 @@ from mastline.plans.collect import collect, converted_files
 from mastline.plans.conversion import BY_FILE_NAME, ConvertedFiles
 from mastline.plans.models import MODELS
 from mastline.sources import specs
+from mastline.sources.archives import read_landing
 from mastline.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -39,9 +40,16 @@ def indicators(archive_id: int, month: int, carrier: str = "Alfa") -> dict:
 
 
 def clean_archives() -> list[dict]:
-    cities = made_up.workbook([sheet_row(made_up.MUNICIPALITY_HEADER), sheet_row([3550308, "São Paulo", 35, "São Paulo"])])
+    cities = made_up.workbook(
+        [sheet_row(made_up.MUNICIPALITY_HEADER), sheet_row([3550308, "São Paulo", 35, "São Paulo"])]
+    )
     areas = csv_text([made_up.AREA_HEADER, [3550308, 11, "1/1/2020", "Sim"]])
-    return [stations(1, "a", "b"), indicators(2, 7), archive(3, specs.AREA_CODES, areas), archive(4, specs.MUNICIPALITIES, cities)]
+    return [
+        stations(1, "a", "b"),
+        indicators(2, 7),
+        archive(3, specs.AREA_CODES, areas),
+        archive(4, specs.MUNICIPALITIES, cities),
+    ]
 
 
 @pytest.fixture
@@ -114,7 +122,8 @@ def test_a_stopped_load_publishes_nothing_and_resumes_where_it_was(spark, landed
 
 def test_further_columns_are_stored_whichever_load_brings_them(spark, landed, reopened):
     collect(reopened(), landed(stations(1, "a")))
-    collect(reopened(), landed(stations(1, "a"), archive(2, specs.STATIONS, "Número Estação;Nº Obs.;Load ID;2G\nb;x;y;#N/A")))
+    wider = archive(2, specs.STATIONS, "Número Estação;Nº Obs.;Load ID;2G\nb;x;y;#N/A")
+    collect(reopened(), landed(stations(1, "a"), wider))
     table = spark.table("raw.estacoes_smp").select("numero_estacao", "no_obs", "load_id_", "2g")
     assert_same_rows(table, [("a", None, None, None), ("b", "x", "y", None)])
 
@@ -135,7 +144,8 @@ def test_the_build_equals_the_models_over_the_decoded_archives(spark, data_dir,
         columns, rows = run_sql(name, decoded)
         summed = [at for at, (column, _) in enumerate(columns) if column.startswith(("tcn_", "validade_"))]
         total = sum(row[at] or 0 for row in rows for at in summed) if summed else None
-        expected.append((model.name, len(rows), sum(check[0] == model.name and not check[-1] for check in checks), total))
+        failed_checks = sum(check[0] == model.name and not check[-1] for check in checks)
+        expected.append((model.name, len(rows), failed_checks, total))
 
     assert_same_rows(queries.build_warehouse(spark, data_dir), expected)
     assert_same_rows(spark.table("analytics.check_results"), checks)
@@ -147,7 +157,8 @@ def test_the_build_equals_the_models_over_the_decoded_archives(spark, data_dir,
         if blockers := ",".join(gate for gate in gates if figures[gate][1]):
             assert (status, size, failed, blocked_by) == ("skipped", None, None, blockers)
         else:
-            assert (status, size, failed, blocked_by) == ("failed" if figures[name][1] else "passed", *figures[name], None)
+            assert status == ("failed" if figures[name][1] else "passed")
+            assert (size, failed, blocked_by) == (*figures[name], None)
 
 
 def test_run_models_describes_what_it_published(spark, data_dir):
@@ -171,6 +182,15 @@ def test_a_code_that_is_no_number_fails_the_build(landed, reopened):
         build(reopened(), landed(*clean_archives(), stations(5, "c", code="abc")))
 
 
+def forget_the_catalog(spark) -> None:
+    """Leave the session as a new one without a metastore would be."""
+    for schema in filter(spark.catalog.databaseExists, ("raw", "analytics")):
+        for table in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect():
+            name = f"{schema}.{table.tableName}"
+            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {name}")
+
+
 def test_the_command_line_builds_from_zip_files_and_answers_sql_in_a_later_session(spark, tmp_path, capsys):
     def land(row: dict) -> None:
         folder = tmp_path / "zona de pouso" / row["source_name"]
@@ -178,10 +198,7 @@ def test_the_command_line_builds_from_zip_files_and_answers_sql_in_a_later_sessi
         (folder / f"versão {row['file_name']}").write_bytes(row["content"])
 
     def run(*arguments: str) -> int:
-        for schema in ("raw", "analytics"):
-            for table in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect() if spark.catalog.databaseExists(schema) else []:
-                kind = "VIEW" if spark.catalog.getTable(f"{schema}.{table.tableName}").tableType == "VIEW" else "TABLE"
-                spark.sql(f"DROP {kind} {schema}.{table.tableName}")
+        forget_the_catalog(spark)
         return cli.main([*arguments, "--warehouse", str(tmp_path / "armazém 1")])
 
     landing = ["--landing", str(tmp_path / "zona de pouso")]
@@ -198,6 +215,23 @@ def test_the_command_line_builds_from_zip_files_and_answers_sql_in_a_later_sessi
     assert run("test") == 0
     assert "latest_period_matches_source" in capsys.readouterr().out
 
+    september = made_up.records("ano mes codigo_ibge prestadora", [(2024, 9, 3550308, "Alfa")], **made_up.MOBILE)
+    updates = made_up.write_tables(tmp_path / "late", {"indicator_updates": september}) + "/indicator_updates.parquet"
+    assert run("update", "--updates", updates, "--load-id", "september") == 0
+    assert spark.sql("SELECT max(mesdatper), count(*) FROM analytics.vw_indicadores").first() == (202409, 3)
+    assert run("docs") == 0
+    assert "Stations per carrier and generation" in capsys.readouterr().out
+    assert run("unused") == 0
+    assert "analytics/vw_indicadores/" in capsys.readouterr().out
+
+
+def test_files_may_land_under_their_published_names(spark, tmp_path, reopened):
+    (tmp_path / "downloads").mkdir()
+    for source, row in zip(specs.SOURCES, clean_archives(), strict=True):
+        (tmp_path / "downloads" / source.published_as).write_bytes(row["content"])
+    report = collect(reopened(), read_landing(spark, str(tmp_path / "downloads")))
+    assert [(table.archives_loaded, table.row_count) for table in report] == [(1, 2), (1, 1), (1, 1), (1, 1)]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, sample_dir, capsys):
     assert cli.main(["list"]) == 0

@@ -55,7 +55,8 @@ def test_a_value_after_the_sample_that_breaks_the_type_fails(spark, tmp_path):
 
 def test_the_table_is_zstd_in_bounded_row_groups_and_kept_without_refresh(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    large, small = folder_with(tmp_path / "large", "Ano\n" + "2024\n" * 250_000), folder_with(tmp_path / "small", "Ano\n1\n")
+    large = folder_with(tmp_path / "large", "Ano\n" + "2024\n" * 250_000)
+    small = folder_with(tmp_path / "small", "Ano\n1\n")
     assert load_csv_folder(warehouse, specs.INDICATORS, large) == 250_000
 
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]

@@ -24,7 +24,11 @@ def near(estimate: int, truth: int) -> bool:
 
 
 def test_station_estimates(spark, data_dir):
-    exact = {(level, state, kind): count for level, state, _, kind, count, _ in run_sql("station_rollup", data_dir)[1] if level != "city"}
+    exact = {
+        (level, state, kind): count
+        for level, state, _, kind, count, _ in run_sql("station_rollup", data_dir)[1]
+        if level != "city"
+    }
     estimated = rows_of(queries.approx_station_rollup(spark, data_dir))
     assert Counter(row[:3] for row in estimated) == Counter(exact.keys())
     assert all(near(row[3], exact[row[:3]]) for row in estimated)
@@ -46,7 +50,10 @@ def test_carrier_overlap(spark, data_dir):
 
 def test_sketches_stay_small_and_close_beyond_their_exact_range(spark):
     licences = spark.range(600_000).selectExpr(
-        "if(id % 3 = 0, 0, id DIV 3 + id % 3 * 50000) AS codigo_ibge", "string(id % 3) AS prestadora", "string(id) AS numero_estacao", "'4G' AS geracao"
+        "if(id % 3 = 0, 0, id DIV 3 + id % 3 * 50000) AS codigo_ibge",
+        "string(id % 3) AS prestadora",
+        "string(id) AS numero_estacao",
+        "'4G' AS geracao",
     )
     sketches = estimates.station_sketches(licences, spark.range(400_000).selectExpr("id AS cod_ibge", "1 AS cod_uf"))
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 20_000
@@ -79,7 +86,11 @@ def test_the_audit_sample_is_stratified_weighted_and_repeatable(spark, data_dir)
     sample = rows_of(queries.station_audit_sample(spark, data_dir))
     assert_same_rows(
         [(*row[:3], *row[5:]) for row in sample],
-        [(*key, draw + 1, len(pool), len(pool) / min(30, len(pool))) for key, pool in strata.items() for draw in range(min(30, len(pool)))],
+        [
+            (*key, draw + 1, len(pool), len(pool) / min(30, len(pool)))
+            for key, pool in strata.items()
+            for draw in range(min(30, len(pool)))
+        ],
     )
     assert len({(row[1], row[3]) for row in sample}) == len(sample)
     assert all(strata[row[:2]][row[3]] == row[4] for row in sample)
@@ -123,7 +134,9 @@ def test_recovered_codes(spark, data_dir):
 
     expected = []
     for (state, name), rows in orphans.items():
-        candidates = sorted((edit_distance(fold(name), cities[code]), code) for code in in_state[state and state.upper()] if fold(name))
+        candidates = sorted(
+            (edit_distance(fold(name), cities[code]), code) for code in in_state[state and state.upper()] if fold(name)
+        )
         best = [match for match in candidates if match[0] <= min(1, candidates[0][0])]
         expected.append((state, name, rows, *reversed(best[0] if best else (None, None)), len(best)))
     assert_same_rows(recover_municipality_codes(spark, data_dir), expected)

@@ -27,7 +27,7 @@ from mastline.functions.sql import (
     strict_integer,
     trimmed,
 )
-from mastline.functions.text import folded, null_if_token
+from mastline.functions.text import folded, without_tokens
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -92,10 +92,16 @@ def test_keys_may_be_text_but_must_be_numbers(spark, configure, ansi):
 
 def test_period_keys_skip_nulls_and_the_scan_filter_loses_none(spark):
     cases = [
-        (2024, 7, 202407), (2024, 13, 202413), (2024, 123, 202412), (2024, None, 2024), (None, 7, 7), (None, None, None),
+        (2024, 7, 202407),
+        (2024, 13, 202413),
+        (2024, 123, 202412),
+        (2024, None, 2024),
+        (None, 7, 7),
+        (None, None, None),
         (202407, None, 202407), (2024, -1, None), (2_000_000_000, 1, None), (2025, 1, 202501),
     ]
-    keyed = spark.createDataFrame([case[:2] for case in cases], "y int, m int").selectExpr("*", f"{period_key('y', 'm')} AS p")
+    dates = spark.createDataFrame([case[:2] for case in cases], "y int, m int")
+    keyed = dates.withColumn("p", F.expr(period_key("y", "m")))
     assert_same_rows(keyed, cases)
     periods = [202407, 202412]
     assert_same_rows(keyed.where(may_fall_in(keyed.y, keyed.m, periods)), keyed.where(keyed.p.isin(periods)))
@@ -107,9 +113,10 @@ def test_january_follows_december(spark):
 
 def test_small_helpers(spark):
     awkward = "it's \\ {a} \n"
-    tokens = [null_if_token(F.lit(text), [","]) for text in (",", "1,5")]
+    tokens = without_tokens(["comma", "number"], [","]).values()
     labels = [generation_label(F.lit(mask)) for mask in (0, 5)]
-    found = spark.range(1).select(F.expr(literal(awkward)), *tokens, *labels).first()
+    row = spark.createDataFrame([(",", "1,5")], "comma string, number string")
+    found = row.select(F.expr(literal(awkward)), *tokens, *labels).first()
     assert found == (awkward, None, "1,5", "", "2G+4G")
 
 
@@ -120,13 +127,16 @@ def test_distances(spark):
 
 
 def test_names_fold_to_letters_and_digits(spark):
-    cases = {"São João d'Aliança 2": "saojoaodalianca2", "\N{LATIN SMALL LIGATURE FI}m Nº": "fimno", "ß-": "", None: None}
+    cases = {
+        "São João d'Aliança 2": "saojoaodalianca2", "\N{LATIN SMALL LIGATURE FI}m Nº": "fimno", "ß-": "", None: None
+    }
     names = spark.createDataFrame([(name,) for name in cases], "name string")
     assert_same_rows(names.withColumn("folded", folded("name")), cases.items())
 
 
 def test_headers_become_column_names():
-    assert column_names(["Código Município", "Nº Obs.", " Freq. (MHz) ", "A–B"]) == ["codigo_municipio", "no_obs", "freq_mhz", "ab"]
+    headers = ["Código Município", "Nº Obs.", " Freq. (MHz) ", "A–B"]
+    assert column_names(headers) == ["codigo_municipio", "no_obs", "freq_mhz", "ab"]
     assert column_names(["UF", "uf", "uf_2", "%", "#"]) == ["uf", "uf_2", "uf_2_2", "col", "col_2"]
 
 

@@ -21,14 +21,17 @@ def test_updates_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp_p
     for part in (2, 0, 2, 1):
         warehouse = Warehouse(spark, str(tmp_path))
         indicators.merge_updates(warehouse, data.updates.where(f"update_id % 3 = {part}"))
-    assert_matches_sql(warehouse.table(indicators.CURRENT_READINGS).drop("published_at"), "indicator_upsert", awkward_dir)
+    merged = warehouse.table(indicators.CURRENT_READINGS).drop("published_at")
+    assert_matches_sql(merged, "indicator_upsert", awkward_dir)
     assert untouched and files_of(warehouse, indicators.CURRENT_READINGS, "mesdatper = 202406") == untouched
 
 
 def test_refreshing_a_mart_over_text_columns_twice_leaves_other_months_alone(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     warehouse, mart = data.warehouse([specs.MUNICIPALITIES, specs.AREA_CODES]), models.INDICATOR_MART
-    as_collected = data[specs.INDICATORS].selectExpr("1L AS archive_id", *(f"string({name}) AS {name}" for name in specs.INDICATORS.columns))
+    as_collected = data[specs.INDICATORS].selectExpr(
+        "1L AS archive_id", *(f"string({name}) AS {name}" for name in specs.INDICATORS.columns)
+    )
     warehouse.append(specs.INDICATORS.table, as_collected, "initial")
     models.publish(warehouse, models.lineage(mart))
     untouched = files_of(warehouse, mart.table, "mesdatper = 202408")

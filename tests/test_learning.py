@@ -1,4 +1,4 @@
-"""The models, judged on held-out values that must not have influenced them."""
+"""The models, measured on held-out values that must not have influenced them."""
 
 import numpy as np
 import pandas as pd
@@ -48,19 +48,22 @@ def test_generations_are_predicted(spark, data_dir):
 
 def test_test_labels_and_partitioning_change_no_generation(spark, sample_dir):
     rows = Dataset(spark, sample_dir).licences
-    relabelled = rows.withColumn("geracao", F.expr("if(right(numero_estacao, 1) IN ('0', '5'), '2G', geracao)")).repartition(5)
-    assert_same_rows(*(licences.predict_generation(table).drop("geracao", "split").distinct() for table in (rows, relabelled)))
+    relabelled = rows.withColumn("geracao", F.expr("if(right(numero_estacao, 1) IN ('0', '5'), '2G', geracao)"))
+    results = map(licences.predict_generation, (rows, relabelled.repartition(5)))
+    assert_same_rows(*(result.drop("geracao", "split").distinct() for result in results))
 
 
 def test_generations_with_one_label_or_none_to_learn_from(spark, awkward_dir):
     rows = Dataset(spark, awkward_dir).licences
-    assert {row.predicted for row in licences.predict_generation(rows.where("geracao IN ('5G', '6G')")).collect()} == {"5G"}
+    one_label = rows.where("geracao IN ('5G', '6G')")
+    assert {row.predicted for row in licences.predict_generation(one_label).collect()} == {"5G"}
     assert {row.predicted for row in licences.predict_generation(rows.where("geracao = '6G'")).collect()} == {None}
 
 
 def test_planted_faults_top_the_review_queue(spark, sample_dir):
     rows = Dataset(spark, sample_dir).licences
-    usual = rows.where("codigo_ibge = 3550308 AND geracao = '2G' AND latitude BETWEEN -40 AND -1").dropna().first().asDict()
+    ordinary = rows.where("codigo_ibge = 3550308 AND geracao = '2G' AND latitude BETWEEN -40 AND -1")
+    usual = ordinary.dropna().first().asDict()
     # Made-up faults, each in one field of an ordinary record.
     faults = {
         "frequency": {"freq_tx_mhz": 3500.0},
@@ -82,7 +85,8 @@ def test_the_review_queue_is_ranked(spark, data_dir):
 
 def test_quality_is_predicted_from_stations(spark, data_dir):
     rows = queries.predict_quality(spark, data_dir).toPandas()
-    actuals = exact("indicator_readings", data_dir).query("indicador == 'IND4'").groupby(SERIES[:2]).valor.mean().reset_index()
+    measured = exact("indicator_readings", data_dir).query("indicador == 'IND4'")
+    actuals = measured.groupby(SERIES[:2]).valor.mean().reset_index()
     expected = exact("network_sizes", data_dir).drop(columns="stations_5g").merge(actuals, how="left")
     assert_same_rows(plain(rows.iloc[:, :4]), plain(expected))
     assert np.isfinite(rows.predicted).all()
@@ -130,13 +134,15 @@ def test_imputation_beats_the_indicator_mean(spark, data_dir):
     hidden = {slot for slot in known if (slot[0] + slot[1] + int(slot[3][-1])) % 10 == 0}
     result = queries.impute_indicators(spark, data_dir)
     assert_same_rows(
-        result.drop("estimate"), [(*slot, "hidden", known[slot]) for slot in hidden] + [(*slot, "missing", None) for slot in slots - set(known)]
+        result.drop("estimate"),
+        [(*slot, "hidden", known[slot]) for slot in hidden] + [(*slot, "missing", None) for slot in slots - set(known)],
     )
 
     rows = result.toPandas()
     assert np.isfinite(rows.estimate).all()
     if len(hidden) >= 1000:
-        assert rmse(rows.estimate - rows.actual) < 0.5 * rmse(rows.groupby("indicador").actual.transform("mean") - rows.actual)
+        baseline = rows.groupby("indicador").actual.transform("mean")
+        assert rmse(rows.estimate - rows.actual) < 0.5 * rmse(baseline - rows.actual)
 
 
 def test_hidden_values_change_no_estimate(spark, sample_dir):
@@ -151,7 +157,8 @@ def test_segments_are_tight_and_their_distances_true(spark, data_dir):
     if readings.empty:
         assert rows.empty
         return
-    assert_same_rows(plain(rows.iloc[:, :10]), plain(readings.groupby(SERIES).valor.mean().unstack().dropna().reset_index()))
+    complete = readings.groupby(SERIES).valor.mean().unstack().dropna().reset_index()
+    assert_same_rows(plain(rows.iloc[:, :10]), plain(complete))
 
     means = rows.iloc[:, 2:10]
     profiles = (means - means.mean()) / means.std(ddof=0)

@@ -19,7 +19,12 @@ SP, RJ = "São Paulo", "Rio de Janeiro"
 TABLES = {
     "ibge_municipios": records(
         "codigo_municipio_completo nome_municipio cod_uf uf",
-        [(3550308, " São Paulo ", 35, SP), (3518800, "Guarulhos", 35, SP), (3509502, "Campinas", 35, SP), (3304557, RJ, 33, RJ)],
+        [
+            (3550308, " São Paulo ", 35, SP),
+            (3518800, "Guarulhos", 35, SP),
+            (3509502, "Campinas", 35, SP),
+            (3304557, RJ, 33, RJ),
+        ],
     ),
     "areas_locais": records(
         "co_municipio_ibge cn dt_inicio_vigencia_cn vigente",
@@ -136,7 +141,9 @@ def test_exactly_two_of_the_23_checks_fail(spark, golden_dir):
     )
 
 
-@pytest.mark.parametrize("model, source, passed", [([7], [7, 8], False), ([], [8], False), ([], [], True), ([8], [7, 8], True)])
+@pytest.mark.parametrize(
+    "model, source, passed", [([7], [7, 8], False), ([], [8], False), ([], [], True), ([8], [7, 8], True)]
+)
 def test_latest_periods_compare_with_an_empty_side_as_minus_one(spark, model, source, passed):
     sides = (spark.createDataFrame([(period,) for period in side], "p int") for side in (model, source))
     assert compare_latest(*sides, "p").collect() == [(max(model, default=None), max(source, default=None), passed)]
@@ -146,7 +153,8 @@ def test_marts_are_sorted_with_nulls_last(spark, awkward_dir):
     warehouse = Dataset(spark, awkward_dir).warehouse()
     models.publish(warehouse)
     for mart in models.MARTS:
-        keys = [[(row[name] is None, row[name]) for name in mart.order_by] for row in models.read(warehouse, mart).collect()]
+        rows = models.read(warehouse, mart).collect()
+        keys = [[(row[name] is None, row[name]) for name in mart.order_by] for row in rows]
         assert keys == sorted(keys)
 
 
@@ -155,7 +163,9 @@ def test_views_follow_the_raw_tables_and_a_stale_mart_is_noticed(spark, golden_d
     warehouse = data.warehouse()
     models.publish(warehouse)
 
-    warehouse.replace_table("raw.estacoes_smp", data[specs.STATIONS].where("geracao = '2G'").selectExpr("*", "1 AS novo"))
+    warehouse.replace_table(
+        "raw.estacoes_smp", data[specs.STATIONS].where("geracao = '2G'").selectExpr("*", "1 AS novo")
+    )
     assert rows_of(spark.sql("SELECT * FROM analytics.vw_erbs_br")) == [("ALFA", 1, None, None, None)]
     assert rows_of(spark.sql("SELECT * FROM vw_erbs_br")) == [("ALFA", 1, None, None, None)]
     assert spark.table("analytics.stg_estacoes_smp").columns[-1] == "novo"
@@ -178,7 +188,9 @@ def test_staging_takes_codes_as_text_and_fails_on_junk(spark, awkward_dir, model
 
 
 def test_rules_can_be_changed(spark, golden_dir):
-    rules = replace(DEFAULT_RULES, first_period=202406, min_measurements=108, capitals=(3509502,), sampled_indicators=("IND6",))
+    rules = replace(
+        DEFAULT_RULES, first_period=202406, min_measurements=108, capitals=(3509502,), sampled_indicators=("IND6",)
+    )
     models.publish(Dataset(spark, golden_dir).warehouse(), rules=rules)
     assert spark.sql("SELECT min(mesdatper), sum(validade_estatistica) FROM vw_indicadores").first() == (202406, 1)
     assert spark.sql("SELECT collect_set(cidade) FROM vw_erbs_cid WHERE capital = 'SIM'").first() == (["Campinas"],)

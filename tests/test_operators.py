@@ -21,9 +21,16 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 def test_exact_quantiles(spark):
     dice = random.Random(1)
-    groups = {"hot": [dice.gauss(0, 1) for _ in range(3000)], None: [1.0, 2.0], "single": [4.0], "tied": [5.0] * 900 + [1.0, 9.0]}
+    groups = {
+        "hot": [dice.gauss(0, 1) for _ in range(3000)],
+        None: [1.0, 2.0],
+        "single": [4.0],
+        "tied": [5.0] * 900 + [1.0, 9.0],
+    }
     groups |= {f"small {size}": [float(dice.randrange(5)) for _ in range(size)] for size in range(1, 30)}
-    rows = small_table(spark, [(key, value) for key, values in groups.items() for value in [None, *values]], "key string, value double")
+    rows = small_table(
+        spark, [(key, value) for key, values in groups.items() for value in [None, *values]], "key string, value double"
+    )
     assert_same_rows(
         exact_quantiles(rows, ["key"], "value", least=0, low=0.1, median=0.5, greatest=1),
         [(key, len(values), *map(float, np.quantile(values, [0, 0.1, 0.5, 1]))) for key, values in groups.items()],
@@ -37,13 +44,19 @@ def test_numbering_and_looking_back_cross_the_pieces(spark):
     previous = with_previous(table, ["key"], ["at"]).select("key", "at", "previous.at")
     assert_same_rows(previous.toDF("key", "at", "before"), [(key, at, at - 1 if at else None) for key, at in rows])
     in_order = sorted(rows, key=lambda row: (row[0] or "", row[1]))
-    assert_same_rows(numbered(table, ["key", "at"], "place"), [(*row, place) for place, row in enumerate(in_order, start=1)])
+    assert_same_rows(
+        numbered(table, ["key", "at"], "place"), [(*row, place) for place, row in enumerate(in_order, start=1)]
+    )
 
 
 def test_as_of_takes_a_change_from_its_own_day_on(spark):
     facts = small_table(spark, [(1, 4), (1, 5), (1, 9), (2, 9)], "key int, day int")
-    changes = small_table(spark, [(1, 5, "a"), (1, 7, "b"), (1, 10, "c"), (3, 1, "d")], "key int, day int, value string")
-    assert_same_rows(as_of(facts, changes, ["key"], "day", "value"), [(1, 4, None), (1, 5, "a"), (1, 9, "b"), (2, 9, None)])
+    changes = small_table(
+        spark, [(1, 5, "a"), (1, 7, "b"), (1, 10, "c"), (3, 1, "d")], "key int, day int, value string"
+    )
+    assert_same_rows(
+        as_of(facts, changes, ["key"], "day", "value"), [(1, 4, None), (1, 5, "a"), (1, 9, "b"), (2, 9, None)]
+    )
 
 
 def test_connected_components(spark):
@@ -58,7 +71,9 @@ def test_connected_components(spark):
 
 def test_every_text_within_one_edit_is_found(spark):
     words = ["".join(letters) for size in range(5) for letters in itertools.product("abç", repeat=size)]
-    table = small_table(spark, [("x", word) for word in words * 2] + [("y", "a"), (None, "a"), ("x", None)], "state string, name string")
+    table = small_table(
+        spark, [("x", word) for word in words * 2] + [("y", "a"), (None, "a"), ("x", None)], "state string, name string"
+    )
     close = [("x", a, b, edit_distance(a, b)) for a in words[1:] for b in words[1:] if edit_distance(a, b) <= 1]
     assert_same_rows(within_one_edit(table, table, "name", ["state"]), [*close, ("y", "a", "a", 0)])
 
@@ -73,5 +88,7 @@ def test_adjusted_means_are_the_ridge_minimum(spark, direct_up_to):
     problems["lonely"]["a", 1] = 5.0
 
     rows = [(problem, *key, value) for problem, values in problems.items() for key, value in values.items()]
-    found = adjusted_means(small_table(spark, rows, "problem string, subject string, context int, value double"), direct_up_to)
+    found = adjusted_means(
+        small_table(spark, rows, "problem string, subject string, context int, value double"), direct_up_to
+    )
     assert_same_rows(found, [(problem, *row) for problem, values in problems.items() for row in ridge_means(values)])

@@ -46,7 +46,9 @@ METRES = distances([station[2:] for station in STATIONS])
 @pytest.fixture
 def licences(spark):
     unplaced = [("A", "zero", 0.0, 0.0), ("A", "far", 91.0, 1.0), ("A", "none", None, 1.0), (None, "1", 1.0, 1.0)]
-    return small_table(spark, STATIONS * 2 + unplaced, "prestadora string, numero_estacao string, latitude double, longitude double")
+    return small_table(
+        spark, STATIONS * 2 + unplaced, "prestadora string, numero_estacao string, latitude double, longitude double"
+    )
 
 
 @pytest.mark.parametrize("leaf_size", [16, 5000])
@@ -54,7 +56,9 @@ def test_nearest_rivals(licences, leaf_size):
     expected = []
     for name, metres in zip(NAMES, METRES):
         rivals = [
-            (round(metres[at] * 1000), *NAMES[at], float(metres[at])) for at in np.flatnonzero(metres <= 1000) if NAMES[at][0] != name[0]
+            (round(metres[at] * 1000), *NAMES[at], float(metres[at]))
+            for at in np.flatnonzero(metres <= 1000)
+            if NAMES[at][0] != name[0]
         ]
         expected.append((*name, len(rivals), *min(rivals, default=[None] * 4)[1:]))
     assert_same_rows(nearest_rivals(licences, leaf_size=leaf_size), expected)
@@ -66,6 +70,8 @@ def test_shared_sites(licences, leaf_size):
     for name, site in lowest_connected((NAMES[a], NAMES[b]) for a, b in np.argwhere(METRES <= 50)).items():
         sites[site].append(name)
     expected = [
-        (*name, *site, len(names), len({carrier for carrier, _ in names})) for site, names in sites.items() for name in names
+        (*name, *site, len(names), len({carrier for carrier, _ in names}))
+        for site, names in sites.items()
+        for name in names
     ]
     assert_same_rows(shared_sites(licences, leaf_size=leaf_size), expected)

@@ -1,5 +1,6 @@
 """Storing tables, and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,7 +35,8 @@ def test_partitions_are_replaced_emptied_and_kept(spark, tmp_path, rows):
 def test_a_failed_write_leaves_the_table_whole(spark, tmp_path, rows):
     Warehouse(spark, str(tmp_path)).replace_table(TABLE, rows((1, "a")))
     with pytest.raises(Exception, match="stopped"):
-        Warehouse(spark, str(tmp_path)).replace_table(TABLE, rows((2, "b")).selectExpr("string(raise_error('stopped')) AS value"))
+        failing = rows((2, "b")).selectExpr("string(raise_error('stopped')) AS value")
+        Warehouse(spark, str(tmp_path)).replace_table(TABLE, failing)
     assert_same_rows(Warehouse(spark, str(tmp_path)).table(TABLE), [(1, "a")])
 
 
@@ -47,6 +49,22 @@ def test_appending_a_load_again_adds_nothing(spark, rows):
         warehouse.append(TABLE, rows((3, "a")).selectExpr("period", "1 AS value"), "third")
 
 
+def test_the_tables_are_whole_without_their_unused_folders(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace_table(TABLE, rows((1, "a"), (2, "b")), "period")
+    for value in "BC":
+        warehouse.replace_partitions(TABLE, rows((2, value)), "period")
+        warehouse.replace_table("raw.example", rows((3, value)))
+
+    unused = warehouse.unused_folders()
+    assert len(unused) == 3
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(warehouse.table(TABLE), [(1, "a"), (2, "C")])
+    assert_same_rows(warehouse.table("raw.example"), [(3, "C")])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_a_second_writer_is_refused(spark, tmp_path, rows):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.replace_table(TABLE, rows((1, "a")))
