@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from mastline.functions import sql
 from mastline.operators.relational import stacked
-from mastline.plans.entities import READING, parsed_indicators
+from mastline.plans.entities import READING, REPORT, parsed_indicators
+from mastline.rules import INDICATORS
 from mastline.sources import specs
+from mastline.sources.storage import stored
 
 # The columns that are parsed leniently, so that a bad value becomes null without a trace.
 LENIENT_COLUMNS = {
@@ -60,9 +62,16 @@ def station_conflicts(licences: DataFrame) -> DataFrame:
 
 
 def indicator_conflicts(raw: DataFrame) -> DataFrame:
-    """The readings that were reported with different results, of which staging keeps the greatest."""
+    """The readings that were reported with different results, of which staging keeps the greatest.
+
+    A first, cheap pass finds the reports that disagree with themselves. Only their rows are counted exactly.
+    """
+    rows = parsed_indicators(raw)
+    values = (F.when(F.col("indicador") == indicator, F.col("valor")) for indicator in INDICATORS)
+    disagrees = F.greatest(*(F.min(value) < F.max(value) for value in values))
+    suspects = stored(rows.groupBy(REPORT).agg(disagrees.alias("disagrees")).where("disagrees"), "conflicts")
     return (
-        parsed_indicators(raw)
+        rows.join(suspects, REPORT, "left_semi")
         .groupBy(READING)
         .agg(
             F.count("valor").alias("row_count"),

@@ -12,7 +12,7 @@ from mastline.catalogue import ready_made_queries
 from mastline.history.indicators import refresh_mart
 from mastline.plans import models
 from mastline.plans.build import build, check_published
-from mastline.plans.collect import collect, report_frame
+from mastline.plans.collect import collect, report_frame, unused_folders
 from mastline.plans.conversion import BY_ARCHIVE, BY_FILE_NAME
 from mastline.session import session_builder
 from mastline.sources.archives import read_landing
@@ -87,8 +87,8 @@ def _docs(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> Outcome:
-    """List the folders of replaced tables, which may be deleted while nothing is running."""
-    folders = Warehouse(spark, options.warehouse).unused_folders()
+    """List the folders of replaced tables and conversions, which may be deleted while nothing is running."""
+    folders = unused_folders(Warehouse(spark, options.warehouse))
     return Outcome(small_table(spark, [(folder,) for folder in folders], "folder string"))
 
 

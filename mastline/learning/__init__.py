@@ -1 +1 @@
-"""Models that fill in what the sources leave out. Features are Spark aggregates, and MLlib does the fitting."""
+"""Models that fill in what the sources leave out. They are fitted by Spark aggregates and by MLlib."""

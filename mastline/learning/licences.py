@@ -62,8 +62,8 @@ def suspect_records(licences: DataFrame, per_reason: int = 200) -> DataFrame:
             "square": _square(*(F.floor(clipped(F.col(name), -200, 200)) for name in ("latitude", "longitude"))),
         }
     )
-    scored = lookup(records, _radio_surprise(records), "bins")
-    scored = lookup(scored, _location_surprise(records), ["codigo_ibge", "square"], "left").fillna({"location": 0})
+    radio, location = stored(_radio_surprise(records), "radio"), stored(_location_surprise(records), "location")
+    scored = records.join(radio, "bins").join(location, ["codigo_ibge", "square"], "left").fillna({"location": 0})
 
     aspects = [*_ASPECTS, "location"]
     worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("aspect")) for name in aspects))

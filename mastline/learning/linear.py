@@ -1,22 +1,33 @@
-"""Ridge regression that predicts with a plain column expression."""
+"""Ridge regression that is fitted from one aggregate and predicts with a plain column expression."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
-    """Fit complete examples in one distributed pass, and return the prediction. Without examples it is 0."""
-    training = examples.select(label, *features)
-    if training.isEmpty():
+    """Fit complete examples and return the prediction, which is 0 if there are none.
+
+    Spark computes the means and covariances in a single pass, which leaves one equation per feature. The penalty
+    is relative to a feature's variance, and a constant feature gets no weight.
+    """
+    names = [*features, label]
+    pairs = itertools.combinations_with_replacement(names, 2)
+    moments = examples.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*itertools.starmap(F.covar_pop, pairs)))
+    count, means, upper_triangle = moments.first()
+    if not count:
         return F.lit(0.0)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = LinearRegression(labelCol=label, regParam=penalty, solver="normal").fit(vectors)
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((weight * F.col(feature) for feature, weight in weights), F.lit(model.intercept))
+
+    covariances = np.zeros((len(names), len(names)))
+    rows, columns = np.triu_indices(len(names))
+    covariances[rows, columns] = covariances[columns, rows] = upper_triangle
+    among_features, with_label = covariances[:-1, :-1], covariances[:-1, -1]
+    weights, *_ = np.linalg.lstsq(among_features + penalty * np.diag(among_features.diagonal()), with_label, rcond=None)
+    intercept = float(means[-1] - weights @ means[:-1])
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True)), F.lit(intercept))
 
 
 def clipped(value: Column, low: float, high: float) -> Column:

@@ -80,7 +80,7 @@ def _within_carriers(networks: DataFrame, columns: list[str]) -> DataFrame:
     """The columns less their carrier's mean."""
     means = networks.groupBy("prestadora").agg(*(F.avg(name).alias(f"mean_{name}") for name in columns))
     centred = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in columns]
-    return materialize(lookup(networks, means, "prestadora").select(centred))
+    return lookup(networks, means, "prestadora").select(centred)
 
 
 def _standardised(networks: DataFrame) -> tuple[DataFrame, list[str]]:

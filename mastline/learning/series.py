@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from mastline.functions.periods import month_number
 from mastline.learning.linear import clipped, fit_linear
-from mastline.plans.entities import NETWORK, READING, REPORT, SERIES, indicator_in, series
+from mastline.operators.relational import stacked
+from mastline.plans.entities import NETWORK, READING, REPORT, SERIES, indicator_in
 from mastline.plans.staging import INDICATOR_COLUMNS
+from mastline.rules import INDICATORS
 from mastline.sources.storage import stored
 
 _FORECAST_FEATURES = ["lag_1", "lag_2", "lag_3", "recent"]
@@ -63,15 +65,21 @@ def impute(reports: DataFrame) -> DataFrame:
 
 def _split_off_latest_month(reports: DataFrame) -> DataFrame:
     """Each series with the latest `mesdatper` of all, its `actual` value then, and its earlier ones as `past`."""
-    history = F.sort_array(F.collect_list(F.struct("mesdatper", "valor")))
-    histories = series(reports).groupBy(SERIES).agg(history.valor.alias("values"), F.max("mesdatper").alias("last"))
-    histories = stored(histories, "histories")
-    is_current = F.col("last") == F.col("mesdatper")
-    return histories.withColumn("mesdatper", histories.agg(F.max("last")).scalar()).select(
-        *SERIES,
-        "mesdatper",
-        F.when(is_current, F.element_at("values", -1)).alias("actual"),
-        F.slice("values", 1, F.size("values") - is_current.cast("int")).alias("past"),
+    history = F.sort_array(F.collect_list(F.struct("mesdatper", *INDICATOR_COLUMNS)))
+    networks = stored(reports.groupBy(NETWORK).agg(history.alias("history")), "histories")
+    last_report = F.element_at("history", -1)
+    is_current = last_report.mesdatper == F.col("mesdatper")
+    current, earlier = F.col("current"), F.col("earlier")
+    each_indicator = {
+        indicator: F.struct(current[name].alias("actual"), F.array_compact(earlier[name]).alias("past"))
+        for indicator, name in zip(INDICATORS, INDICATOR_COLUMNS, strict=True)
+    }
+    return (
+        networks.withColumn("mesdatper", networks.agg(F.max(last_report.mesdatper)).scalar())
+        .withColumn("current", F.when(is_current, last_report))
+        .withColumn("earlier", F.slice("history", 1, F.size("history") - is_current.cast("int")))
+        .select(*REPORT, stacked(each_indicator, "indicador", "values"))
+        .select(*READING, "values.*")
     )
 
 

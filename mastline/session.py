@@ -24,6 +24,11 @@ def session_builder(app_name: str = "mastline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_with_tasks(*modules: ModuleType) -> None:
     """Send these small modules along with the tasks that call them, so executors need no copy of the package."""
     for module in modules:

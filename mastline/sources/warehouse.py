@@ -120,6 +120,10 @@ class Warehouse:
         self._attached[name] = (version + 1, layout)
         log.info("published version %d of %s", version + 1, name)
 
+    def used_folders(self) -> set[str]:
+        """The folders from which the tables are read now."""
+        return {folder for name in self.attach_all() for folder in self._layout(name).folders}
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and unfinished writes, which can go once no job or query is running."""
         unused = []

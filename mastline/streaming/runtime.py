@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastline.operators.relational import join_null_safe
+from mastline.session import is_local
 from mastline.sources import storage
 from mastline.sources.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def read_stream(spark: SparkSession, location: str, schema: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
@@ -47,7 +43,7 @@ def start(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    with _defaults(spark, _state_settings(spark)):
         return writer.option("checkpointLocation", f"{warehouse.location}/progress/{name}").start()
 
 
@@ -99,6 +95,18 @@ def join_static(
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_local(spark):
+        # Every partition opens its own state store, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

@@ -1,5 +1,6 @@
 """Collecting and building: reuse, refresh, restarts, gating and the command line."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from mastline import cli
 from mastline.plans import queries
 from mastline.plans.build import build
-from mastline.plans.collect import collect, converted_files
+from mastline.plans.collect import collect, converted_files, unused_folders
 from mastline.plans.conversion import BY_FILE_NAME, ConvertedFiles
 from mastline.plans.models import MODELS
 from mastline.sources import specs
@@ -120,6 +121,21 @@ def test_a_stopped_load_publishes_nothing_and_resumes_where_it_was(spark, landed
     assert spark.table("raw.estacoes_smp").where(f"load_id = '{finished}'").count() == 2
 
 
+def test_superseded_and_unfinished_loads_can_be_deleted(spark, landed, reopened, tmp_path):
+    offered = landed(stations(1, "a"))
+    collect(reopened(), offered)
+    converted_files(reopened()).convert(offered, refresh=True)
+    assert unused_folders(reopened()) == []
+
+    converted_files(reopened()).write_load(offered)
+    collect(reopened(), offered)
+    for folder in unused_folders(reopened()):
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(converted_parquet(tmp_path)) == 1
+    collect(reopened(), offered)
+    assert numbers(spark) == ["a"]
+
+
 def test_further_columns_are_stored_whichever_load_brings_them(spark, landed, reopened):
     collect(reopened(), landed(stations(1, "a")))
     wider = archive(2, specs.STATIONS, "Número Estação;Nº Obs.;Load ID;2G\nb;x;y;#N/A")
