@@ -1,3 +1,4 @@
+-- Every pair of stations at most 1,000 m apart, each station also with itself.
 WITH placed AS (SELECT *, floor(latitude * 100)::INT AS belt FROM station_directory WHERE latitude IS NOT NULL),
 probes AS (SELECT *, belt + unnest([-1, 0, 1]) AS probed FROM placed)
 SELECT a.prestadora, a.numero_estacao, b.prestadora AS other_prestadora, b.numero_estacao AS other_numero,

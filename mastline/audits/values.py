@@ -72,6 +72,8 @@ def indicator_conflicts(raw: DataFrame) -> DataFrame:
     suspects = stored(rows.groupBy(REPORT).agg(disagrees.alias("disagrees")).where("disagrees"), "conflicts")
     return (
         rows.join(suspects, REPORT, "left_semi")
+        # Otherwise the aggregate would keep the join's partitioning, and Spark could not split a hot report.
+        .hint("rebalance")
         .groupBy(READING)
         .agg(
             F.count("valor").alias("row_count"),

@@ -93,7 +93,7 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Outcome:
-    """Run a ready-made query over a folder of Parquet tables."""
+    """Run a ready-made query over a folder of Parquet tables or a collected warehouse."""
     query = ready_made_queries()[options.name]
     if options.warehouse is None:
         return Outcome(query(spark, options.data))
@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     add("unused", _unused, stored)
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those that `list` shows")
-    query.add_argument("--data", required=True, help="the folder of <table>.parquet")
+    query.add_argument("--data", required=True, help="a folder of <table>.parquet, or a collected warehouse")
     query.add_argument("--warehouse", help="where a load or a stream keeps its tables and goes on the next time")
     commands.add_parser("list", help="Show the ready-made queries.").set_defaults(command=None)
     return parser

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, `<name>.parquet`, as the input of the ready-made queries."""
+"""The input of the ready-made queries: a folder of `<table>.parquet`, or a warehouse that was collected before."""
 
 from collections.abc import Iterable
 from functools import cached_property
@@ -23,14 +23,20 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._collected = Warehouse(spark, self.folder)
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
+        """Where a folder of Parquet tables keeps this one."""
         return f"{self.folder}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """An input table as it is stored."""
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            if self._collected.has_table(f"raw.{name}"):
+                self._frames[name] = self._collected.table(f"raw.{name}")
+            else:
+                self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     def __getitem__(self, wanted: Source | Model) -> DataFrame:
@@ -50,29 +56,38 @@ class Dataset:
         """A new warehouse in the shared folder whose raw tables are this folder's, read in place."""
         warehouse = Warehouse(self.spark)
         for source in sources:
-            warehouse.register(source.table, self.path(source.name))
+            if layout := self._collected.layout(source.table):
+                warehouse.publish(source.table, layout)
+            else:
+                warehouse.register(source.table, self.path(source.name))
         return warehouse
 
     @property
     def archives(self) -> DataFrame:
+        """The landed ZIP files, one per row."""
         return self.table(ARCHIVES)
 
     @property
     def updates(self) -> DataFrame:
+        """The indicator rows that were published after the raw table was loaded."""
         return self.table(INDICATOR_UPDATES)
 
-    @property
+    @cached_property
     def licences(self) -> DataFrame:
-        return self[models.STATIONS]
+        """The staged station rows."""
+        return entities.licences(self[models.STATIONS])
 
     @cached_property
     def editions(self) -> DataFrame:
+        """The staged rows of all editions of the station register."""
         return models.STATIONS.apply(self.table(STATION_EDITIONS))
 
     @cached_property
     def cities(self) -> DataFrame:
+        """One row per municipality code."""
         return entities.cities(self[models.MUNICIPALITIES])
 
     @cached_property
     def reports(self) -> DataFrame:
+        """One row per month, municipality and carrier, with its eight indicators."""
         return entities.reports(self[specs.INDICATORS])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
-    """Fit complete examples and return the prediction, which is 0 if there are none.
+    """Fit complete examples and return the prediction, which is 0 if there are none or their moments overflow.
 
     Spark computes the means and covariances in a single pass, which leaves one equation per feature. The penalty
     is relative to a feature's variance, and a constant feature gets no weight.
@@ -18,7 +18,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty
     pairs = itertools.combinations_with_replacement(names, 2)
     moments = examples.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*itertools.starmap(F.covar_pop, pairs)))
     count, means, upper_triangle = moments.first()
-    if not count:
+    if not count or not np.isfinite(upper_triangle).all():
         return F.lit(0.0)
 
     covariances = np.zeros((len(names), len(names)))

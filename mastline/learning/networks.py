@@ -16,6 +16,7 @@ from mastline.session import side_by_side
 from mastline.sources.storage import materialize
 
 _PROFILES_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 # An indicator that varies less than this tells no networks apart.
 _MIN_DEVIATION = 1e-9
@@ -96,5 +97,5 @@ def _standardised(networks: DataFrame) -> tuple[DataFrame, list[str]]:
         for name, (mean, deviation) in zip(INDICATOR_COLUMNS, measured, strict=True)
         if count and deviation >= _MIN_DEVIATION
     }
-    partitions = max(math.ceil(count / _PROFILES_PER_TASK), 1)
+    partitions = max(math.ceil(count / _PROFILES_PER_TASK), _MIN_TASKS)
     return networks.repartition(partitions, *NETWORK).sortWithinPartitions(NETWORK).withColumns(scores), list(scores)

@@ -32,7 +32,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Nothing is broadcast by hint. Rebalancing makes the dimension a stage of its own, so adaptive execution
     measures it and broadcasts it only if it is small. Otherwise both sides reach the join as plain shuffles,
     the one shape in which Spark splits a hot key over several tasks. A dimension that was just grouped by
-    the join key would keep that partitioning and prevent the split.
+    the join key would keep that partitioning and prevent the split. So would grouping the result by the join key:
+    reduce the facts before the lookup instead.
     """
     return facts.join(dimension.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 

@@ -28,6 +28,14 @@ REPORT = ["mesdatper", *NETWORK]
 READING = [*REPORT, "indicador"]
 SERIES = [*NETWORK, "indicador"]
 
+_MEASUREMENTS = ("freq_tx_mhz", "largura_mhz", "potencia_w", "latitude", "longitude")
+
+
+def licences(staged: DataFrame) -> DataFrame:
+    """The staged station rows with their measurements as numbers, also where the raw table keeps them as text."""
+    as_text = [name for name, kind in staged.dtypes if name in _MEASUREMENTS and kind == "string"]
+    return staged.withColumns({name: F.expr(sql.parse_result(name)) for name in as_text})
+
 
 def cities(municipalities: DataFrame) -> DataFrame:
     """One row per code of the staged register: `cod_ibge`, with its lowest name `cidade` and lowest `cod_uf`."""

@@ -1,3 +1,4 @@
+-- The raw indicator rows that count towards a reading.
 SELECT ano * 100 + mes AS mesdatper, codigo_ibge, upper(trim(prestadora)) AS prestadora,
        upper(trim(indicador)) AS indicador, TRY_CAST(translate(resultado, ',', '.') AS DOUBLE) AS valor,
        TRY_CAST(numero_de_medidas AS INT) AS medidas

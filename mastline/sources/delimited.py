@@ -35,6 +35,10 @@ _WHOLE_RECORDS = re.compile(
     re.VERBOSE,
 )
 
+# A lone quote in the middle of a field either closes it or is plain text. No quoted field is open after it.
+_SURELY_UNQUOTED = re.compile(rb'"(?<=[^;\r\n"]")(?=[^"])')
+_TAIL_BYTES = 2**14
+
 
 class MalformedFile(Exception):
     """The data member is not the kind of file that its source publishes."""
@@ -101,9 +105,17 @@ def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while chunk := stream.read(max(block_bytes, len(pending))):
         pending += chunk
-        if end := _WHOLE_RECORDS.match(pending).end():
+        if end := _end_of_last_record(pending):
             yield pending[:end]
             pending = pending[end:]
         elif len(pending) > MAX_RECORD_BYTES:
             raise MalformedFile("a record never ends")
     yield pending
+
+
+def _end_of_last_record(text: bytes) -> int:
+    """Where the last complete record ends, or 0. In text full of quotes, reading the tail is enough to tell."""
+    known = _SURELY_UNQUOTED.search(text, max(len(text) - _TAIL_BYTES, len(text) // 2))
+    if known and (end := _WHOLE_RECORDS.match(text, known.end()).end()) > known.end():
+        return end
+    return _WHOLE_RECORDS.match(text).end()

@@ -56,7 +56,7 @@ class Warehouse:
 
     def has_table(self, name: str) -> bool:
         """Whether the table was ever stored here. If so, it is in the catalog afterwards."""
-        return self._layout(name) is not None
+        return self.layout(name) is not None
 
     def attach_all(self, schemas: Iterable[str] = ("raw", "analytics")) -> list[str]:
         """Put every stored table into the catalog, and return their names."""
@@ -69,7 +69,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The stored rows, with the columns in the order in which they were written."""
-        layout = self._layout(name)
+        layout = self.layout(name)
         if layout is None:
             raise LookupError(f"{name} has not been stored in {self.location}")
         return self.spark.table(name).selectExpr(*(f"`{column}`" for column in layout.columns))
@@ -122,20 +122,21 @@ class Warehouse:
 
     def used_folders(self) -> set[str]:
         """The folders from which the tables are read now."""
-        return {folder for name in self.attach_all() for folder in self._layout(name).folders}
+        return {folder for name in self.attach_all() for folder in self.layout(name).folders}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and unfinished writes, which can go once no job or query is running."""
         unused = []
         for name in self.attach_all():
-            home, in_use = self._folder(name), set(self._layout(name).folders)
+            home, in_use = self._folder(name), set(self.layout(name).folders)
             parents = {home} | {folder.rpartition("/")[0] for folder in in_use if folder.startswith(f"{home}/")}
             for parent in parents:
                 entries = (entry for entry in storage.list_names(self.spark, parent) if not entry.startswith("_"))
                 unused += {f"{parent}/{entry}" for entry in entries} - in_use - parents
         return sorted(unused)
 
-    def _layout(self, name: str) -> Layout | None:
+    def layout(self, name: str) -> Layout | None:
+        """Where the table's rows are, if it was ever stored here. If so, it is in the catalog afterwards."""
         if name not in self._attached:
             notes = self._notes(name)
             if not notes:
@@ -156,7 +157,7 @@ class Warehouse:
         return Layout(columns, partition_by=partition_by, partitions=partitions)
 
     def _switch_partitions(self, name: str, written: Layout, emptied: set[str]) -> None:
-        before = self._layout(name) or replace(written, partitions={})
+        before = self.layout(name) or replace(written, partitions={})
         if before.partition_by != written.partition_by:
             raise ValueError(f"{name} is partitioned by {before.partition_by}, not by {written.partition_by}")
         if clashes := [c for c, kind in written.columns.items() if before.columns.get(c, kind) != kind]:

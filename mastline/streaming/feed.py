@@ -114,22 +114,31 @@ def raise_alerts(
     """
     history = stored(reports.drop("medidas").withColumnRenamed("mesdatper", "past_period"), "history")
     valid = usable_indicators(updates, ["update_id"], rules).where(F.col("medidas") >= rules.min_measurements)
-    months_back = month_number(F.col("mesdatper")) - month_number(F.col("past_period"))
-    past_value = reported_value("indicador")
+    is_worst = (F.col("history_months") >= min_history) & (F.col("valor") < F.col("previous_low"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         alerts = (
-            lookup(batch, history, NETWORK)
-            .where(months_back.between(1, 12))
-            .groupBy("update_id", *READING, "valor")
-            .agg(F.min(past_value).alias("previous_low"), F.count(past_value).cast("int").alias("history_months"))
-            .where((F.col("history_months") >= min_history) & (F.col("valor") < F.col("previous_low")))
+            lookup(batch, _year_before(batch.select(READING).distinct(), history), READING)
+            .where(is_worst)
+            .select("update_id", *READING, "valor", "previous_low", "history_months")
         )
         warehouse.append(QUALITY_ALERTS, alerts.hint("rebalance"), load_id=f"batch-{batch_id}")
 
     return start(drop_repeats(valid, ["update_id"]), warehouse, QUALITY_ALERTS, store, every)
 
 
+def _year_before(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """For each distinct reading, the lowest value and the number of values of its series in the year before."""
+    months_back = month_number(F.col("mesdatper")) - month_number(F.col("past_period"))
+    value = reported_value("indicador")
+    return (
+        readings.join(history, NETWORK)
+        .where(months_back.between(1, 12))
+        .groupBy(READING)
+        .agg(F.min(value).alias("previous_low"), F.count(value).cast("int").alias("history_months"))
+    )
+
+
 def _bursts(slots: DataFrame, pause: timedelta) -> DataFrame:
     """Join each carrier's slots up wherever no more than the pause lies between them."""
     in_time = Window.partitionBy("prestadora").orderBy("slot")

@@ -22,6 +22,7 @@ _TYPES = {
     pa.date32(): "edition_date",
     pa.binary(): "content",
 }
+_KINDS = {column: kind for kind, columns in _TYPES.items() for column in columns.split()}
 COLUMNS = {source.name: source.columns for source in specs.SOURCES} | {
     "source_archives": ("archive_id", "source_name", "file_name", "landed_at", "content"),
     "indicator_updates": ("update_id", "published_at", "received_at", *specs.INDICATORS.columns),
@@ -41,16 +42,16 @@ START = datetime(2026, 8, 1)
 
 def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as one of the input tables. A column that a row leaves out is null."""
-    kinds = {column: kind for kind, columns in _TYPES.items() for column in columns.split()}
-    schema = pa.schema((column, kinds.get(column, pa.string())) for column in COLUMNS[name])
+    schema = pa.schema((column, _KINDS.get(column, pa.string())) for column in COLUMNS[name])
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def typed(column: str, text: str | None) -> int | str | None:
-    """A decoded field in its column's type, as far as the models read that column."""
-    if column in _TYPES[pa.float64()].split() or column == "azimute" or text is None:
-        return None
-    return int(text) if column in (_TYPES[pa.int64()] + " " + _TYPES[pa.int32()]).split() else text
+def typed(column: str, text: str | None) -> int | float | str | None:
+    """A decoded field in its column's type."""
+    kind = _KINDS.get(column)
+    if text is None or kind is None:
+        return text
+    return float(text.replace(",", ".")) if kind == pa.float64() else int(text)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from mastline import cli
+from mastline.catalogue import ready_made_queries
 from mastline.plans import queries
 from mastline.plans.build import build
 from mastline.plans.collect import collect, converted_files, unused_folders
@@ -17,7 +18,7 @@ from mastline.sources import specs
 from mastline.sources.archives import read_landing
 from mastline.sources.warehouse import Warehouse
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import archive, csv_text, sheet_row
 from tests.plain_archives import accepted
 
@@ -101,6 +102,13 @@ def test_by_file_name_a_new_version_waits_for_a_refresh(spark, landed, reopened)
     assert [row.archive_id for row in spark.table("raw.rejected_archives").collect()] == [6]
 
 
+def test_by_file_name_a_rejected_version_gives_way_to_the_one_before(spark, landed, reopened):
+    versions = [stations(2 * number, text, file_name="x") for number, text in enumerate(["oldest", "good", "broken"])]
+    versions[-1]["content"] = b"damaged"
+    collect(reopened(), landed(*versions), sources=[specs.STATIONS], key=BY_FILE_NAME)
+    assert numbers(spark) == ["good"]
+
+
 def test_a_stopped_load_publishes_nothing_and_resumes_where_it_was(spark, landed, reopened, monkeypatch):
     offered = landed(*(stations(number, str(number)) for number in range(6)))
     confirm = ConvertedFiles.confirm
@@ -144,7 +152,8 @@ def test_further_columns_are_stored_whichever_load_brings_them(spark, landed, re
     assert_same_rows(table, [("a", None, None, None), ("b", "x", "y", None)])
 
 
-def test_the_build_equals_the_models_over_the_decoded_archives(spark, data_dir, tmp_path):
+def write_decoded(data_dir: str, folder: Path) -> str:
+    """The accepted archives' records as typed Parquet tables, without Spark."""
     tables = {
         source.name: [
             {name: made_up.typed(name, value) for name, value in zip(source.columns, row[1:])}
@@ -153,9 +162,21 @@ def test_the_build_equals_the_models_over_the_decoded_archives(spark, data_dir,
         ]
         for source in specs.SOURCES
     }
-    decoded = made_up.write_tables(tmp_path, tables)
+    return made_up.write_tables(folder, tables)
+
+
+def test_queries_run_over_a_collected_warehouse(spark, sample_dir, tmp_path):
+    location, decoded = str(tmp_path / "warehouse"), write_decoded(sample_dir, tmp_path / "decoded")
+    queries.collect_raw_tables(spark, sample_dir, location)
+    for name in ("city_mart", "station_directory", "city_scorecard", "area_code_as_of", "row_loss_funnel"):
+        assert_matches_sql(ready_made_queries()[name](spark, location), name, decoded)
+
+
+def test_the_build_equals_the_models_over_the_decoded_archives(spark, data_dir, tmp_path):
+    decoded = write_decoded(data_dir, tmp_path)
     checks = run_sql("quality_report", decoded)[1]
-    expected = [(f"raw.{name}", len(rows), 0, None) for name, rows in tables.items()]
+    sizes = {source: sum(len(file.records) for file in accepted(data_dir, [source])) for source in specs.SOURCES}
+    expected = [(source.table, size, 0, None) for source, size in sizes.items()]
     for model, name in STATEMENTS.items():
         columns, rows = run_sql(name, decoded)
         summed = [at for at, (column, _) in enumerate(columns) if column.startswith(("tcn_", "validade_"))]

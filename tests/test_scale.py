@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mastline.analytics import queries as analytics
 from mastline.audits import queries as audits
+from mastline.audits.values import indicator_conflicts
 from mastline.dataset import Dataset
 from mastline.history import queries as history
 from mastline.operators import kernels
@@ -18,6 +19,7 @@ from mastline.operators.grid import find_contacts
 from mastline.operators.relational import lookup
 from mastline.plans import entities, models
 from mastline.sources import batching, unzip
+from tests.made_up import MOBILE
 
 REPORTS = [
     analytics.carrier_market_share,
@@ -44,6 +46,23 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def small_skew_limits(configure, as_on_a_cluster):
+    """Spark's default handling of skewed joins, with its sizes scaled down to small data."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+
+def half_in_one_city(spark, stations: int) -> DataFrame:
+    code, number = "if(id % 2 = 0, 3550308L, id) AS codigo_ibge", "string(id) AS numero_estacao"
+    return spark.range(stations).selectExpr(code, number, "'A' AS prestadora", "'4G' AS geracao")
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task produced."""
     sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
@@ -96,25 +115,33 @@ def test_the_stored_mart_is_pruned_by_period(spark, sample_dir, plan_of):
 
 
 def test_one_huge_network_is_spread_over_all_tasks(spark, as_on_a_cluster):
-    licences = spark.range(50_000).selectExpr(
-        "3550308L AS codigo_ibge", "'A' AS prestadora", "string(id) AS numero_estacao", "'4G' AS geracao"
-    )
-    assert largest_share(entities.city_stations(licences)) < 0.15
+    assert largest_share(entities.city_stations(half_in_one_city(spark, 50_000))) < 0.15
 
 
-def test_a_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, configure, as_on_a_cluster):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_a_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, small_skew_limits):
     facts = spark.range(0, 200_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "id")
     dimension = spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).count()
     assert largest_share(lookup(facts, dimension, "key").where("id >= count")) < 0.2
 
 
+def test_the_state_mart_splits_a_hot_city(spark, sample_dir, plan_of, small_skew_limits):
+    data = Dataset(spark, sample_dir)
+    licences = half_in_one_city(spark, 200_000)
+    mart = models.STATE_MART.apply(licences, data[models.MUNICIPALITIES], data[models.AREA_CODES])
+    assert {row.tcn_4g for row in mart.collect()} == {100_000}
+    assert "skew=true" in plan_of(mart)
+
+
+def test_conflict_detection_splits_a_hot_reading(spark, plan_of, small_skew_limits):
+    raw = spark.range(0, 100_000, numPartitions=16).selectExpr(
+        "2025 AS ano", "1 AS mes", "if(id % 2 = 0, 0, id % 100) AS codigo_ibge", "string(id) AS resultado"
+    )
+    constants = {"prestadora": "A", "indicador": "IND1", "numero_de_medidas": "1", **MOBILE}
+    conflicts = indicator_conflicts(raw.withColumns({name: F.lit(value) for name, value in constants.items()}))
+    assert max(row.distinct_values for row in conflicts.collect()) == 50_000
+    assert "skew=true" in plan_of(conflicts)
+
+
 def test_no_neighbourhood_holds_a_crowded_place(spark):
     spots = spark.range(5000).selectExpr(
         "10 + id % 70 / 1e4 AS latitude", "10 + id DIV 70 / 1e4 AS longitude", "string(id % 3) AS owner", "1 AS weight"
