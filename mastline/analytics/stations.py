@@ -19,10 +19,17 @@ _LAYER = ["prestadora", "geracao"]
 
 def directory(licences: DataFrame) -> DataFrame:
     """One record per station: its city, generations, first licence, number of frequencies and position."""
-    stations = per_station(
-        licences.withColumn("licensed", licence_date()),
-        F.min("codigo_ibge").alias("codigo_ibge"),
-        generation_label(generation_mask()).alias("geracoes"),
+    lowest_code = F.min("codigo_ibge").alias("codigo_ibge")
+    transmitters = per_station(
+        licences,
+        lowest_code,
+        generation_mask().alias("generations"),
+        F.min(licence_date()).alias("licensed"),
+        within=["freq_tx_mhz", "latitude", "longitude"],
+    )
+    stations = transmitters.groupBy(STATION).agg(
+        lowest_code,
+        generation_label(F.bit_or("generations")).alias("geracoes"),
         F.min("licensed").alias("first_licensed"),
         F.count_distinct("freq_tx_mhz").alias("frequencies"),
         lowest_position().alias("position"),

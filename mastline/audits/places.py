@@ -42,8 +42,7 @@ def recover_codes(
 
 def misplaced_stations(licences: DataFrame, max_distance_m: float = 100_000, min_stations: int = 5) -> DataFrame:
     """Stations far from the median position of their municipality's stations, as after a lost minus sign."""
-    stations = positions(licences, F.min("codigo_ibge").alias("codigo_ibge")).where("codigo_ibge IS NOT NULL")
-    stations = stored(stations, "stations")
+    stations = stored(positions(licences, lowest=["codigo_ibge"]).where("codigo_ibge IS NOT NULL"), "stations")
     each_coordinate = F.posexplode(F.array("latitude", "longitude")).alias("axis", "value")
     centres = (
         exact_quantiles(stations.select("codigo_ibge", each_coordinate), ["codigo_ibge", "axis"], "value", median=0.5)

@@ -100,14 +100,22 @@ def generation_churn(editions: DataFrame) -> DataFrame:
 
 
 def _entries(editions: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """One `entry` per number and `edition`, which counts these dates from 1."""
+    """One `entry` per number and `edition`, which counts these dates from 1.
+
+    The lowest carrier is taken in a second step, as a minimum over text would make Spark sort every raw row. That
+    step shares its shuffle with the windows over a number that follow.
+    """
+    lowest_code = F.min("codigo_ibge").alias("codigo_ibge")
     entry = F.struct(
         F.min("prestadora").alias("prestadora"),
-        F.min("codigo_ibge").alias("codigo_ibge"),
-        generation_label(generation_mask()).alias("geracoes"),
+        lowest_code,
+        generation_label(F.bit_or("generations")).alias("geracoes"),
     )
     return (
         editions.where(F.col("edition_date").isin(dates) & F.isnotnull("numero_estacao"))
+        .groupBy("edition_date", *STATION)
+        .agg(lowest_code, generation_mask().alias("generations"))
+        .repartition("numero_estacao")
         .groupBy("numero_estacao", "edition_date")
         .agg(entry.alias("entry"))
         .select("numero_estacao", _number_of(F.col("edition_date"), dates).alias("edition"), "entry")

@@ -72,15 +72,23 @@ def licence_date() -> Column:
 
 
 def lowest_position() -> Column:
-    """The aggregate of a station's licence rows that gives its position: their lowest valid pair of coordinates."""
+    """The aggregate of a station's rows that gives its position: their lowest valid pair of coordinates.
+
+    A minimum over pairs makes Spark sort the rows, so merge those that repeat the same coordinates first.
+    """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     return F.min(F.when(valid_position(latitude, longitude), F.struct(latitude, longitude)))
 
 
-def positions(licences: DataFrame, *measures: Column) -> DataFrame:
-    """The stations that have a position, with their `latitude`, `longitude` and any further aggregates."""
-    stations = per_station(licences, lowest_position().alias("position"), *measures)
-    return stations.where("position IS NOT NULL").select("*", "position.*").drop("position")
+def positions(licences: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
+    """The stations that have a position, with its `latitude` and `longitude`, and the `lowest` of these columns."""
+    return (
+        per_station(licences, within=["latitude", "longitude", *lowest])
+        .groupBy(STATION)
+        .agg(lowest_position().alias("position"), *(F.min(name).alias(name) for name in lowest))
+        .where("position IS NOT NULL")
+        .select(*STATION, *lowest, "position.*")
+    )
 
 
 def parsed_indicators(raw: DataFrame, keep: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:

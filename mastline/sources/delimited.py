@@ -90,7 +90,8 @@ def _parse_uneven(block: bytes, columns: Sequence[str]) -> pa.Table:
 
 
 def _records(text: io.StringIO) -> Iterator[list[str]]:
-    csv.field_size_limit(MAX_RECORD_BYTES)
+    # The limit holds for the whole process, so it is only ever raised.
+    csv.field_size_limit(max(csv.field_size_limit(), MAX_RECORD_BYTES))
     return filter(None, csv.reader(text, delimiter=SEPARATOR))
 
 

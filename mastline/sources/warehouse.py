@@ -3,8 +3,8 @@
 New rows always go to a new folder, and the catalog is pointed at it once the write has finished. A job that
 stops halfway therefore leaves the previous table whole, and running queries keep their files. Nothing is
 deleted here; `unused_folders` tells what may be. Each switch is also noted beside the data, so that a session
-without a metastore finds the tables again. One job writes to a table at a time, and one catalog holds one
-warehouse.
+without a metastore finds the tables again. One job writes to a table at a time. Where several warehouses share a
+catalog, a name in SQL stands for the table of the one that used it last.
 """
 
 import logging
@@ -40,6 +40,10 @@ class Layout:
         return list(self.partitions.values()) if self.partition_by else [self.folder]
 
 
+# The layout at which this process last pointed each name of the catalog, from whichever warehouse.
+_in_catalog: dict[str, Layout] = {}
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -116,7 +120,7 @@ class Warehouse:
         """Make folders that are completely written the content of a table."""
         version, before = self._attached.get(name) or (len(self._notes(name)), None)
         storage.write_note(self.spark, f"{self._folder(name)}/{_VERSIONS}/{version + 1:09}.json", asdict(layout))
-        self._point_catalog(name, layout, before)
+        self._point_catalog(name, layout, before if _in_catalog.get(name) is before else None)
         self._attached[name] = (version + 1, layout)
         log.info("published version %d of %s", version + 1, name)
 
@@ -141,10 +145,11 @@ class Warehouse:
             notes = self._notes(name)
             if not notes:
                 return None
-            layout = Layout(**storage.read_note(self.spark, notes[-1]))
+            self._attached[name] = (len(notes), Layout(**storage.read_note(self.spark, notes[-1])))
+        _, layout = self._attached[name]
+        if _in_catalog.get(name) is not layout:
             self._point_catalog(name, layout, None)
-            self._attached[name] = (len(notes), layout)
-        return self._attached[name][1]
+        return layout
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> Layout:
         folder, columns = self.new_folder(name), column_types(rows.schema)
@@ -168,6 +173,7 @@ class Warehouse:
 
     def _point_catalog(self, name: str, layout: Layout, before: Layout | None) -> None:
         """Move the catalog entry to the new folders. It is made anew only if its columns are unknown or differ."""
+        _in_catalog.pop(name, None)
         if before is None or (before.columns, before.partition_by) != (layout.columns, layout.partition_by):
             self._create_entry(name, layout)
             before = replace(layout, partitions={})
@@ -175,6 +181,7 @@ class Warehouse:
             self._point_partitions(name, layout.partition_by, before.partitions, layout.partitions)
         elif layout.folder != before.folder:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(layout.folder)}")
+        _in_catalog[name] = layout
 
     def _point_partitions(self, name: str, column: str, old: dict[str, str], new: dict[str, str]) -> None:
         partition = {value: f"PARTITION ({column} = {literal(value)})" for value in old | new}

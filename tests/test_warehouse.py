@@ -65,6 +65,15 @@ def test_the_tables_are_whole_without_their_unused_folders(spark, tmp_path, rows
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
+def test_two_warehouses_in_one_session_keep_their_own_rows(spark, rows):
+    first, second = Warehouse(spark), Warehouse(spark)
+    first.replace_table(TABLE, rows((1, "first")), "period")
+    second.replace_table(TABLE, rows((2, "second")), "period")
+    assert_same_rows(first.table(TABLE), [(1, "first")])
+    second.replace_table(TABLE, rows((3, "second")), "period")
+    assert_same_rows(second.table(TABLE), [(3, "second")])
+
+
 def test_a_second_writer_is_refused(spark, tmp_path, rows):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.replace_table(TABLE, rows((1, "a")))
