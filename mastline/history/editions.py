@@ -26,6 +26,11 @@ def edition_dates(editions: DataFrame) -> list[date]:
     return sorted(row.edition_date for row in editions.select("edition_date").distinct().collect())
 
 
+def published_on(dates: Sequence[date]) -> Column:
+    """Whether a row belongs to one of these editions. As text, even a placeholder like the year 1 reaches Spark."""
+    return F.col("edition_date").isin([F.lit(day.isoformat()).cast("date") for day in dates])
+
+
 def change_feed(editions: DataFrame) -> DataFrame:
     """The numbers that each edition added, removed or changed, with their old and new entry."""
     dates = edition_dates(editions)
@@ -112,7 +117,7 @@ def _entries(editions: DataFrame, dates: Sequence[date]) -> DataFrame:
         generation_label(F.bit_or("generations")).alias("geracoes"),
     )
     return (
-        editions.where(F.col("edition_date").isin(dates) & F.isnotnull("numero_estacao"))
+        editions.where(published_on(dates) & F.isnotnull("numero_estacao"))
         .groupBy("edition_date", *STATION)
         .agg(lowest_code, generation_mask().alias("generations"))
         .repartition("numero_estacao")

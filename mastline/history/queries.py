@@ -61,7 +61,7 @@ def station_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of the earlier editions, merge the latest into it, and return every version."""
     rows, warehouse = Dataset(spark, data_dir).editions, Warehouse(spark)
-    is_latest = rows.edition_date.isin(editions.edition_dates(rows)[-1:])
+    is_latest = editions.published_on(editions.edition_dates(rows)[-1:])
     editions.merge_editions(warehouse, rows.where(~is_latest))
     editions.merge_editions(warehouse, rows.where(is_latest))
     return warehouse.table(editions.STATION_HISTORY).drop("closed")

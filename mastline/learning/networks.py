@@ -61,7 +61,8 @@ def quality_segments(reports: DataFrame, segments: int = 4, starts: int = 4) ->
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(materialize(profiles))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments + 1, maxIter=100, tol=1e-3).fit(vectors)
+        # The block solver, which MLlib may otherwise pick, fails on fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, initSteps=segments + 1, maxIter=100, tol=1e-3, solver="row").fit(vectors)
 
     fits = side_by_side(reports.sparkSession, fit, range(starts))
     best = min(fits, key=lambda model: round(model.summary.trainingCost, 6))

@@ -1,11 +1,14 @@
 """Merges give the same table however their input is cut, ordered or repeated, and rewrite only what they touch."""
 
+from datetime import date
+
 from mastline.dataset import Dataset
-from mastline.history import editions, indicators
+from mastline.history import editions, indicators, queries
 from mastline.plans import models
 from mastline.sources import specs
 from mastline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
+from tests.made_up import records, write_tables
 
 
 def files_of(warehouse: Warehouse, table: str, condition: str) -> set[str]:
@@ -51,3 +54,10 @@ def test_editions_merge_one_by_one_and_twice(spark, awkward_dir, tmp_path):
             warehouse = Warehouse(spark, str(tmp_path))
             editions.merge_editions(warehouse, rows.where(rows.edition_date == day))
     assert_matches_sql(warehouse.table(editions.STATION_HISTORY).drop("closed"), "station_history", awkward_dir)
+
+
+def test_editions_may_have_any_date(spark, tmp_path):
+    rows = records("edition_date numero_estacao", [(date.min, "1"), (date.max, "2")])
+    data_dir = write_tables(tmp_path, {"station_editions": rows})
+    for query in (queries.station_edition_diff, queries.station_history):
+        assert_matches_sql(query(spark, data_dir), query.__name__, data_dir)

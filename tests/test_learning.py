@@ -176,7 +176,10 @@ def test_segments_depend_on_the_data_alone(spark, sample_dir):
     assert_same_rows(networks.quality_segments(reports), networks.quality_segments(reports.repartition(7)))
 
 
-@pytest.mark.parametrize("levels, used", [([5.0] * 3, 1), ([1.0, 2.0] * 9, 2), ([1.0] * 300 + [1.001, 50.0, 99.0], 4)])
+@pytest.mark.parametrize(
+    "levels, used",
+    [([5.0] * 3, 1), ([1.0, 2.0] * 9, 2), ([1.0, 2.0, 4.0], 3), ([1.0] * 300 + [1.001, 50.0, 99.0], 4)],
+)
 def test_every_segment_that_can_be_is_used(spark, levels, used):
     rows = [(202401, code, "A", *[level] * 8) for code, level in enumerate(levels)]
     segments = networks.quality_segments(small_table(spark, rows, REPORTS)).select("segment").distinct()
