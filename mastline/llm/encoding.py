@@ -31,7 +31,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder = PieceEncoder(definition)
-    if encoder.encode(pa.array([_PROBE]))[0].tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    texts = [_PROBE, *encoder.pieces(pa.array([_PROBE]))[0].to_pylist()]
+    whole, *pieces = (encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    if whole != list(itertools.chain(*pieces)):
         raise ValueError(f"{name} cannot be applied to a text piece by piece.")
     return definition
 

@@ -194,5 +194,5 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
     meetings = union_all([questions, model.slices]).repartition("slice").sortWithinPartitions("slice", "portion")
     answers = meetings.mapInArrow(answer, "portion bigint, slice bigint, levels array<tinyint>, exact array<bigint>")
     answers = answers.groupBy("portion").agg(F.expr("sort_array(collect_list((slice, levels, exact))) AS parts"))
-    answered = portions.join(answers, "portion")
-    return answered.select("ids", "texts", F.flatten("parts.levels"), F.flatten("parts.exact")).mapInArrow(score, _SCORES)
+    answers = answers.selectExpr("portion", "flatten(parts.levels) AS levels", "flatten(parts.exact) AS exact")
+    return portions.join(answers, "portion").drop("portion").mapInArrow(score, _SCORES)
