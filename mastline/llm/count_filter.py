@@ -40,7 +40,9 @@ class CountFilter(NamedTuple):
             word_counts += row["word_counts"]
             slices.append(row["slice"])
             starts.append(len(bits) // 8)
-        arrays = np.frombuffer(bits, "<u8"), np.frombuffer(words, "<u8"), np.frombuffer(word_counts, "<i8")
+        counts = np.frombuffer(word_counts, "<i8")
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        arrays = np.frombuffer(bits, "<u8"), np.frombuffer(words, "<u8"), counts
         return cls(slice_count, np.array(slices, np.int64), np.array(starts, np.uint64), *arrays)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:

@@ -27,7 +27,8 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _END = np.uint64(1)
 _FEWEST_SLICES = 512
 _TEXT_BYTES_PER_SLICE = 2**24
-_KEYS_PER_FLUSH = 2**22
+_KEYS_PER_FLUSH = 2**21
+_PORTION_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, _PORTION_BYTES):
             held.append(_Ngrams(batch["text"], order).keys)
             if sum(map(len, held)) >= _KEYS_PER_FLUSH:
                 yield from counted(held)
@@ -150,7 +151,7 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = CountFilter(*shared.value)
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, _PORTION_BYTES):
             yield scorer(batch["doc_id"], batch["text"], lambda keys: (counts.levels(keys), counts.exact_counts(keys)))
 
     return texts.mapInArrow(score, _SCORES)
