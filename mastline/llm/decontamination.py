@@ -145,8 +145,8 @@ class _Matcher:
                 best[document, item] = {"cosine": min(float(cosine), 1.0), **found}
         if best:
             documents, items = map(list, zip(*best))
-            found = pa.RecordBatch.from_pylist(list(best.values()))
-            yield found.add_column(0, "item_id", self.item_ids.take(items)).add_column(0, "key", batch["key"].take(documents))
+            found = pa.RecordBatch.from_pylist(list(best.values())).add_column(0, "item_id", self.item_ids.take(items))
+            yield found.add_column(0, "key", batch["key"].take(documents))
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The document, start and end of each window that resembles a passage, with that passage and the cosine.
@@ -171,9 +171,9 @@ class _Matcher:
                 window, passage = np.divmod(far, reach.shape[1])
                 cosine = reach[window, passage] / lengths[window]
                 is_close = cosine >= self.thresholds.min_cosine
-                window = first + window[is_close]
+                window, passage = first + window[is_close], low + passage[is_close]
                 ends = halves[window + 1 + goes_on[window]]
-                yield from zip(documents[window].tolist(), halves[window], ends, low + passage[is_close], cosine[is_close])
+                yield from zip(documents[window].tolist(), halves[window], ends, passage, cosine[is_close])
 
     def _confirmed(self, item: int, region: list[int], region_start: int) -> dict | None:
         """The stretch of the region, at most twice as long as the item, that holds most of it, if that is enough."""

@@ -8,8 +8,6 @@ epsilon apart are skipped. The axes decide only how much is skipped, never the r
 over many dimensions leave little to skip, and the work then nears the square of a label's size.
 """
 
-import functools
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,9 +48,12 @@ def near_duplicate_vectors(
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     identity = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
     rows = vectors.select("vec_id", "label", "embedding", F.when(is_usable, identity).alias("point"))
-    distinct = rows.dropna(subset="point").groupBy("point", F.struct("label", F.size("embedding").alias("size")).alias("kind"))
-    points = distinct.agg(F.first("embedding").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-    points = stored(points, "distinct-vectors")
+    points = stored(
+        rows.dropna(subset="point")
+        .groupBy("point", F.expr("(label, size(embedding) AS size) AS kind"))
+        .agg(F.first("embedding").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")),
+        "distinct-vectors",
+    )
 
     count, longest = points.agg(F.count("*"), F.coalesce(F.max("kind.size"), F.lit(1))).first()
     block_rows = max(1, min(block_rows, _BLOCK_VALUES // longest))
@@ -128,8 +129,8 @@ def _close_blocks(sequence: DataFrame, blocks: int, dimensions: int, min_cosine:
     spots = sequence.selectExpr("block", "(kind AS first_kind, kind AS last_kind, place AS low, place AS high) AS box")
     boxes = stored(spots.groupBy("block").agg(box), "block-boxes")
 
-    gaps = (f"greatest(box_a.low[{axis}] - box_b.high[{axis}], box_b.low[{axis}] - box_a.high[{axis}], 0)" for axis in axes)
-    is_near = functools.reduce(operator.add, (F.expr(gap) ** 2 for gap in gaps)) <= 2 - 2 * min_cosine + _ROUNDING
+    gap = "greatest(box_a.low[{0}] - box_b.high[{0}], box_b.low[{0}] - box_a.high[{0}], 0)"
+    is_near = sum(F.expr(gap.format(axis)) ** 2 for axis in axes) <= 2 - 2 * min_cosine + _ROUNDING
     shares_kind = F.col("box_a.last_kind") >= F.col("box_b.first_kind")
 
     span = _FAN_OUT
@@ -139,7 +140,8 @@ def _close_blocks(sequence: DataFrame, blocks: int, dimensions: int, min_cosine:
     while span := span // _FAN_OUT:
         intervals = boxes.groupBy(F.expr(f"block div {span}")).agg(box)
         for side in "ab":
-            parts = pairs.withColumn(side, F.explode(F.expr(f"sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1)")))
+            first = F.col(side) * _FAN_OUT
+            parts = pairs.withColumn(side, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
             pairs = parts.join(intervals.toDF(side, f"box_{side}"), side)
         pairs = pairs.where((F.col("a") <= F.col("b")) & shares_kind & is_near).select("a", "b")
     return pairs

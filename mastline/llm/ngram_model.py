@@ -9,7 +9,7 @@ longer context h refines the shorter one h' as a Dirichlet prior does (MacKay an
 An n-gram is never credited with more than the count of its parts, which removes most of the filter's errors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,7 +79,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
     return NgramModel(slices, slice_count, size_bytes or 0, order, tokens or 0, (word_bytes or 0) // 8)
 
 
-def score_texts(docs: DataFrame, model: NgramModel, prior: float = 500.0, max_broadcast_bytes: int = 2**28) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: NgramModel, prior: float = 500.0, max_broadcast_bytes: int = 2**28
+) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`), the model's log10 probability of the whole text, as `score`.
 
     `n_tokens` counts its tokens, `n_known` those seen in training, and `base_score` is the log10 probability under
@@ -115,13 +117,13 @@ class _Ngrams:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Turns the filter's answers for the sorted distinct keys of some texts into their scores."""
+    """Turns the filter's levels and exact counts for the sorted distinct keys of some texts into their scores."""
 
     order: int
     prior: float
     add_one_total: int
 
-    def __call__(self, doc_ids: pa.Array, texts: pa.Array, ask) -> pa.RecordBatch:
+    def __call__(self, doc_ids: pa.Array, texts: pa.Array, ask: Callable[[np.ndarray], tuple]) -> pa.RecordBatch:
         ngrams = _Ngrams(texts, self.order)
         keys, uses = np.unique(ngrams.keys, return_inverse=True)
         levels, exact = ask(keys)

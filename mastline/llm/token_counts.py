@@ -22,9 +22,8 @@ from mastline.llm.texts import in_portions
 from mastline.operators.relational import lookup
 
 EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
-_COUNTED = (
-    "doc_id bigint, text string, n_tokens bigint, encoded_chars bigint, char_sums array<bigint>, token_sums array<bigint>"
-)
+_COUNTED = """doc_id bigint, text string, n_tokens bigint, encoded_chars bigint, char_sums array<bigint>,
+    token_sums array<bigint>"""
 
 # The characters and the tokens of a leaf.
 Leaf = tuple[int, int]

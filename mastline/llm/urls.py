@@ -100,7 +100,7 @@ def _parsed(rows: DataFrame) -> DataFrame:
 def _best_rule(rules: Sequence[Rule]) -> Column:
     fits = (
         F.when(
-            ((F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")) & F.col("path").startswith(rule.path),
+            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
@@ -117,7 +117,7 @@ def _suffix_statistics(urls: DataFrame) -> DataFrame:
     counts = (
         urls.selectExpr(f"stack({len(_SUFFIXES)}, {suffixes}) AS (kind, suffix)", "fold", "is_blocked")
         .groupBy("kind", "suffix", "fold")
-        .agg(F.count("*").alias("urls"), F.count("is_blocked").alias("labelled"), F.count_if("is_blocked").alias("blocked"))
+        .agg(*map(F.expr, ["count(*) AS urls", "count(is_blocked) AS labelled", "count_if(is_blocked) AS blocked"]))
     )
     all_folds = Window.partitionBy("kind", "suffix")
     blocked, labelled = (F.sum(name).over(all_folds) - F.col(name) for name in ("blocked", "labelled"))
