@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.learning.linear import clipped
-from mastline.operators.relational import lookup, top_per_group
+from mastline.operators.ordering import numbered
+from mastline.operators.relational import lookup
 from mastline.plans.entities import STATION, licence_date
 from mastline.rules import GENERATIONS
 from mastline.sources.storage import materialize, stored
@@ -47,8 +48,8 @@ def predict_generation(licences: DataFrame) -> DataFrame:
     return predicted.select(*examples.columns, "predicted")
 
 
-def suspect_records(licences: DataFrame, per_reason: int = 200) -> DataFrame:
-    """A review queue of the least plausible distinct licence records, for each `reason` by `place` from 1.
+def suspect_records(licences: DataFrame) -> DataFrame:
+    """Every distinct licence record that is unusual at all, by `place` from 1 for the least plausible.
 
     Five aspects are learned: the band, bandwidth, power and licence year that are usual for the generation, and
     the location that is usual for the municipality. An aspect's surprise is how many times rarer the record's
@@ -68,7 +69,8 @@ def suspect_records(licences: DataFrame, per_reason: int = 200) -> DataFrame:
     aspects = [*_ASPECTS, "location"]
     worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("aspect")) for name in aspects))
     judged = scored.withColumns({"reason": worst.aspect, "score": sum(map(F.col, aspects))}).where("score > 0")
-    queue = top_per_group(judged, ["reason"], [F.desc("score"), *fields], per_reason, "place")
+    judged = judged.select("reason", "score", (-F.col("score")).alias("plausibility"), *fields, "row_count")
+    queue = numbered(judged, ["plausibility", *fields], "place")
     return queue.select("reason", "place", "score", *fields, "row_count")
 
 

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.operators.relational import join_null_safe, union_all
@@ -15,14 +15,27 @@ def in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without the single task that a window over the whole table would take."""
+def running_totals(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add the total of each whole-numbered amount up to and including the row.
+
+    This avoids the single task that a window over the whole table would take.
+    """
     pieces = in_pieces(rows, order)
-    sizes = dict(pieces.groupBy("piece").count().collect())
-    starts = itertools.accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=0)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col("piece")]
-    within_piece = F.row_number().over(Window.partitionBy("piece").orderBy(*order))
-    return pieces.withColumn(name, start + within_piece).drop("piece")
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    sizes = {row.piece: row for row in pieces.groupBy("piece").agg(*sums).collect()}
+    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(name: str) -> Column:
+        earlier = (sizes[piece][name] if piece in sizes else 0 for piece in range(max(sizes, default=0)))
+        starts = F.lit(list(itertools.accumulate(earlier, initial=0))).cast("array<bigint>")
+        return starts[F.col("piece")] + F.sum(amounts[name]).over(so_far)
+
+    return pieces.withColumns({name: total(name) for name in amounts}).drop("piece")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1."""
+    return running_totals(rows, order, **{name: F.lit(1)})
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -73,14 +73,26 @@ def test_planted_faults_top_the_review_queue(spark, sample_dir):
         "location": {"latitude": 48.0},
     }
     planted = [tuple((usual | fault | {"numero_estacao": reason}).values()) for reason, fault in faults.items()]
-    queue = licences.suspect_records(rows.union(small_table(spark, planted, rows.schema)), per_reason=20)
-    assert {row.reason for row in queue.collect() if row.numero_estacao == row.reason} == set(faults)
+    queue = licences.suspect_records(rows.union(small_table(spark, planted, rows.schema))).toPandas()
+    tops = queue.sort_values("place").groupby("reason").head(20)
+    assert set(tops.reason[tops.numero_estacao == tops.reason]) == set(faults)
 
 
-def test_the_review_queue_is_ranked(spark, data_dir):
-    for _, queue in queries.suspect_station_records(spark, data_dir).toPandas().sort_values("place").groupby("reason"):
-        assert queue.place.tolist() == list(range(1, len(queue) + 1))
-        assert queue.score.is_monotonic_decreasing and np.isfinite(queue.score).all()
+def test_no_suspect_is_dropped_however_many_share_a_reason(spark, sample_dir):
+    rows = Dataset(spark, sample_dir).licences
+    usual = small_table(spark, [rows.where("geracao = '4G'").dropna().first()], rows.schema)
+    # Made-up faults: 5,000 records whose power is absurd in one way or another.
+    planted = usual.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).withColumns(
+        {"numero_estacao": F.expr("concat('planted ', n)"), "potencia_w": F.expr("1000 * pow(1.26, n % 20)")}
+    )
+    queue = licences.suspect_records(rows.union(planted.drop("n")))
+    assert queue.where("numero_estacao LIKE 'planted %' AND reason = 'power'").count() == 5000
+
+
+def test_the_review_queue_is_ranked(spark, data_dir, as_on_a_cluster):
+    queue = queries.suspect_station_records(spark, data_dir).toPandas().sort_values("place")
+    assert queue.place.tolist() == list(range(1, len(queue) + 1))
+    assert queue.score.is_monotonic_decreasing and np.isfinite(queue.score).all()
 
 
 def test_quality_is_predicted_from_stations(spark, data_dir):
