@@ -77,13 +77,16 @@ def carrier_ranking(reports: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("mesdatper", "codigo_ibge", "indicador").orderBy(valor.desc())
     contest = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carriers = F.count("*").over(contest)
+    # Taking the own value out of the contest's sum would lose the others beside a huge one.
+    sides = best_first.rowsBetween(Window.unboundedPreceding, -1), best_first.rowsBetween(1, Window.unboundedFollowing)
+    ahead, behind = (F.coalesce(F.sum(valor).over(side), F.lit(0.0)) for side in sides)
     return readings(reports.repartition("mesdatper", "codigo_ibge")).select(
         *READING,
         valor,
         carriers.cast("int").alias("carriers"),
         F.rank().over(best_first).alias("quality_rank"),
         (F.max(valor).over(contest) - valor).alias("gap_to_best"),
-        F.try_divide(F.sum(valor).over(contest) - valor, carriers - 1).alias("rivals_mean"),
+        F.try_divide(ahead + behind, carriers - 1).alias("rivals_mean"),
     )
 
 

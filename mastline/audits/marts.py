@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import sql
 from mastline.functions.generations import count_column, generation_mask
-from mastline.operators.relational import lookup, stacked, union_all
+from mastline.operators.relational import join_null_safe, lookup, stacked, union_all
 from mastline.plans.entities import STATION
 from mastline.plans.marts import STATION_COUNTS
 from mastline.rules import DEFAULT_RULES, GENERATIONS, INDICATORS, Rules
@@ -79,14 +79,17 @@ def indicator_mart_duplicates(staged: DataFrame, municipalities: DataFrame, rule
     key = ["mesdatper", "cod_ibge", "prestadora"]
     spellings = F.array_join(F.sort_array(F.collect_set("municipio")), "|")
     mart_rows = F.col("staged_rows") * F.col("municipality_rows")
-    return (
-        staged.where(F.col("mesdatper") >= rules.first_period)
-        .withColumnRenamed("codigo_ibge", "cod_ibge")
-        .groupBy(key)
-        .agg(F.count("*").alias("staged_rows"), spellings.alias("spellings"))
+    names = staged.where(F.col("mesdatper") >= rules.first_period).withColumnRenamed("codigo_ibge", "cod_ibge")
+    repeated = (
+        names.groupBy(key)
+        .agg(F.count("*").alias("staged_rows"))
         .join(municipalities.groupBy("cod_ibge").agg(F.count("*").alias("municipality_rows")), "cod_ibge")
         .where(mart_rows > 1)
-        .select(*key, mart_rows.alias("mart_rows"), "staged_rows", "municipality_rows", "spellings")
+    )
+    return (
+        join_null_safe(names.select(*key, "municipio"), repeated.hint("rebalance"), key)
+        .groupBy(*key, mart_rows.alias("mart_rows"), "staged_rows", "municipality_rows")
+        .agg(spellings.alias("spellings"))
     )
 
 

@@ -56,8 +56,8 @@ def codes_as_of(reports: DataFrame, raw: DataFrame, current: DataFrame) -> DataF
 def doubtful_codes(raw: DataFrame) -> DataFrame:
     """The municipalities whose current area code `cn`, as staging picks it, deserves a look: one row per `doubt`.
 
-    The doubts are that no row is in force, that rows in force name several codes, that the picked row has an end
-    date, and that a row which is not in force starts later with another code.
+    The doubts are that no row is in force, that the picked row has no code, that rows in force name several codes,
+    that the picked row has an end date, and that a row which is not in force starts later with another code.
     """
     rows = raw.select(
         F.expr(sql.municipality_code("co_municipio_ibge")).alias("cod_ibge"),
@@ -75,6 +75,7 @@ def doubtful_codes(raw: DataFrame) -> DataFrame:
     )
     doubts = {
         "none_in_force": F.isnull("picked"),
+        "no_code": F.isnotnull("picked") & F.isnull("picked.cn"),
         "several_in_force": F.col("lowest_in_force") < F.col("highest_in_force"),
         "has_end_date": ~F.col("picked.is_open"),
         "superseded": (F.col("newest.start") > F.col("picked.start")) & (F.col("newest.cn") != F.col("picked.cn")),

@@ -4,6 +4,7 @@
 over a number is as small as the list of editions, which the calendar bounds.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +16,8 @@ from mastline.plans.entities import STATION
 from mastline.rules import GENERATIONS
 from mastline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STATION_HISTORY = "analytics.station_history"
 
 _ATTRIBUTES = ("prestadora", "codigo_ibge", "geracoes")
@@ -67,6 +70,8 @@ def merge_editions(warehouse: Warehouse, editions: DataFrame) -> None:
     if warehouse.has_table(STATION_HISTORY):
         history = warehouse.table(STATION_HISTORY)
         covered = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0] or date.min
+        if passed_over := [str(day) for day in dates if day <= covered]:
+            log.warning("%s reaches %s, so editions of %s are passed over", STATION_HISTORY, covered, passed_over)
         dates = [day for day in dates if day > covered]
         if not dates:
             return

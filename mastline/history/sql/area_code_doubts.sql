@@ -12,6 +12,8 @@ newest AS (SELECT DISTINCT ON (cod_ibge) * FROM assignments ORDER BY starts DESC
 doubts AS (
     SELECT DISTINCT cod_ibge, 'none_in_force' AS doubt FROM assignments ANTI JOIN picked USING (cod_ibge)
     UNION ALL
+    SELECT cod_ibge, 'no_code' FROM picked WHERE cn IS NULL
+    UNION ALL
     SELECT cod_ibge, 'several_in_force' FROM assignments WHERE in_force GROUP BY cod_ibge HAVING count(DISTINCT cn) > 1
     UNION ALL
     SELECT cod_ibge, 'has_end_date' FROM picked WHERE ends IS NOT NULL
