@@ -12,8 +12,8 @@ from mastline.catalogue import ready_made_queries
 from mastline.history.indicators import refresh_mart
 from mastline.plans import models
 from mastline.plans.build import build, check_published
-from mastline.plans.collect import collect, report_frame, unused_folders
-from mastline.plans.conversion import BY_ARCHIVE, BY_FILE_NAME
+from mastline.plans.collect import collect, load_csv_folder, report_frame, unused_folders
+from mastline.plans.conversion import BY_ARCHIVE, BY_FILE_NAME, Pace
 from mastline.session import session_builder
 from mastline.sources.archives import read_landing
 from mastline.sources.storage import small_table, write_parquet
@@ -46,7 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _collect(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Load the landed archives into the four raw tables."""
     warehouse, archives = Warehouse(spark, options.warehouse), read_landing(spark, options.landing)
-    return Outcome(report_frame(spark, collect(warehouse, archives, options.refresh, key=options.key)))
+    report = collect(warehouse, archives, options.refresh, key=options.key, pace=Pace(options.bytes_per_load))
+    return Outcome(report_frame(spark, report))
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Load your own folder of CSV files as a typed raw table."""
+    warehouse, table = Warehouse(spark, options.warehouse), options.table
+    size = load_csv_folder(warehouse, options.folder, table, options.separator, options.null_token, options.schema)
+    return Outcome(small_table(spark, [(f"raw.{table}", size)], "table_name string, row_count bigint"))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -65,7 +73,8 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 def _build(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Collect, run and test."""
     warehouse, archives = Warehouse(spark, options.warehouse), read_landing(spark, options.landing)
-    built = build(warehouse, archives, options.refresh, options.gated, key=options.key)
+    pace = Pace(options.bytes_per_load)
+    built = build(warehouse, archives, options.refresh, options.gated, key=options.key, pace=pace)
     return Outcome(built.statuses(spark), built.passed)
 
 
@@ -115,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the folder that holds the warehouse")
     landed.add_argument("--landing", required=True, help="a folder of ZIP files, or a Parquet table of archives")
     landed.add_argument("--refresh", action="store_true", help="convert archives again that were converted before")
+    landed.add_argument(
+        "--bytes-per-load", type=int, default=Pace.bytes_per_load, help="secure the work after so many archive bytes"
+    )
     landed.add_argument(
         "--by-file-name",
         dest="key",
@@ -133,6 +145,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("collect", _collect, landed, stored)
+    load_csv = add("load-csv", _load_csv, stored)
+    load_csv.add_argument("--folder", required=True, help="UTF-8 files that all have the same header")
+    load_csv.add_argument("--table", required=True, help="the name of the table in the schema raw")
+    load_csv.add_argument("--separator", default=";", help="the character between fields")
+    load_csv.add_argument("--null-token", action="append", default=[], help="a text that stands for a missing value")
+    load_csv.add_argument("--schema", help="types such as 'ano int, mes int'; without it they are inferred")
     add("run", _run, stored)
     add("test", _test, stored)
     full_build = add("build", _build, landed, stored)

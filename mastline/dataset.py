@@ -13,6 +13,7 @@ from mastline.sources.storage import small_table
 from mastline.sources.warehouse import Warehouse
 
 ARCHIVES = "source_archives"
+DIMENSION_CHANGES = "dimension_changes"
 INDICATOR_UPDATES = "indicator_updates"
 STATION_EDITIONS = "station_editions"
 

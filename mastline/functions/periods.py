@@ -2,9 +2,23 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions import sql
+
+PERIOD = "mesdatper"
+
+
+def with_period(raw: DataFrame) -> DataFrame:
+    """Add the `PERIOD` of `ano` and `mes`, which may be text, and sort each task's rows by it.
+
+    Stored like this, a row group holds few months, and a filter on the period skips the others.
+    """
+    typed = raw.selectExpr("*", f"{sql.parse_count('ano')} AS _year", f"{sql.parse_count('mes')} AS _month")
+    dated = typed.withColumn(PERIOD, F.expr(sql.period_key("_year", "_month")))
+    return dated.drop("_year", "_month").sortWithinPartitions(PERIOD)
+
 
 def may_fall_in(year: Column, month: Column, periods: Collection[int]) -> Column:
     """A filter that keeps at least the rows whose `sql.period_key` is one of these six-digit or longer periods.

@@ -1,16 +1,18 @@
 """Late reports and corrections. The stored tables are partitioned by month, and only touched months are rewritten."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions import sql
-from mastline.functions.periods import may_fall_in
+from mastline.functions.periods import PERIOD, may_fall_in, with_period
 from mastline.plans import models
 from mastline.plans.entities import READING, REPORT, readings, reported_value, usable_indicators
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources import specs
-from mastline.sources.storage import stored
-from mastline.sources.warehouse import Warehouse
+from mastline.sources.storage import list_notes, read_note, stored, write_note
+from mastline.sources.warehouse import LOAD_ID, Warehouse
 
 CURRENT_READINGS = "analytics.current_readings"
 
@@ -63,29 +65,39 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 def refresh_mart(warehouse: Warehouse, updates: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES) -> list[int]:
     """Append rows to the raw indicators as one load, rebuild the mart's months that they touch, and name those.
 
-    A month is rebuilt from all its raw rows, so the mart equals a full rebuild. The same `load_id` again
-    replaces that load, so a stopped refresh is simply rerun.
+    A month is rebuilt from all its raw rows, so the mart equals a full rebuild. The same `load_id` again replaces
+    that load, and the months of the replaced rows are rebuilt too. They are noted before anything changes, so a
+    stopped refresh is simply rerun.
     """
-    raw, period = specs.INDICATORS, F.col("mesdatper")
-    types = dict(warehouse.table(raw.table).dtypes)
+    raw, before = specs.INDICATORS, warehouse.table(specs.INDICATORS.table)
+    types = dict(before.dtypes)
     additions = updates.select(*(F.col(name).cast(types[name]) for name in raw.columns))
-    warehouse.append(raw.table, additions, load_id)
+    replaced = before.where(F.col(LOAD_ID) == load_id).select(*raw.columns)
+    touched = models.INDICATORS.apply(additions.union(replaced), rules=rules).where(F.col(PERIOD) >= rules.first_period)
+    periods = _note_periods(warehouse, load_id, {row[0] for row in touched.select(PERIOD).distinct().collect()})
 
-    touched = models.INDICATORS.apply(additions, rules=rules).where(period >= rules.first_period)
-    periods = sorted(row.mesdatper for row in touched.select(period).distinct().collect())
+    warehouse.append(raw.table, with_period(additions) if PERIOD in types else additions, load_id)
     if periods:
-        year, month = (F.expr(sql.parse_count(name)) for name in ("ano", "mes"))
-        candidates = warehouse.table(raw.table).where(may_fall_in(year, month, periods))
         rows = models.INDICATOR_MART.apply(
-            models.INDICATORS.apply(candidates, rules=rules).where(period.isin(periods)),
-            models.MUNICIPALITIES.apply(warehouse.table(specs.MUNICIPALITIES.table)),
-            models.AREA_CODES.apply(warehouse.table(specs.AREA_CODES.table)),
+            staged_months(warehouse, periods, rules),
+            models.current_rows(warehouse, models.MUNICIPALITIES, rules),
+            models.current_rows(warehouse, models.AREA_CODES, rules),
             rules=rules,
         )
-        warehouse.replace_partitions(models.INDICATOR_MART.table, rows, "mesdatper", also=periods)
+        warehouse.replace_partitions(models.INDICATOR_MART.table, rows, PERIOD, also=periods)
     return periods
 
 
+def staged_months(warehouse: Warehouse, periods: list[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The staged indicators of these periods. The scan skips the row groups of all others."""
+    raw = warehouse.table(specs.INDICATORS.table)
+    if PERIOD in raw.columns:
+        raw = raw.where(F.col(PERIOD).isin(periods))
+    else:
+        raw = raw.where(may_fall_in(*(F.expr(sql.parse_count(name)) for name in ("ano", "mes")), periods))
+    return models.INDICATORS.apply(raw, rules=rules).where(F.col(PERIOD).isin(periods))
+
+
 def restatements(reports: DataFrame, updates: DataFrame) -> DataFrame:
     """Per month and carrier, how many readings the updates add, raise, lower or confirm, and by how much."""
     old, new = F.col("old"), F.col("latest.valor")
@@ -104,3 +116,12 @@ def restatements(reports: DataFrame, updates: DataFrame) -> DataFrame:
             F.max(change).alias("max_abs_change"),
         )
     )
+
+
+def _note_periods(warehouse: Warehouse, load_id: str, periods: set[int]) -> list[int]:
+    """Add these to the periods that any version of the load has touched, and return them all."""
+    folder = f"{warehouse.folder(specs.INDICATORS.table)}/_periods/{hashlib.sha256(load_id.encode()).hexdigest()}"
+    notes = list_notes(warehouse.spark, folder)
+    every = sorted(periods.union(read_note(warehouse.spark, notes[-1])["periods"] if notes else ()))
+    write_note(warehouse.spark, f"{folder}/{len(notes) + 1:09}.json", {"periods": every})
+    return every

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.dataset import Dataset
-from mastline.history import area_codes, editions, indicators
+from mastline.functions.periods import with_period
+from mastline.history import area_codes, editions, indicators, refresh
 from mastline.plans import models
+from mastline.plans.build import build
 from mastline.sources import specs
+from mastline.sources.archives import verdicts_on
+from mastline.sources.storage import stored
 from mastline.sources.warehouse import Warehouse
 
 
@@ -41,7 +45,7 @@ def indicator_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicator mart, refresh only the months that the updates touch, and return the whole mart."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse([specs.MUNICIPALITIES, specs.AREA_CODES])
-    warehouse.append(specs.INDICATORS.table, data[specs.INDICATORS], load_id="initial")
+    warehouse.append(specs.INDICATORS.table, with_period(data[specs.INDICATORS]), load_id="initial")
     models.publish(warehouse, models.lineage(models.INDICATOR_MART))
     indicators.refresh_mart(warehouse, data.updates, load_id="updates")
     return warehouse.table(models.INDICATOR_MART.table)
@@ -53,6 +57,14 @@ def indicator_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.restatements(data.reports, data.updates)
 
 
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from each file's earliest version, refresh to its latest, and show where the marts changed."""
+    archives, warehouse = Dataset(spark, data_dir).archives, Warehouse(spark)
+    verdicts = stored(verdicts_on(archives), "verdicts")
+    build(warehouse, refresh.one_version_each(archives, verdicts, latest=False))
+    return refresh.refresh(warehouse, refresh.one_version_each(archives, verdicts))
+
+
 def station_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed from successive editions of the station register."""
     return editions.change_feed(Dataset(spark, data_dir).editions)

@@ -14,6 +14,9 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 LATEST_PERIOD = "latest_period_matches_source"
 
+# A row of a table with this column stands for that many rows.
+COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -25,13 +28,18 @@ class Check:
 
 
 class Figure(NamedTuple):
-    """A whole number about a table: a SQL aggregate over its rows, or over the `count` of each `per` value."""
+    """A whole number about a table: a SQL aggregate over its rows, or over its `per` values, with their `COPIES`."""
 
     table: str
     aggregate: str
     per: str | None = None
 
 
+def row_count(table: str, condition: str = "true") -> Figure:
+    """The number of rows that meet the condition."""
+    return Figure(table, f"coalesce(sum({COPIES}) FILTER (WHERE {condition}), 0)")
+
+
 def not_null(*columns: str) -> tuple[Check, ...]:
     return tuple(Check(NOT_NULL, column) for column in columns)
 
@@ -39,9 +47,9 @@ def not_null(*columns: str) -> tuple[Check, ...]:
 def figures_for(table: str, check: Check) -> list[Figure]:
     """What has to be measured to decide a check."""
     if check.kind == NOT_NULL:
-        return [Figure(table, f"count_if({check.column} IS NULL)")]
+        return [row_count(table, f"{check.column} IS NULL")]
     if check.kind == UNIQUE:
-        return [Figure(table, f"count_if({check.column} IS NOT NULL AND count > 1)", per=check.column)]
+        return [Figure(table, f"count_if({check.column} IS NOT NULL AND {COPIES} > 1)", per=check.column)]
     if check.kind == LATEST_PERIOD:
         return [Figure(side, f"coalesce(max({check.column}), -1)") for side in (table, check.source)]
     raise ValueError(f"unknown kind of check: {check.kind}")
@@ -63,7 +71,8 @@ def measure(tables: Mapping[str, DataFrame], figures: Iterable[Figure]) -> dict[
 
     parts = []
     for number, ((table, per), wanted) in enumerate(passes.items()):
-        rows = tables[table].groupBy(per).count() if per else tables[table]
+        rows = _with_copies(tables[table])
+        rows = rows.groupBy(per).agg(F.sum(COPIES).alias(COPIES)) if per else rows
         values = F.array(*(F.expr(figure.aggregate) for figure in wanted)).cast("array<bigint>")
         parts.append(rows.agg(F.lit(number).alias("number"), values.alias("values")))
     found = dict(union_all(parts).collect())
@@ -76,10 +85,10 @@ def measure(tables: Mapping[str, DataFrame], figures: Iterable[Figure]) -> dict[
 
 def null_offenders(rows: DataFrame, columns: Sequence[str], trace: Sequence[Column]) -> DataFrame:
     """`failing_rows` per null `column_name` and combination of the `trace` columns, in one scan."""
-    offending = rows.where(" OR ".join(f"{column} IS NULL" for column in columns))
+    offending = _with_copies(rows).where(" OR ".join(f"{column} IS NULL" for column in columns))
     null_columns = F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in columns)))
-    traced = offending.select(F.explode(null_columns).alias("column_name"), *trace)
-    return traced.groupBy(*traced.columns).agg(F.count("*").alias("failing_rows"))
+    traced = offending.select(F.explode(null_columns).alias("column_name"), *trace, COPIES)
+    return traced.groupBy(*traced.columns[:-1]).agg(F.sum(COPIES).alias("failing_rows"))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -94,3 +103,7 @@ def compare_latest(model: DataFrame, source: DataFrame, column: str) -> DataFram
     sides = union_all([model.select(F.col(column).alias("in_model")), source.select(F.col(column).alias("in_source"))])
     maxima = sides.agg(F.max("in_model").alias("model_max"), F.max("in_source").alias("source_max"))
     return maxima.withColumn("passed", F.coalesce("model_max", F.lit(-1)) == F.coalesce("source_max", F.lit(-1)))
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows if COPIES in rows.columns else rows.selectExpr("*", f"1 AS {COPIES}")

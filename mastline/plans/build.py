@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastline.operators.checks import compare_latest
 from mastline.plans import models
 from mastline.plans.collect import LoadedTable, collect
-from mastline.plans.conversion import BY_ARCHIVE
+from mastline.plans.conversion import BY_ARCHIVE, Pace
 from mastline.plans.models import MARTS, MODELS, STAGING, Model
 from mastline.plans.quality import QualityReport, run_checks
 from mastline.rules import DEFAULT_RULES, Rules
@@ -60,13 +60,14 @@ def build(
     gated: bool = False,
     rules: Rules = DEFAULT_RULES,
     key: Sequence[str] = BY_ARCHIVE,
+    pace: Pace = Pace(),
 ) -> Build:
     """Build the whole warehouse from landed archives, and store the check report as `analytics.check_results`.
 
     Failed checks stop nothing, unless `gated` is set: staging is then checked first, and a mart whose inputs
     fail keeps its earlier version. Every step replaces its output whole, so a stopped build is simply rerun.
     """
-    loaded = collect(warehouse, archives, refresh, key=key)
+    loaded = collect(warehouse, archives, refresh, key=key, pace=pace)
     if gated:
         models.publish(warehouse, STAGING, rules)
         quality = check_published(warehouse, STAGING)

@@ -12,7 +12,7 @@ from mastline.plans import marts, staging
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources import specs
 from mastline.sources.specs import Source
-from mastline.sources.storage import small_table
+from mastline.sources.storage import materialize, small_table
 from mastline.sources.warehouse import Warehouse
 
 
@@ -130,8 +130,8 @@ def publish(warehouse: Warehouse, models: Iterable[Model] = MODELS, rules: Rules
     """Build models, in the order given, over the warehouse's raw tables, and make them readable by name."""
     for model in models:
         for source in model.inputs:
-            if isinstance(source, Source) and not warehouse.has_table(source.table):
-                raise LookupError(f"{source.table} is missing from {warehouse.location}; collect it first")
+            if isinstance(source, Source):
+                warehouse.attach(source.table)
         query = model.query(*(source.table for source in model.inputs), rules)
         if model.partition_by:
             warehouse.replace_table(model.table, warehouse.spark.sql(query), model.partition_by)
@@ -143,15 +143,22 @@ def publish(warehouse: Warehouse, models: Iterable[Model] = MODELS, rules: Rules
 
 def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """Make a warehouse that an earlier session built readable by name, without recomputing any table."""
-    warehouse.attach_all()
+    for name in warehouse.table_names():
+        warehouse.attach(name)
     publish(warehouse, (model for model in MODELS if not model.partition_by), rules)
     if warehouse.has_table(INDICATOR_MART.table):
         warehouse.create_alias(INDICATOR_MART.table)
 
 
-def read(warehouse: Warehouse, model: Model) -> DataFrame:
-    """A published model in its reporting order."""
-    return model.sorted(warehouse.table(model.table)) if model.partition_by else warehouse.spark.table(model.table)
+def current_rows(warehouse: Warehouse, wanted: Source | Model, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What a raw table or a published model holds now, unsorted.
+
+    A view is applied to the stored folders instead of being read by name, so that nothing published later, here or
+    by another warehouse, changes the result.
+    """
+    if isinstance(wanted, Source) or wanted.partition_by:
+        return warehouse.table(wanted.table)
+    return wanted.apply(*(current_rows(warehouse, needed, rules) for needed in wanted.inputs), rules=rules)
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
@@ -165,7 +172,7 @@ def describe(warehouse: Warehouse) -> DataFrame:
             F.lit(",".join(sorted(rows.columns))).alias("column_names"),
         )
 
-    return labelled_union("model", {model.name: described(model) for model in MODELS})
+    return materialize(labelled_union("model", {model.name: described(model) for model in MODELS}))
 
 
 def dictionary(warehouse: Warehouse) -> DataFrame:
@@ -180,7 +187,7 @@ def dictionary(warehouse: Warehouse) -> DataFrame:
             model.purpose,
         )
         for model in MODELS
-        for column, kind in read(warehouse, model).dtypes
+        for column, kind in warehouse.spark.table(model.table).dtypes
     ]
     schema = "model string, column_name string, type string, checks array<string>, reads array<string>, purpose string"
     return small_table(warehouse.spark, rows, schema)

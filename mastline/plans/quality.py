@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from mastline.operators import checks
 from mastline.operators.checks import Figure
 from mastline.operators.relational import labelled_union, union_all
-from mastline.plans.models import MODELS, Model
-from mastline.sources.storage import small_table
+from mastline.plans.models import INDICATORS, MARTS, MODELS, STAGING, STATIONS, Model
+from mastline.session import side_by_side
+from mastline.sources.storage import small_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,29 @@ class QualityReport:
         )
 
 
+def outlines(staged: Mapping[Model, DataFrame]) -> dict[str, DataFrame]:
+    """All models by name, with the same rows to any check but without their measures, from one scan of each table.
+
+    No check looks at a count or an indicator. So the staged facts are reduced to their labels, and to whether they
+    have a number and a generation, and the marts are derived from those.
+    """
+
+    def outline(model: Model) -> DataFrame:
+        rows = staged[model]
+        if model is STATIONS:
+            presence = (F.expr(f"nvl2({name}, '', NULL) AS {name}") for name in ("numero_estacao", "geracao"))
+            rows = rows.groupBy("codigo_ibge", "prestadora", *presence).agg(F.count("*").alias(checks.COPIES))
+        if model is INDICATORS:
+            checked = [check.column for check in model.checks]
+            blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in rows.dtypes if name not in checked)
+            return stored(rows.select(checked), model.name).selectExpr("*", *blanks)
+        return stored(rows, model.name)
+
+    tables = dict(zip(STAGING, side_by_side(staged[STATIONS].sparkSession, outline, STAGING)))
+    tables |= {mart: mart.apply(*(tables[needed] for needed in mart.inputs)) for mart in MARTS}
+    return {model.name: rows for model, rows in tables.items()}
+
+
 def run_checks(
     tables: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, with_totals: bool = False
 ) -> QualityReport:
@@ -60,7 +84,7 @@ def run_checks(
     Control totals come from the same scans, but need columns that the checks alone would leave unread.
     """
     declared = [(model.name, check) for model in models for check in model.checks]
-    sizes = {model.name: Figure(model.name, "count(*)") for model in models}
+    sizes = {model.name: checks.row_count(model.name) for model in models}
     totalled = [model for model in models if with_totals and model.control_total]
     totals = {model.name: Figure(model.name, model.control_total) for model in totalled}
     deciding = [figure for name, check in declared for figure in checks.figures_for(name, check)]

@@ -6,9 +6,10 @@ from mastline.dataset import Dataset
 from mastline.plans import models, quality
 from mastline.plans.build import build
 from mastline.plans.collect import collect, report_frame
-from mastline.plans.models import MODELS, Model
+from mastline.plans.models import Model
 from mastline.sources import specs
 from mastline.sources.specs import Source
+from mastline.sources.storage import materialize
 from mastline.sources.warehouse import Warehouse
 
 # Per state and carrier: the licence rows behind the station counts, and quality in the latest valid month.
@@ -106,23 +107,23 @@ def run_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_published_models(spark: SparkSession, data_dir: str, sql: str = STATE_OVERVIEW) -> DataFrame:
     """Publish the raw tables and models and run any SQL over them, by default an overview per state."""
     models.publish(Dataset(spark, data_dir).warehouse())
-    return spark.sql(sql)
+    return materialize(spark.sql(sql))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of all 23 data checks."""
-    return quality.run_checks(_tables(spark, data_dir, MODELS)).to_frame(spark)
+    return quality.run_checks(_outlines(spark, data_dir)).to_frame(spark)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the nulls are that fail a check, by municipality, carrier and period."""
-    return quality.null_failures(_tables(spark, data_dir, MODELS))
+    return quality.null_failures(_outlines(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that a dimension holds more than once."""
-    dimensions = (models.MUNICIPALITIES, models.AREA_CODES)
-    return quality.key_failures(_tables(spark, data_dir, dimensions), dimensions)
+    data, dimensions = Dataset(spark, data_dir), (models.MUNICIPALITIES, models.AREA_CODES)
+    return quality.key_failures({model.name: data[model] for model in dimensions}, dimensions)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +147,9 @@ def _published(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     sources = [source for step in needed for source in step.inputs if isinstance(source, Source)]
     warehouse = Dataset(spark, data_dir).warehouse(sources)
     models.publish(warehouse, needed)
-    return models.read(warehouse, model)
+    return model.sorted(models.current_rows(warehouse, model))
 
 
-def _tables(spark: SparkSession, data_dir: str, wanted: tuple[Model, ...]) -> dict[str, DataFrame]:
+def _outlines(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     data = Dataset(spark, data_dir)
-    return {model.name: data[model] for model in wanted}
+    return quality.outlines({model: data[model] for model in models.STAGING})

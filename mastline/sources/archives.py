@@ -1,30 +1,31 @@
 """Landed ZIP archives as DataFrames: their members, their text, a verdict on each, and their records.
 
 An archive is a row of `archive_id`, `source_name`, `file_name` and `landed_at`, with either its bytes in
-`content` or, if it is too large for a cell, its place on shared storage in `path`.
+`content` or, if it is too large for a cell, its place on shared storage in `path` and its `length`.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mastline.functions import headers
+from mastline.functions.periods import PERIOD, with_period
 from mastline.functions.text import without_tokens
 from mastline.session import ship_with_tasks
-from mastline.sources import batching, delimited, specs, storage, unzip, workbook
+from mastline.sources import batching, delimited, specs, storage, task_files, unzip, workbook
+from mastline.sources.batching import columns_from_each, rows_from_each
 from mastline.sources.specs import SOURCES, Source
 
-ship_with_tasks(batching, delimited, headers, specs, unzip, workbook)
+ship_with_tasks(batching, delimited, headers, specs, task_files, unzip, workbook)
 
 BLOCK_BYTES = 2**20
 IDENTITY = ["archive_id", "source_name", "file_name", "landed_at"]
 IDENTITY_SCHEMA = "archive_id bigint, source_name string, file_name string, landed_at timestamp_ntz"
 IS_ACCEPTED = "status = 'accepted'"
 IS_REJECTED = "status <> 'accepted'"
+FAULT = "_fault"
 
 _BLOCK_FACTS = f"""{IDENTITY_SCHEMA}, block int, header array<string>, columns array<string>, problem string,
     reason string"""
@@ -34,25 +35,38 @@ _BLOCKS_PER_ROW_GROUP = 16
 
 
 def read_landing(spark: SparkSession, location: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """The archives at a location: a folder of ZIP files, or a Parquet table of archives.
+    """The archives at a location: a folder of ZIP files, or a Parquet table of archives."""
+    if _owners(sources).keys() & storage.list_names(spark, location):
+        return read_zip_files(spark, location, sources)
+    return spark.read.parquet(location)
+
+
+def read_zip_files(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """The ZIP files below a folder as archives, with their `relative_path`.
 
     A file either has the name under which it is published, or lies in a folder named after its source. Files
     are only listed here and opened by the tasks, so they may be of any size. Their id is a hash of their name:
     as with any cached download, a file that is overwritten is read again only on a refresh.
     """
-    location = location.rstrip("/")
-    owners = {entry: source.name for source in sources for entry in (source.name, source.published_as)}
-    if not owners.keys() & storage.list_names(spark, location):
-        return spark.read.parquet(location)
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    relative = F.substr("path", F.lit(len(storage.absolute(spark, location)) + 2))
-    return files.select(
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
+    # A scan leaves out files of zero bytes, but they are in Spark's listing, and need a verdict too.
+    listed = storage.small_table(spark, ((storage.unescaped(uri),) for uri in scan.inputFiles()), "path string")
+    relative = F.substr("path", F.lit(len(storage.absolute(spark, folder)) + 2))
+    files = listed.join(scan, "path", "left").select(
         F.xxhash64(relative).alias("archive_id"),
         F.substring_index(relative, "/", 1).alias("source_name"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "path",
-    ).replace(owners, subset="source_name")
+        relative.alias("relative_path"),
+        F.coalesce("length", F.lit(0)).alias("length"),
+    )
+    return files.replace(_owners(sources), subset="source_name")
+
+
+def size_of(archives: DataFrame) -> Column:
+    """Each archive's size in bytes, as it landed."""
+    return F.col("length") if "path" in archives.columns else F.octet_length("content").cast("bigint")
 
 
 def of_sources(rows: DataFrame, sources: Sequence[Source]) -> DataFrame:
@@ -77,7 +91,7 @@ def list_members(archives: DataFrame, extract_to: str | None = None, sources: Se
         for member in unzip.members(archive, by_name.get(archive["source_name"]), folder):
             yield member | {"archive_id": archive["archive_id"]}
 
-    return _rows_from_each(_task_input(archives), catalogue, _MEMBER_SCHEMA)
+    return rows_from_each(_task_input(archives), catalogue, _MEMBER_SCHEMA)
 
 
 def unpack(archives: DataFrame, sources: Sequence[Source] = SOURCES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -91,7 +105,7 @@ def unpack(archives: DataFrame, sources: Sequence[Source] = SOURCES, block_bytes
         for block in unzip.text_blocks(archive, by_name.get(archive["source_name"]), block_bytes):
             yield block | {name: archive[name] for name in IDENTITY}
 
-    return _rows_from_each(_task_input(archives), inflate, f"{_BLOCK_FACTS}, text binary")
+    return rows_from_each(_task_input(archives), inflate, f"{_BLOCK_FACTS}, text binary")
 
 
 def spread(blocks: DataFrame, folder: str) -> DataFrame:
@@ -111,15 +125,14 @@ def inspect(blocks: DataFrame) -> DataFrame:
         except delimited.MalformedFile as error:
             yield block | {"problem": "malformed", "reason": str(error)}
 
-    return _rows_from_each(blocks, count_records, f"{_BLOCK_FACTS}, records bigint")
+    return rows_from_each(blocks, count_records, f"{_BLOCK_FACTS}, records bigint")
 
 
 def validate(inspected: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """One verdict per archive: `status`, the `reason` for a rejection, `record_count`, `header` and `columns`."""
     problem = F.when(F.isnotnull("problem"), F.struct("block", "problem", "reason"))
-    archives = inspected.groupBy(IDENTITY).agg(
-        F.max("header").alias("header"),
-        F.max("columns").alias("columns"),
+    archives = inspected.groupBy("archive_id").agg(
+        *(F.max(name).alias(name) for name in (*IDENTITY[1:], "header", "columns")),
         F.sum("records").alias("records"),
         F.min(problem).alias("first"),
     )
@@ -155,22 +168,39 @@ def accepted_only(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(verdicts.where(IS_REJECTED).select("archive_id"), "archive_id", "left_anti")
 
 
-def table_rows(blocks: DataFrame, source: Source, other_columns: Sequence[str] = ()) -> DataFrame:
-    """The records of one source's accepted blocks as its raw table: columns found by header, null tokens replaced.
+def stored_name(header: str) -> str:
+    """The column of a further header. If the table itself needs that name it gets a `_`, as no header's name does."""
+    return f"{header}_" if header in ("archive_id", "load_id", PERIOD) else header
+
 
-    A further column whose name the table itself needs gets a trailing `_`, which no header can produce.
+def parsed_rows(blocks: DataFrame, source: Source, other_columns: Sequence[str] = ()) -> DataFrame:
+    """The records of one source's blocks as its raw table: columns found by header, null tokens replaced.
+
+    A block that does not parse gives a single row instead, with its number and the reason in the struct `FAULT`. One
+    that parses but lacks required columns gives none.
     """
     wanted = [*source.known_headers, *other_columns]
-    names = [*source.columns, *(f"{name}_" if name in ("archive_id", "load_id") else name for name in other_columns)]
+    names = [*source.columns, *map(stored_name, other_columns)]
 
     def read_records(block: dict) -> Iterator[list]:
-        records = delimited.parse(block["text"], block["columns"])
-        absent = pa.nulls(records.num_rows, pa.string())
-        yield [block["archive_id"], *(records[name] if name in block["columns"] else absent for name in wanted)]
+        try:
+            fault, records = None, delimited.parse(block["text"], block["columns"])
+        except delimited.MalformedFile as error:
+            fault, records = {"block": block["block"], "reason": str(error)}, pa.table({FAULT: [None]})
+        present, absent = set(records.column_names), pa.nulls(records.num_rows, pa.string())
+        if fault or len(present.intersection(source.known_headers)) >= source.min_known_columns:
+            yield [block["archive_id"], fault, *(records[name] if name in present else absent for name in wanted)]
+
+    fields = [f"archive_id bigint, {FAULT} struct<block: int, reason: string>", *(f"`{name}` string" for name in names)]
+    texts = of_sources(blocks, [source]).where("block > 0").select("archive_id", "block", "columns", "text")
+    rows = columns_from_each(texts, read_records, ", ".join(fields))
+    rows = rows.withColumns(without_tokens(names, source.null_tokens))
+    return with_period(rows) if source.is_monthly else rows
+
 
-    schema = ", ".join(["archive_id bigint", *(f"`{name}` string" for name in names)])
-    texts = of_sources(blocks, [source]).where("block > 0").select("archive_id", "columns", "text")
-    return _columns_from_each(texts, read_records, schema).withColumns(without_tokens(names, source.null_tokens))
+def table_rows(blocks: DataFrame, source: Source) -> DataFrame:
+    """The `parsed_rows` of blocks that are known to parse."""
+    return parsed_rows(blocks, source).drop(FAULT)
 
 
 def value_counts(blocks: DataFrame, early_records: Column | int = 0) -> DataFrame:
@@ -189,23 +219,12 @@ def value_counts(blocks: DataFrame, early_records: Column | int = 0) -> DataFram
     texts = blocks.where("block > 0").select(
         "archive_id", "source_name", "columns", "text", F.lit(early_records).alias("early_records")
     )
-    return _columns_from_each(texts, count_values, _VALUE_SCHEMA)
+    return columns_from_each(texts, count_values, _VALUE_SCHEMA)
 
 
-def _rows_from_each(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
-    """Turn each archive or block into a few rows."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: batching.from_rows(batching.expanded(batches, expand), arrow_schema), schema)
-
-
-def _columns_from_each(blocks: DataFrame, expand: Callable[[dict], Iterable[list]], ddl: str) -> DataFrame:
-    """Turn each block into many rows, given as Arrow columns and constants."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-    return blocks.mapInArrow(
-        lambda batches: batching.from_columns(batching.expanded(batches, expand), arrow_schema), schema
-    )
+def _owners(sources: Sequence[Source]) -> dict[str, str]:
+    """The source that each name in a landing folder belongs to."""
+    return {entry: source.name for source in sources for entry in (source.name, source.published_as)}
 
 
 def _task_input(archives: DataFrame) -> DataFrame:

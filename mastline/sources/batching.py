@@ -3,11 +3,28 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 512
 
 
+def rows_from_each(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
+    """Turn each file or block into a few rows."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: from_rows(expanded(batches, expand), arrow_schema), schema)
+
+
+def columns_from_each(blocks: DataFrame, expand: Callable[[dict], Iterable[list]], ddl: str) -> DataFrame:
+    """Turn each block into many rows, given as Arrow columns and constants."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+    return blocks.mapInArrow(lambda batches: from_columns(expanded(batches, expand), arrow_schema), schema)
+
+
 def expanded(batches: Iterable[pa.RecordBatch], expand: Callable[[dict], Iterable]) -> Iterator:
     """Everything that `expand` gives for each row. Only one row at a time is copied out of Arrow."""
     for batch in batches:

@@ -1,13 +1,38 @@
-"""Folders of extracted CSV files, read by Spark's own reader."""
+"""Folders of extracted CSV files of any size, each parsed by many tasks although values may hold line breaks.
 
-from collections.abc import Sequence
+A line starts either a record or the rest of a quoted field, and only all the text before it tells which. So each
+task reads one range of lines both ways, and notes where the last record would end. Following those notes from the
+start of the file gives true record ends, and the pieces between them are parsed side by side.
+"""
+
+import io
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from mastline.functions.headers import column_names
 from mastline.functions.text import INFERRED_TYPES, type_rank, without_tokens
+from mastline.session import ship_with_tasks
+from mastline.sources import batching, delimited, task_files
+from mastline.sources.batching import columns_from_each, rows_from_each
+from mastline.sources.storage import stored
+
+ship_with_tasks(batching, delimited, task_files)
+
+_BLOCK_BYTES = 2**20
+_HEADER_BYTES = 2**14
+
+# Per file, the places between which whole records lie. A range's `ends` hold, for a start outside and inside of
+# quotes, where its last record ends, or null.
+_CUTS = """aggregate(
+    sort_array(collect_list(struct(stop, ends))),
+    named_struct('quoted', false, 'cuts', array(0L)),
+    (so_far, lines) -> named_struct(
+        'quoted', NOT lines.ends[int(so_far.quoted)] <=> lines.stop,
+        'cuts', so_far.cuts || array(coalesce(lines.ends[int(so_far.quoted)], 0L))),
+    so_far -> array_distinct(so_far.cuts || array(length)))"""
 
 
 def read_csv(
@@ -16,20 +41,29 @@ def read_csv(
     schema: str | StructType | None = None,
     null_tokens: Sequence[str] = ("",),
     separator: str = ";",
-    multiline: bool = True,
-    inference_sample: int = 10_000,
+    inference_sample: int | None = None,
+    task_bytes: int = 2**26,
 ) -> DataFrame:
     """UTF-8 files with one common header as a typed table, with normalised column names and null tokens.
 
-    `schema` gives types by normalised name, and columns that it leaves out stay text. Without it, the types
-    are inferred from `inference_sample` records. A file with another header, a record of another length or a
-    value that does not fit its type fails the read. Turn `multiline` off if no value holds a line break:
-    Spark can then split one large file over many tasks.
+    `schema` gives types by normalised name, and columns that it leaves out stay text. Without it, the types are
+    inferred from all records, or from `inference_sample` of them. A file with another header, a record of another
+    length or a value that does not fit its type fails the read. A task parses about `task_bytes`.
     """
-    text = _read_text(spark, location, separator, multiline)
-    text = text.withColumns(without_tokens(text.columns, null_tokens))
+    if len(separator.encode()) != 1 or separator in '"\r\n':
+        raise ValueError("the separator must be one ASCII character, and no quote or line break")
+    files = spark.read.load(location, "binaryFile").where("length > 0").select("path", "length")
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    if not count:
+        raise ValueError(f"{location} holds no header")
+    tasks = max(min(count, spark.sparkContext.defaultParallelism), size // task_bytes)
+    names = _common_names(files, separator)
+    pieces = stored(_pieces(files, separator, task_bytes, tasks), "csv-pieces")
+    text = _parsed(pieces.repartitionByRange(tasks, "path", "start"), names, separator)
+    text = text.withColumns(without_tokens(names, null_tokens))
+
     if schema is None:
-        types = infer_types(text.limit(inference_sample))
+        types = infer_types(text if inference_sample is None else text.limit(inference_sample))
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         require_columns(text, declared.names)
@@ -49,19 +83,58 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
-def _read_text(spark: SparkSession, location: str, separator: str, multiline: bool) -> DataFrame:
-    options = {"sep": separator, "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": multiline}
-    first_record = spark.read.options(**options).csv(location).first()
-    if first_record is None:
-        raise ValueError(f"{location} holds no header")
-    header = [cell or "" for cell in first_record]
-    names = column_names(header)
-
-    # Spark checks every file's header against the schema's names, which it can only do if they are unique.
-    comparable = "" not in header and len({cell.lower() for cell in header}) == len(header)
-    schema = StructType([StructField(name, StringType()) for name in (header if comparable else names)])
-    options |= {"header": True, "mode": "FAILFAST", "enforceSchema": not comparable, "columnPruning": False}
-    return spark.read.options(**options).csv(location, schema).toDF(*names)
+def _common_names(files: DataFrame, separator: str) -> list[str]:
+    """The column names, once every file is known to have the same header, cell for cell."""
+
+    def read_header(file: dict) -> Iterator[dict]:
+        with task_files.open_file(file["path"]) as stream:
+            yield file | {"header": delimited.read_blocks(stream, _HEADER_BYTES, separator)[0]}
+
+    headed = F.struct("header", "path")
+    headers = rows_from_each(files, read_header, "path string, header array<string>")
+    one, other = headers.agg(F.min(headed), F.max(headed)).first()
+    if one.header != other.header:
+        raise ValueError(f"a header does not conform: {one.path} has {one.header}, {other.path} has {other.header}")
+    return column_names(one.header)
+
+
+def _pieces(files: DataFrame, separator: str, task_bytes: int, tasks: int) -> DataFrame:
+    """Each file's `path` with the `start` and `stop` of runs of whole records."""
+
+    def read_both_ways(lines: dict) -> Iterator[dict]:
+        with io.BufferedReader(task_files.open_file(lines["path"]), _HEADER_BYTES) as stream:
+            if lines["start"]:
+                stream.seek(lines["start"] - 1)
+                stream.readline(task_bytes + 1)
+            start = stream.tell()
+            if start >= min(lines["start"] + task_bytes, lines["length"]):
+                return
+            text = stream.read(lines["start"] + task_bytes - start - 1) + stream.readline()
+        ends = delimited.end_of_last_record(text, separator), delimited.end_of_last_record(b'"' + text, separator) - 1
+        yield lines | {"stop": start + len(text), "ends": [start + end if end > 0 else None for end in ends]}
+
+    starts = files.withColumn("start", F.explode(F.expr(f"sequence(0L, length - 1, {task_bytes}L)")))
+    schema = "path string, length bigint, stop bigint, ends array<bigint>"
+    cuts = rows_from_each(starts.repartition(tasks), read_both_ways, schema).groupBy("path", "length")
+    spans = "inline(transform(slice(cuts, 2, size(cuts)), (stop, i) -> named_struct('start', cuts[i], 'stop', stop)))"
+    return cuts.agg(F.expr(_CUTS).alias("cuts")).selectExpr("path", spans)
+
+
+def _parsed(pieces: DataFrame, names: Sequence[str], separator: str) -> DataFrame:
+    def read_records(piece: dict) -> Iterator[list]:
+        try:
+            with task_files.open_file(piece["path"]) as file:
+                stream = file.get_stream(piece["start"], piece["stop"] - piece["start"])
+                if piece["start"]:
+                    blocks = delimited.cut(stream, _BLOCK_BYTES, separator)
+                else:
+                    _, blocks = delimited.read_blocks(stream, _BLOCK_BYTES, separator)
+                for block in filter(None, blocks):
+                    yield delimited.parse(block, names, separator, strict=True).columns
+        except (delimited.MalformedFile, delimited.RecordTooLong) as error:
+            raise type(error)(f"{piece['path']}: {error}") from None
+
+    return columns_from_each(pieces, read_records, ", ".join(f"`{name}` string" for name in names))
 
 
 def _converted(name: str, kind: str) -> Column:

@@ -1,7 +1,7 @@
-"""`;`-separated text that arrives as one compressed stream, which Spark's CSV reader cannot split.
+"""Delimited text that Spark's CSV reader cannot split: one compressed stream, or values with line breaks.
 
-One task cuts the stream into blocks of whole records. Spark spreads the blocks, and Arrow parses them wherever
-they land, so one very large file is still parsed by the whole cluster.
+The text is cut into blocks of whole records. Spark spreads the blocks, and Arrow parses them wherever they land, so
+one very large file is still parsed by the whole cluster.
 
 A quote is special only as the first character of a field, a doubled quote inside stands for one, and a
 backslash is plain text.
@@ -20,23 +20,21 @@ from pyarrow import csv as arrow_csv
 
 SEPARATOR = ";"
 
-# No real record is this long. Beyond it a quote was left open, and the task would only run out of memory.
-MAX_RECORD_BYTES = 256 * 2**20
-
-_WHOLE_RECORDS = re.compile(
-    rb"""(?:
-        [^"]* \n                                    # lines without any quote,
-      | [^"\n]*+ (?:                                # or one record with
-            (?> "(?<![^;\r\n]") (?:[^"]++|"")*+ "?  # quoted fields, which may span lines,
-              | " )                                 # and quotes inside plain fields
-            [^"\n]*+
-        )++ \n
-    )*+""",
-    re.VERBOSE,
-)
+# Arrow and the JVM address a value with 31 bits, and the buffer that holds a record grows by doubling.
+LONGEST_RECORD_BYTES = 2**30
+
+# In both patterns, %s stands for the separator.
+_WHOLE_RECORDS = rb"""(?x:
+    [^"]* \n                                     # lines without any quote,
+  | [^"\n]*+ (?:                                 # or one record with
+        (?> "(?<![^%s\r\n]") (?:[^"]++|"")*+ "?  # quoted fields, which may span lines,
+          | " )                                  # and quotes inside plain fields
+        [^"\n]*+
+    )++ \n
+)*+"""
 
 # A lone quote in the middle of a field either closes it or is plain text. No quoted field is open after it.
-_SURELY_UNQUOTED = re.compile(rb'"(?<=[^;\r\n"]")(?=[^"])')
+_SURELY_UNQUOTED = rb'"(?<=[^%s\r\n"]")(?=[^"])'
 _TAIL_BYTES = 2**14
 
 
@@ -44,16 +42,43 @@ class MalformedFile(Exception):
     """The data member is not the kind of file that its source publishes."""
 
 
-def read_blocks(stream: BinaryIO, block_bytes: int) -> tuple[list[str], Iterator[bytes]]:
+class RecordTooLong(Exception):
+    """A task cannot hold a record. That says nothing about whether the file is well formed."""
+
+
+def read_blocks(stream: BinaryIO, block_bytes: int, separator: str = SEPARATOR) -> tuple[list[str], Iterator[bytes]]:
     """The header's cells, and the rest of the stream in blocks that end at the end of a record."""
-    blocks = _cut(stream, block_bytes)
+    opening = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    blocks = cut(stream, block_bytes, separator, opening)
     for block in blocks:
         text = _decoded(block)
-        if header := next(_records(text), None):
+        if header := next(_records(text, separator), None):
             return header, itertools.chain([text.read().encode()], blocks)
     raise MalformedFile("there is no header")
 
 
+def cut(stream: BinaryIO, block_bytes: int, separator: str = SEPARATOR, pending: bytes = b"") -> Iterator[bytes]:
+    """The `pending` bytes, with which a record starts, and then the stream, in blocks of whole records."""
+    while chunk := stream.read(max(block_bytes, len(pending))):
+        pending += chunk
+        if end := end_of_last_record(pending, separator):
+            yield pending[:end]
+            pending = pending[end:]
+        if len(pending) >= LONGEST_RECORD_BYTES:
+            raise RecordTooLong(f"a record runs on for over {LONGEST_RECORD_BYTES} bytes; was a quote left open?")
+    yield pending
+
+
+def end_of_last_record(text: bytes, separator: str = SEPARATOR) -> int:
+    """Where the last complete record ends, or 0. In text full of quotes, reading the tail is enough to tell."""
+    mark = re.escape(separator.encode())
+    whole_records = re.compile(_WHOLE_RECORDS % mark)
+    known = re.compile(_SURELY_UNQUOTED % mark).search(text, max(len(text) - _TAIL_BYTES, len(text) // 2))
+    if known and (end := whole_records.match(text, known.end()).end()) > known.end():
+        return end
+    return whole_records.match(text).end()
+
+
 def write_blocks(rows: Iterable[list[str]], block_bytes: int) -> Iterator[bytes]:
     """Rows of cells as the same kind of blocks, for data that did not arrive as text."""
     buffer = io.StringIO()
@@ -65,34 +90,34 @@ def write_blocks(rows: Iterable[list[str]], block_bytes: int) -> Iterator[bytes]
     yield buffer.getvalue().encode()
 
 
-def parse(block: bytes, columns: Sequence[str]) -> pa.Table:
-    """The records of a block as columns of text. Blank lines are no records, and missing last fields are empty."""
+def parse(block: bytes, columns: Sequence[str], separator: str = SEPARATOR, strict: bool = False) -> pa.Table:
+    """A block's records as text columns. Blank lines are none, and unless `strict`, missing last fields are empty."""
     try:
         # The leading blank line keeps Arrow from taking the start of a value for a byte order mark.
         return arrow_csv.read_csv(
             pa.py_buffer(b"\n" + block),
             arrow_csv.ReadOptions(column_names=columns, block_size=len(block) + 1, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=SEPARATOR, newlines_in_values=True),
+            arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True),
             arrow_csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string())),
         )
     except pa.ArrowInvalid:
-        return _parse_uneven(block, columns)
+        return _parse_uneven(block, columns, separator, strict)
 
 
-def _parse_uneven(block: bytes, columns: Sequence[str]) -> pa.Table:
+def _parse_uneven(block: bytes, columns: Sequence[str], separator: str, strict: bool) -> pa.Table:
     """Arrow refuses short records along with real faults. This slower way tells them apart."""
-    records = list(_records(_decoded(block)))
-    widest = max(map(len, records), default=0)
-    if widest > len(columns):
-        raise MalformedFile(f"a record has {widest} fields, the header {len(columns)}")
+    records = list(_records(_decoded(block), separator))
+    for width in sorted(set(map(len, records)), reverse=True):
+        if width > len(columns) or (strict and width < len(columns)):
+            raise MalformedFile(f"a record has {width} fields, the header {len(columns)}")
     transposed = itertools.zip_longest(columns, *records, fillvalue="")
     return pa.table({name: pa.array(values, pa.string()) for name, *values in transposed})
 
 
-def _records(text: io.StringIO) -> Iterator[list[str]]:
+def _records(text: io.StringIO, separator: str) -> Iterator[list[str]]:
     # The limit holds for the whole process, so it is only ever raised.
-    csv.field_size_limit(max(csv.field_size_limit(), MAX_RECORD_BYTES))
-    return filter(None, csv.reader(text, delimiter=SEPARATOR))
+    csv.field_size_limit(max(csv.field_size_limit(), 2 * LONGEST_RECORD_BYTES))
+    return filter(None, csv.reader(text, delimiter=separator))
 
 
 def _decoded(block: bytes) -> io.StringIO:
@@ -100,23 +125,3 @@ def _decoded(block: bytes) -> io.StringIO:
         return io.StringIO(block.decode(), newline="")
     except UnicodeDecodeError as error:
         raise MalformedFile("the text is not UTF-8") from error
-
-
-def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
-    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while chunk := stream.read(max(block_bytes, len(pending))):
-        pending += chunk
-        if end := _end_of_last_record(pending):
-            yield pending[:end]
-            pending = pending[end:]
-        elif len(pending) > MAX_RECORD_BYTES:
-            raise MalformedFile("a record never ends")
-    yield pending
-
-
-def _end_of_last_record(text: bytes) -> int:
-    """Where the last complete record ends, or 0. In text full of quotes, reading the tail is enough to tell."""
-    known = _SURELY_UNQUOTED.search(text, max(len(text) - _TAIL_BYTES, len(text) // 2))
-    if known and (end := _WHOLE_RECORDS.match(text, known.end()).end()) > known.end():
-        return end
-    return _WHOLE_RECORDS.match(text).end()

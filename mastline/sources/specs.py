@@ -36,6 +36,9 @@ class Source:
     keeps_other_columns: bool = False
     """Whether columns that a file adds are stored too."""
 
+    is_monthly: bool = False
+    """Whether rows have a year `ano` and a month `mes`. The raw table then also holds them as a typed period."""
+
     min_known_columns: int = 0
     """A file with fewer of `columns` is rejected."""
 
@@ -95,6 +98,7 @@ INDICATORS = Source(
     ),
     null_tokens=("", NOT_IDENTIFIED),
     keeps_other_columns=True,
+    is_monthly=True,
 )
 
 AREA_CODES = Source(

@@ -85,6 +85,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def unescaped(uri: str) -> str:
+    """A percent-encoded URI, as in `DataFrame.inputFiles`, in the spelling of `absolute`."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

@@ -4,7 +4,6 @@ import hashlib
 import io
 import lzma
 import posixpath
-import re
 import shutil
 import struct
 import uuid
@@ -12,17 +11,17 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
-
-from pyarrow.fs import FileSystem
+from typing import BinaryIO
 
 from mastline.functions.headers import column_names
-from mastline.sources.delimited import MalformedFile, read_blocks, write_blocks
+from mastline.sources.delimited import MalformedFile, RecordTooLong, read_blocks, write_blocks
 from mastline.sources.specs import Source
+from mastline.sources.task_files import open_file, resolve
 from mastline.sources.workbook import read_sheet
 
 # What a damaged, encrypted or oddly compressed ZIP raises.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 class UnreadableArchive(Exception):
@@ -30,7 +29,10 @@ class UnreadableArchive(Exception):
 
 
 def text_blocks(archive: dict, source: Source | None, block_bytes: int) -> Iterator[dict]:
-    """The data member as numbered blocks of records, block 0 being the header; a problem ends the series."""
+    """The data member as numbered blocks of records, block 0 being the header; a problem ends the series.
+
+    A record that no task could hold is no verdict on the archive: it fails the job.
+    """
     if source is None:
         yield {"problem": "unknown_source", "reason": "no such source is defined"}
         return
@@ -41,32 +43,33 @@ def text_blocks(archive: dict, source: Source | None, block_bytes: int) -> Itera
                 yield {"problem": "no_member", "reason": f"no member matches {source.member}"}
                 return
             with zipped.open(zipped.infolist()[index]) as member:
-                if source.is_workbook:
-                    header, rows = read_sheet(member.read(), source.banner_rows)
-                    blocks = write_blocks(rows, block_bytes)
-                else:
-                    header, blocks = read_blocks(member, block_bytes)
-                names = column_names(header)
-                yield {"block": 0, "header": header, "columns": names}
-                for number, text in enumerate(filter(None, blocks), start=1):
-                    yield {"block": number, "columns": names, "text": text}
-    except MalformedFile as error:
-        yield {"problem": "malformed", "reason": str(error)}
+                yield from _member_blocks(member, source, block_bytes)
     except UnreadableArchive as error:
         yield {"problem": "unreadable", "reason": str(error)}
+    except RecordTooLong as error:
+        raise RecordTooLong(f"archive {archive['archive_id']} ({archive['file_name']}): {error}") from None
 
 
 def members(archive: dict, source: Source | None, extract_to: str | None) -> list[dict]:
-    """Name, size and digest of every member, none for a damaged archive. The data member can be extracted."""
+    """Name, size and digest of every member. The data member can be extracted.
+
+    A damaged member has its declared size and no digest. If it is the data member, the archive is unreadable and
+    lists nothing.
+    """
     listing = []
     try:
         with _open(archive) as zipped:
             chosen = source.data_member(zipped.namelist()) if source else None
             for index, info in enumerate(zipped.infolist()):
-                with zipped.open(info) as member:
-                    digest = hashlib.file_digest(member, "sha256").hexdigest()
-                    entry = {"member_name": info.filename, "size_bytes": member.tell(), "sha256": digest}
-                listing.append(entry | {"ordinal": index + 1, "is_data": index == chosen})
+                entry = {"ordinal": index + 1, "member_name": info.filename, "is_data": index == chosen}
+                try:
+                    with _noticing_damage(), zipped.open(info) as member:
+                        digest, size = hashlib.file_digest(member, "sha256").hexdigest(), member.tell()
+                except UnreadableArchive:
+                    if index == chosen:
+                        raise
+                    digest, size = None, info.file_size
+                listing.append(entry | {"size_bytes": size, "sha256": digest})
             if extract_to and chosen is not None:
                 _extract(zipped, zipped.infolist()[chosen], f"{extract_to}/archive_id={archive['archive_id']}")
     except UnreadableArchive:
@@ -74,18 +77,41 @@ def members(archive: dict, source: Source | None, extract_to: str | None) -> lis
     return listing
 
 
+def _member_blocks(member: BinaryIO, source: Source, block_bytes: int) -> Iterator[dict]:
+    try:
+        if source.is_workbook:
+            header, rows = read_sheet(member.read(), source.banner_rows)
+            blocks = write_blocks(rows, block_bytes)
+        else:
+            header, blocks = read_blocks(member, block_bytes)
+        names = column_names(header)
+        yield {"block": 0, "header": header, "columns": names}
+        for number, text in enumerate(filter(None, blocks), start=1):
+            yield {"block": number, "columns": names, "text": text}
+    except MalformedFile as error:
+        # The checksum comes last, and a member that fails it is unreadable however large it is.
+        while member.read(block_bytes):
+            pass
+        yield {"problem": "malformed", "reason": str(error)}
+
+
 @contextmanager
 def _open(archive: dict) -> Iterator[zipfile.ZipFile]:
-    """Open the row's `content`, or else its `path`. A storage error is no verdict: it fails the task."""
-    if archive.get("content") is not None:
-        stream, damage = io.BytesIO(archive["content"]), (*_DAMAGE, OSError)
-    else:
-        file_system, path = _resolve(archive["path"])
-        stream, damage = file_system.open_input_file(path), _DAMAGE
+    """Open the row's `content`, or else its `path`."""
+    content = archive.get("content")
+    stream = open_file(archive["path"]) if content is None else io.BytesIO(content)
+    with stream, _noticing_damage(), zipfile.ZipFile(stream) as zipped:
+        yield zipped
+
+
+@contextmanager
+def _noticing_damage() -> Iterator[None]:
+    """A storage error is no verdict: it fails the task. Only bzip2 reports damage as one."""
     try:
-        with stream, zipfile.ZipFile(stream) as zipped:
-            yield zipped
-    except damage as error:
+        yield
+    except (*_DAMAGE, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
         raise UnreadableArchive(str(error) or type(error).__name__) from error
 
 
@@ -94,14 +120,9 @@ def _extract(zipped: zipfile.ZipFile, info: zipfile.ZipInfo, location: str) -> N
 
     Only the last part of the member's name is used, so that no archive can write outside its folder.
     """
-    file_system, folder = _resolve(location)
+    file_system, folder = resolve(location)
     file_system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with zipped.open(info) as member, file_system.open_output_stream(draft, compression=None) as target:
         shutil.copyfileobj(member, target)
     file_system.move(draft, f"{folder}/{posixpath.basename(info.filename)}")
-
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

@@ -3,14 +3,18 @@
 New rows always go to a new folder, and the catalog is pointed at it once the write has finished. A job that
 stops halfway therefore leaves the previous table whole, and running queries keep their files. Nothing is
 deleted here; `unused_folders` tells what may be. Each switch is also noted beside the data, so that a session
-without a metastore finds the tables again. One job writes to a table at a time. Where several warehouses share a
-catalog, a name in SQL stands for the table of the one that used it last.
+without a metastore finds the tables again. One job writes to a table at a time.
+
+A DataFrame from `table` reads the folders of one version for good, and reading never touches the catalog. Where
+several warehouses share a catalog, a name in SQL stands for the table of the one that published or attached it last.
 """
 
 import logging
+import os.path
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +28,14 @@ log = logging.getLogger(__name__)
 LOAD_ID = "load_id"
 
 _VERSIONS = "_versions"
+_ONLY_ADDS = "only_adds"
+_VERSIONS_PER_FULL_NOTE = 64
+_COMMENT = "Mastline table, as noted in "
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows are: in one folder, or in one folder per value of a partition column."""
+    """Where a table's rows are: in one folder, or in one per partition, which has `column=value` in its path."""
 
     columns: dict[str, str]
     folder: str | None = None
@@ -39,9 +46,9 @@ class Layout:
     def folders(self) -> list[str]:
         return list(self.partitions.values()) if self.partition_by else [self.folder]
 
-
-# The layout at which this process last pointed each name of the catalog, from whichever warehouse.
-_in_catalog: dict[str, Layout] = {}
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
 
 def column_types(schema: StructType) -> dict[str, str]:
@@ -55,15 +62,15 @@ class Warehouse:
         """Open the warehouse at a location, or without one start an empty one in the cluster's shared folder."""
         self.spark = spark
         self.location = storage.absolute(spark, location or storage.new_folder(spark, "warehouse"))
-        self._attached: dict[str, tuple[int, Layout]] = {}
+        self._versions: dict[str, tuple[int, Layout]] = {}
         self._schemas: set[str] = set()
 
     def has_table(self, name: str) -> bool:
-        """Whether the table was ever stored here. If so, it is in the catalog afterwards."""
+        """Whether the table was ever stored here."""
         return self.layout(name) is not None
 
-    def attach_all(self, schemas: Iterable[str] = ("raw", "analytics")) -> list[str]:
-        """Put every stored table into the catalog, and return their names."""
+    def table_names(self, schemas: Iterable[str] = ("raw", "analytics")) -> list[str]:
+        """The names of the stored tables."""
         names = (
             f"{schema}.{folder}"
             for schema in schemas
@@ -71,12 +78,48 @@ class Warehouse:
         )
         return list(filter(self.has_table, names))
 
+    def layout(self, name: str) -> Layout | None:
+        """Where the table's rows are, if it was ever stored here."""
+        if name not in self._versions:
+            version = len(storage.list_notes(self.spark, f"{self.folder(name)}/{_VERSIONS}"))
+            if not version:
+                return None
+            self._versions[name] = (version, self._noted_layout(self._note(name, version)))
+        return self._versions[name][1]
+
     def table(self, name: str) -> DataFrame:
-        """The stored rows, with the columns in the order in which they were written."""
-        layout = self.layout(name)
-        if layout is None:
-            raise LookupError(f"{name} has not been stored in {self.location}")
-        return self.spark.table(name).selectExpr(*(f"`{column}`" for column in layout.columns))
+        """The rows that are stored now, whatever is published later, with the columns in their written order."""
+        layout = self._required_layout(name)
+        if not layout.folders:
+            return storage.small_table(self.spark, [], layout.schema)
+        reader = self.spark.read.schema(layout.schema)
+        if layout.partition_by:
+            # Partitions of different writes have different parents, which Spark accepts only when told to.
+            parents = [folder.rpartition(f"{layout.partition_by}=")[0] for folder in layout.folders]
+            common = os.path.commonprefix(parents).rpartition("/")[0]
+            reader = reader.options(basePath=f"{common}/", ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*layout.folders).selectExpr(*(f"`{column}`" for column in layout.columns))
+
+    def attach(self, name: str) -> None:
+        """Make the name in the catalog stand for the stored table. An entry that does so already is left alone."""
+        layout = self._required_layout(name)
+        note = self._note(name, self._versions[name][0])
+        old_note = self._note_in_catalog(name)
+        old = self._noted_layout(old_note) if old_note else None
+        if old == layout:
+            return
+        is_alike = old is not None and (old.schema, old.partition_by) == (layout.schema, layout.partition_by)
+        if is_alike and old_note.startswith(f"{self.folder(name)}/"):
+            # Until it is whole again, the entry must not pass for its old version.
+            self.spark.sql(f"COMMENT ON TABLE {name} IS NULL")
+        else:
+            self._create_entry(name, layout)
+            old = replace(layout, partitions={})
+        if layout.partition_by:
+            self._point_partitions(name, layout.partition_by, old.partitions, layout.partitions)
+        elif layout.folder != old.folder:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(layout.folder)}")
+        self.spark.sql(f"COMMENT ON TABLE {name} IS {literal(_COMMENT + note)}")
 
     def register(self, name: str, parquet: str) -> None:
         """Make existing Parquet data the content of a table, without copying it."""
@@ -89,14 +132,21 @@ class Warehouse:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, also: Iterable = ()) -> None:
         """Replace the partitions that `rows` has, empty those in `also` that it lacks, and keep the rest."""
-        self._switch_partitions(name, self._write(name, rows, partition_by), {str(value) for value in also})
+        self.switch_partitions(name, self._write(name, rows, partition_by), also)
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Add rows as one load. Appending under the same id again replaces that load, so a rerun adds nothing."""
-        folder = self.new_folder(name)
-        storage.write_parquet(rows, folder)
+        """Add rows as one load. Appending under the same id again replaces that load, so a rerun adds nothing.
+
+        A load without rows gets no partition.
+        """
+        rows = rows.drop(LOAD_ID)
+        escaped = "".join(quote(char, safe="") if char.isascii() else char for char in load_id)
+        partitions = {load_id: f"{self.new_folder(name)}/{LOAD_ID}={escaped}"}
+        storage.write_parquet(rows, partitions[load_id])
+        if self.spark.read.schema(rows.schema).parquet(partitions[load_id]).isEmpty():
+            partitions = {}
         columns = column_types(rows.schema) | {LOAD_ID: "string"}
-        self._switch_partitions(name, Layout(columns, partition_by=LOAD_ID, partitions={load_id: folder}), set())
+        self.switch_partitions(name, Layout(columns, partition_by=LOAD_ID, partitions=partitions), [load_id])
 
     def partitions_like(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """The stored rows of just those partitions that `rows` has values of."""
@@ -112,44 +162,55 @@ class Warehouse:
         """Let this session read a table or view without naming its schema."""
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name.partition('.')[2]} AS TABLE {name}")
 
+    def folder(self, name: str) -> str:
+        """The folder that holds the table's notes, and the rows that the warehouse itself has written."""
+        return f"{self.location}/{name.replace('.', '/')}"
+
     def new_folder(self, name: str) -> str:
-        """An unused place for rows that will be published as the table or as one of its partitions."""
-        return f"{self._folder(name)}/{uuid.uuid4().hex}"
+        """An unused place for rows that will be published as the table or as some of its partitions."""
+        return f"{self.folder(name)}/{uuid.uuid4().hex}"
 
     def publish(self, name: str, layout: Layout) -> None:
         """Make folders that are completely written the content of a table."""
-        version, before = self._attached.get(name) or (len(self._notes(name)), None)
-        storage.write_note(self.spark, f"{self._folder(name)}/{_VERSIONS}/{version + 1:09}.json", asdict(layout))
-        self._point_catalog(name, layout, before if _in_catalog.get(name) is before else None)
-        self._attached[name] = (version + 1, layout)
-        log.info("published version %d of %s", version + 1, name)
+        before = self.layout(name)
+        if before != layout:
+            version = self._versions[name][0] + 1 if before else 1
+            storage.write_note(self.spark, self._note(name, version), _noted(layout, before, version))
+            self._versions[name] = (version, layout)
+            log.info("published version %d of %s", version, name)
+        self.attach(name)
+
+    def switch_partitions(self, name: str, written: Layout, emptied: Iterable = ()) -> None:
+        """Publish completely written partitions, and drop those in `emptied` that are not among them."""
+        before = self.layout(name) or replace(written, partitions={})
+        if before.partition_by != written.partition_by:
+            raise ValueError(f"{name} is partitioned by {before.partition_by}, not by {written.partition_by}")
+        if clashes := [c for c, kind in written.columns.items() if before.columns.get(c, kind) != kind]:
+            raise ValueError(f"{name} stores other types in {', '.join(clashes)}")
+        emptied = set(map(str, emptied))
+        kept = {value: folder for value, folder in before.partitions.items() if value not in emptied}
+        after = replace(before, columns=before.columns | written.columns, partitions=kept | written.partitions)
+        self.publish(name, after)
 
     def used_folders(self) -> set[str]:
         """The folders from which the tables are read now."""
-        return {folder for name in self.attach_all() for folder in self.layout(name).folders}
+        return {folder for name in self.table_names() for folder in self.layout(name).folders}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and unfinished writes, which can go once no job or query is running."""
         unused = []
-        for name in self.attach_all():
-            home, in_use = self._folder(name), set(self.layout(name).folders)
+        for name in self.table_names():
+            home, in_use = self.folder(name), set(self.layout(name).folders)
             parents = {home} | {folder.rpartition("/")[0] for folder in in_use if folder.startswith(f"{home}/")}
             for parent in parents:
                 entries = (entry for entry in storage.list_names(self.spark, parent) if not entry.startswith("_"))
                 unused += {f"{parent}/{entry}" for entry in entries} - in_use - parents
         return sorted(unused)
 
-    def layout(self, name: str) -> Layout | None:
-        """Where the table's rows are, if it was ever stored here. If so, it is in the catalog afterwards."""
-        if name not in self._attached:
-            notes = self._notes(name)
-            if not notes:
-                return None
-            self._attached[name] = (len(notes), Layout(**storage.read_note(self.spark, notes[-1])))
-        _, layout = self._attached[name]
-        if _in_catalog.get(name) is not layout:
-            self._point_catalog(name, layout, None)
-        return layout
+    def _required_layout(self, name: str) -> Layout:
+        if layout := self.layout(name):
+            return layout
+        raise LookupError(f"{name} has not been stored in {self.location}")
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> Layout:
         folder, columns = self.new_folder(name), column_types(rows.schema)
@@ -161,27 +222,26 @@ class Warehouse:
         partitions = storage.partition_folders(self.spark, folder, partition_by)
         return Layout(columns, partition_by=partition_by, partitions=partitions)
 
-    def _switch_partitions(self, name: str, written: Layout, emptied: set[str]) -> None:
-        before = self.layout(name) or replace(written, partitions={})
-        if before.partition_by != written.partition_by:
-            raise ValueError(f"{name} is partitioned by {before.partition_by}, not by {written.partition_by}")
-        if clashes := [c for c, kind in written.columns.items() if before.columns.get(c, kind) != kind]:
-            raise ValueError(f"{name} stores other types in {', '.join(clashes)}")
-        kept = {value: folder for value, folder in before.partitions.items() if value not in emptied}
-        after = replace(before, columns=before.columns | written.columns, partitions=kept | written.partitions)
-        self.publish(name, after)
-
-    def _point_catalog(self, name: str, layout: Layout, before: Layout | None) -> None:
-        """Move the catalog entry to the new folders. It is made anew only if its columns are unknown or differ."""
-        _in_catalog.pop(name, None)
-        if before is None or (before.columns, before.partition_by) != (layout.columns, layout.partition_by):
-            self._create_entry(name, layout)
-            before = replace(layout, partitions={})
-        if layout.partition_by:
-            self._point_partitions(name, layout.partition_by, before.partitions, layout.partitions)
-        elif layout.folder != before.folder:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(layout.folder)}")
-        _in_catalog[name] = layout
+    def _note(self, name: str, version: int) -> str:
+        return f"{self.folder(name)}/{_VERSIONS}/{version:09}.json"
+
+    def _noted_layout(self, note: str) -> Layout:
+        content = storage.read_note(self.spark, note)
+        if content.pop(_ONLY_ADDS, False):
+            folder, _, file_name = note.rpartition("/")
+            before = self._noted_layout(f"{folder}/{int(file_name.removesuffix('.json')) - 1:09}.json")
+            content["partitions"] = before.partitions | content["partitions"]
+        return Layout(**content)
+
+    def _note_in_catalog(self, name: str) -> str | None:
+        """The note that the catalog's entry follows. A managed table is refused, as dropping it deletes its files."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        entry = self.spark.catalog.getTable(name)
+        if entry.tableType != "EXTERNAL":
+            raise RuntimeError(f"{name} exists and is no external table; drop or rename it first")
+        note = (entry.description or "").partition(_COMMENT)[2]
+        return note if note and storage.exists(self.spark, note) else None
 
     def _point_partitions(self, name: str, column: str, old: dict[str, str], new: dict[str, str]) -> None:
         partition = {value: f"PARTITION ({column} = {literal(value)})" for value in old | new}
@@ -194,19 +254,11 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} {partition[value]} SET LOCATION {literal(new[value])}")
 
     def _create_entry(self, name: str, layout: Layout) -> None:
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in layout.columns.items())
         partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
-        location = literal(layout.folder or self._folder(name))
+        location = literal(layout.folder or self.folder(name))
         self._create_schema(name)
-        self._drop_entry(name)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
-
-    def _drop_entry(self, name: str) -> None:
-        """Forget an external table. Dropping a managed one would delete files that are somebody else's."""
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{name} exists and is no external table; drop or rename it first")
-            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({layout.schema}) USING parquet {partitioning} LOCATION {location}")
 
     def _create_schema(self, name: str) -> None:
         schema = name.partition(".")[0]
@@ -214,8 +266,11 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.location}/{schema}')}")
             self._schemas.add(schema)
 
-    def _folder(self, name: str) -> str:
-        return f"{self.location}/{name.replace('.', '/')}"
 
-    def _notes(self, name: str) -> list[str]:
-        return storage.list_notes(self.spark, f"{self._folder(name)}/{_VERSIONS}")
+def _noted(layout: Layout, before: Layout | None, version: int) -> dict:
+    """The note of a version. Most notes of a table that only grows list just the partitions that they add."""
+    only_adds = before and before.partitions and before.partitions.items() <= (layout.partitions or {}).items()
+    if not only_adds or version % _VERSIONS_PER_FULL_NOTE == 0:
+        return asdict(layout)
+    added = {value: folder for value, folder in layout.partitions.items() if value not in before.partitions}
+    return asdict(replace(layout, partitions=added)) | {_ONLY_ADDS: True}

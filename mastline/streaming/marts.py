@@ -1,6 +1,6 @@
 """The raw tables and marts, kept current as archives and rows arrive.
 
-The dimensions are read when a job starts; rows that were already counted keep the place they had then.
+The dimensions are read when a job starts. If they change while it runs, use `mastline.streaming.dimensions`.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastline.functions import sql
 from mastline.plans import marts, models
-from mastline.plans.collect import converted_files, publish_raw_tables
+from mastline.plans.collect import converted_files, publish_load, publish_raw_tables
 from mastline.rules import DEFAULT_RULES, Rules
 from mastline.sources.archives import IDENTITY_SCHEMA, of_sources
-from mastline.sources.specs import FACT_SOURCES
+from mastline.sources.specs import FACT_SOURCES, STATIONS
 from mastline.sources.warehouse import Warehouse
 from mastline.streaming.runtime import drop_repeats, join_static, start, upsert
 
@@ -20,6 +20,9 @@ LIVE_STATE_MART = "analytics.live_erbs_uf"
 LIVE_STAGED_INDICATORS = "analytics.live_stg_indicadores"
 LIVE_INDICATOR_MART = "analytics.live_indicadores"
 
+STATE_GROUP = ["uf", "cod_uf", "cod_area", "prestadora"]
+STAGED_KEY = ["ano", "mes", "prestadora", "codigo_ibge", "uf", "municipio"]
+
 ARCHIVE_SCHEMA = f"{IDENTITY_SCHEMA}, content binary"
 LICENCE_SCHEMA = "codigo_ibge bigint, empresa_estacao string, numero_estacao string, geracao string"
 INDICATOR_SCHEMA = """ano int, mes int, codigo_ibge bigint, prestadora string, uf string, municipio string,
@@ -30,15 +33,27 @@ INDICATOR_SCHEMA = """ano int, mes int, codigo_ibge bigint, prestadora string, u
 def ingest_archives(archives: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each station and indicator archive to its raw table exactly once, and set rejected ones aside.
 
-    A batch becomes one load of the collect job. A replayed batch finds its archives converted already.
+    A batch becomes one load of the collect job, and only that load is published. A replayed batch finds its
+    archives converted already, so each start first brings the tables up to date with all confirmed loads.
     """
     converted = converted_files(warehouse, FACT_SOURCES)
+    publish_raw_tables(warehouse, converted, converted.ledger())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        converted.convert(batch)
-        publish_raw_tables(warehouse, converted, converted.ledger())
+        for load in converted.convert(batch):
+            publish_load(warehouse, converted, load)
+
+    return start(of_sources(archives, FACT_SOURCES), warehouse, STATIONS.table, store, every)
 
-    return start(of_sources(archives, FACT_SOURCES), warehouse, "archives", store, every)
+
+def counted_licences(raw: DataFrame) -> DataFrame:
+    """What the station marts need of the raw rows that they count, with the generation as its bit."""
+    return models.STATIONS.apply(raw.where("geracao IS NOT NULL")).select(
+        F.col("codigo_ibge").alias("cod_ibge"),
+        "prestadora",
+        "numero_estacao",
+        F.expr(sql.generation_bit("geracao")).alias("generations"),
+    )
 
 
 def maintain_state_mart(
@@ -52,19 +67,12 @@ def maintain_state_mart(
 
     State remembers each counted number under its own key, so a large state or carrier is spread over all tasks.
     """
-    group = ["uf", "cod_uf", "cod_area", "prestadora"]
     regions = warehouse.spark.sql(marts.regions("{register}", "{codes}"), register=municipalities, codes=area_codes)
-    staged = models.STATIONS.apply(licences.where("geracao IS NOT NULL")).select(
-        F.col("codigo_ibge").alias("cod_ibge"),
-        "prestadora",
-        "numero_estacao",
-        F.expr(sql.generation_bit("geracao")).alias("generations"),
-    )
-    placed = join_static(staged, regions, "cod_ibge", spread_by="numero_estacao").drop("cod_ibge")
-    counts = drop_repeats(placed).groupBy(group).agg(*map(F.expr, marts.STATION_COUNTS))
+    placed = join_static(counted_licences(licences), regions, "cod_ibge").drop("cod_ibge")
+    counts = drop_repeats(placed).groupBy(STATE_GROUP).agg(*map(F.expr, marts.STATION_COUNTS))
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, LIVE_STATE_MART, changed, group)
+        upsert(warehouse, LIVE_STATE_MART, changed, STATE_GROUP)
 
     return start(counts, warehouse, LIVE_STATE_MART, store, every)
 
@@ -82,11 +90,10 @@ def maintain_indicator_mart(
     The staging model runs as a streaming aggregate. The mart has no key of its own, so the staged rows are
     upserted and the months that changed are derived from them again.
     """
-    staged_key = ["ano", "mes", "prestadora", "codigo_ibge", "uf", "municipio"]
     staged = models.INDICATORS.apply(raw, rules=rules).where(f"mesdatper >= {rules.first_period}")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, LIVE_STAGED_INDICATORS, changed, staged_key, "mesdatper")
+        upsert(warehouse, LIVE_STAGED_INDICATORS, changed, STAGED_KEY, "mesdatper")
         months = warehouse.partitions_like(LIVE_STAGED_INDICATORS, changed, "mesdatper")
         rows = models.INDICATOR_MART.apply(months, municipalities, area_codes, rules=rules)
         warehouse.replace_partitions(LIVE_INDICATOR_MART, rows, "mesdatper")

@@ -6,12 +6,13 @@ one it starts afresh in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastline.dataset import ARCHIVES, INDICATOR_UPDATES, Dataset
+from mastline.dataset import ARCHIVES, DIMENSION_CHANGES, INDICATOR_UPDATES, Dataset
+from mastline.operators.relational import labelled_union
 from mastline.plans import models
 from mastline.plans.collect import loaded_archives
 from mastline.sources import specs
 from mastline.sources.warehouse import LOAD_ID, Warehouse
-from mastline.streaming import feed, marts
+from mastline.streaming import dimensions, feed, marts
 from mastline.streaming.runtime import read_stream
 
 
@@ -41,6 +42,20 @@ def stream_indicator_mart(spark: SparkSession, data_dir: str, location: str | No
     return warehouse.table(marts.LIVE_INDICATOR_MART)
 
 
+def stream_dimension_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The state and indicator marts, kept right while the register and the area codes change too."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    dimensions.maintain_marts(
+        read_stream(spark, data.path(specs.STATIONS.name), marts.LICENCE_SCHEMA),
+        read_stream(spark, data.path(specs.INDICATORS.name), marts.INDICATOR_SCHEMA),
+        read_stream(spark, data.path(DIMENSION_CHANGES), dimensions.CHANGE_SCHEMA),
+        dimensions.Geography(data[models.MUNICIPALITIES], data[models.AREA_CODES]),
+        warehouse,
+    ).awaitTermination()
+    live = {models.STATE_MART.name: marts.LIVE_STATE_MART, models.INDICATOR_MART.name: marts.LIVE_INDICATOR_MART}
+    return labelled_union("model", {name: warehouse.table(table) for name, table in live.items()})
+
+
 def stream_latest_readings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The most recently published value of every indicator in the feed."""
     warehouse = Warehouse(spark, location)

@@ -13,6 +13,7 @@ from mastline.session import is_local
 from mastline.sources import storage
 from mastline.sources.warehouse import Warehouse
 
+_BEFORE_ANY_BATCH = -1
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,26 +26,30 @@ def read_stream(spark: SparkSession, location: str, schema: str, bytes_per_batch
 
 
 def start(
-    changes: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], every: str | None
+    changes: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to `store`, saving progress in the warehouse under `name`.
+    """Hand each batch's new and changed rows to `store`, and save progress under the name of the `table` it keeps.
 
     With an interval such as `5 minutes` the query runs until it is stopped. Without one it ends once it has
-    caught up, and the next start goes on from there.
+    caught up, and the next start goes on from there. The table exists, if empty, before any row has arrived.
     """
     spark = warehouse.spark
+    if not warehouse.has_table(table):
+        store(storage.small_table(spark, [], changes.schema), _BEFORE_ANY_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Writing the batch runs the stateful part once, and takes the rows out of the stream's own session, in
         # which adaptive execution, and with it the splitting of hot keys, is switched off.
         with storage.scratch_folder(spark, "batch") as scratch:
             batch.write.parquet(f"{scratch}/rows")
-            store(spark.read.schema(batch.schema).parquet(f"{scratch}/rows"), batch_id)
+            rows = spark.read.schema(batch.schema).parquet(f"{scratch}/rows")
+            if not rows.isEmpty():
+                store(rows, batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _defaults(spark, _state_settings(spark)):
-        return writer.option("checkpointLocation", f"{warehouse.location}/progress/{name}").start()
+        return writer.option("checkpointLocation", f"{warehouse.location}/progress/{table}").start()
 
 
 def upsert(
@@ -65,33 +70,36 @@ def upsert(
 
 
 def drop_repeats(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Keep the first row of each value of the keys, or of all columns, across all batches.
+    """Keep the first row of each value of the keys, or of all columns, across all batches."""
+    return thinned(stream).dropDuplicates(keys)
 
-    On a stream, `dropDuplicates` shuffles every row, so all copies of a much repeated one would reach the same
-    task. Each task therefore first thins out the exact copies among the rows that it read.
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """The rows without most of their exact copies, which each task drops among the rows that it has read.
+
+    A stream aggregates nothing before a shuffle, so all copies of a much repeated row would reach the same task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin_out, stream.schema)
 
 
 def join_static(
-    stream: DataFrame, dimension: DataFrame, key: str, spread_by: str, broadcast_rows: int = 1_000_000
+    stream: DataFrame, dimension: DataFrame, key: str, broadcast_rows: int = 1_000_000, salts: int = 16
 ) -> DataFrame:
-    """Join a stream to a narrow static dimension, which adaptive execution does not do for a stateful query.
+    """Join a stream, whose repeats do not matter, to a narrow static dimension without adaptive execution's help.
 
-    The dimension is counted, and broadcast only if it has at most `broadcast_rows`. Otherwise each key's
-    stream rows are salted by `spread_by`, so that a hot key reaches many tasks.
+    The dimension is counted, and broadcast only if it has at most `broadcast_rows`. Otherwise the stream is thinned
+    and salted by its whole rows, so that a hot key reaches up to `salts` tasks, each with a copy of its matches.
     """
     dimension = storage.stored(dimension, "dimension")
     if dimension.count() <= broadcast_rows:
         return stream.join(F.broadcast(dimension), key)
-    salts = min(int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = stream.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    salted = thinned(stream).withColumn("salt", F.pmod(F.xxhash64(*stream.columns), salts).cast("int"))
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
