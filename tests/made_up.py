@@ -15,18 +15,23 @@ import pyarrow.parquet as pq
 from mastline.sources import specs
 
 _TYPES = {
-    pa.int64(): "codigo_ibge codigo_municipio_completo co_municipio_ibge archive_id update_id",
+    pa.int64(): "codigo_ibge codigo_municipio_completo co_municipio_ibge archive_id update_id file_id change_id",
     pa.int32(): "azimute ano mes cod_uf cn",
     pa.float64(): "freq_tx_mhz largura_mhz potencia_w latitude longitude",
     pa.timestamp("us"): "landed_at published_at received_at",
     pa.date32(): "edition_date",
     pa.binary(): "content",
+    pa.bool_(): "finished removed",
 }
 _KINDS = {column: kind for kind, columns in _TYPES.items() for column in columns.split()}
 COLUMNS = {source.name: source.columns for source in specs.SOURCES} | {
     "source_archives": ("archive_id", "source_name", "file_name", "landed_at", "content"),
     "indicator_updates": ("update_id", "published_at", "received_at", *specs.INDICATORS.columns),
     "station_editions": ("edition_date", *specs.STATIONS.columns[:4]),
+    "landed_files": ("file_id", "source_name", "finished", "content"),
+    "dimension_changes": tuple(
+        "change_id published_at received_at source_name codigo_ibge removed nome_municipio cod_uf uf cn".split()
+    ),
 }
 
 STATION_HEADER = ["Código IBGE", "Empresa Estação", "Número Estação", "Geração"]
@@ -74,6 +79,12 @@ def zipped(members: Mapping[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+def with_bad_checksum(content: bytes, member: str) -> bytes:
+    """The archive with another checksum recorded for one member."""
+    checksum = zipfile.ZipFile(io.BytesIO(content)).getinfo(member).CRC
+    return content.replace(checksum.to_bytes(4, "little"), (checksum ^ 1).to_bytes(4, "little"))
+
+
 def csv_text(rows: Iterable[Sequence], line_end: str = "\r\n") -> str:
     buffer = io.StringIO()
     csv.writer(buffer, delimiter=";", lineterminator=line_end).writerows(rows)
@@ -121,9 +132,32 @@ def archive(archive_id: int, source: specs.Source, data: str | bytes, file_name:
     }
 
 
+def stations(archive_id: int, *numbers, file_name: str | None = None, code="3550308") -> dict:
+    rows = [STATION_HEADER, *([code, "Alfa", number, "4G"] for number in numbers)]
+    return archive(archive_id, specs.STATIONS, csv_text(rows), file_name)
+
+
+def indicators(archive_id: int, month: int, carrier: str = "Alfa") -> dict:
+    row = [2024, month, 3550308, carrier, "SP", "São Paulo", *MOBILE.values(), "IND4", "80,5", 200, 9]
+    return archive(archive_id, specs.INDICATORS, csv_text([INDICATOR_HEADER, row]))
+
+
+def clean_archives() -> list[dict]:
+    cities = workbook(
+        [sheet_row(MUNICIPALITY_HEADER), sheet_row([3550308, "São Paulo", 35, "São Paulo"])]
+    )
+    areas = csv_text([AREA_HEADER, [3550308, 11, "1/1/2020", "Sim"]])
+    return [
+        stations(1, "a", "b"),
+        indicators(2, 7),
+        archive(3, specs.AREA_CODES, areas),
+        archive(4, specs.MUNICIPALITIES, cities),
+    ]
+
+
 def awkward_archives() -> list[dict]:
     """Archives with every quirk that must load, and then one for every reason to be rejected."""
-    stations = csv_text([STATION_HEADER, [3550308, " alfa ", "007", "4g"], [3550308, "#N/A", ",", "NÃO IDENTIFICADA"]])
+    licences = csv_text([STATION_HEADER, [3550308, " alfa ", "007", "4g"], [3550308, "#N/A", ",", "NÃO IDENTIFICADA"]])
     quirks = (
         '\N{ZERO WIDTH NO-BREAK SPACE}"Geração";geracao; NÚMERO ESTAÇÃO ;Código IBGE;Endereço;%;;Archive ID\n\n'
         '5G;x;1;3304557;"Rua ""A"";\r\nfundos";1;2;3\r\n\r\n'
@@ -132,7 +166,7 @@ def awkward_archives() -> list[dict]:
         '"4"G;z;3;9999999;"aberto'
     )
     indicator = [2024, 7, 3550308, "alfa", "SP", "São Paulo", *MOBILE.values()]
-    indicators = [
+    reports = [
         INDICATOR_HEADER, [*indicator, "IND4", "80,5", 109, "#N/A"], [*indicator, "IND1", "NÃO IDENTIFICADA", "", ""]
     ]
     name = '<text:s text:c="2"/>Rio <text:span>de</text:span> Janeiro<text:tab/>'
@@ -149,10 +183,10 @@ def awkward_archives() -> list[dict]:
     damaged = bytearray(zipped({"a.csv": csv_text([STATION_HEADER] + [[n, n * n, n**3, "4G"] for n in range(500)])}))
     damaged[1000:1010] = bytes(10)
     return [
-        archive(1, specs.STATIONS, stations, "stations.zip"),
+        archive(1, specs.STATIONS, licences, "stations.zip"),
         archive(2, specs.STATIONS, quirks),
-        archive(3, specs.STATIONS, stations + stations.splitlines()[1], "stations.zip"),
-        archive(4, specs.INDICATORS, csv_text(indicators, "\n")),
+        archive(3, specs.STATIONS, licences + licences.splitlines()[1], "stations.zip"),
+        archive(4, specs.INDICATORS, csv_text(reports, "\n")),
         archive(5, specs.INDICATORS, ";".join(reversed(INDICATOR_HEADER))),
         archive(
             6,
@@ -160,13 +194,13 @@ def awkward_archives() -> list[dict]:
             csv_text([[*AREA_HEADER, "Obs"], [3550308, 11, "1/2/2020", "Sim", "NULL"], ["N/A", "n/a"]]),
         ),
         archive(7, specs.MUNICIPALITIES, workbook(cities)),
-        archive(8, specs.STATIONS, stations) | {"source_name": "Estacoes_SMP"},
-        archive(9, specs.STATIONS, stations) | {"content": b"not a zip"},
-        archive(10, specs.STATIONS, stations) | {"content": bytes(damaged)},
+        archive(8, specs.STATIONS, licences) | {"source_name": "Estacoes_SMP"},
+        archive(9, specs.STATIONS, licences) | {"content": b"not a zip"},
+        archive(10, specs.STATIONS, licences) | {"content": bytes(damaged)},
         archive(11, specs.INDICATORS, "") | {"content": zipped({"folder/": "", "data.txt": "a"})},
-        archive(12, specs.STATIONS, stations.encode("latin-1")),
-        archive(13, specs.STATIONS, stations.encode() + "1;ç".encode("latin-1")),
-        archive(14, specs.STATIONS, stations + "1;2;3;4;\n", "stations.zip"),
+        archive(12, specs.STATIONS, licences.encode("latin-1")),
+        archive(13, specs.STATIONS, licences.encode() + "1;ç".encode("latin-1")),
+        archive(14, specs.STATIONS, licences + "1;2;3;4;\n", "stations.zip"),
         archive(15, specs.INDICATORS, "\r\n\n"),
         archive(16, specs.AREA_CODES, "Aviso\nnada\n"),
         archive(17, specs.AREA_CODES, "Aviso\nnada;mais\n"),
@@ -178,6 +212,16 @@ def awkward_archives() -> list[dict]:
     ]
 
 
+def awkward_downloads() -> list[dict]:
+    """Files as downloads leave them: whole, twice, empty, unfinished, and damaged where it does and does not matter."""
+    good = zipped({"readme.txt": "decoy", "data.csv": csv_text([STATION_HEADER, [3550308, "Alfa", 1, "4G"]])})
+    damaged = (with_bad_checksum(good, member) for member in ("readme.txt", "data.csv"))
+    contents = [good, good, b"", good[:60], *damaged]
+    rows = [*((True, content) for content in contents), (False, good), (False, good[:60])]
+    numbered = [(file_id, *row) for file_id, row in enumerate(rows)]
+    return records("file_id finished content", numbered, source_name=specs.STATIONS.name)
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Every input table, drawn from few values so that keys repeat and tie, with nulls and junk in every column."""
     dice = random.Random(seed)
@@ -239,6 +283,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         times = {"update_id": update_id, "published_at": published, "received_at": published + delay}
         return times | indicator([2024, 2025, 2026], [1, 12])
 
+    def change(change_id: int) -> dict:
+        published = START + timedelta(days=dice.randrange(4))
+        return {
+            "change_id": change_id,
+            "published_at": published,
+            "received_at": published + timedelta(days=dice.randrange(9)),
+            "source_name": pick(["ibge_municipios", "areas_locais"], ["Areas_Locais"], 0.2),
+            "codigo_ibge": pick([*codes, 9999999, 1]),
+            "removed": pick([False, False, False, True], odd_share=0.2),
+            "nome_municipio": pick(names, [" Rio\xa0"], 0.3),
+            "cod_uf": pick([33, 35]),
+            "uf": pick(["São Paulo", " Rio"]),
+            "cn": pick([11, 12], odd_share=0.2),
+        }
+
     def with_repeats(rows: list[dict]) -> list[dict]:
         return dice.sample(rows * 2, len(rows) * 2)[: len(rows) * 3 // 2]
 
@@ -273,4 +332,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "source_archives": awkward_archives(),
         "indicator_updates": with_repeats([update(update_id) for update_id in range(900)]),
         "station_editions": [*editions, *steady, {"edition_date": date(2026, 6, 1)}],
+        "dimension_changes": with_repeats([change(change_id) for change_id in range(30)]),
+        "landed_files": awkward_downloads(),
     }

@@ -1,7 +1,12 @@
-"""A brute-force reader of archives that holds everything in memory and uses only the standard library."""
+"""A brute-force reader of archives that holds everything in memory and uses only the standard library.
+
+It spells out the rules for members, headers and null tokens again, so that it shares no mistake with the library.
+"""
 
 import csv
 import io
+import re
+import unicodedata
 import zipfile
 import zlib
 from dataclasses import dataclass, field
@@ -9,11 +14,48 @@ from xml.dom import minidom
 
 import pyarrow.parquet as pq
 
-from mastline.functions.headers import column_names
 from mastline.sources import specs
 
 SOURCES = {source.name: source for source in specs.SOURCES}
 
+MEMBERS = {
+    "estacoes_smp": r"(?is).*\.csv",
+    "indicadores_rqual": r"(?is).*\.csv",
+    "areas_locais": r"(?is).*codigos_nacionais_pgcn\.csv",
+    "ibge_municipios": r"DTB_2023/RELATORIO_DTB_BRASIL_MUNICIPIO\.ods",
+}
+HEADERS = {
+    "estacoes_smp": """codigo_ibge empresa_estacao numero_estacao geracao freq_tx_mhz largura_mhz potencia_w azimute
+        latitude longitude data_licenciamento endereco""".split(),
+    "indicadores_rqual": """ano mes codigo_ibge prestadora uf municipio servico tipo indicador resultado
+        numero_de_medidas numero_de_coletores""".split(),
+    "areas_locais": """co_municipio_ibge uf_cn nome_uf_cn no_municipio_uf cn dt_inicio_vigencia_cn dt_fim_vigencia_cn
+        de_alteracao_regulamentar vigente""".split(),
+    "ibge_municipios": ["codigo_municipio_completo", "nome_municipio", "uf", "nome_uf"],
+}
+_SHEET_NULLS = r"|#N/A|#N/A N/A|#NA|-?1\.#(IND|QNAN)|-?(NaN|nan)|<NA>|N/A|n/a|NA|NULL|null|None"
+NULLS = {
+    "estacoes_smp": "|NÃO IDENTIFICADA|#N/A|,",
+    "indicadores_rqual": "|NÃO IDENTIFICADA",
+    "areas_locais": _SHEET_NULLS,
+    "ibge_municipios": _SHEET_NULLS,
+}
+
+
+def data_member(source_name: str, names: list[str]) -> int | None:
+    return next((at for at, name in enumerate(names) if re.fullmatch(MEMBERS[source_name], name)), None)
+
+
+def column_names(header: list[str]) -> list[str]:
+    names = []
+    for cell in header:
+        plain = unicodedata.normalize("NFKD", cell).lower()
+        words = "".join(char if char.isalnum() else " " for char in plain if ord(char) < 128).split()
+        stem = "_".join(words) or "col"
+        choices = [stem, *(f"{stem}_{number}" for number in range(2, len(header) + 2))]
+        names.append(next(choice for choice in choices if choice not in names))
+    return names
+
 
 @dataclass
 class Decoded:
@@ -41,34 +83,33 @@ class Decoded:
     def table_rows(self) -> list[tuple]:
         columns = [
             self.values(name) if name in self.columns else [""] * len(self.records)
-            for name in self.source.known_headers
-        ]
-        return [
-            (self.id, *(None if value in self.source.null_tokens else value for value in row)) for row in zip(*columns)
+            for name in HEADERS[self.source.name]
         ]
+        is_null = re.compile(NULLS[self.source.name]).fullmatch
+        return [(self.id, *(None if is_null(value) else value for value in row)) for row in zip(*columns)]
 
 
 def decode_all(data_dir: str) -> list[Decoded]:
     """Every archive of a folder, in order of landing."""
     archives = pq.read_table(f"{data_dir}/source_archives.parquet").to_pylist()
-    return [_decode(archive) for archive in sorted(archives, key=lambda row: (row["landed_at"], row["archive_id"]))]
+    return [decode(archive) for archive in sorted(archives, key=lambda row: (row["landed_at"], row["archive_id"]))]
 
 
 def accepted(data_dir: str, sources=specs.SOURCES) -> list[Decoded]:
     return [file for file in decode_all(data_dir) if file.status == "accepted" and file.source in sources]
 
 
-def _decode(archive: dict) -> Decoded:
+def decode(archive: dict) -> Decoded:
     source = SOURCES.get(archive["source_name"])
     if source is None:
         return Decoded(archive, "unknown_source")
     try:
         package = zipfile.ZipFile(io.BytesIO(archive["content"]))
-        index = source.data_member(package.namelist())
+        index = data_member(source.name, package.namelist())
         if index is None:
             return Decoded(archive, "no_member")
         data = package.read(package.infolist()[index])
-    except (zipfile.BadZipFile, zlib.error):
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError):
         return Decoded(archive, "unreadable")
     try:
         if source.is_workbook:
@@ -79,7 +120,7 @@ def _decode(archive: dict) -> Decoded:
     except (ValueError, zipfile.BadZipFile):
         return Decoded(archive, "malformed")
 
-    known = set(source.known_headers) & set(column_names(header))
+    known = set(HEADERS[source.name]) & set(column_names(header))
     if not header or (not source.is_workbook and any(len(record) > len(header) for record in records)):
         return Decoded(archive, "malformed")
     if (source is specs.MUNICIPALITIES and len(known) < 4) or (source is specs.AREA_CODES and not known):

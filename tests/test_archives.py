@@ -16,10 +16,10 @@ import pytest
 from mastline.audits import files
 from mastline.audits import queries as audits
 from mastline.plans import queries as plans
-from mastline.sources import archives, delimited, specs
+from mastline.sources import archives, delimited, specs, unzip
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.plain_archives import accepted, decode_all
+from tests.plain_archives import accepted, data_member, decode_all
 
 INGESTS = {
     specs.STATIONS: plans.ingest_stations,
@@ -67,6 +67,13 @@ def test_every_rejection_is_set_aside_with_a_reason(spark, awkward_dir):
     assert rejected[19].reason == "missing nome_uf"
 
 
+def test_a_load_gives_the_verdicts_of_a_mere_validation(spark, awkward_dir):
+    audits.archive_validation(spark, awkward_dir)
+    validated = spark.table("raw.rejected_archives").where("status <> 'unknown_source'").collect()
+    plans.collect_raw_tables(spark, awkward_dir)
+    assert_same_rows(spark.table("raw.rejected_archives"), validated)
+
+
 def test_members_are_catalogued_and_the_data_is_extracted(spark, data_dir, tmp_path):
     listing, extracted = [], {}
     for file in decode_all(data_dir):
@@ -75,7 +82,7 @@ def test_members_are_catalogued_and_the_data_is_extracted(spark, data_dir, tmp_p
             contents = [(info.filename, package.read(info)) for info in package.infolist()]
         except (zipfile.BadZipFile, zlib.error):
             continue
-        chosen = file.source and file.source.data_member(package.namelist())
+        chosen = file.source and data_member(file.source.name, package.namelist())
         for index, (name, content) in enumerate(contents):
             digest = hashlib.sha256(content).hexdigest()
             listing.append((file.id, index + 1, name, len(content), digest, index == chosen))
@@ -206,8 +213,34 @@ def test_a_large_member_leaves_its_task_in_bounded_blocks(spark):
     assert found == (20_000, ['a\n"b"'])
 
 
-def test_a_quote_that_never_closes_cannot_exhaust_a_task(monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_RECORD_BYTES", 1_000)
-    _, blocks = delimited.read_blocks(io.BytesIO(b'h\n"' + b"x\n" * 10_000), 100)
-    with pytest.raises(delimited.MalformedFile, match="never ends"):
-        list(blocks)
+@pytest.mark.parametrize("lines", [1, 300_000])
+def test_an_open_quote_gets_the_same_verdict_at_every_size(lines):
+    text = 'h\ngood\n"' + ("x" * 999 + "\n") * lines
+    blocks = list(unzip.text_blocks(made_up.archive(1, specs.STATIONS, text), specs.STATIONS, archives.BLOCK_BYTES))
+    assert not any("problem" in block for block in blocks)
+    assert sum(delimited.parse(block["text"], ["h"]).num_rows for block in blocks[1:]) == 2
+
+
+def test_a_record_that_no_task_can_hold_fails_the_job_and_names_its_archive(monkeypatch):
+    monkeypatch.setattr(delimited, "LONGEST_RECORD_BYTES", 1_000)
+    endless = made_up.archive(7, specs.STATIONS, 'h\n"' + "x\n" * 10_000, "north.zip")
+    with pytest.raises(delimited.RecordTooLong, match=r"archive 7 \(north.zip\)"):
+        list(unzip.text_blocks(endless, specs.STATIONS, 100))
+
+
+@pytest.mark.parametrize("lines", [1, 100_000])
+def test_a_failed_checksum_outranks_a_bad_header_at_every_size(lines):
+    content = made_up.with_bad_checksum(made_up.zipped({"a.csv": b"\xff\n" + b"1\n" * lines}), "a.csv")
+    (verdict,) = unzip.text_blocks({"content": content}, specs.STATIONS, 100)
+    assert verdict["problem"] == "unreadable"
+
+
+def test_a_damaged_decoy_costs_only_its_own_digest(spark, tmp_path):
+    content = made_up.with_bad_checksum(made_up.zipped({"readme.txt": "decoy", "data.csv": "a\n1\n"}), "readme.txt")
+    rows = landed(spark, made_up.archive(1, specs.STATIONS, "") | {"content": content})
+    assert archives.verdicts_on(rows).first().status == "accepted"
+    assert_same_rows(
+        archives.list_members(rows, str(tmp_path)),
+        [(1, 1, "readme.txt", 5, None, False), (1, 2, "data.csv", 4, hashlib.sha256(b"a\n1\n").hexdigest(), True)],
+    )
+    assert (tmp_path / "archive_id=1" / "data.csv").read_text() == "a\n1\n"

@@ -9,17 +9,18 @@ from pyspark.errors import PySparkException
 
 from mastline import cli
 from mastline.catalogue import ready_made_queries
-from mastline.plans import queries
+from mastline.history.queries import refresh_impact
+from mastline.plans import conversion, queries
 from mastline.plans.build import build
 from mastline.plans.collect import collect, converted_files, unused_folders
-from mastline.plans.conversion import BY_FILE_NAME, ConvertedFiles
+from mastline.plans.conversion import BY_ARCHIVE, BY_FILE_NAME, Pace
 from mastline.plans.models import MODELS
-from mastline.sources import specs
+from mastline.sources import archives, specs
 from mastline.sources.archives import read_landing
 from mastline.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import archive, csv_text, sheet_row
+from tests.made_up import archive, clean_archives, indicators, stations
 from tests.plain_archives import accepted
 
 STATEMENTS = dict(
@@ -31,29 +32,6 @@ STATEMENTS = dict(
 )
 
 
-def stations(archive_id: int, *numbers, file_name: str | None = None, code="3550308") -> dict:
-    rows = [made_up.STATION_HEADER, *([code, "Alfa", number, "4G"] for number in numbers)]
-    return archive(archive_id, specs.STATIONS, csv_text(rows), file_name)
-
-
-def indicators(archive_id: int, month: int, carrier: str = "Alfa") -> dict:
-    row = [2024, month, 3550308, carrier, "SP", "São Paulo", *made_up.MOBILE.values(), "IND4", "80,5", 200, 9]
-    return archive(archive_id, specs.INDICATORS, csv_text([made_up.INDICATOR_HEADER, row]))
-
-
-def clean_archives() -> list[dict]:
-    cities = made_up.workbook(
-        [sheet_row(made_up.MUNICIPALITY_HEADER), sheet_row([3550308, "São Paulo", 35, "São Paulo"])]
-    )
-    areas = csv_text([made_up.AREA_HEADER, [3550308, 11, "1/1/2020", "Sim"]])
-    return [
-        stations(1, "a", "b"),
-        indicators(2, 7),
-        archive(3, specs.AREA_CODES, areas),
-        archive(4, specs.MUNICIPALITIES, cities),
-    ]
-
-
 @pytest.fixture
 def landed(spark):
     return lambda *rows: spark.createDataFrame(made_up.table("source_archives", rows))
@@ -109,24 +87,53 @@ def test_by_file_name_a_rejected_version_gives_way_to_the_one_before(spark, land
     assert numbers(spark) == ["good"]
 
 
-def test_a_stopped_load_publishes_nothing_and_resumes_where_it_was(spark, landed, reopened, monkeypatch):
-    offered = landed(*(stations(number, str(number)) for number in range(6)))
-    confirm = ConvertedFiles.confirm
+@pytest.mark.parametrize("limit", ["bytes_per_load", "archives_per_load"])
+def test_a_stopped_collect_publishes_nothing_and_resumes_where_it_was(spark, landed, reopened, tmp_path, limit):
+    rows = [stations(number, "same") for number in range(12)]
+    size = {"bytes_per_load": len(rows[0]["content"]), "archives_per_load": 5}[limit]
+    finished = []
 
-    def stop_at_the_second(converted, load):
-        if converted.loads:
+    def stop_at_the_third(load):
+        if len(finished) == 2:
             raise InterruptedError
-        confirm(converted, load)
+        finished.append(load.load_id)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ConvertedFiles, "confirm", stop_at_the_second)
-        converted_files(reopened()).convert(offered, archives_per_load=2)
-    (finished,) = converted_files(reopened()).loads
+    with pytest.raises(InterruptedError):
+        collect(reopened(), landed(*rows), pace=Pace(**{limit: size}, on_written=stop_at_the_third))
     assert not reopened().has_table("raw.estacoes_smp")
+    before = converted_parquet(tmp_path)
 
-    collect(reopened(), offered)
-    assert numbers(spark) == list("012345")
-    assert spark.table("raw.estacoes_smp").where(f"load_id = '{finished}'").count() == 2
+    collect(reopened(), landed(*rows))
+    stored = spark.table("raw.estacoes_smp").collect()
+    assert sorted(row.archive_id for row in stored) == list(range(12))
+    kept = sorted(row.archive_id for row in stored if row.load_id in finished)
+    assert kept == list(range(10 if limit == "archives_per_load" else 2))
+    assert before.items() < converted_parquet(tmp_path).items()
+
+
+@pytest.mark.parametrize("key", [BY_ARCHIVE, BY_FILE_NAME])
+def test_landed_files_are_inflated_by_several_tasks(spark, reopened, tmp_path, monkeypatch, key):
+    (tmp_path / "landing" / "estacoes_smp").mkdir(parents=True)
+    for number in range(16):
+        (tmp_path / "landing" / "estacoes_smp" / f"{number}.zip").write_bytes(stations(number, "a")["content"])
+    unpack, tasks = archives.unpack, []
+
+    def count_tasks(rows, sources):
+        tasks.append(len(set(rows.selectExpr("spark_partition_id()").collect())))
+        return unpack(rows, sources)
+
+    monkeypatch.setattr(archives, "unpack", count_tasks)
+    monkeypatch.setattr(conversion, "_ARCHIVE_BYTES_PER_TASK", 100)
+    collect(reopened(), read_landing(spark, str(tmp_path / "landing")), key=key)
+    assert tasks == [16]
+
+
+def test_a_fault_in_a_late_block_takes_out_the_whole_archive_and_its_columns(spark, landed, reopened):
+    faulty = archive(2, specs.STATIONS, "Número Estação;Extra\n" + "x;y\n" * 600_000 + "1;2;3\n")
+    (report,) = collect(reopened(), landed(stations(1, "a"), faulty), sources=[specs.STATIONS])
+    assert report == ("raw.estacoes_smp", 1, 1, 1)
+    assert "extra" not in spark.table("raw.estacoes_smp").columns
+    assert spark.table("raw.rejected_archives").first().reason == "a record has 3 fields, the header 2"
 
 
 def test_superseded_and_unfinished_loads_can_be_deleted(spark, landed, reopened, tmp_path):
@@ -214,6 +221,32 @@ def test_a_gated_build_keeps_the_earlier_mart(spark, landed, reopened):
     assert [row.mesdatper for row in reopened().table("analytics.vw_indicadores").collect()] == [202407]
 
 
+def test_a_refresh_reports_the_groups_that_revised_files_change(spark, tmp_path):
+    unchanged = indicators(20, 9) | {"file_name": "same"}
+    versions = [
+        stations(10, "c", file_name="more"),
+        stations(12, "c", "d", file_name="more"),
+        stations(14, file_name="more") | {"content": b"damaged"},
+        indicators(16, 8) | {"file_name": "renamed"},
+        indicators(18, 8, carrier="Beta") | {"file_name": "renamed"},
+        unchanged,
+        unchanged | {"archive_id": 21},
+    ]
+    data_dir = made_up.write_tables(tmp_path, {"source_archives": [*clean_archives(), *versions]})
+    assert_same_rows(
+        refresh_impact(spark, data_dir),
+        [
+            ("vw_erbs_br", None, None, "ALFA", None, 1, 1, 1, 1),
+            ("vw_erbs_uf", 35, None, "ALFA", None, 1, 1, 1, 1),
+            ("vw_erbs_cid", 35, 3550308, "ALFA", None, 1, 1, 1, 1),
+            ("vw_indicadores", 35, 3550308, "ALFA", 202408, 1, 0, 1, 0),
+            ("vw_indicadores", 35, 3550308, "BETA", 202408, 0, 1, 0, 1),
+        ],
+    )
+    assert numbers(spark) == list("abcd")
+    assert spark.table("analytics.vw_erbs_br").first().tcn_4g == 4
+
+
 def test_a_code_that_is_no_number_fails_the_build(landed, reopened):
     with pytest.raises((PySparkException, Py4JJavaError), match="codigo_ibge is not a valid"):
         build(reopened(), landed(*clean_archives(), stations(5, "c", code="abc")))

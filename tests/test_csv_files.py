@@ -1,8 +1,11 @@
 """Loading folders of extracted CSV files. The broken files are made up for the tests."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
+from mastline import cli
 from mastline.plans.collect import load_csv_folder
 from mastline.sources import specs
 from mastline.sources.csv_files import read_csv
@@ -26,10 +29,10 @@ def test_values_survive_as_written(spark, tmp_path):
     assert_same_rows(table, [*enumerate(values), (98, None), (None, None)])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_types_are_inferred_and_colliding_headers_kept_apart(spark, tmp_path, multiline):
+@pytest.mark.parametrize("task_bytes", [3, 1000])
+def test_types_are_inferred_and_colliding_headers_kept_apart(spark, tmp_path, task_bytes):
     text = "\N{ZERO WIDTH NO-BREAK SPACE}UF;uf;%;Vazio\r\n007;1.5;1,5;\r\n-2;3;4;\r\n"
-    table = read_csv(spark, folder_with(tmp_path, text), multiline=multiline)
+    table = read_csv(spark, folder_with(tmp_path, text), task_bytes=task_bytes)
     assert table.dtypes == [("uf", "bigint"), ("uf_2", "double"), ("col", "string"), ("vazio", "string")]
     assert_same_rows(table, [(7, 1.5, "1,5", None), (-2, 3.0, "4", None)])
 
@@ -37,9 +40,12 @@ def test_types_are_inferred_and_colliding_headers_kept_apart(spark, tmp_path, mu
 @pytest.mark.parametrize(
     "texts, complaint",
     [
-        (["a;b\n1;2;3\n"], "MALFORMED"),
+        (["a;b\n1;2;3\n"], "0.csv: a record has 3 fields"),
+        (["a;b\n1\n"], "0.csv: a record has 1 fields"),
         (["a;b\nx;2\n"], "a is not a valid int"),
         (["a;b\n1;2\n", "b;a\n1;2\n"], "header does not conform"),
+        (["a;b;\n1;2;\n", "b;a;\n1;2;\n"], "header does not conform"),
+        (["a;A\n1;2\n", "A;a\n1;2\n"], "header does not conform"),
         (["b;c\n1;2\n"], "missing columns: a"),
     ],
 )
@@ -57,12 +63,31 @@ def test_the_table_is_zstd_in_bounded_row_groups_and_kept_without_refresh(spark,
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     large = folder_with(tmp_path / "large", "Ano\n" + "2024\n" * 250_000)
     small = folder_with(tmp_path / "small", "Ano\n1\n")
-    assert load_csv_folder(warehouse, specs.INDICATORS, large) == 250_000
+    assert load_csv_folder(warehouse, large, "own") == 250_000
 
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     groups = [file.row_group(at) for file in files for at in range(file.num_row_groups)]
     assert max(group.num_rows for group in groups) == 100_000
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
 
-    assert load_csv_folder(warehouse, specs.INDICATORS, small, refresh=False) == 250_000
-    assert load_csv_folder(warehouse, specs.INDICATORS, small) == 1
+    assert load_csv_folder(warehouse, small, "own", refresh=False) == 250_000
+    assert load_csv_folder(warehouse, small, "own") == 1
+
+
+@pytest.mark.parametrize("task_bytes", [500, 5000])
+def test_one_file_with_quoted_line_breaks_is_parsed_by_several_tasks(spark, tmp_path, task_bytes):
+    dice = random.Random(task_bytes)
+    values = ["".join(dice.choices(['"', ";", "\n", "\r\n", "1;a\n", "é"], k=dice.randint(1, 20))) for _ in range(600)]
+    rows = list(enumerate([*values, "1;looks like a record\n" * 200, "x" * 3000, *values[:9]]))
+    folder = folder_with(tmp_path, csv_text([["n", "value"], *rows], "\n").rstrip("\n"), "")
+    table = read_csv(spark, folder, "n int", task_bytes=task_bytes)
+    assert_same_rows(table, rows)
+    assert table.selectExpr("spark_partition_id()").distinct().count() >= 4
+
+
+def test_a_user_loads_a_folder_with_their_own_separator_and_tokens(spark, tmp_path):
+    folder = folder_with(tmp_path / "files", 'Nº,Nota,Obs.\n007,1,"a,b"\n', "Nº,Nota,Obs.\n?,2.5,c;d\n")
+    options = ["--folder", folder, "--table", "notas", "--separator", ",", "--null-token", "?"]
+    assert cli.main(["load-csv", "--warehouse", str(tmp_path / "warehouse"), *options]) == 0
+    assert spark.table("raw.notas").dtypes == [("no", "bigint"), ("nota", "double"), ("obs", "string")]
+    assert_same_rows(spark.table("raw.notas"), [(7, 1.0, "a,b"), (None, 2.5, "c;d")])

@@ -1,14 +1,18 @@
 """Merges give the same table however their input is cut, ordered or repeated, and rewrite only what they touch."""
 
+import re
 from datetime import date
 
+import pytest
+
 from mastline.dataset import Dataset
 from mastline.history import editions, indicators, queries
 from mastline.plans import models
+from mastline.plans.build import build
 from mastline.sources import specs
 from mastline.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql
-from tests.made_up import records, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.made_up import MOBILE, clean_archives, records, table, write_tables
 
 
 def files_of(warehouse: Warehouse, table: str, condition: str) -> set[str]:
@@ -47,6 +51,42 @@ def test_refreshing_a_mart_over_text_columns_twice_leaves_other_months_alone(spa
     assert warehouse.table(specs.INDICATORS.table).count() == as_collected.count() + data.updates.count()
 
 
+@pytest.fixture
+def collected(spark) -> Warehouse:
+    """A warehouse built from archives, whose mart holds July 2024."""
+    warehouse = Warehouse(spark)
+    build(warehouse, spark.createDataFrame(table("source_archives", clean_archives())))
+    return warehouse
+
+
+def reports_of(spark, *months: int):
+    rows = records("mes", [(month,) for month in months], ano=2024, codigo_ibge=3550308, prestadora="Beta", **MOBILE)
+    return spark.createDataFrame(table("indicator_updates", rows))
+
+
+def test_a_corrected_load_leaves_no_stale_month_even_if_its_first_try_stopped(spark, collected, monkeypatch):
+    mart = models.INDICATOR_MART
+    indicators.refresh_mart(collected, reports_of(spark, 7, 8, 9), "late")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(collected, "replace_partitions", None)
+        indicators.refresh_mart(collected, reports_of(spark, 9), "late")
+    assert indicators.refresh_mart(collected, reports_of(spark, 9), "late") == [202407, 202408, 202409]
+
+    refreshed = collected.table(mart.table)
+    assert_same_rows(refreshed.select("mesdatper", "prestadora"), [(202407, "ALFA"), (202409, "BETA")])
+    models.publish(collected, [mart])
+    assert_same_rows(refreshed, collected.table(mart.table))
+
+
+def test_a_refresh_of_collected_text_scans_only_its_months(spark, collected, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    indicators.refresh_mart(collected, reports_of(spark, 8, 9), "late")
+    months = indicators.staged_months(collected, [202407, 202409])
+    months.explain()
+    assert re.search(r"PushedFilters: .*In\(mesdatper, \[202407,202409]\)", capsys.readouterr().out)
+    assert sorted(row.mesdatper for row in months.collect()) == [202407, 202409]
+
+
 def test_editions_merge_one_by_one_and_twice(spark, awkward_dir, tmp_path):
     rows = Dataset(spark, awkward_dir).editions
     for day in editions.edition_dates(rows):

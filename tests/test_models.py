@@ -153,9 +153,10 @@ def test_marts_are_sorted_with_nulls_last(spark, awkward_dir):
     warehouse = Dataset(spark, awkward_dir).warehouse()
     models.publish(warehouse)
     for mart in models.MARTS:
-        rows = models.read(warehouse, mart).collect()
-        keys = [[(row[name] is None, row[name]) for name in mart.order_by] for row in rows]
-        assert keys == sorted(keys)
+        views = [] if mart.partition_by else [spark.table(mart.table)]
+        for rows in (mart.sorted(models.current_rows(warehouse, mart)), *views):
+            keys = [[(row[name] is None, row[name]) for name in mart.order_by] for row in rows.collect()]
+            assert keys == sorted(keys)
 
 
 def test_views_follow_the_raw_tables_and_a_stale_mart_is_noticed(spark, golden_dir):

@@ -17,7 +17,7 @@ from mastline.history import queries as history
 from mastline.operators import kernels
 from mastline.operators.grid import find_contacts
 from mastline.operators.relational import lookup
-from mastline.plans import entities, models
+from mastline.plans import entities, models, quality
 from mastline.sources import batching, unzip
 from tests.made_up import MOBILE
 
@@ -110,8 +110,16 @@ def test_series_reports_shuffle_only_wide_rows_and_skip_the_counts(spark, sample
 def test_the_stored_mart_is_pruned_by_period(spark, sample_dir, plan_of):
     warehouse = Dataset(spark, sample_dir).warehouse()
     models.publish(warehouse, models.lineage(models.INDICATOR_MART))
-    plan = plan_of(spark.sql("SELECT ind1 FROM analytics.vw_indicadores WHERE mesdatper = 202501"))
-    assert re.search(r"PartitionFilters: \[[^\]]*= 202501", plan)
+    for mart in (spark.table("analytics.vw_indicadores"), warehouse.table("analytics.vw_indicadores")):
+        assert re.search(r"PartitionFilters: \[[^\]]*= 202501", plan_of(mart.where("mesdatper = 202501")))
+
+
+def test_the_checks_do_not_go_back_to_the_facts(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    outlines = quality.outlines({model: data[model] for model in models.STAGING})
+    assert not any(sample_dir in file for rows in outlines.values() for file in rows.inputFiles())
+    assert outlines[models.STATIONS.name].count() < data[models.STATIONS].count() / 5
+    assert quality.run_checks(outlines) == quality.run_checks({model.name: data[model] for model in models.MODELS})
 
 
 def test_one_huge_network_is_spread_over_all_tasks(spark, as_on_a_cluster):

@@ -1,17 +1,22 @@
 """Streams that are cut into batches, stopped and restarted end with the tables of the batch jobs."""
 
 import shutil
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mastline.plans import conversion
+from mastline.plans.collect import converted_files
 from mastline.sources import specs
 from mastline.sources.storage import small_table
-from mastline.streaming import feed, marts, queries, runtime
-from tests.compare import assert_matches_sql, assert_same_rows
+from mastline.sources.warehouse import Warehouse
+from mastline.streaming import dimensions, feed, marts, queries, runtime
+from tests import made_up
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.plain_archives import accepted, decode_all
 
 STREAMED_TABLE = {
@@ -24,19 +29,22 @@ STREAMED_TABLE = {
 }
 
 
-def arrivals(tables: str, name: str, folder: Path) -> Iterator[None]:
-    """Copy the tables, but let one of them arrive as three files, one with each step."""
-    shutil.copytree(tables, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
-    (folder / f"{name}.parquet").mkdir()
-    rows = pq.read_table(f"{tables}/{name}.parquet")
+def arrivals(tables: str, names: Sequence[str], folder: Path) -> Iterator[None]:
+    """Copy the tables, but let some of them start without a file and then arrive as three, one with each step."""
+    shutil.copytree(tables, folder, ignore=shutil.ignore_patterns(*(f"{name}.parquet" for name in names)))
+    for name in names:
+        (folder / f"{name}.parquet").mkdir()
+    yield
     for part in range(3):
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / f"{name}.parquet" / f"{part}.parquet")
+        for name in names:
+            rows = pq.read_table(f"{tables}/{name}.parquet")
+            pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / f"{name}.parquet" / f"{part}.parquet")
         yield
 
 
 @pytest.fixture
 def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    """Run a job three times. The second run dies after storing its batch, before its progress is saved."""
+    """Run a job before any file and after each. One run dies after storing its batch, before its progress is saved."""
 
     def start_and_crash(changes, warehouse, name, store, every):
         def store_and_crash(batch, batch_id):
@@ -45,14 +53,16 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
 
         return runtime.start(changes, warehouse, name, store_and_crash, every)
 
-    def run(query, table: str):
+    def run(query, *tables: str):
         arguments = spark, str(tmp_path / "tables"), str(tmp_path / "warehouse")
-        steps = arrivals(awkward_dir, table, tmp_path / "tables")
+        steps = arrivals(awkward_dir, tables, tmp_path / "tables")
+        next(steps)
+        assert query(*arguments).isEmpty()
         next(steps)
         query(*arguments)
         next(steps)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            for module in (feed, marts):
+            for module in (dimensions, feed, marts):
                 patch.setattr(module, "start", start_and_crash)
             query(*arguments)
         next(steps)
@@ -87,11 +97,68 @@ def test_each_archive_is_loaded_once_across_a_restart(spark, run_with_a_crash, a
 def test_a_dimension_beyond_its_bound_is_salted_instead_of_broadcast(spark, as_on_a_cluster):
     facts = spark.range(3000).selectExpr("if(id % 2 = 0, 1, id % 5) AS key", "id")
     dimension = small_table(spark, [(1, "a"), (1, "b"), (2, "c")], "key bigint, name string")
-    salted = runtime.join_static(facts, dimension, "key", spread_by="id", broadcast_rows=2)
+    salted = runtime.join_static(facts, dimension, "key", broadcast_rows=2)
     assert_same_rows(salted, facts.join(dimension, "key"))
     assert salted.selectExpr("key", "spark_partition_id()").where("key = 1").distinct().count() >= 4
 
 
+def test_a_salted_join_spreads_one_repeated_number_in_one_city(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "if(id % 3 = 0, NULL, id) AS number")
+    salted = runtime.join_static(facts, spark.range(1000).toDF("key"), "key", broadcast_rows=2)
+    sizes = Counter(salted.selectExpr("spark_partition_id()").collect()).values()
+    assert max(sizes) < 0.15 * sum(sizes)
+    assert salted.distinct().count() == facts.distinct().count()
+
+
+def test_a_batch_of_archives_opens_and_publishes_only_the_latest_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversion, "_LOADS_PER_LEDGER", 3)
+    (tmp_path / "landing").mkdir()
+    for batch, archive_id in enumerate([0, 1, 2, 3, 4, 5, 0]):
+        rows = made_up.table("source_archives", [made_up.archive(archive_id, specs.STATIONS, "Geração\n4G")])
+        pq.write_table(rows, tmp_path / "landing" / f"{batch}.parquet")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stream = runtime.read_stream(spark, str(tmp_path / "landing"), marts.ARCHIVE_SCHEMA, bytes_per_batch=1)
+    marts.ingest_archives(stream, warehouse).awaitTermination()
+
+    stored = Warehouse(spark, warehouse.location).table(specs.STATIONS.table)
+    assert sorted(row.archive_id for row in stored.collect()) == list(range(6))
+    ledger = converted_files(warehouse).ledger()
+    assert ledger.count() == 6 and len({Path(file).parent for file in ledger.inputFiles()}) <= 3
+    last_note = max(tmp_path.glob("warehouse/raw/estacoes_smp/_versions/*.json"))
+    assert last_note.read_text().count("load_id=") == 1
+
+
+def tables_after_the_changes(data_dir: str, folder: Path) -> str:
+    """The facts, and the dimensions with every change applied by hand in the order of publication."""
+    names = ("dimension_changes", *(source.name for source in specs.SOURCES))
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
+    keys = {"ibge_municipios": "codigo_municipio_completo", "areas_locais": "co_municipio_ibge"}
+    for change in sorted(tables["dimension_changes"], key=lambda change: (change["published_at"], change["change_id"])):
+        name, code = change["source_name"], change["codigo_ibge"]
+        if name in keys and code is not None:
+            added = [] if change["removed"] else [change | {keys[name]: code, "vigente": "Sim"}]
+            tables[name] = [row for row in tables[name] if row[keys[name]] != code] + added
+    return made_up.write_tables(folder, tables)
+
+
+def assert_both_marts_match(result, data_dir: str) -> None:
+    for model, name in {"vw_erbs_uf": "state_mart", "vw_indicadores": "indicator_mart"}.items():
+        columns = [column for column, _ in run_sql(name, data_dir)[0]]
+        assert_matches_sql(result.where(result.model == model).select(columns), name, data_dir)
+
+
+def test_streamed_marts_end_with_the_changed_dimensions(spark, data_dir, tmp_path):
+    result = queries.stream_dimension_changes(spark, data_dir)
+    assert_both_marts_match(result, tables_after_the_changes(data_dir, tmp_path))
+
+
+def test_earlier_facts_follow_later_changes_across_a_restart(run_with_a_crash, awkward_dir, tmp_path):
+    streamed = "estacoes_smp", "indicadores_rqual", "dimension_changes"
+    result = run_with_a_crash(queries.stream_dimension_changes, *streamed)
+    assert_both_marts_match(result, tables_after_the_changes(awkward_dir, tmp_path / "changed"))
+
+
 def test_the_session_settings_are_left_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     queries.stream_feed_monitor(spark, empty_dir)

@@ -21,12 +21,12 @@ def rows(spark):
 def test_partitions_are_replaced_emptied_and_kept(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_table(TABLE, rows((1, "a"), (2, "b"), (3, "c")), "period")
-    untouched = warehouse.table(TABLE).where("period = 1").inputFiles()
+    untouched = warehouse.table(TABLE).where("period = 1").selectExpr("input_file_name()").collect()
 
     warehouse.replace_partitions(TABLE, rows((2, "B"), (4, "D")), "period", also=[3])
     for opened in (warehouse, Warehouse(spark, str(tmp_path))):
         assert_same_rows(opened.table(TABLE), [(1, "a"), (2, "B"), (4, "D")])
-        assert opened.table(TABLE).where("period = 1").inputFiles() == untouched
+        assert opened.table(TABLE).where("period = 1").selectExpr("input_file_name()").collect() == untouched
 
     warehouse.replace_table(TABLE, rows(), "period")
     assert warehouse.table(TABLE).collect() == []
@@ -74,6 +74,36 @@ def test_two_warehouses_in_one_session_keep_their_own_rows(spark, rows):
     assert_same_rows(second.table(TABLE), [(3, "second")])
 
 
+def test_rows_that_were_asked_for_stay_whatever_is_published_later(spark, rows):
+    first, second = Warehouse(spark), Warehouse(spark)
+    first.replace_table(TABLE, rows((1, "first"), (None, "undated")), "period")
+    held = first.table(TABLE)
+    first.replace_partitions(TABLE, rows((1, "revised")), "period")
+    second.replace_table(TABLE, rows((2, "second")), "period")
+    assert_same_rows(held, [(1, "first"), (None, "undated")])
+
+
+def test_reading_leaves_the_catalog_alone_and_so_does_attaching_twice(spark, tmp_path, rows, monkeypatch):
+    Warehouse(spark, str(tmp_path / "other")).replace_table(TABLE, rows((1, "other")), "period")
+    Warehouse(spark, str(tmp_path / "last")).replace_table(TABLE, rows((2, "last")), "period")
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", lambda statement: pytest.fail(statement))
+        assert_same_rows(Warehouse(spark, str(tmp_path / "other")).table(TABLE), [(1, "other")])
+        Warehouse(spark, str(tmp_path / "last")).attach(TABLE)
+    assert_same_rows(spark.table(TABLE), [("last", 2)])
+
+
+def test_any_load_id_survives_and_an_empty_load_gets_no_partition(spark, tmp_path, rows):
+    warehouse, load_ids = Warehouse(spark, str(tmp_path)), ["007", "a/b=c", "100% [março] *", "_x"]
+    for load_id in [*load_ids, "emptied"]:
+        warehouse.append(TABLE, rows((1, "a")), load_id)
+    for load_id in ("emptied", "empty"):
+        warehouse.append(TABLE, rows(), load_id)
+    assert list(warehouse.layout(TABLE).partitions) == load_ids
+    for stored in (Warehouse(spark, str(tmp_path)).table(TABLE), spark.table(TABLE)):
+        assert_same_rows(stored, [(1, "a", load_id) for load_id in load_ids])
+
+
 def test_a_second_writer_is_refused(spark, tmp_path, rows):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.replace_table(TABLE, rows((1, "a")))
