@@ -61,10 +61,7 @@ def test_scores_are_those_of_exact_counts_whether_broadcast_or_not(docs, rows, o
     model = train_ngram_model(docs.where("source IS DISTINCT FROM 's2'"), order, bits_per_entry=4096)
     exact = ExactModel([row[1] for row in rows if row[3] != "s2"], order)
     broadcast = score_texts(docs, model, max_broadcast_bytes=2**30).collect()
-    expected = sorted(((row[0], *exact.scores(row[1])) for row in rows), key=lambda row: repr(row[:3]))
-    assert_same_rows([row[:4] for row in broadcast], [row[:4] for row in expected])
-    scores = [row.score for row in sorted(broadcast, key=lambda row: repr(row[:3]))]
-    assert scores == pytest.approx([row[4] for row in expected], rel=1e-4)
+    assert_same_rows(broadcast, [(row[0], *exact.scores(row[1])) for row in rows])
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=-1), broadcast)
 
 
