@@ -107,7 +107,7 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     widths = np.minimum(lengths, shingle_words)
     shingles = np.where(lengths > 0, lengths - widths + 1, 0)
     first = ranges(offsets[:-1], shingles)
-    spans = zip(word_starts[first].tolist(), (word_starts[first + np.repeat(widths, shingles)] - 1).tolist())
+    spans = zip(word_starts[first].data, (word_starts[first + np.repeat(widths, shingles)] - 1).data)
     hashes = (xxhash.xxh64_intdigest(line[start:end], SHINGLE_SEED) for start, end in spans)
     return np.fromiter(hashes, np.uint64, len(first)), offsets_of(shingles)
 
