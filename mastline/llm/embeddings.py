@@ -4,12 +4,15 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 on any orthonormal axes. The distinct vectors are sorted by label and by their cell in a grid of that width on the
 leading principal axes. The sequence is then joined with itself, interval against interval, recursively: Spark joins
 divide the intervals down to blocks, and tasks go on from there. Two intervals whose bounding boxes are more than
-epsilon apart are skipped. The axes decide only how much is skipped, never the result; vectors that spread evenly
-over many dimensions leave little to skip, and the work then nears the square of a label's size.
+epsilon apart are skipped, and two that lie wholly within epsilon are linked without comparing their pairs. The axes
+decide only how much is skipped, never the result; vectors that spread evenly over many dimensions leave little to
+skip, and the work then nears the square of a label's size.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +29,21 @@ from mastline.sources.storage import stored
 
 _PROJECTED_COMPONENTS = 1024
 _BLOCK_VALUES = 2**21
+_VALUES_PER_POINT = 8
 _FAN_OUT = 16
-_LEAF_ROWS = 256
+_LEAF_ROWS = 384
 _ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.98, grid_dimensions: int = 16, block_rows: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.98, grid_dimensions: int = 16, block_rows: int | None = None
 ) -> DataFrame:
     """Link the rows of `vectors` (`vec_id`, `embedding`, `label`) with equal labels and a cosine of `min_cosine`.
 
     Each row gets its `vec_id`, the `n_links` to other rows, the smallest id that links reach as `component_id`, and
     `kept` if that is its own. Equal vectors are joined once, and pairs are counted in the task that finds them, so a
-    large group of copies is never listed pair by pair.
+    large group of copies is never listed pair by pair. A block travels once for each block near it, so by default
+    blocks are as large as a task can comfortably hold; `block_rows` never changes the result.
 
     A null label, or a vector that is null, empty, zero or holds a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Repeated rows link with each other. A null id is passed over in naming a
@@ -56,12 +61,13 @@ def near_duplicate_vectors(
     )
 
     count, longest = points.agg(F.count("*"), F.coalesce(F.max("kind.size"), F.lit(1))).first()
-    block_rows = max(1, min(block_rows, _BLOCK_VALUES // longest))
+    per_core = count // vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or max(1, min(max(per_core, _LEAF_ROWS), _BLOCK_VALUES // (longest + _VALUES_PER_POINT)))
     axes = _principal_axes(points, count, min(longest, _PROJECTED_COMPONENTS))[:, :grid_dimensions]
     sequence = stored(_in_grid_order(points, axes, min_cosine), "grid-order")
     sequence = sequence.withColumn("block", F.expr(f"node div {block_rows}"))
     pairs = _close_blocks(sequence, -(-count // block_rows), axes.shape[1], min_cosine)
-    found = stored(_join_blocks(sequence, pairs, min_cosine), "vector-links")
+    found = stored(_join_blocks(sequence, pairs, axes, min_cosine), "vector-links")
 
     components = connected_components(found.where("node != root").selectExpr("node AS a", "root AS b"))
     nodes = sequence.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -153,73 +159,103 @@ class _Interval:
 
     nodes: np.ndarray
     copies: np.ndarray
-    places: np.ndarray
     units: np.ndarray
+    places: np.ndarray
+
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        """Its lowest and highest place on each axis."""
+        return self.places.min(axis=0), self.places.max(axis=0)
+
+    @cached_property
+    def ball(self) -> tuple[np.ndarray, float]:
+        """The centre and radius of a ball around all its vectors."""
+        centre = self.units.mean(axis=0)
+        return centre, np.linalg.norm(self.units - centre, axis=1).max()
 
+    @cached_property
     def parts(self) -> list["_Interval"]:
-        """Its two halves, or itself once it is short."""
-        if len(self.nodes) <= _LEAF_ROWS:
-            return [self]
-        columns = (np.array_split(column, 2) for column in (self.nodes, self.copies, self.places, self.units))
-        return [_Interval(*half) for half in zip(*columns)]
+        """Its two halves, or none once it is short."""
+        columns = (np.array_split(column, 2) for column in (self.nodes, self.copies, self.units, self.places))
+        return [_Interval(*half) for half in zip(*columns)] if len(self.nodes) > _LEAF_ROWS else []
 
 
-def _join_blocks(sequence: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _join_blocks(sequence: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFrame:
     """For each pair of blocks, the `links` of each linked `node` and the lowest node that they reach, as `root`."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block_a, block_b in zip(*batch.columns):
-                left, right = _intervals(block_a.values), _intervals(block_b.values)
-                found = [rows for kind in left if kind in right for rows in _links(left[kind], right[kind], min_cosine)]
-                if found:
-                    yield _merged(pa.Table.from_batches(found))
+                left, right = _by_kind(block_a.values), _by_kind(block_b.values)
+                for kind in left.keys() & right.keys():
+                    yield from _links(_interval(left[kind], axes), _interval(right[kind], axes), min_cosine)
 
-    member = F.struct("node", F.xxhash64("kind").alias("kind"), "copies", "place", "vector")
+    member = F.struct("node", F.xxhash64("kind").alias("kind"), "copies", "vector")
     blocks = sequence.groupBy("block").agg(F.sort_array(F.collect_list(member)))
     loaded = pairs.join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
     return loaded.select("block_a", "block_b").mapInArrow(join, "node bigint, root bigint, links bigint")
 
 
-def _intervals(block: pa.StructArray) -> dict[int, _Interval]:
-    """A block's points by their kind: the label and the length that they share."""
+def _by_kind(block: pa.StructArray) -> dict[int, pa.StructArray]:
+    """A block's points by the label and the length that they share."""
     kinds = block.field("kind").to_numpy()
-    runs = equal_runs(kinds)
-    intervals = {}
-    for first, end in zip(runs, runs[1:]):
-        nodes, _, copies, places, vectors = block[first:end].flatten()
-        places, vectors = (lists.flatten().to_numpy().reshape(end - first, -1) for lists in (places, vectors))
-        intervals[kinds[first]] = _Interval(nodes.to_numpy(), copies.to_numpy(), places, _unit_rows(vectors))
-    return intervals
-
-
-def _links(a: _Interval, b: _Interval, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Join two intervals, which are the same or of which `a` comes first, into rows of `node`, `root` and `links`."""
-    gaps = np.maximum(a.places.min(axis=0) - b.places.max(axis=0), b.places.min(axis=0) - a.places.max(axis=0))
-    if np.square(gaps.clip(0)).sum() > 2 - 2 * min_cosine + _ROUNDING:
-        return
-    if max(len(a.nodes), len(b.nodes)) > _LEAF_ROWS:
-        for left in a.parts():
-            for right in b.parts():
-                if left.nodes[0] <= right.nodes[0]:
-                    yield from _links(left, right, min_cosine)
-        return
-
-    linked = (a.units @ b.units.T >= min_cosine) & (a.nodes[:, None] < b.nodes)
+    return {kinds[first]: block[first:end] for first, end in pairwise(equal_runs(kinds))}
+
+
+def _interval(points: pa.StructArray, axes: np.ndarray) -> _Interval:
+    nodes, _, copies, vectors = points.flatten()
+    units = _unit_rows(vectors.flatten().to_numpy().reshape(len(points), -1))
+    return _Interval(nodes.to_numpy(), copies.to_numpy(), units, units[:, : len(axes)] @ axes[: units.shape[1]])
+
+
+def _links(a: _Interval, b: _Interval, min_cosine: float) -> list[pa.RecordBatch]:
+    """Join two intervals, which are the same or of which `a` comes first, into at most one row per node."""
+    (low_a, high_a), (low_b, high_b) = a.box, b.box
+    squared_epsilon = 2 - 2 * min_cosine
+    if np.square(np.maximum(low_a - high_b, low_b - high_a).clip(0)).sum() > squared_epsilon + _ROUNDING:
+        return []
+    if np.square(np.maximum(high_a - low_b, high_b - low_a)).max() < squared_epsilon:
+        (centre_a, radius_a), (centre_b, radius_b) = a.ball, b.ball
+        if (radius_a + np.linalg.norm(centre_a - centre_b) + radius_b) ** 2 < squared_epsilon - _ROUNDING:
+            return [_all_linked(a, b)]
+    if not a.parts and not b.parts:
+        return _compared(a, b, min_cosine)
+
+    parts = (pair for pair in product(a.parts or [a], b.parts or [b]) if pair[0].nodes[0] <= pair[1].nodes[0])
+    found = [rows for pair in parts for rows in _links(*pair, min_cosine)]
+    return [_merged(*(column.to_numpy() for column in pa.Table.from_batches(found)))] if len(found) > 1 else found
+
+
+def _all_linked(a: _Interval, b: _Interval) -> pa.RecordBatch:
+    if a.nodes[0] == b.nodes[0]:
+        nodes, links = a.nodes, a.copies.sum() - a.copies
+    else:
+        nodes = np.concatenate([a.nodes, b.nodes])
+        links = np.repeat([b.copies.sum(), a.copies.sum()], [len(a.nodes), len(b.nodes)])
+    return pa.record_batch({"node": nodes, "root": np.full_like(nodes, nodes[0]), "links": links})
+
+
+def _compared(a: _Interval, b: _Interval, min_cosine: float) -> list[pa.RecordBatch]:
+    linked = a.units @ b.units.T >= min_cosine
+    if a.nodes[0] == b.nodes[0]:
+        linked = np.triu(linked, 1)
     if not linked.any():
-        return
-    nodes, links = np.concatenate([a.nodes, b.nodes]), np.concatenate([linked @ b.copies, a.copies @ linked])
-    if linked.all():
-        yield pa.record_batch({"node": nodes, "root": np.full_like(nodes, nodes[0]), "links": links})
-        return
-    rows, columns = np.nonzero(linked)
-    stars = lowest_connected(pa.table({"a": a.nodes[rows], "b": b.nodes[columns]}))
-    yield stars.append_column("links", pa.array(np.zeros(len(stars), np.int64)))
-    yield pa.record_batch({"node": nodes, "root": nodes, "links": links}).filter(links > 0)
-
-
-def _merged(found: pa.Table) -> pa.RecordBatch:
-    stars = lowest_connected(found.rename_columns(["a", "b", "links"]))
-    links = np.zeros(len(stars), np.int64)
-    np.add.at(links, stars["node"].to_numpy().searchsorted(found["node"].to_numpy()), found["links"].to_numpy())
-    return stars.append_column("links", pa.array(links))
+        return []
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    linked = linked[rows].take(columns, axis=1)
+    left, right = a.nodes[rows], b.nodes[columns]
+    nodes, partners = np.concatenate([left, right]), np.concatenate([right[linked.argmax(1)], left[linked.argmax(0)]])
+    found = _merged(nodes, partners, np.concatenate([linked @ b.copies[columns], linked.T @ a.copies[rows]]))
+
+    # Each node's first partner mostly joins up a crowd. Only the links between what is still apart are listed.
+    nodes, roots, links = (column.to_numpy() for column in found)
+    rows, columns = np.nonzero(linked & (roots[nodes.searchsorted(left), None] != roots[nodes.searchsorted(right)]))
+    return [_merged(np.append(nodes, left[rows]), np.append(roots, right[columns]), np.pad(links, (0, len(rows))))]
+
+
+def _merged(nodes: np.ndarray, reached: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    """One row per node, from rows that each give some of its links and a node that it reaches."""
+    stars = lowest_connected(pa.table({"a": nodes, "b": reached}))
+    totals = np.zeros(len(stars), np.int64)
+    np.add.at(totals, stars["node"].to_numpy().searchsorted(nodes), links)
+    return stars.append_column("links", pa.array(totals))

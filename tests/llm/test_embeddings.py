@@ -44,9 +44,9 @@ def test_distant_blocks_are_never_brought_together(spark, monkeypatch):
     rows = [(at, [np.cos(at / 500), np.sin(at / 500)], 1) for at in range(3000)]
     join_blocks, pairs = embeddings._join_blocks, []
 
-    def count_pairs(sequence, close, min_cosine):
+    def count_pairs(sequence, close, *settings):
         pairs.append(close.count())
-        return join_blocks(sequence, close, min_cosine)
+        return join_blocks(sequence, close, *settings)
 
     monkeypatch.setattr(embeddings, "_join_blocks", count_pairs)
     assert_same_rows(near_duplicate_vectors(small_table(spark, rows, SCHEMA), block_rows=10), expected(rows))
