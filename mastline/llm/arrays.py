@@ -55,6 +55,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run as an Arrow column, without copying them."""
+    edges = (np.asarray(offsets) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(values)])
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows that arrive sorted by an integer key, in tables that never cut a key. The caller bounds a key's rows."""
     held = []

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mastline.llm.arrays import equal_runs, offsets_of, to_lists
+from mastline.llm.arrays import equal_runs, offsets_of, to_binaries, to_lists
 from mastline.llm.encoding import PieceEncoder
 from mastline.llm.texts import in_portions
 from mastline.llm.wavelet import WaveletMatrix, to_planes
@@ -96,13 +96,11 @@ class TokenFiles:
             steps = equal_runs(shard.doc_offsets[:-1] // _TOKENS_PER_BATCH)
             for first, end in zip(steps, steps[1:]):
                 offsets = shard.doc_offsets[first : end + 1]
-                edges, content = 4 * (offsets - offsets[0]), ids[offsets[0] : offsets[-1]].astype("<u4")
-                buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
                 yield {
                     "doc_id": shard.doc_ids[first:end],
                     "start": shard.start + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": pa.Array.from_buffers(pa.binary(), end - first, buffers),
+                    "ids": to_binaries(ids[offsets[0] : offsets[-1]].astype("<u4"), offsets - offsets[0]),
                 }
 
         return _from_each(self._shards, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
@@ -162,15 +160,16 @@ def _encoded(
 
 
 def _shard_row(held: list[_Documents], offset: int) -> pa.RecordBatch:
-    ids, lengths = np.concatenate([some.ids for some in held]), np.concatenate([some.lengths for some in held])
+    planes = to_planes(np.concatenate([some.ids for some in held]))
+    lengths = np.concatenate([some.lengths for some in held])
     return pa.record_batch(
         {
             "part": held[0].part,
             "offset": [offset],
-            "n_tokens": [len(ids)],
+            "n_tokens": [lengths.sum()],
             "doc_ids": to_lists(pa.concat_arrays([some.doc_ids for some in held]), [0, len(lengths)]),
             "doc_lengths": to_lists(lengths, [0, len(lengths)]),
-            "planes": [to_planes(ids)],
+            "planes": to_binaries(planes, [0, len(planes)]),
         }
     )
 

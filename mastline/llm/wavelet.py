@@ -5,7 +5,7 @@ their next bit, and so on. Counting bits (rank) follows a position down the plan
 follows it back up, so an id is read, counted or located in as many steps as it has bits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -17,22 +17,25 @@ _BLOCK_WORDS = _BLOCK_BITS // 64
 _STEP = 2**16
 
 
-def to_planes(ids: np.ndarray) -> bytes:
-    """The bit planes of some ids, highest first, each little-endian and padded to whole blocks with zeros."""
+def to_planes(ids: np.ndarray) -> np.ndarray:
+    """The bytes of the ids' bit planes, highest first, each little-endian and padded to whole blocks with zeros."""
     highest = max(1, int(ids.max()))
-    ids = ids.astype(np.min_scalar_type(highest))
+    ids = ids.astype(np.min_scalar_type(highest), copy=False)
     planes = np.zeros((highest.bit_length(), _blocks(len(ids)) * _BLOCK_BITS // 8), np.uint8)
     for plane, bit in zip(planes, reversed(range(len(planes)))):
         is_set = ids & (1 << bit) != 0
         plane[: -(-len(ids) // 8)] = np.packbits(is_set, bitorder="little")
-        ids = np.concatenate([ids[start:][places] for start, places in _zeros_then_ones(is_set)])
-    return planes.tobytes()
+        reordered = np.empty_like(ids)
+        for start, places, targets in _zeros_then_ones(is_set):
+            reordered[targets] = ids[start:].take(places)
+        ids = reordered
+    return planes.ravel()
 
 
 class WaveletMatrix:
     """Queries on the planes of `length` ids. The directory that they need adds an eighth to the planes."""
 
-    def __init__(self, planes: bytes | memoryview, length: int):
+    def __init__(self, planes: Buffer, length: int):
         self.length = length
         self._planes = np.frombuffer(planes, "<u8").reshape(-1, _blocks(length), _BLOCK_WORDS)
 
@@ -42,10 +45,9 @@ class WaveletMatrix:
         for bit, plane in enumerate(self._planes[::-1]):
             is_set = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
             ids[self.length - np.count_nonzero(is_set) :] |= 1 << bit
-            restored, used = np.empty_like(ids), 0
-            for start, places in _zeros_then_ones(is_set):
-                restored[start:][places] = ids[used : used + len(places)]
-                used += len(places)
+            restored = np.empty_like(ids)
+            for start, places, targets in _zeros_then_ones(is_set):
+                restored[start:][places] = ids[targets]
             ids = restored
         return ids
 
@@ -120,8 +122,11 @@ def _blocks(length: int) -> int:
     return length // _BLOCK_BITS + 1
 
 
-def _zeros_then_ones(is_set: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The stable order of a plane, in steps that fit the processor's cache: a start, and positions from there."""
-    for wanted in (~is_set, is_set):
-        for start in range(0, len(wanted), _STEP):
-            yield start, np.flatnonzero(wanted[start : start + _STEP])
+def _zeros_then_ones(is_set: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """A plane's reordering in steps that fit the processor's cache: a start, places from there, and where they go."""
+    moved = 0
+    for bit in (False, True):
+        for start in range(0, len(is_set), _STEP):
+            places = np.flatnonzero(is_set[start : start + _STEP] == bit)
+            yield start, places, slice(moved, moved + len(places))
+            moved += len(places)
