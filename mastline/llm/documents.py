@@ -12,7 +12,7 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 def document_key() -> Column:
     """The `key` of a row with `doc_id` and `text`. It is never null, and equal keys join even if the id is."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def packed(docs: DataFrame) -> DataFrame:
