@@ -1,7 +1,8 @@
 """Session settings, shipping helpers to executors, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from types import ModuleType
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -29,6 +30,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def ship_with_tasks(*modules: ModuleType) -> None:
     """Send these small modules along with the tasks that call them, so executors need no copy of the package."""
     for module in modules:

@@ -1,7 +1,6 @@
 """What the streaming jobs share: the file source, starting a query, skew-proof steps and the upsert sink."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastline.operators.relational import join_null_safe
-from mastline.session import is_local
+from mastline.session import default_settings, is_local
 from mastline.sources import storage
 from mastline.sources.warehouse import Warehouse
 
@@ -48,7 +47,8 @@ def start(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _state_settings(spark)):
+    # A query copies the settings when it starts.
+    with default_settings(spark, _state_settings(spark)):
         return writer.option("checkpointLocation", f"{warehouse.location}/progress/{table}").start()
 
 
@@ -113,16 +113,3 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         # Every partition opens its own state store, and Spark's default of 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
