@@ -130,18 +130,15 @@ class _Matcher:
 
     def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, offsets = hashed_terms(batch["text"])
-        best = {}
-        for document, start, end, passage, cosine in self._candidates(terms, offsets):
+        best, tried = {}, set()
+        for document, window_start, passage, cosine in self._candidates(terms, offsets):
             item = int(self.passage_items[passage])
-            ratio_so_far = best[document, item]["lcs_ratio"] if (document, item) in best else 0
-            if ratio_so_far == 1:
+            start, end = self._region(item, passage, window_start - offsets[document])
+            if (document, item, end) in tried:
                 continue
-            # The rest of the item lies before and after its passage, and rewording may have doubled its length.
-            start -= 2 * (self.passage_offsets[passage] - self.offsets[item]) + PASSAGE_TERMS
-            end += 2 * (self.offsets[item + 1] - self.passage_offsets[passage + 1]) + PASSAGE_TERMS
-            start, end = max(start, offsets[document]), min(end, offsets[document + 1])
-            found = self._confirmed(item, terms[start:end].tolist(), int(start - offsets[document]))
-            if found and found["lcs_ratio"] > ratio_so_far:
+            tried.add((document, item, end))
+            found = self._confirmed(item, terms[offsets[document] : offsets[document + 1]][start:end].tolist(), start)
+            if found and found["lcs_ratio"] > best.get((document, item), {}).get("lcs_ratio", 0):
                 best[document, item] = {"cosine": min(float(cosine), 1.0), **found}
         if best:
             documents, items = map(list, zip(*best))
@@ -149,7 +146,7 @@ class _Matcher:
             yield found.add_column(0, "key", batch["key"].take(documents))
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The document, start and end of each window that resembles a passage, with that passage and the cosine.
+        """The document and start of each window that resembles a passage, with that passage and the cosine.
 
         Each half passage of a text opens a window that also takes in the next half, so every term is projected once.
         """
@@ -172,8 +169,16 @@ class _Matcher:
                 cosine = reach[window, passage] / lengths[window]
                 is_close = cosine >= self.thresholds.min_cosine
                 window, passage = first + window[is_close], low + passage[is_close]
-                ends = halves[window + 1 + goes_on[window]]
-                yield from zip(documents[window].tolist(), halves[window], ends, passage, cosine[is_close])
+                yield from zip(documents[window].tolist(), halves[window], passage, cosine[is_close])
+
+    def _region(self, item: int, passage: int, window_start: int) -> tuple[int, int]:
+        """The terms of a document in which the item lies if this passage is in this window, even at twice its length.
+
+        The place is rounded, so that the many candidates of one occurrence share a few regions.
+        """
+        length = int(self.offsets[item + 1] - self.offsets[item])
+        place = int(window_start - (self.passage_offsets[passage] - self.offsets[item])) // length * length
+        return max(0, place - length - PASSAGE_TERMS), place + 3 * length + 2 * PASSAGE_TERMS
 
     def _confirmed(self, item: int, region: list[int], region_start: int) -> dict | None:
         """The stretch of the region, at most twice as long as the item, that holds most of it, if that is enough."""
