@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.llm.dealing import even_bounds, in_random_order, splitting_tree, with_bin
+from mastline.operators.ordering import numbered
 from mastline.sources.storage import stored, write_parquet
 
 _FEWEST_PARTITIONS = 256
@@ -24,18 +25,15 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_partitio
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    partitions = max(_FEWEST_PARTITIONS, rows.count() // rows_per_partition)
-    senders = (
-        rows.drop("shard", "slot")
-        .select(F.struct("*").alias("row"))
-        .withColumn("content", F.xxhash64(F.col("row").cast("string")))
-        .withColumn("part", F.pmod("content", F.lit(partitions)).cast("int"))
-    )
-    matrix = stored(communication_matrix(senders, partitions, shards, seed), "communication-matrix")
+    packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
+    packed, copies = _with_contents(packed, most_copies=max(1, rows_per_partition // 100))
+    partitions = max(_FEWEST_PARTITIONS, (copies.agg(F.sum("rows")).first()[0] or 0) // rows_per_partition)
+    part = F.pmod("content", F.lit(partitions)).cast("int").alias("part")
+    matrix = stored(communication_matrix(copies.select(part, "rows"), partitions, shards, seed), "communication-matrix")
 
     repeat = F.row_number().over(Window.partitionBy("part", "content").orderBy("content"))
     permuted = Window.partitionBy("part").orderBy(F.xxhash64(F.lit(seed), "content", "repeat"), "content", "repeat")
-    ranked = senders.repartition("part").withColumn("repeat", repeat)
+    ranked = packed.select("*", part).repartition("part").withColumn("repeat", repeat)
     ranked = ranked.select("row", "part", (F.row_number().over(permuted) - 1).cast("bigint").alias("rank"))
     sent = with_bin(ranked.join(matrix, "part"), "shard", "rank", "bounds", shards)
 
@@ -48,10 +46,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_partitio
 
 
 def communication_matrix(senders: DataFrame, partitions: int, shards: int, seed: int) -> DataFrame:
-    """For each `part` of the senders, the running totals of the rows that it sends to the shards, as `bounds`."""
+    """For each `part` of the senders, the running totals of its `rows` that go to each shard, as `bounds`."""
     everyone = senders.sparkSession.range(-1, partitions).select(F.col("id").cast("int").alias("part"))
-    counted = senders.select("part", F.lit(1).alias("rows")).unionByName(everyone.withColumn("rows", F.lit(0)))
-    counts = counted.groupBy("part").agg(F.sum("rows").alias("rows"))
+    counts = senders.unionByName(everyone.withColumn("rows", F.lit(0))).groupBy("part").agg(F.sum("rows").alias("rows"))
     ends = counts.select(F.sum("rows").over(Window.orderBy("part")).alias("end"))
     root = ends.agg(F.sort_array(F.collect_list("end")).alias("sizes"), F.max("end").alias("total"))
     dealt = splitting_tree(root.withColumn("kinds", even_bounds("total", shards)), partitions, seed)
@@ -61,3 +58,24 @@ def communication_matrix(senders: DataFrame, partitions: int, shards: int, seed:
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new folder with one subfolder per shard, whose files hold its rows in slot order when read by name."""
     write_parquet(sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot"), folder, "shard")
+
+
+def _with_contents(packed: DataFrame, most_copies: int) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with a hash of its `content`, and the number of `rows` that have each.
+
+    Rows that are equal in every column share a partition. Where they are too many for that, they are numbered, in any
+    order since they are alike, and the number becomes part of their content.
+    """
+    packed = packed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    copies = stored(packed.groupBy("content").agg(F.count("*").alias("rows")), "row-contents")
+    is_crowd = F.col("rows") > most_copies
+    if copies.where(is_crowd).isEmpty():
+        return packed, copies
+
+    crowds = stored(copies.where(is_crowd), "crowded-contents")
+    crowded = packed.join(crowds, "content", "left_semi").withColumn("any_order", F.monotonically_increasing_id())
+    apart = numbered(crowded, ["content", "any_order"], "copy").selectExpr("row", "xxhash64(content, copy) AS content")
+    return (
+        packed.join(crowds, "content", "left_anti").unionByName(apart),
+        copies.where(~is_crowd).unionByName(apart.selectExpr("content", "1 AS rows")),
+    )

@@ -61,8 +61,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The first row of each of the `near_duplicate_groups`, once, with all its columns."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("key") == F.col("first"))
-    kept = packed(docs).join(firsts.select("key"), "key", "left_semi")
-    return first_per_group(kept, ["key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
+    once = first_per_group(packed(docs), ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    return once.join(firsts.select("key"), "key", "left_semi").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from mastline.llm import queries
+from mastline.llm import queries, sharding
 from mastline.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_same_rows
 
@@ -35,6 +35,22 @@ def test_the_shuffle_is_uniform_even_for_repeats_and_needs_no_python(spark, asse
     assert (places.groupby("value").shard.nunique() == 1).mean() == pytest.approx(1 / 16, abs=0.01)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_sent_from_many_partitions(spark, monkeypatch):
+    draw_matrix, loads = sharding.communication_matrix, []
+
+    def note_loads(senders, *settings):
+        loads.extend(row[1] for row in senders.groupBy("part").sum("rows").collect())
+        return draw_matrix(senders, *settings)
+
+    monkeypatch.setattr(sharding, "communication_matrix", note_loads)
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS value")
+    sharded = assign_shards(rows, 16)
+    assert sum(loads) == 9000 and max(loads) < 90
+    assert_same_rows(sharded.select("value"), rows)
+    assert_even_and_gapless(sharded.toPandas(), 16)
+    assert_same_rows(assign_shards(rows.repartition(5), 16), sharded)
+
+
 def test_only_the_seed_changes_the_places(spark, configure):
     rows = spark.range(500)
     places = assign_shards(rows, 4).collect()
