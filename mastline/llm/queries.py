@@ -64,9 +64,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed or blocked: by a rule, or by trees that have learned from the rules' verdicts."""
-    return urls.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked: by a rule, or by trees that learn from `labelled` or from the rules."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES, labelled).drop("url")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

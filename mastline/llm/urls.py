@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mastline.llm.boosting import boosted_probability
 from mastline.llm.documents import uniform
+from mastline.operators.relational import union_all
 from mastline.sources.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -62,8 +63,8 @@ def judge_urls(
     """The rows of `pages`, with the `host`, `path`, `rule`, `verdict` and `block_probability` of their `url`.
 
     The longest rule that fits decides, the earliest in a tie. Any other URL is blocked if the trees give it a
-    probability above one half. They learn from at most `max_examples` of the URLs that the rules label and that
-    `labelled` (`url`, `verdict`) lists; the suffix statistics count all URLs. Without any label all is allowed.
+    probability above one half. They learn from at most `max_examples` rows of `labelled` (`url`, `verdict`), or else
+    of the pages that a rule decides; the suffix statistics count all URLs. Without any label all is allowed.
 
     The host follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case; the path follows it, up to `?`
     or `#`. A URL that is null or has no `://` has both empty, and the trees judge it. Long URLs count whole, repeated
@@ -71,10 +72,11 @@ def judge_urls(
     """
     added = ["host", "path", "rule", "verdict", "block_probability"]
     urls = _parsed(pages.drop(*added).select(F.struct("*").alias("row"), "url")).withColumn("fit", _best_rule(rules))
-    urls = urls.withColumn("is_blocked", F.col("fit.verdict") == BLOCK)
-    known = urls.drop("row", "fit")
-    if labelled is not None:
-        known = known.unionByName(_parsed(labelled.select("url", (F.col("verdict") == BLOCK).alias("is_blocked"))))
+    if labelled is None:
+        known = urls.select("url", "fit.verdict")
+    else:
+        known = union_all([labelled.select("url", "verdict"), pages.select("url")])
+    known = _parsed(known.select("url", (F.col("verdict") == BLOCK).alias("is_blocked")))
 
     statistics = stored(_suffix_statistics(known), "suffix-statistics")
     names = [*_LEXICAL_FEATURES, *(f"{kind}_{figure}" for kind in _SUFFIXES for figure in ("urls", "block_rate"))]
