@@ -19,7 +19,9 @@ _FEWEST_PARTITIONS = 256
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_partition: int = 200_000) -> DataFrame:
     """All rows with a `shard` from 0 and a `slot` in it, gapless from 0. Shard sizes differ by one at most.
 
-    The result depends on the rows and the arguments, not on how the input is stored or the cluster is set up.
+    The result depends on the rows and the arguments, not on how the input is stored or the cluster is set up. The
+    rows are read twice, so store them first if they come from anything random.
+
     Nulls and empty or long texts are values like any other, each repeat of a row gets a place of its own, and an
     empty table stays empty. Columns already named `shard` or `slot` are replaced; all others pass through.
     """
