@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from mastline.llm.arrays import equal_runs, offsets_of, run_sums, scrambled, sorted_distinct, to_lists
 from mastline.llm.count_filter import SLICE_SCHEMA, CountFilter, built_slices, by_slice, expected_counts
-from mastline.llm.texts import in_portions, split_words, word_hashes
+from mastline.llm.texts import SMALL_BATCHES, in_portions, split_words, word_hashes
 from mastline.operators.relational import union_all
+from mastline.session import default_settings
 from mastline.sources.storage import stored
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -72,7 +73,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
 
     counts = texts.mapInArrow(count, "slice bigint, keys array<bigint>, counts array<int>")
     counts = counts.repartition("slice").sortWithinPartitions("slice")
-    slices = stored(counts.mapInArrow(lambda rows: built_slices(rows, bits_per_entry), SLICE_SCHEMA), "count-filter")
+    slices = counts.mapInArrow(lambda rows: built_slices(rows, bits_per_entry), SLICE_SCHEMA)
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        slices = stored(slices, "count-filter")
     size_bytes, tokens, word_bytes = slices.selectExpr(
         "sum(length(bits) + 2L * length(words))", "sum(tokens)", "sum(length(words))"
     ).first()
@@ -156,7 +159,12 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
         for batch in in_portions(batches, _PORTION_BYTES):
             yield scorer(batch["doc_id"], batch["text"], lambda keys: (counts.levels(keys), counts.exact_counts(keys)))
 
-    return texts.mapInArrow(score, _SCORES)
+    # The scores are computed now, so that no executor has to keep the filter any longer.
+    try:
+        with default_settings(texts.sparkSession, SMALL_BATCHES):
+            return stored(texts.mapInArrow(score, _SCORES), "text-scores")
+    finally:
+        shared.unpersist()
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:

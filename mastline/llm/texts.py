@@ -9,6 +9,9 @@ import xxhash
 
 from mastline.llm.arrays import offsets_of
 
+# For jobs whose tasks need their memory for other things. Spark's batches of texts would be eight times as large.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _IDEOGRAPH_OR_WIDE_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
 
