@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from mastline.llm.arrays import equal_runs, offsets_of, to_binaries, to_lists
 from mastline.llm.encoding import PieceEncoder
-from mastline.llm.texts import in_portions
+from mastline.llm.texts import SMALL_BATCHES, in_portions
 from mastline.llm.wavelet import WaveletMatrix, to_planes
+from mastline.session import default_settings
 
 _SHARD = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, planes binary"
 _STARTS = "part int, part_start bigint"
@@ -52,7 +53,8 @@ def write_token_files(
     ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(build, _SHARD)
     writer = shards.write.option("maxRecordsPerFile", 1).option("parquet.enable.dictionary", False)
-    writer.parquet(f"{folder}/shards", compression="zstd")
+    with default_settings(spark, SMALL_BATCHES):
+        writer.parquet(f"{folder}/shards", compression="zstd")
 
     sizes = spark.read.schema(_SHARD).parquet(f"{folder}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
