@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.arrays import offsets_of, run_sums
+from mastline.llm.arrays import offsets_of, ranges, run_sums
 from mastline.llm.documents import uniform
 from mastline.llm.texts import in_portions, split_terms
 from mastline.sources.storage import stored
@@ -150,16 +150,19 @@ def _descend(examples: list[tuple[str, str]], max_steps: int, seed: int) -> Lang
     random = np.random.default_rng(seed)
     languages, labels = np.unique([lang for lang, _ in examples], return_inverse=True)
     terms, term_offsets = split_terms(pa.array([text for _, text in examples], pa.string()))
-    buckets, offsets = _subwords(terms)
-    offsets = offsets[term_offsets]
-    usable = np.flatnonzero(np.diff(offsets))
+    encoded = terms.dictionary_encode()
+    buckets, offsets = _subwords(encoded.dictionary)
+    uses = encoded.indices.to_numpy()
+    starts, lengths = offsets[uses], np.diff(offsets)[uses]
+    usable = np.flatnonzero(np.diff(term_offsets))
 
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     embeddings[buckets, 0] = np.finfo(np.float32).tiny
     output = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
     steps = min(max_steps, 200 * len(usable))
     for step, example in enumerate(np.resize(random.permutation(usable), steps)):
-        features = buckets[offsets[example] : offsets[example + 1]]
+        own = slice(term_offsets[example], term_offsets[example + 1])
+        features = buckets[ranges(starts[own], lengths[own])]
         rows = embeddings[features]
         hidden = rows.mean(axis=0)
         error = _softmax(hidden @ output)

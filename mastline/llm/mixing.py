@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mastline.llm.dealing import even_bounds, in_random_order, splitting_tree, with_bin
 from mastline.llm.documents import document_key, packed
-from mastline.operators.relational import lookup
 from mastline.sources.storage import stored
 
 # The weight of a source, from its name and its place among all names: from 0, by code point, null last.
@@ -54,7 +53,7 @@ class Mix:
         """Per document: `doc_id`, `size`, `source_size`, `target`, words `taken`, `source` and its `first_place`."""
         place = F.min(F.struct("shard", "slot")).alias("first_place")
         taken = self.draws.groupBy("key", "source_no").agg(F.sum("taken").alias("taken"), place)
-        usage = lookup(self.sizes.join(taken, ["key", "source_no"], "left"), self.sources, "source_no")
+        usage = self.sizes.join(taken, ["key", "source_no"], "left").join(self.sources, "source_no")
         usage = usage.select("key.doc_id", "size", "source_size", "target", "taken", "source", "first_place")
         return usage.fillna(0, "taken")
 
@@ -64,7 +63,7 @@ class Mix:
         Texts stay whole: the document in which a source reaches its target is in if half of it is taken. A column
         that has the name of `place` is replaced, and all others pass through.
         """
-        draws = lookup(self.draws.where(2 * F.col("taken") >= F.col("size")), self.sources, "source_no")
+        draws = self.draws.where(2 * F.col("taken") >= F.col("size")).join(self.sources, "source_no")
         rows = packed(docs).select("*", _origin("row.source")).join(draws.select("*", _origin()), ["key", "origin"])
         if place:
             rows = rows.withColumn("row", F.col("row").withField(place, F.struct("shard", "slot", "offset", "epoch")))
@@ -96,15 +95,16 @@ def mix_sources(
     measured = docs.select(document_key(), _origin(), words.alias("size"))
     measured = stored(measured.groupBy("key", "origin").agg(F.sum("size").alias("size")), "document-sizes")
 
+    # Stored tables have a known size, so Spark broadcasts them only if they are small, and else splits a hot source.
     totals = measured.groupBy(F.col("origin.source").alias("source")).agg(F.sum("size").alias("source_size"))
     sources = stored(_with_targets(totals, weights, share, max_epochs), "source-targets")
-    sizes = lookup(measured, sources.select(_origin(), "source_no"), "origin").drop("origin")
+    sizes = measured.join(sources.select(_origin(), "source_no"), "origin").drop("origin")
 
     streams = stored(_streams(sizes, sources, block_words, seed), "source-streams")
     blocks = streams.select("source_no", "block").distinct()
     quotas = stored(shard_quotas(blocks, shards, seed), "shard-quotas")
     permuted = in_random_order(blocks, "turn", "source_no", ["block"], seed)
-    drawn = stored(with_bin(lookup(permuted, quotas, "source_no"), "shard", "turn", "bounds", shards), "drawn-blocks")
+    drawn = stored(with_bin(permuted.join(quotas, "source_no"), "shard", "turn", "bounds", shards), "drawn-blocks")
     shuffled = in_random_order(drawn, "slot", "shard", ["source_no", "block"], seed)
     return Mix(sources, sizes, streams.join(shuffled, ["source_no", "block"]).drop("block", "turn"))
 
@@ -155,7 +155,7 @@ def _streams(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int)
     laid_out = in_random_order(sizes.where("size > 0"), "start", "source_no", ["key"], seed, F.col("size"))
     wanted = sources.select("source_no", "source_size", F.round("target").cast("bigint").alias("wanted"))
     return (
-        lookup(laid_out, wanted, "source_no")
+        laid_out.join(wanted, "source_no")
         .where("start < wanted")
         .select("*", F.posexplode(F.sequence("start", F.col("wanted") - 1, "source_size")).alias("epoch", "at"))
         .selectExpr(
