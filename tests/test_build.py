@@ -128,6 +128,12 @@ def test_landed_files_are_inflated_by_several_tasks(spark, reopened, tmp_path, m
     assert tasks == [16]
 
 
+def test_a_load_may_hold_only_headers_or_only_rejects(landed, reopened):
+    offered = [stations(1), archive(2, specs.INDICATORS, "a\n1;2")]
+    report = collect(reopened(), landed(*offered), sources=specs.FACT_SOURCES, pace=Pace(archives_per_load=1))
+    assert report == [("raw.estacoes_smp", 1, 0, 0), ("raw.indicadores_rqual", 0, 1, 0)]
+
+
 def test_a_fault_in_a_late_block_takes_out_the_whole_archive_and_its_columns(spark, landed, reopened):
     faulty = archive(2, specs.STATIONS, "Número Estação;Extra\n" + "x;y\n" * 600_000 + "1;2;3\n")
     (report,) = collect(reopened(), landed(stations(1, "a"), faulty), sources=[specs.STATIONS])
