@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mastline.llm.dealing import even_bounds, in_random_order, splitting_tree, with_bin
 from mastline.llm.documents import document_key, packed
+from mastline.operators.ordering import numbered
 from mastline.sources.storage import stored
 
 # The weight of a source, from its name and its place among all names: from 0, by code point, null last.
@@ -43,11 +44,13 @@ class Mix:
     `draws`: a row for each time that a document is taken, with its `key`, `source_no`, `size`, `epoch`, `shard`, the
     `slot` of its block in the shard, its `offset` in the block, and the words `taken`. That is the whole size, except
     for the one document in which a source reaches its target.
+    `repeats`: each `key` that several rows had before they were told apart, or None if there is none.
     """
 
     sources: DataFrame
     sizes: DataFrame
     draws: DataFrame
+    repeats: DataFrame | None
 
     def usage(self) -> DataFrame:
         """Per document: `doc_id`, `size`, `source_size`, `target`, words `taken`, `source` and its `first_place`."""
@@ -63,8 +66,10 @@ class Mix:
         Texts stay whole: the document in which a source reaches its target is in if half of it is taken. A column
         that has the name of `place` is replaced, and all others pass through.
         """
-        draws = self.draws.where(2 * F.col("taken") >= F.col("size")).join(self.sources, "source_no")
-        rows = packed(docs).select("*", _origin("row.source")).join(draws.select("*", _origin()), ["key", "origin"])
+        rows = packed(docs)
+        if self.repeats is not None:
+            rows = _told_apart(rows.select("*", _origin("row.source")), self.repeats)
+        rows = rows.join(self.draws.where(2 * F.col("taken") >= F.col("size")), "key")
         if place:
             rows = rows.withColumn("row", F.col("row").withField(place, F.struct("shard", "slot", "offset", "epoch")))
         return rows.select("row.*")
@@ -86,14 +91,18 @@ def mix_sources(
     are separated by ASCII white space. The same rows and arguments always give the same mix.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and empty texts have
-    size 0 and are never taken. A long text lies in the block where it starts. Repeated rows are one document of their
-    summed size, and are taken together. Other columns are ignored, and an empty table gives an empty mix.
+    size 0 and are never taken. A long text lies in the block where it starts. Each repeat of a row is a document of
+    its own. Other columns are ignored, and an empty table gives an empty mix.
     """
     if shards < 1 or block_words < 1:
         raise ValueError("There must be at least one shard, and one word in a block.")
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    measured = docs.select(document_key(), _origin(), words.alias("size"))
-    measured = stored(measured.groupBy("key", "origin").agg(F.sum("size").alias("size")), "document-sizes")
+    measured = docs.select(document_key(), _origin(), words.cast("bigint").alias("size"))
+    measured = stored(measured.hint("rebalance"), "document-sizes")
+    repeats = measured.groupBy("key").count().where("count > 1").select("key")
+    repeats = None if repeats.isEmpty() else stored(repeats, "repeated-keys")
+    if repeats is not None:
+        measured = stored(_told_apart(measured, repeats), "document-sizes")
 
     # Stored tables have a known size, so Spark broadcasts them only if they are small, and else splits a hot source.
     totals = measured.groupBy(F.col("origin.source").alias("source")).agg(F.sum("size").alias("source_size"))
@@ -106,7 +115,7 @@ def mix_sources(
     permuted = in_random_order(blocks, "turn", "source_no", ["block"], seed)
     drawn = stored(with_bin(permuted.join(quotas, "source_no"), "shard", "turn", "bounds", shards), "drawn-blocks")
     shuffled = in_random_order(drawn, "slot", "shard", ["source_no", "block"], seed)
-    return Mix(sources, sizes, streams.join(shuffled, ["source_no", "block"]).drop("block", "turn"))
+    return Mix(sources, sizes, streams.join(shuffled, ["source_no", "block"]).drop("block", "turn"), repeats)
 
 
 def shard_quotas(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -130,6 +139,18 @@ def _origin(source: str = "source") -> Column:
     return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
 
 
+def _told_apart(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Give each row whose `key` is among the `repeats` a key of its own, however many rows share one.
+
+    The rows of one key and `origin` get the same set of new keys whatever other columns they have, so that sizes and
+    texts that were told apart separately still match.
+    """
+    ties = {"content": F.xxhash64(F.struct("*").cast("string")), "any_order": F.monotonically_increasing_id()}
+    copies = numbered(rows.join(repeats, "key", "left_semi").withColumns(ties), ["key", "origin", *ties], "copy")
+    apart = copies.withColumn("key", F.col("key").withField("text_hash", F.xxhash64("key.text_hash", "copy")))
+    return rows.join(repeats, "key", "left_anti").unionByName(apart.select(rows.columns))
+
+
 def _with_targets(totals: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """Fill the sources like vessels, to one level of words per weight. The windows see one row per source.
 
@@ -137,8 +158,8 @@ def _with_targets(totals: DataFrame, weights: Weights, share: float, max_epochs:
     others are not gives a level that is never too high and once right, so the highest of these levels is the one.
     """
     weight, room = F.col("weight"), F.col("source_size") * max_epochs
-    numbered = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    weighed = numbered.withColumn("weight", F.greatest(weights(F.col("source"), F.col("source_no")), F.lit(0.0)))
+    placed = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    weighed = placed.withColumn("weight", F.greatest(weights(F.col("source"), F.col("source_no")), F.lit(0.0)))
 
     fills_at = F.try_divide(room, weight)
     up_to_here = Window.orderBy(fills_at.asc_nulls_last(), "source_no")

@@ -29,11 +29,8 @@ def assert_meets_the_targets(usage: list, rows: list[tuple]) -> None:
     for _, text, _, source, *_ in rows:
         sizes[source] += len(words_of(text))
     targets = expected_targets(sizes)
-    merged = [
-        (doc_id, copies * len(words_of(text)), sizes[source], targets[source])
-        for (doc_id, text, _, source, *_), copies in Counter(rows).items()
-    ]
-    assert_same_rows([row[:4] for row in usage], merged)
+    expected = [(doc_id, len(words_of(text)), sizes[source], targets[source]) for doc_id, text, _, source, *_ in rows]
+    assert_same_rows([row[:4] for row in usage], expected)
     for row in usage:
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
@@ -58,6 +55,20 @@ def test_excess_is_shared_out_again_and_again_without_python(spark, assert_runs_
     assert_meets_the_targets(mix_sources(docs, in_turn([5, 2, 1])).usage().collect(), rows)
 
 
+def test_a_source_of_one_repeated_row_is_thinned_and_spread_like_any_other(spark, assert_runs_in_the_jvm):
+    rows = [(1, "same old words", lang, source) for lang, source in [("aa", "a"), ("bb", "a")] * 300 + [("aa", "b")]]
+    rows += [(at, f"word number {at}", "aa", "b") for at in range(2, 601)]
+    docs = documents(spark, rows)
+    assert_runs_in_the_jvm()
+    mix = mix_sources(docs, by_name({"a": 1, "b": 5}), shards=4, block_words=6)
+    assert_same_rows(mix.usage().select("doc_id", "size"), [(row[0], 3) for row in rows])
+    mixed = mix.documents(docs).collect()
+    assert Counter(row.source for row in mixed) == {"a": 200, "b": 1000}
+    assert {row.place.shard for row in mixed if row.source == "a"} == {0, 1, 2, 3}
+    assert len({row.place for row in mixed}) == len(mixed)
+    assert sorted(mix.documents(docs.repartition(7)).collect()) == sorted(mixed)
+
+
 def test_shards_draw_disjoint_blocks_in_the_mix_of_the_whole_and_reruns_agree(spark, configure):
     dice = random.Random(1)
     docs = documents(spark, [(at, prose(dice, 10), None, "abc"[at % 3]) for at in range(6000)])
