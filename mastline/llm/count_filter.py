@@ -4,7 +4,9 @@ A key seen c times is entered once for each level from 1 to 1 + floor(log2 c). P
 absent gives its count to within a factor of two, and errs only upwards. The range of the keys is cut into slices, each
 with bits of its own in proportion to its entries, so tasks build the filter side by side and it never fills up.
 
-Odd keys stand for single words. Beside their entries, a slice keeps their exact counts.
+Odd keys stand for single words. Beside their entries, a slice keeps their exact counts. An even key is known only by
+its slice and the next 31 bits, so it crosses the network in four bytes. Among a million keys of a slice, one in 2,000
+is then taken for another, which is far rarer than a false positive. The number of slices is a power of two.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from mastline.llm.arrays import equal_runs, run_sums, scrambled, to_lists
+from mastline.llm.arrays import equal_runs, offsets_of, run_sums, scrambled, to_lists
 
 SLICE_SCHEMA = "slice bigint, bits binary, words binary, word_counts binary, tokens bigint"
 _BITS_PER_PROBE = 5
@@ -48,6 +50,8 @@ class CountFilter(NamedTuple):
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """How many levels in a row each key is a member of."""
         levels = np.zeros(len(keys), np.int8)
+        ignored = _stem_shift(self.slice_count) + 1
+        keys = np.where(is_word(keys), keys, keys >> ignored << ignored)
         asked, places = _find(self.slices, slice_of(keys, self.slice_count))
         starts, sizes = self.starts[places], np.diff(self.starts)[places]
         for level in range(1, 64):
@@ -62,11 +66,20 @@ class CountFilter(NamedTuple):
     def exact_counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key that is a word, and zero for all others."""
         counts = np.zeros(len(keys), np.int64)
-        words = np.flatnonzero(keys & 1)
+        words = np.flatnonzero(is_word(keys))
         known, places = _find(self.words, keys[words])
         counts[words[known]] = self.word_counts[places]
         return counts
 
+    def answers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The levels of all the keys, and the exact counts of the words among them."""
+        return self.levels(keys), self.exact_counts(keys[is_word(keys)])
+
+
+def is_word(keys: np.ndarray) -> np.ndarray:
+    """Whether each key stands for a single word."""
+    return keys & 1 == 1
+
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The geometric middle of the counts that have each level."""
@@ -79,15 +92,34 @@ def slice_of(keys: np.ndarray, slice_count: int) -> np.ndarray:
 
 
 def by_slice(keys: np.ndarray, slice_count: int, **values: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys, and values that go with them, as one row of lists per `slice`."""
+    """Sorted keys, and values that go with them, as one row of lists per `slice`.
+
+    `codes` holds each key's stem, the 31 bits after its slice, as an even number. A word's odd lower half follows it.
+    """
     slices = slice_of(keys, slice_count)
     runs = equal_runs(slices)
-    lists = {name: to_lists(column, runs) for name, column in {"keys": keys.view(np.int64), **values}.items()}
-    return pa.record_batch({"slice": slices[runs[:-1]], **lists})
+    words = np.flatnonzero(is_word(keys))
+    stems = (keys >> _stem_shift(slice_count)).astype(np.uint32) >> 1 << 1
+    codes = np.insert(stems, words + 1, keys[words].astype(np.uint32))
+    lists = {name: to_lists(column, runs) for name, column in values.items()}
+    codes = to_lists(codes.view(np.int32), runs + words.searchsorted(runs))
+    return pa.record_batch({"slice": slices[runs[:-1]], "codes": codes, **lists})
 
 
-def built_slices(batches: Iterable[pa.RecordBatch], bits_per_entry: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `SLICE_SCHEMA` from lists of `keys` and their `counts` that arrive sorted by `slice`.
+def keys_of(rows: pa.RecordBatch, slice_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in rows that `by_slice` has made, and each row's offsets in them."""
+    codes = rows["codes"].flatten().to_numpy().view(np.uint32)
+    halves = np.flatnonzero(codes & 1)
+    offsets = offsets_of(rows["codes"].value_lengths().to_numpy())
+    offsets -= halves.searchsorted(offsets)
+    slices = np.repeat(rows["slice"].to_numpy().view(np.uint64) << 32, np.diff(offsets))
+    keys = (slices | np.delete(codes, halves)) << _stem_shift(slice_count)
+    keys[halves - np.arange(len(halves)) - 1] |= codes[halves]
+    return keys, offsets
+
+
+def built_slices(batches: Iterable[pa.RecordBatch], slice_count: int, bits_per_entry: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `SLICE_SCHEMA` from rows of `by_slice`, with `counts`, that arrive sorted by `slice`.
 
     Counts are merged as they come, so a task holds little more than the distinct keys of one slice.
     """
@@ -99,15 +131,19 @@ def built_slices(batches: Iterable[pa.RecordBatch], bits_per_entry: int) -> Iter
             if held and slices[first] != current:
                 yield _slice_row(current, *_merged(held), bits_per_entry)
                 held = []
-            current = slices[first]
-            keys, counts = (batch[name][first:end].flatten().to_numpy() for name in ("keys", "counts"))
-            held.append((keys.view(np.uint64), counts))
+            current, rows = slices[first], batch[first:end]
+            held.append((keys_of(rows, slice_count)[0], rows["counts"].flatten().to_numpy()))
             if sum(len(keys) for keys, _ in held) > 2 * len(held[0][0]):
                 held = [_merged(held)]
     if held:
         yield _slice_row(current, *_merged(held), bits_per_entry)
 
 
+def _stem_shift(slice_count: int) -> int:
+    """How many bits of a key lie below its slice and the 32 bits after that."""
+    return 33 - slice_count.bit_length()
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
     order = keys.argsort()
@@ -117,8 +153,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _slice_row(number: int, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> pa.RecordBatch:
-    is_word = keys & 1 == 1
-    words, word_counts = keys[is_word].astype("<u8"), counts[is_word].astype("<i8")
+    words, word_counts = keys[is_word(keys)].astype("<u8"), counts[is_word(keys)].astype("<i8")
     levels = np.frexp(counts)[1]
     bits = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, "<u8")
     for level in range(1, levels.max() + 1):

@@ -14,12 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.arrays import equal_runs, offsets_of, run_sums, scrambled, sorted_distinct, to_lists
-from mastline.llm.count_filter import SLICE_SCHEMA, CountFilter, built_slices, by_slice, expected_counts
-from mastline.llm.texts import SMALL_BATCHES, in_portions, split_words, word_hashes
+from mastline.llm.arrays import equal_runs, offsets_of, run_sums, scrambled, sorted_distinct, to_lists, whole_groups
+from mastline.llm.count_filter import (
+    SLICE_SCHEMA,
+    CountFilter,
+    built_slices,
+    by_slice,
+    expected_counts,
+    is_word,
+    keys_of,
+)
+from mastline.llm.texts import SMALL_BATCHES, compressed, decompressed, in_portions, split_words, word_hashes
 from mastline.operators.relational import union_all
 from mastline.session import default_settings
 from mastline.sources.storage import stored
@@ -27,9 +36,10 @@ from mastline.sources.storage import stored
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _END = np.uint64(1)
 _FEWEST_SLICES = 512
-_TEXT_BYTES_PER_SLICE = 2**24
+_TEXT_BYTES_PER_SLICE = 2**25
 _KEYS_PER_FLUSH = 2**21
 _PORTION_BYTES = 2**19
+_SHUFFLED_PORTION_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -52,7 +62,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
     """
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slice_count = max(_FEWEST_SLICES, size * order // _TEXT_BYTES_PER_SLICE)
+    slice_count = max(_FEWEST_SLICES, 2 ** (size * order // _TEXT_BYTES_PER_SLICE).bit_length())
 
     def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate(held)
@@ -71,9 +81,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
         if held:
             yield from counted(held)
 
-    counts = texts.mapInArrow(count, "slice bigint, keys array<bigint>, counts array<int>")
+    counts = texts.mapInArrow(count, "slice bigint, codes array<int>, counts array<int>")
     counts = counts.repartition("slice").sortWithinPartitions("slice")
-    slices = counts.mapInArrow(lambda rows: built_slices(rows, bits_per_entry), SLICE_SCHEMA)
+    slices = counts.mapInArrow(lambda rows: built_slices(rows, slice_count, bits_per_entry), SLICE_SCHEMA)
     with default_settings(docs.sparkSession, SMALL_BATCHES):
         slices = stored(slices, "count-filter")
     size_bytes, tokens, word_bytes = slices.selectExpr(
@@ -120,7 +130,7 @@ class _Ngrams:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Turns the filter's levels and exact counts for the sorted distinct keys of some texts into their scores."""
+    """Turns the filter's answers for the sorted distinct keys of some texts into their scores."""
 
     order: int
     prior: float
@@ -130,7 +140,7 @@ class _Scorer:
         ngrams = _Ngrams(texts, self.order)
         keys, uses = np.unique(ngrams.keys, return_inverse=True)
         levels, exact = ask(keys)
-        exact = exact[uses[: ngrams.offsets[-1]]]
+        exact = exact[offsets_of(is_word(keys))[uses[: ngrams.offsets[-1]]]]
         counts = np.zeros(ngrams.exists.shape)
         counts[ngrams.exists] = expected_counts(levels)[uses]
 
@@ -157,7 +167,7 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = CountFilter(*shared.value)
         for batch in in_portions(batches, _PORTION_BYTES):
-            yield scorer(batch["doc_id"], batch["text"], lambda keys: (counts.levels(keys), counts.exact_counts(keys)))
+            yield scorer(batch["doc_id"], batch["text"], counts.answers)
 
     # The scores are computed now, so that no executor has to keep the filter any longer.
     try:
@@ -168,17 +178,17 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Portions of the texts send their distinct keys to the slices, and are scored when the answers are back."""
+    """Portions of the texts send their distinct keys to the slices, and wait, compressed, for the answers."""
     order, slice_count = model.order, model.slice_count
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            yield pa.record_batch([to_lists(column, [0, len(batch)]) for column in batch.columns], ["ids", "texts"])
+        for batch in in_portions(batches, _SHUFFLED_PORTION_BYTES):
+            yield pa.record_batch({"texts": [compressed(batch)]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion, some in zip(*batch.columns):
-                rows = by_slice(sorted_distinct(_Ngrams(some.values, order).keys), slice_count)
+            for portion, some in zip(batch["portion"], map(decompressed, batch["texts"])):
+                rows = by_slice(sorted_distinct(_Ngrams(some["text"], order).keys), slice_count)
                 yield rows.append_column("portion", pa.repeat(portion, len(rows)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,22 +198,25 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
             for rows in map(batch.slice, runs, np.diff(runs)):
                 if not rows["portion"][0].is_valid:
                     counts, rows = CountFilter.of(rows.slice(0, 1).to_pylist(), slice_count), rows.slice(1)
-                keys = rows["keys"].flatten().to_numpy().view(np.uint64)
-                offsets = offsets_of(rows["keys"].value_lengths().to_numpy())
-                levels, exact = to_lists(counts.levels(keys), offsets), to_lists(counts.exact_counts(keys), offsets)
+                keys, offsets = keys_of(rows, slice_count)
+                levels, exact = counts.answers(keys)
+                levels, exact = to_lists(levels, offsets), to_lists(exact, offsets_of(is_word(keys))[offsets])
                 yield rows.select(["portion", "slice"]).append_column("levels", levels).append_column("exact", exact)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, some, levels, exact in zip(*batch.columns):
-                yield scorer(ids.values, some.values, lambda _: (levels.values.to_numpy(), exact.values.to_numpy()))
-
-    portions = texts.mapInArrow(pack, "ids array<bigint>, texts array<string>")
-    portions = stored(portions.withColumn("portion", F.monotonically_increasing_id()), "text-portions")
-    questions = portions.select("portion", "texts").mapInArrow(ask, "slice bigint, keys array<bigint>, portion bigint")
-    # A slice has no portion, so it sorts before the questions that are put to it.
+        for table in whole_groups(batches, "portion"):
+            runs = equal_runs(table["portion"].to_numpy())
+            for rows in map(table.slice, runs, np.diff(runs)):
+                some = decompressed(rows["texts"][0])
+                found = tuple(pc.list_flatten(rows[name]).to_numpy() for name in ("levels", "exact"))
+                yield scorer(some["doc_id"], some["text"], lambda _: found)
+
+    portions = texts.mapInArrow(pack, "texts binary").withColumn("portion", F.monotonically_increasing_id())
+    portions = stored(portions, "text-portions")
+    questions = portions.mapInArrow(ask, "slice bigint, codes array<int>, portion bigint")
+    # Nulls sort first: a slice comes before the questions that are put to it, and a portion before its answers.
     meetings = union_all([questions, model.slices]).repartition("slice").sortWithinPartitions("slice", "portion")
     answers = meetings.mapInArrow(answer, "portion bigint, slice bigint, levels array<tinyint>, exact array<bigint>")
-    answers = answers.groupBy("portion").agg(F.expr("sort_array(collect_list((slice, levels, exact))) AS parts"))
-    answers = answers.selectExpr("portion", "flatten(parts.levels) AS levels", "flatten(parts.exact) AS exact")
-    return portions.join(answers, "portion").drop("portion").mapInArrow(score, _SCORES)
+    answered = union_all([answers, portions]).repartition("portion").sortWithinPartitions("portion", "slice")
+    with default_settings(texts.sparkSession, SMALL_BATCHES):
+        return stored(answered.mapInArrow(score, _SCORES), "text-scores")

@@ -27,6 +27,19 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int = 2**21) -> Iterato
             first = end
 
 
+def compressed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one value, in about a third of the bytes if it is prose."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """The batch that was `compressed`."""
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts, and the offsets of the texts in them."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from mastline.llm import queries
-from mastline.llm.count_filter import CountFilter, built_slices, by_slice
+from mastline.llm import ngram_model, queries
+from mastline.llm.count_filter import CountFilter, built_slices, by_slice, keys_of
 from mastline.llm.ngram_model import score_texts, train_ngram_model
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import awkward_rows, documents, words_of
 
 END = object()
 
@@ -49,13 +49,33 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     dice = np.random.default_rng(1)
     keys, absent = np.sort(dice.integers(2**64, size=(2, 100_000), dtype=np.uint64))
     counts = np.append(dice.zipf(2, len(keys) - 1), 2**40)
-    slices = built_slices([by_slice(keys, 16, counts=counts)], bits_per_entry=12)
+    slices = built_slices([by_slice(keys, 16, counts=counts)], 16, bits_per_entry=12)
     built = CountFilter.of((row.to_pylist()[0] for row in slices), 16)
     excess = built.levels(keys) - [int(count).bit_length() for count in counts]
     assert excess.min() == 0 and (excess > 0).mean() < 0.015 and (built.levels(absent) > 0).mean() < 0.015
     assert (built.exact_counts(keys) == counts * (keys % 2 == 1)).all() and not built.exact_counts(absent).any()
 
 
+@pytest.mark.parametrize("slice_bits", [1, 9, 23])
+def test_words_travel_whole_and_longer_ngrams_in_four_bytes(slice_bits):
+    keys = np.random.default_rng(2).integers(2**64, size=5000, dtype=np.uint64)
+    keys = sorted([0, 1, 2**64 - 2, 2**64 - 1, *keys.tolist()])
+    rows = by_slice(np.array(keys, np.uint64), 2**slice_bits, places=np.arange(len(keys)))
+    assert rows["codes"].flatten().nbytes == sum(8 if key % 2 else 4 for key in keys)
+    arrived, offsets = keys_of(rows, 2**slice_bits)
+    assert arrived.tolist() == [key if key % 2 else key - key % 2 ** (33 - slice_bits) for key in keys]
+    assert offsets.tolist() == rows["places"].offsets.to_pylist()
+
+
+def test_many_portions_find_their_answers_across_small_batches(spark, configure, as_on_a_cluster, monkeypatch):
+    docs = documents(spark, awkward_rows())
+    model = train_ngram_model(docs.where("source = 's1'"))
+    broadcast = score_texts(docs, model).collect()
+    monkeypatch.setattr(ngram_model, "_SHUFFLED_PORTION_BYTES", 2000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    assert_same_rows(score_texts(docs, model, max_broadcast_bytes=-1), broadcast)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_are_those_of_exact_counts_whether_broadcast_or_not(docs, rows, order):
     model = train_ngram_model(docs.where("source IS DISTINCT FROM 's2'"), order, bits_per_entry=4096)
