@@ -4,9 +4,10 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 on any orthonormal axes. The distinct vectors are sorted by label and by their cell in a grid of that width on the
 leading principal axes. The sequence is then joined with itself, interval against interval, recursively: Spark joins
 divide the intervals down to blocks, and tasks go on from there. Two intervals whose bounding boxes are more than
-epsilon apart are skipped, and two that lie wholly within epsilon are linked without comparing their pairs. The axes
-decide only how much is skipped, never the result; vectors that spread evenly over many dimensions leave little to
-skip, and the work then nears the square of a label's size.
+epsilon apart are skipped, and two that lie wholly within epsilon are linked without comparing their pairs. In the
+shortest intervals, only points whose projections have a close partner are compared in full. The axes decide only how
+much is skipped, never the result; vectors that spread evenly over many dimensions leave few intervals to skip, and
+the work on the projections then nears the square of a label's size.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ _VALUES_PER_POINT = 8
 _FAN_OUT = 16
 _LEAF_ROWS = 384
 _ROUNDING = 1e-9
+_SINGLE_ROUNDING = 1e-4
 
 
 def near_duplicate_vectors(
@@ -173,11 +175,20 @@ class _Interval:
         centre = self.units.mean(axis=0)
         return centre, np.linalg.norm(self.units - centre, axis=1).max()
 
+    @cached_property
+    def outlines(self) -> np.ndarray:
+        """Each point's place and the length of the rest of it. The product of two is never below their cosine."""
+        rest = np.sqrt((1 - np.square(self.places).sum(axis=1)).clip(0))
+        return np.column_stack([self.places, rest]).astype(np.float32)
+
     @cached_property
     def parts(self) -> list["_Interval"]:
         """Its two halves, or none once it is short."""
-        columns = (np.array_split(column, 2) for column in (self.nodes, self.copies, self.units, self.places))
-        return [_Interval(*half) for half in zip(*columns)] if len(self.nodes) > _LEAF_ROWS else []
+        middle = len(self.nodes) // 2
+        return [self[:middle], self[middle:]] if len(self.nodes) > _LEAF_ROWS else []
+
+    def __getitem__(self, some: slice | np.ndarray) -> "_Interval":
+        return _Interval(self.nodes[some], self.copies[some], self.units[some], self.places[some])
 
 
 def _join_blocks(sequence: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFrame:
@@ -236,9 +247,14 @@ def _all_linked(a: _Interval, b: _Interval) -> pa.RecordBatch:
 
 
 def _compared(a: _Interval, b: _Interval, min_cosine: float) -> list[pa.RecordBatch]:
-    linked = a.units @ b.units.T >= min_cosine
     if a.nodes[0] == b.nodes[0]:
-        linked = np.triu(linked, 1)
+        linked = np.triu(a.units @ b.units.T >= min_cosine, 1)
+    else:
+        possible = a.outlines @ b.outlines.T >= min_cosine - _SINGLE_ROUNDING
+        if not possible.any():
+            return []
+        a, b = a[possible.any(axis=1)], b[possible.any(axis=0)]
+        linked = a.units @ b.units.T >= min_cosine
     if not linked.any():
         return []
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))

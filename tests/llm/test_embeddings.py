@@ -53,6 +53,16 @@ def test_distant_blocks_are_never_brought_together(spark, monkeypatch):
     assert pairs[0] < 0.15 * 300 * 301 / 2
 
 
+@pytest.mark.parametrize("dimensions", [16, 64])
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(spark, dimensions):
+    planes = np.linalg.qr(np.random.default_rng(5).normal(size=(300, dimensions, 2))).Q
+    cosines = 0.98 + np.resize([1e-11, -1e-11], (300, 1))
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    rows = [(at, vector, 1) for at, vector in enumerate(np.vstack([planes[..., 0], partners]).tolist())]
+    found = near_duplicate_vectors(small_table(spark, rows, SCHEMA), block_rows=40)
+    assert_same_rows(found.select("vec_id", "n_links"), [(at, 1 - at % 2) for at in range(600)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     alone = [*((vector, 1) for vector in unusable * 2), ([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0, 0.0], 1)]
