@@ -31,7 +31,7 @@ from mastline.llm.count_filter import (
 from mastline.llm.texts import SMALL_BATCHES, compressed, decompressed, in_portions, split_words, word_hashes
 from mastline.operators.relational import union_all
 from mastline.session import default_settings
-from mastline.sources.storage import stored
+from mastline.sources.storage import scratch_folder, stored
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _END = np.uint64(1)
@@ -41,6 +41,9 @@ _KEYS_PER_FLUSH = 2**21
 _PORTION_BYTES = 2**19
 _SHUFFLED_PORTION_BYTES = 2**22
 
+# For a query whose result is stored. Spark would keep its shuffle files until the plan is garbage collected.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -84,7 +87,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
     counts = texts.mapInArrow(count, "slice bigint, codes array<int>, counts array<int>")
     counts = counts.repartition("slice").sortWithinPartitions("slice")
     slices = counts.mapInArrow(lambda rows: built_slices(rows, slice_count, bits_per_entry), SLICE_SCHEMA)
-    with default_settings(docs.sparkSession, SMALL_BATCHES):
+    with default_settings(docs.sparkSession, SMALL_BATCHES | _SHORT_LIVED_SHUFFLES):
         slices = stored(slices, "count-filter")
     size_bytes, tokens, word_bytes = slices.selectExpr(
         "sum(length(bits) + 2L * length(words))", "sum(tokens)", "sum(length(words))"
@@ -93,20 +96,25 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12)
 
 
 def score_texts(
-    docs: DataFrame, model: NgramModel, prior: float = 500.0, max_broadcast_bytes: int = 2**28
+    docs: DataFrame, model: NgramModel, prior: float = 500.0, max_broadcast_bytes: int = 2**28, waves: int = 3
 ) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`), the model's log10 probability of the whole text, as `score`.
 
     `n_tokens` counts its tokens, `n_known` those seen in training, and `base_score` is the log10 probability under
     exact add-one word counts. A filter of up to `max_broadcast_bytes` is broadcast. A larger one stays where it is and
-    the probes are shuffled to it, with the same result. Null and empty texts are the end token alone. Null ids and
-    repeated rows are kept, other columns are dropped, and an empty table stays empty.
+    the probes are shuffled to it, with the same result. They go in `waves`, one on disk at a time: more waves need
+    less scratch space, but each reads the filter again.
+
+    Null and empty texts are the end token alone. Null ids and repeated rows are kept, other columns are dropped, and
+    an empty table stays empty.
     """
+    if waves < 1:
+        raise ValueError("There must be at least one wave.")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scorer = _Scorer(model.order, prior, model.tokens + model.distinct_tokens + 1)
     if model.size_bytes <= max_broadcast_bytes:
         return _score_by_broadcast(texts, model, scorer)
-    return _score_by_shuffle(texts, model, scorer)
+    return _score_in_waves(texts, model, scorer, waves)
 
 
 class _Ngrams:
@@ -177,14 +185,28 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
         shared.unpersist()
 
 
-def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Portions of the texts send their distinct keys to the slices, and wait, compressed, for the answers."""
-    order, slice_count = model.order, model.slice_count
+def _score_in_waves(texts: DataFrame, model: NgramModel, scorer: _Scorer, waves: int) -> DataFrame:
+    """Store the texts as numbered, compressed portions, and score one share of them after another."""
+    spark = texts.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, _SHUFFLED_PORTION_BYTES):
             yield pa.record_batch({"texts": [compressed(batch)]})
 
+    portions = texts.mapInArrow(pack, "texts binary").withColumn("portion", F.monotonically_increasing_id())
+    portions = portions.withColumn("wave", F.pmod(F.xxhash64("portion"), F.lit(waves)))
+    settings = SMALL_BATCHES | _SHORT_LIVED_SHUFFLES
+    with scratch_folder(spark, "text-portions") as folder, default_settings(spark, settings):
+        portions.write.parquet(f"{folder}/portions", partitionBy="wave")
+        portions = spark.read.schema(portions.schema).parquet(f"{folder}/portions")
+        shares = (portions.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
+        return union_all([stored(_score_by_shuffle(share, model, scorer), "text-scores") for share in shares])
+
+
+def _score_by_shuffle(portions: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+    """Portions of the texts send their distinct keys to the slices, and wait, compressed, for the answers."""
+    order, slice_count = model.order, model.slice_count
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion, some in zip(batch["portion"], map(decompressed, batch["texts"])):
@@ -211,12 +233,9 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
                 found = tuple(pc.list_flatten(rows[name]).to_numpy() for name in ("levels", "exact"))
                 yield scorer(some["doc_id"], some["text"], lambda _: found)
 
-    portions = texts.mapInArrow(pack, "texts binary").withColumn("portion", F.monotonically_increasing_id())
-    portions = stored(portions, "text-portions")
     questions = portions.mapInArrow(ask, "slice bigint, codes array<int>, portion bigint")
     # Nulls sort first: a slice comes before the questions that are put to it, and a portion before its answers.
     meetings = union_all([questions, model.slices]).repartition("slice").sortWithinPartitions("slice", "portion")
     answers = meetings.mapInArrow(answer, "portion bigint, slice bigint, levels array<tinyint>, exact array<bigint>")
     answered = union_all([answers, portions]).repartition("portion").sortWithinPartitions("portion", "slice")
-    with default_settings(texts.sparkSession, SMALL_BATCHES):
-        return stored(answered.mapInArrow(score, _SCORES), "text-scores")
+    return answered.mapInArrow(score, _SCORES)

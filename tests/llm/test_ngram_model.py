@@ -1,8 +1,10 @@
 """Bloom filter scores, compared with the same model over exact counts."""
 
 import math
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ import pytest
 from mastline.llm import ngram_model, queries
 from mastline.llm.count_filter import CountFilter, built_slices, by_slice, keys_of
 from mastline.llm.ngram_model import score_texts, train_ngram_model
+from mastline.sources.storage import list_names, shared_folder, stored
 from tests.compare import assert_same_rows
 from tests.llm.corpus import awkward_rows, documents, words_of
 
@@ -76,6 +79,31 @@ def test_many_portions_find_their_answers_across_small_batches(spark, configure,
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=-1), broadcast)
 
 
+def test_scoring_in_waves_leaves_nothing_but_the_filter_and_the_scores(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = stored(documents(spark, awkward_rows()), "documents")
+    old_files, old_names = shuffle_files(), set(list_names(spark, shared_folder(spark)))
+    scored = score_texts(docs, train_ngram_model(docs), max_broadcast_bytes=-1, waves=2)
+    new_names = set(list_names(spark, shared_folder(spark))) - old_names
+    assert sorted(name.rpartition("-")[0] for name in new_names) == ["count-filter", "text-scores", "text-scores"]
+
+    # Spark removes the files in the background. The two one-row sums of training may keep theirs.
+    deadline = time.monotonic() + 10
+    while len({path.name.split("_")[1] for path in shuffle_files() - old_files}) > 2:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert scored.count() == docs.count()
+
+
+def test_scoring_needs_a_wave(spark):
+    docs = documents(spark, [])
+    with pytest.raises(ValueError, match="wave"):
+        score_texts(docs, train_ngram_model(docs), waves=0)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_are_those_of_exact_counts_whether_broadcast_or_not(docs, rows, order):
     model = train_ngram_model(docs.where("source IS DISTINCT FROM 's2'"), order, bits_per_entry=4096)
