@@ -49,8 +49,10 @@ def write_token_files(
         if held:
             yield _shard_row(held, offset)
 
+    # Repeats of a row part by where they were read. Unlike a running number, a retried task gives the same again.
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    spread = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "origin")
+    ordered = spread.drop("origin").sortWithinPartitions(*order)
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(build, _SHARD)
     writer = shards.write.option("maxRecordsPerFile", 1).option("parquet.enable.dictionary", False)
     with default_settings(spark, SMALL_BATCHES):

@@ -12,6 +12,7 @@ from mastline.llm.encoding import read_tokenizer
 from mastline.llm.token_files import TokenFiles, write_token_files
 from mastline.llm.wavelet import WaveletMatrix, to_planes
 from tests.compare import assert_same_rows
+from tests.llm.corpus import documents
 
 END = 1
 
@@ -62,6 +63,16 @@ def test_files_give_back_count_and_find_what_was_written(spark, docs, rows, toke
         assert sum(shard.stat().st_size for shard in shards) < 2 * len(stream)
 
 
+def test_a_row_that_makes_up_half_the_corpus_is_written_by_several_tasks(spark, tokenizer, ids_of, tmp_path):
+    doc_ids = [*range(2000), *[700] * 2000]
+    docs = documents(spark, [(doc_id, "one two") for doc_id in doc_ids]).repartition(16)
+    files = write_token_files(docs, str(tmp_path), tokenizer, END, task_bytes=7500)
+    assert max(map(len, pq.read_table(tmp_path / "shards")["doc_ids"])) < len(doc_ids) / 4
+    ids = ids_of("one two")
+    expected = [(doc_id, at * len(ids), len(ids), ids.tobytes()) for at, doc_id in enumerate(sorted(doc_ids))]
+    assert_same_rows(files.documents(), expected)
+
+
 def test_the_digests_are_those_of_the_whole_texts(spark, sample_dir, ids_of):
     expected, start = [], 0
     for row in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
