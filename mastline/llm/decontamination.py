@@ -1,9 +1,11 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Overlapping windows of every whole text are projected into a latent space and compared by cosine with the passages
-of the items. That only names candidates. A document holds an item if, around such a window, the longest common
-subsequence of their terms covers enough of the item: less if the item's answer is there too. Terms are runs of
-letters and digits in lower case, so case, punctuation and line breaks hide nothing.
+of the items. A window's other words can drown an item there, above all a short one among many, so an exact index of
+the items' rarest terms and of their answers adds every other place where one could be. Both only name candidates. A
+document holds an item if, around such a place, the longest common subsequence of their terms covers enough of the
+item: less if the item's answer is there too. Terms are runs of letters and digits in lower case, so case, punctuation
+and line breaks hide nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.arrays import run_sums
+from mastline.llm.arrays import offsets_of, ranges, run_sums, sorted_distinct
 from mastline.llm.dealing import in_random_order
 from mastline.llm.documents import KEY_TYPE, document_key, packed
 from mastline.llm.latent_space import PASSAGE_TERMS, LatentSpace, fit_latent_space, hashed_terms, passages
+from mastline.llm.term_index import TermIndex
 from mastline.llm.texts import in_portions
 from mastline.operators.relational import union_all
 from mastline.sources.storage import stored
@@ -34,8 +37,9 @@ class Thresholds:
     """What makes a candidate, and what confirms it.
 
     A window is a candidate for a passage if their cosine is `min_cosine` and it reaches `min_share` of the passage's
-    length along its direction. The subsequence must lie within twice the item's length and cover `min_ratio` of it,
-    or `min_ratio_with_answer`. An item of fewer than `min_terms` cannot be told from chance and matches nothing.
+    length along its direction. So is any place that has enough of an item's terms, or its answer, whatever the cosine.
+    The subsequence must lie within twice the item's length and cover `min_ratio` of it, or `min_ratio_with_answer`.
+    An item of fewer than `min_terms` cannot be told from chance and matches nothing.
     """
 
     min_cosine: float = 0.4
@@ -59,7 +63,8 @@ def find_items(
     It has the document's `key`, the `item_id`, the `cosine` that led to it, the `lcs_ratio`, `answer_found`, and the
     terms of the document that were compared, from `first_term` to `end_term`. `answer` names the benchmark's column of
     answers; where there is none, an item's last four terms stand for it. The items are sent to the tasks in blocks of
-    `block_bytes`, with one pass over the corpus for each, and no text of the corpus is shuffled.
+    `block_bytes`, with one pass over the corpus for each, and no text of the corpus is shuffled. Where no window led
+    to a match, its `cosine` is that of the item and the compared terms.
     """
     answers = F.col(answer) if answer else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answers.cast("string").alias("answer"))
@@ -111,6 +116,40 @@ def longest_common_subsequence(item: Sequence, text: Sequence) -> int:
     return len(item) - unmatched.bit_count()
 
 
+def _best_stretch(item: list[int], text: list[int], needed: int) -> tuple[int, int] | None:
+    """The longest subsequence within twice the item's length, if it has `needed` terms, and that stretch's start.
+
+    No stretch holds more than several do together, so a range of starts is halved only while it could still win.
+    """
+    span, best = 2 * len(item), None
+    pending = [(0, max(0, len(text) - span))]
+    while pending:
+        low, high = pending.pop()
+        length = longest_common_subsequence(item, text[low : high + span])
+        if length < needed:
+            continue
+        if low == high:
+            best, needed = (length, low), length + 1
+        else:
+            middle = (low + high) // 2
+            pending += [(middle + 1, high), (low, middle)]
+    return best
+
+
+def _fewest_terms(lengths: np.ndarray, ratio: float) -> np.ndarray:
+    """How many terms cover this ratio of each length. A rounding error in the product must not ask for one more."""
+    return np.ceil(ratio * lengths - 1e-9).astype(np.int64).clip(1)
+
+
+def _phrases(terms: np.ndarray) -> np.ndarray:
+    """A hash of each run of `_CLOSING_TERMS` terms, at the place of its first."""
+    hashes = terms[: max(0, len(terms) - _CLOSING_TERMS + 1)].copy()
+    for step in range(1, _CLOSING_TERMS):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += terms[step : step + len(hashes)]
+    return hashes
+
+
 class _Matcher:
     """One block of items, ready to be sought in batches of documents."""
 
@@ -128,27 +167,75 @@ class _Matcher:
         self.directions = vectors / lengths[:, None] * is_sought[:, None]
         self.min_reach = thresholds.min_share * lengths
 
+        self.lengths = np.diff(self.offsets)
+        self.needed = _fewest_terms(self.lengths, thresholds.min_ratio)
+        self.needed_with_answer = np.minimum(self.needed, _fewest_terms(self.lengths, thresholds.min_ratio_with_answer))
+        self.sought = np.flatnonzero(self.lengths >= thresholds.min_terms)
+
+        # An answer shorter than a phrase could be anywhere, so its item is looked up by the lower ratio instead.
+        phrases = [_phrases(self._answer(item))[:1] for item in self.sought]
+        counts = np.fromiter(map(len, phrases), np.int64)
+        phrases, ones = np.concatenate([np.zeros(0, np.uint64), *phrases]), np.ones_like(counts)
+        self.by_answer = TermIndex(phrases, offsets_of(counts), ones, ones, np.zeros(len(phrases)))
+        needed = np.where(counts, self.needed[self.sought], self.needed_with_answer[self.sought])
+        self.by_terms = self._index(self.offsets[self.sought], self.lengths[self.sought], needed)
+
     def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, offsets = hashed_terms(batch["text"])
         best, tried = {}, set()
-        for document, window_start, passage, cosine in self._candidates(terms, offsets):
-            item = int(self.passage_items[passage])
-            start, end = self._region(item, passage, window_start - offsets[document])
-            if (document, item, end) in tried:
+        for document, item, start, end, cosine in self._regions(terms, offsets):
+            longest = best.get((document, item), {}).get("lcs_ratio", 0)
+            if longest == 1 or (document, item, start, end) in tried:
                 continue
-            tried.add((document, item, end))
-            found = self._confirmed(item, terms[offsets[document] : offsets[document + 1]][start:end].tolist(), start)
-            if found and found["lcs_ratio"] > best.get((document, item), {}).get("lcs_ratio", 0):
+            tried.add((document, item, start, end))
+            text = terms[offsets[document] : offsets[document + 1]]
+            found = self._confirmed(item, text[start:end].tolist(), start)
+            if found and found["lcs_ratio"] > longest:
+                if cosine is None:
+                    cosine = self._cosine(self._terms(item), text[found["first_term"] : found["end_term"]])
                 best[document, item] = {"cosine": min(float(cosine), 1.0), **found}
         if best:
             documents, items = map(list, zip(*best))
             found = pa.RecordBatch.from_pylist(list(best.values())).add_column(0, "item_id", self.item_ids.take(items))
             yield found.add_column(0, "key", batch["key"].take(documents))
 
-    def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _terms(self, item: int) -> np.ndarray:
+        return self.terms[self.offsets[item] : self.offsets[item + 1]]
+
+    def _answer(self, item: int) -> np.ndarray:
+        answer = self.answers[self.answer_offsets[item] : self.answer_offsets[item + 1]]
+        return answer if len(answer) else self._terms(item)[-_CLOSING_TERMS:]
+
+    def _index(self, starts: np.ndarray, lengths: np.ndarray, needed: np.ndarray) -> TermIndex:
+        terms = self.terms[ranges(starts, lengths)]
+        return TermIndex(terms, offsets_of(lengths), needed, 2 * lengths, self.space.rarity_of(terms))
+
+    def _cosine(self, item: np.ndarray, text: np.ndarray) -> float:
+        one, other = (self.space.vectors[self.space.rows_of(terms)].sum(axis=0) for terms in (item, text))
+        return one @ other / max(np.linalg.norm(one) * np.linalg.norm(other), 1e-9)
+
+    def _regions(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The document, item, start and end of each region to compare, and the cosine if a window led to it.
+
+        A document that has neither enough of an item's terms nor its answer cannot hold it, so its windows are spared.
+        """
+        indexed = set()
+        for index, keys in ((self.by_terms, terms), (self.by_answer, _phrases(terms))):
+            for document, pattern, place in index.candidates(keys, offsets):
+                item = int(self.sought[pattern])
+                indexed.add((document, item, *self._around(item, place)))
+        possible = np.array([document << 32 | item for document, item, _, _ in indexed], np.int64)
+        for document, window_start, passage, cosine in self._candidates(terms, offsets, sorted_distinct(possible)):
+            item = int(self.passage_items[passage])
+            yield document, item, *self._region(item, passage, window_start - offsets[document]), cosine
+        for region in sorted(indexed):
+            yield *region, None
+
+    def _candidates(self, terms: np.ndarray, offsets: np.ndarray, possible: np.ndarray) -> Iterator[tuple]:
         """The document and start of each window that resembles a passage, with that passage and the cosine.
 
         Each half passage of a text opens a window that also takes in the next half, so every term is projected once.
+        `possible` has the pairs of document and item that can match, each as one number, in ascending order.
         """
         halves, documents = passages(offsets, _STRIDE)
         rows = np.zeros((len(documents) + 1, _STRIDE), np.int64)
@@ -168,8 +255,10 @@ class _Matcher:
                 window, passage = np.divmod(far, reach.shape[1])
                 cosine = reach[window, passage] / lengths[window]
                 is_close = cosine >= self.thresholds.min_cosine
-                window, passage = first + window[is_close], low + passage[is_close]
-                yield from zip(documents[window].tolist(), halves[window], passage, cosine[is_close])
+                window, passage, cosine = first + window[is_close], low + passage[is_close], cosine[is_close]
+                pairs = documents[window] << 32 | self.passage_items[passage]
+                kept = possible.searchsorted(pairs) < possible.searchsorted(pairs, side="right")
+                yield from zip(documents[window[kept]].tolist(), halves[window[kept]], passage[kept], cosine[kept])
 
     def _region(self, item: int, passage: int, window_start: int) -> tuple[int, int]:
         """The terms of a document in which the item lies if this passage is in this window, even at twice its length.
@@ -180,20 +269,20 @@ class _Matcher:
         place = int(window_start - (self.passage_offsets[passage] - self.offsets[item])) // length * length
         return max(0, place - length - PASSAGE_TERMS), place + 3 * length + 2 * PASSAGE_TERMS
 
+    def _around(self, item: int, place: int) -> tuple[int, int]:
+        """A region, rounded likewise, with every stretch and answer that meet this place or lie a passage apart."""
+        length = int(self.lengths[item])
+        place, margin = place // length * length, 2 * length + PASSAGE_TERMS + len(self._answer(item))
+        return max(0, place - margin), place + length + margin
+
     def _confirmed(self, item: int, region: list[int], region_start: int) -> dict | None:
         """The stretch of the region, at most twice as long as the item, that holds most of it, if that is enough."""
-        terms = self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
-        least = min(self.thresholds.min_ratio, self.thresholds.min_ratio_with_answer)
-        if longest_common_subsequence(terms, region) / len(terms) < least:
-            return None
-        answer = self.answers[self.answer_offsets[item] : self.answer_offsets[item + 1]].tolist()
-        answer = answer or terms[-_CLOSING_TERMS:]
-        answer_found = any(region[at : at + len(answer)] == answer for at in range(len(region)))
-
-        starts = range(0, len(region), max(1, len(terms) // 4))
-        lengths = [longest_common_subsequence(terms, region[start : start + 2 * len(terms)]) for start in starts]
-        ratio, start = max(lengths) / len(terms), starts[np.argmax(lengths)]
-        if ratio < (least if answer_found else self.thresholds.min_ratio):
+        terms, answer = self._terms(item).tolist(), self._answer(item).tolist()
+        openings = (at for at, term in enumerate(region) if term == answer[0])
+        answer_found = any(region[at : at + len(answer)] == answer for at in openings)
+        needed = int((self.needed_with_answer if answer_found else self.needed)[item])
+        if not (stretch := _best_stretch(terms, region, needed)):
             return None
+        length, start = stretch
         first, end = region_start + start, region_start + min(start + 2 * len(terms), len(region))
-        return {"lcs_ratio": ratio, "answer_found": answer_found, "first_term": first, "end_term": end}
+        return {"lcs_ratio": length / len(terms), "answer_found": answer_found, "first_term": first, "end_term": end}

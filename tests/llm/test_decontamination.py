@@ -68,6 +68,30 @@ def test_recall_of_reworded_items_against_brute_force(spark, item_count, block_b
     assert found <= truth
 
 
+def test_no_item_of_a_large_benchmark_is_lost_whatever_its_length(spark):
+    dice = random.Random(5)
+    items = [prose(dice, dice.choice([5, 6, 7, 9, 12, 18, 59])) for _ in range(12_000)]
+
+    def loose(text: str) -> str:
+        words = text.split()
+        return " ".join([prose(dice, 1) if at % 2 else word for at, word in enumerate(words[:-4])] + words[-4:])
+
+    def spread(text: str) -> str:
+        return " ".join(f"{word} {prose(dice, 1)}" for word in text.split())
+
+    # The copies and the changes to them are made up for the test.
+    changes = [str, lambda text: reworded(dice, text, 0.25), loose, spread]
+    planted = [changes[at % 4](item) for at, item in enumerate(items[:800])]
+    texts = [f"{prose(dice, dice.randrange(80))} {some} {prose(dice, dice.randrange(80))}" for some in planted]
+    matches = find_items(documents(spark, enumerate(texts)), small_table(spark, enumerate(items), ITEMS))
+    assert {(at, at) for at in range(800)} - pairs(matches) == set()
+    for match in matches.collect():
+        item, stretch = items[match.item_id].split(), texts[match.key.doc_id].split()[match.first_term : match.end_term]
+        assert len(stretch) <= 2 * len(item) and -1 <= match.cosine <= 1
+        assert match.lcs_ratio == longest_common_subsequence(item, stretch) / len(item)
+        assert match.lcs_ratio >= (0.5 if match.answer_found else 0.7)
+
+
 def test_the_answer_confirms_a_loose_paraphrase(spark):
     dice = random.Random(3)
     question = prose(dice, 30)
