@@ -4,8 +4,8 @@ Overlapping windows of every whole text are projected into a latent space and co
 of the items. A window's other words can drown an item there, above all a short one among many, so an exact index of
 the items' rarest terms and of their answers adds every other place where one could be. Both only name candidates. A
 document holds an item if, around such a place, the longest common subsequence of their terms covers enough of the
-item: less if the item's answer is there too. Terms are runs of letters and digits in lower case, so case, punctuation
-and line breaks hide nothing.
+item, less if the item's answer is there too, or if it has a long excerpt of the item. Terms are runs of letters and
+digits in lower case, so case, punctuation and line breaks hide nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.arrays import offsets_of, ranges, run_sums, sorted_distinct
+from mastline.llm.arrays import offsets_of, owners, ranges, run_sums, sorted_distinct
 from mastline.llm.dealing import in_random_order
 from mastline.llm.documents import KEY_TYPE, document_key, packed
 from mastline.llm.latent_space import PASSAGE_TERMS, LatentSpace, fit_latent_space, hashed_terms, passages
@@ -40,6 +40,9 @@ class Thresholds:
     length along its direction. So is any place that has enough of an item's terms, or its answer, whatever the cosine.
     The subsequence must lie within twice the item's length and cover `min_ratio` of it, or `min_ratio_with_answer`.
     An item of fewer than `min_terms` cannot be told from chance and matches nothing.
+
+    An excerpt counts however small a share of the item it is: any `min_excerpt` terms in a row, or a subsequence that
+    long of a piece of the item, within twice the piece's length. Pieces are a third longer than `min_excerpt`.
     """
 
     min_cosine: float = 0.4
@@ -47,6 +50,7 @@ class Thresholds:
     min_ratio: float = 0.7
     min_ratio_with_answer: float = 0.5
     min_terms: int = 5
+    min_excerpt: int = 24
 
 
 def find_items(
@@ -64,7 +68,7 @@ def find_items(
     terms of the document that were compared, from `first_term` to `end_term`. `answer` names the benchmark's column of
     answers; where there is none, an item's last four terms stand for it. The items are sent to the tasks in blocks of
     `block_bytes`, with one pass over the corpus for each, and no text of the corpus is shuffled. Where no window led
-    to a match, its `cosine` is that of the item and the compared terms.
+    to a match, its `cosine` is that of the item and the compared terms. An excerpt's `lcs_ratio` is of the whole item.
     """
     answers = F.col(answer) if answer else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answers.cast("string").alias("answer"))
@@ -116,12 +120,12 @@ def longest_common_subsequence(item: Sequence, text: Sequence) -> int:
     return len(item) - unmatched.bit_count()
 
 
-def _best_stretch(item: list[int], text: list[int], needed: int) -> tuple[int, int] | None:
-    """The longest subsequence within twice the item's length, if it has `needed` terms, and that stretch's start.
+def _better_stretches(item: list[int], text: list[int], needed: int) -> Iterator[tuple[int, int]]:
+    """Ever longer subsequences, from `needed` terms up, within twice the item's length: length and start of stretch.
 
     No stretch holds more than several do together, so a range of starts is halved only while it could still win.
     """
-    span, best = 2 * len(item), None
+    span = 2 * len(item)
     pending = [(0, max(0, len(text) - span))]
     while pending:
         low, high = pending.pop()
@@ -129,11 +133,11 @@ def _best_stretch(item: list[int], text: list[int], needed: int) -> tuple[int, i
         if length < needed:
             continue
         if low == high:
-            best, needed = (length, low), length + 1
+            yield length, low
+            needed = length + 1
         else:
             middle = (low + high) // 2
             pending += [(middle + 1, high), (low, middle)]
-    return best
 
 
 def _fewest_terms(lengths: np.ndarray, ratio: float) -> np.ndarray:
@@ -141,6 +145,16 @@ def _fewest_terms(lengths: np.ndarray, ratio: float) -> np.ndarray:
     return np.ceil(ratio * lengths - 1e-9).astype(np.int64).clip(1)
 
 
+def _pieces(offsets: np.ndarray, items: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the items so that every run of `overlap` terms lies whole in a piece: each piece's item, start and length."""
+    stride, lengths = max(1, overlap // 3), np.diff(offsets)[items]
+    sizes = np.minimum(lengths, overlap + stride)
+    counts = 1 - (sizes - lengths) // stride
+    owner = owners(offsets_of(counts))
+    starts = np.minimum(stride * ranges(np.zeros_like(counts), counts), (lengths - sizes)[owner])
+    return items[owner], offsets[items[owner]] + starts, sizes[owner]
+
+
 def _phrases(terms: np.ndarray) -> np.ndarray:
     """A hash of each run of `_CLOSING_TERMS` terms, at the place of its first."""
     hashes = terms[: max(0, len(terms) - _CLOSING_TERMS + 1)].copy()
@@ -180,16 +194,21 @@ class _Matcher:
         needed = np.where(counts, self.needed[self.sought], self.needed_with_answer[self.sought])
         self.by_terms = self._index(self.offsets[self.sought], self.lengths[self.sought], needed)
 
+        long = self.sought[self.needed[self.sought] > thresholds.min_excerpt]
+        self.piece_items, self.piece_starts, self.piece_lengths = _pieces(self.offsets, long, thresholds.min_excerpt)
+        needed = np.full(len(self.piece_items), thresholds.min_excerpt)
+        self.by_piece = self._index(self.piece_starts, self.piece_lengths, needed)
+
     def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, offsets = hashed_terms(batch["text"])
         best, tried = {}, set()
-        for document, item, start, end, cosine in self._regions(terms, offsets):
+        for document, item, start, end, cosine, has_excerpt in self._regions(terms, offsets):
             longest = best.get((document, item), {}).get("lcs_ratio", 0)
-            if longest == 1 or (document, item, start, end) in tried:
+            if longest == 1 or (document, item, start, end, has_excerpt) in tried:
                 continue
-            tried.add((document, item, start, end))
+            tried.add((document, item, start, end, has_excerpt))
             text = terms[offsets[document] : offsets[document + 1]]
-            found = self._confirmed(item, text[start:end].tolist(), start)
+            found = self._confirmed(item, text[start:end].tolist(), start, has_excerpt)
             if found and found["lcs_ratio"] > longest:
                 if cosine is None:
                     cosine = self._cosine(self._terms(item), text[found["first_term"] : found["end_term"]])
@@ -215,21 +234,37 @@ class _Matcher:
         return one @ other / max(np.linalg.norm(one) * np.linalg.norm(other), 1e-9)
 
     def _regions(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The document, item, start and end of each region to compare, and the cosine if a window led to it.
+        """Each region's document, item, start and end, its cosine if a window led to it, and whether an excerpt did.
 
-        A document that has neither enough of an item's terms nor its answer cannot hold it, so its windows are spared.
+        A document that no index names for an item cannot hold it, so its windows are spared.
         """
         indexed = set()
         for index, keys in ((self.by_terms, terms), (self.by_answer, _phrases(terms))):
             for document, pattern, place in index.candidates(keys, offsets):
                 item = int(self.sought[pattern])
                 indexed.add((document, item, *self._around(item, place)))
-        possible = np.array([document << 32 | item for document, item, _, _ in indexed], np.int64)
+        excerpts = set(self._excerpts(terms, offsets))
+        possible = np.array([document << 32 | item for document, item, _, _ in indexed | excerpts], np.int64)
         for document, window_start, passage, cosine in self._candidates(terms, offsets, sorted_distinct(possible)):
             item = int(self.passage_items[passage])
-            yield document, item, *self._region(item, passage, window_start - offsets[document]), cosine
-        for region in sorted(indexed):
-            yield *region, None
+            yield document, item, *self._region(item, passage, window_start - offsets[document]), cosine, False
+        for region in sorted(indexed | excerpts):
+            yield *region, None, region in excerpts
+
+    def _excerpts(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The document and item of each excerpt, with the start and end of two regions of which one has all of it."""
+        tried = set()
+        for document, piece, place in self.by_piece.candidates(terms, offsets):
+            item, length = int(self.piece_items[piece]), int(self.piece_lengths[piece])
+            place = place // length * length
+            if (document, piece, place) in tried:
+                continue
+            tried.add((document, piece, place))
+            near = terms[offsets[document] : offsets[document + 1]][max(0, place - 2 * length) : place + 3 * length]
+            wanted = self.terms[self.piece_starts[piece] :][:length].tolist()
+            if any(_better_stretches(wanted, near.tolist(), self.thresholds.min_excerpt)):
+                yield document, item, *self._around(item, place)
+                yield document, item, *self._around(item, place + length - 1)
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray, possible: np.ndarray) -> Iterator[tuple]:
         """The document and start of each window that resembles a passage, with that passage and the cosine.
@@ -275,13 +310,15 @@ class _Matcher:
         place, margin = place // length * length, 2 * length + PASSAGE_TERMS + len(self._answer(item))
         return max(0, place - margin), place + length + margin
 
-    def _confirmed(self, item: int, region: list[int], region_start: int) -> dict | None:
+    def _confirmed(self, item: int, region: list[int], region_start: int, has_excerpt: bool) -> dict | None:
         """The stretch of the region, at most twice as long as the item, that holds most of it, if that is enough."""
         terms, answer = self._terms(item).tolist(), self._answer(item).tolist()
         openings = (at for at, term in enumerate(region) if term == answer[0])
         answer_found = any(region[at : at + len(answer)] == answer for at in openings)
         needed = int((self.needed_with_answer if answer_found else self.needed)[item])
-        if not (stretch := _best_stretch(terms, region, needed)):
+        if has_excerpt:
+            needed = min(needed, self.thresholds.min_excerpt)
+        if not (stretch := max(_better_stretches(terms, region, needed), default=None)):
             return None
         length, start = stretch
         first, end = region_start + start, region_start + min(start + 2 * len(terms), len(region))

@@ -92,6 +92,22 @@ def test_no_item_of_a_large_benchmark_is_lost_whatever_its_length(spark):
         assert match.lcs_ratio >= (0.5 if match.answer_found else 0.7)
 
 
+def test_a_long_excerpt_counts_wherever_it_starts_and_however_long_the_item_is(spark):
+    dice = random.Random(6)
+    items = [prose(dice, length).split() for length in (59, 200, 1000)]
+    # The excerpts and the changes to them are made up for the test.
+    excerpts = [(0, items[0][:41]), (1, items[1][20:159]), (2, items[2][-24:])]
+    excerpts += [(2, items[2][at : at + 24]) for at in range(40)]
+    excerpts += [(2, [word if at % 5 else "other" for at, word in enumerate(items[2][500:560])])]
+    too_little = [items[1][50:73], items[1][::3], items[1][100:20:-1]]
+    planted = [words for _, words in excerpts] + too_little
+    texts = [f"{prose(dice, dice.randrange(200), 'bb')} {' '.join(words)} {prose(dice, 50, 'bb')}" for words in planted]
+    matches = find_items(documents(spark, enumerate(texts)), small_table(spark, enumerate(map(" ".join, items)), ITEMS))
+    shares = [sum(word != "other" for word in words) / len(items[item]) for item, words in excerpts]
+    expected = [(at, item, shares[at]) for at, (item, _) in enumerate(excerpts)]
+    assert_same_rows(matches.select("key.doc_id", "item_id", "lcs_ratio"), expected)
+
+
 def test_the_answer_confirms_a_loose_paraphrase(spark):
     dice = random.Random(3)
     question = prose(dice, 30)
