@@ -1,52 +1,99 @@
 """Linear algebra over a table: tasks add up their share of a matrix of fixed size, and Spark adds up the shares."""
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mastline.llm.arrays import owners, run_sums
+from mastline.llm.arrays import equal_runs, offsets_of, owners, to_binaries
 
 _OVERSAMPLING = 8
+_CELLS_PER_SLICE = 2**12
+_ENTRIES_PER_STEP = 2**10
+_SLICES = "start bigint, cells binary"
 
 
 def summed(rows: DataFrame, share: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum over all batches of rows of their `share`, an array of this shape."""
+    """The sum over all batches of rows of their `share`, an array of this shape. It is shuffled in slices."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(share, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
+        starts = np.arange(0, len(total), _CELLS_PER_SLICE)
+        yield pa.record_batch({"start": starts, "cells": to_binaries(total, np.append(starts, len(total)))})
 
-    cells = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").agg(F.sum("value")).toArrow()
+    def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for start, cells in _slices(batch):
+                sums[start] += cells
+        return (pa.record_batch({"start": [start], "cells": [cells.tobytes()]}) for start, cells in sums.items())
+
+    slices = rows.mapInArrow(add_shares, _SLICES).repartition("start").mapInArrow(add_slices, _SLICES)
     total = np.zeros(shape)
-    total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    for start, cells in _slices(slices.toArrow()):
+        total.flat[start : start + len(cells)] = cells
     return total
 
 
-def right_singular_vectors(matrix: DataFrame, width: int, rank: int, seed: int = 0, iterations: int = 1) -> np.ndarray:
+def right_singular_vectors(
+    matrix: DataFrame,
+    width: int,
+    rank: int,
+    seed: int = 0,
+    iterations: int = 1,
+    sparse_rows: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
+) -> np.ndarray:
     """Up to `rank` leading right singular vectors, as columns, of sparse rows given as `columns` and `values`.
 
     This is the randomised SVD of Halko, Martinsson and Tropp: a random subspace is drawn towards the leading
-    directions by passes over the matrix, and one more pass gives the small problem that is solved exactly.
+    directions by one pass over all rows per iteration, and Nyström's method reads the directions off the last pass.
+    `sparse_rows` can derive the rows from each batch of the table, so that they need never be stored.
     """
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        directions = np.ascontiguousarray(basis.T)
-
         def share(batch: pa.RecordBatch) -> np.ndarray:
-            offsets = batch["columns"].offsets.to_numpy()
-            columns, values = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
-            rows = owners(offsets)
-            products = (run_sums(values * direction[columns], offsets) for direction in directions)
-            return np.stack([np.bincount(columns, values * product[rows], width) for product in products], axis=1)
+            total = np.zeros(basis.shape)
+            for rows in sparse_rows(batch):
+                offsets = offsets_of(rows["columns"].value_lengths().to_numpy())
+                columns, values = (rows[name].flatten().to_numpy() for name in ("columns", "values"))
+                values = values.astype(basis.dtype)
+                products = _sparse_times(offsets, columns, values, basis)
+                order = np.sort(columns.astype(np.int64) << 32 | np.arange(len(columns))) & (2**32 - 1)
+                runs = equal_runs(columns[order])
+                total[columns[order[runs[:-1]]]] += _sparse_times(runs, owners(offsets)[order], values[order], products)
+            return total
 
         return summed(matrix, share, basis.shape)
 
-    basis = np.random.default_rng(seed).normal(size=(width, min(width, rank + _OVERSAMPLING)))
-    for _ in range(iterations):
-        basis = np.linalg.qr(gram_times(basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
-    return (basis @ rotation)[:, squares > 1e-9 * squares[-1]][:, ::-1][:, :rank]
+    image = np.random.default_rng(seed).normal(size=(width, min(width, rank + _OVERSAMPLING)))
+    for _ in range(max(1, iterations)):
+        basis = np.ascontiguousarray(np.linalg.qr(image).Q, np.float32)
+        image = gram_times(basis)
+    squares, rotation = np.linalg.eigh(basis.T @ image)
+    is_signal = squares > 8 * np.finfo(basis.dtype).eps * squares[-1]
+    factor = image @ (rotation[:, is_signal] / np.sqrt(squares[is_signal]))
+    squares, rotation = np.linalg.eigh(factor.T @ factor)
+    return factor @ (rotation / np.sqrt(squares))[:, ::-1][:, :rank]
+
+
+def _slices(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    return zip(rows["start"].to_pylist(), (np.frombuffer(cells.as_buffer()) for cells in rows["cells"]))
+
+
+def _sparse_times(offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Sparse rows times a dense matrix. Rows of equal length are multiplied together, as many as stay in the cache."""
+    lengths = np.diff(offsets)
+    by_length = np.argsort(lengths, kind="stable")
+    runs = equal_runs(lengths[by_length])
+    product = np.empty((len(lengths), dense.shape[1]), dense.dtype)
+    for low, high in zip(runs[:-1], runs[1:]):
+        rows = by_length[low:high]
+        entries = offsets[rows, None] + np.arange(lengths[rows[0]])
+        weights, places = values[entries][:, None], columns[entries]
+        step = 1 + _ENTRIES_PER_STEP // (1 + entries.shape[1])
+        for first in range(0, len(rows), step):
+            some = slice(first, first + step)
+            product[rows[some]] = (weights[some] @ dense.take(places[some], axis=0))[:, 0]
+    return product

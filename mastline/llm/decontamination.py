@@ -59,7 +59,6 @@ def find_items(
     thresholds: Thresholds = Thresholds(),
     answer: str | None = None,
     rank: int = 128,
-    sample_passages: int = 20_000,
     block_bytes: int = 2**23,
 ) -> DataFrame:
     """A row for each item of `benchmark` (`item_id`, `text`) in each row of `docs` (`doc_id`, `text`).
@@ -76,7 +75,7 @@ def find_items(
     size = F.octet_length(F.concat_ws(" ", "text", "answer")) + 8
     items = in_random_order(items, "before", "all", ["item_id", "text", "answer"], 0, size)
     items = stored(items.withColumn("block", F.expr(f"before div {block_bytes}")), "benchmark-items")
-    space = fit_latent_space(docs, items, rank, sample_passages)
+    space = fit_latent_space(docs, items, rank)
 
     def search(block: int) -> DataFrame:
         some = items.where(F.col("block") == block).select("item_id", "text", "answer").toArrow().combine_chunks()

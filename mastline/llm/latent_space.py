@@ -10,12 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastline.llm.algebra import right_singular_vectors, summed
 from mastline.llm.arrays import equal_runs, offsets_of, owners, ranges, run_sums, sorted_distinct, to_lists
-from mastline.llm.documents import uniform
 from mastline.llm.texts import in_portions, split_terms, word_hashes
-from mastline.sources.storage import stored
 
 PASSAGE_TERMS = 32
 _BUCKETS = 2**17
@@ -53,11 +52,12 @@ def passages(offsets: np.ndarray, longest: int = PASSAGE_TERMS) -> tuple[np.ndar
     return np.append(starts, offsets[-1]), texts
 
 
-def fit_latent_space(docs: DataFrame, benchmark: DataFrame, rank: int, sample_passages: int) -> LatentSpace:
-    """The space of the leading singular vectors of all benchmark passages and about `sample_passages` of the corpus.
+def fit_latent_space(docs: DataFrame, benchmark: DataFrame, rank: int) -> LatentSpace:
+    """The space of the leading singular vectors of all passages of the benchmark and of the corpus.
 
-    The frequencies count every passage. The sample, which together weighs a quarter as much as the benchmark, only
-    shows the decomposition what ordinary text looks like. The result holds at most 2**17 * `rank` floats.
+    One pass counts the frequencies and another decomposes the matrix, whose rows never leave their tasks. The corpus
+    shows what ordinary text looks like, and together weighs at most a quarter as much as the benchmark. The result
+    holds at most 2**17 * `rank` floats.
     """
     in_benchmark, in_corpus = (summed(rows.select("text"), _frequencies, (_BUCKETS + 1,)) for rows in (benchmark, docs))
     used = np.flatnonzero(in_benchmark[:-1])
@@ -68,11 +68,12 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame, rank: int, sample_pa
     in_both = in_benchmark + in_corpus
     rarity = 1 + np.log((1 + in_both[-1]) / (1 + in_both[:-1]))
 
-    sampled = max(1, min(sample_passages, in_corpus[-1]))
-    sample = docs.where(uniform("doc_id", "text") < sampled / max(1, in_corpus[-1]))
-    sample_scale = min(1, _CORPUS_WEIGHT * in_benchmark[-1] / sampled) ** 0.5
-    matrix = _tf_idf(benchmark, rarity, bucket_rows, 1).union(_tf_idf(sample, rarity, bucket_rows, sample_scale))
-    basis = right_singular_vectors(stored(matrix.hint("rebalance"), "tf-idf"), len(used), rank)
+    def weighed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (_tf_idf(portion, rarity, bucket_rows) for portion in in_portions([batch]))
+
+    corpus_scale = float(min(1, _CORPUS_WEIGHT * in_benchmark[-1] / max(1, in_corpus[-1])) ** 0.5)
+    texts = benchmark.select("text", F.lit(1.0).alias("length")).union(docs.select("text", F.lit(corpus_scale)))
+    basis = right_singular_vectors(texts, len(used), rank, sparse_rows=weighed)
     vectors = np.vstack([np.zeros(basis.shape[1]), rarity[used, None] * basis])
     return LatentSpace(bucket_rows, np.ascontiguousarray(vectors, np.float32), np.append(0, rarity[used]))
 
@@ -81,34 +82,30 @@ def _buckets(terms: np.ndarray) -> np.ndarray:
     return (terms % _BUCKETS).view(np.int64)
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, int]:
-    """For each term its passage and bucket as one number, and how many passages there are."""
+def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each term its passage and bucket as one number, and the text of each passage."""
     terms, offsets = hashed_terms(texts)
-    offsets, _ = passages(offsets)
-    return owners(offsets) * _BUCKETS + _buckets(terms), len(offsets) - 1
+    offsets, passage_texts = passages(offsets)
+    return owners(offsets) * _BUCKETS + _buckets(terms), passage_texts
 
 
 def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
     """The number of passages that hold each bucket, followed by the number of all passages."""
     counts = np.zeros(_BUCKETS + 1)
     for portion in in_portions([batch]):
-        cells, passage_count = _cells(portion["text"])
-        counts += np.append(np.bincount(sorted_distinct(cells) & (_BUCKETS - 1), minlength=_BUCKETS), passage_count)
+        cells, texts = _cells(portion["text"])
+        counts += np.append(np.bincount(sorted_distinct(cells) & (_BUCKETS - 1), minlength=_BUCKETS), len(texts))
     return counts
 
 
-def _tf_idf(rows: DataFrame, rarity: np.ndarray, bucket_rows: np.ndarray, length: float) -> DataFrame:
-    """A sparse row for each passage, scaled to `length` before the columns that the benchmark lacks are left out."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            cells, counts = np.unique(_cells(batch["text"])[0], return_counts=True)
-            passage, buckets = np.divmod(cells, _BUCKETS)
-            values = counts * rarity[buckets]
-            values *= length / np.sqrt(run_sums(values**2, equal_runs(passage)))[passage]
-            is_used = bucket_rows[buckets] > 0
-            offsets = equal_runs(passage[is_used])
-            columns = bucket_rows[buckets[is_used]] - 1
-            yield pa.record_batch({"columns": to_lists(columns, offsets), "values": to_lists(values[is_used], offsets)})
-
-    return rows.select("text").mapInArrow(weigh, "columns array<int>, values array<double>")
+def _tf_idf(batch: pa.RecordBatch, rarity: np.ndarray, bucket_rows: np.ndarray) -> pa.RecordBatch:
+    """A sparse row for each passage, scaled to its text's `length` before the columns that the benchmark lacks go."""
+    cells, texts = _cells(batch["text"])
+    cells, counts = np.unique(cells, return_counts=True)
+    passage, buckets = cells // _BUCKETS, cells & (_BUCKETS - 1)
+    values = counts * rarity[buckets]
+    scales = batch["length"].to_numpy()[texts] / np.sqrt(run_sums(values**2, equal_runs(passage)))
+    rows = bucket_rows[buckets]
+    used = np.flatnonzero(rows > 0)
+    values, offsets = values[used] * scales[passage[used]], equal_runs(passage[used])
+    return pa.record_batch({"columns": to_lists(rows[used] - 1, offsets), "values": to_lists(values, offsets)})

@@ -5,12 +5,14 @@ import re
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from mastline.llm import queries
 from mastline.llm.algebra import right_singular_vectors
 from mastline.llm.decontamination import contamination, drop_contaminated, find_items, longest_common_subsequence
+from mastline.llm.latent_space import fit_latent_space, hashed_terms
 from mastline.sources.storage import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -48,6 +50,22 @@ def test_the_randomised_decomposition_finds_the_leading_directions(spark):
     assert np.abs(np.linalg.svd(matrix).Vh[:4] @ found) == pytest.approx(np.eye(4), abs=1e-3)
 
 
+def test_the_latent_space_is_that_of_every_passage_of_a_large_corpus(spark):
+    dice, words = np.random.default_rng(2), np.array([f"w{at}" for at in range(14)])
+    # The texts are made up for the test. Each is one passage, and the last two words are not in the benchmark.
+    items, texts = dice.integers(12, size=(9, 8)), dice.zipf(1.5, size=(50_000, 6)) % 14
+    docs = documents(spark, enumerate(map(" ".join, words[texts])))
+    space = fit_latent_space(docs, small_table(spark, enumerate(map(" ".join, words[items])), ITEMS), rank=4)
+
+    counts = np.vstack([np.eye(14)[some].sum(axis=1) for some in (items, texts)])
+    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
+    matrix = counts * rarity / np.linalg.norm(counts * rarity, axis=1, keepdims=True)
+    matrix[len(items) :] *= (0.25 * len(items) / len(texts)) ** 0.5
+    expected = rarity[:12, None] * np.linalg.svd(matrix[:, :12], full_matrices=False).Vh[:4].T
+    found = space.vectors[space.rows_of(hashed_terms(pa.array(words[:12]))[0])]
+    assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-4)
+
+
 @pytest.mark.parametrize("item_count, block_bytes", [(150, 20_000), (3000, 2**23)])
 def test_recall_of_reworded_items_against_brute_force(spark, item_count, block_bytes):
     dice = random.Random(item_count)
