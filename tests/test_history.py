@@ -3,13 +3,16 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from mastline.dataset import Dataset
+from mastline.functions.periods import PERIOD, with_period
 from mastline.history import editions, indicators, queries
 from mastline.plans import models
 from mastline.plans.build import build
 from mastline.sources import specs
+from mastline.sources.storage import write_parquet
 from mastline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import MOBILE, clean_archives, records, table, write_tables
@@ -87,6 +90,18 @@ def test_a_refresh_of_collected_text_scans_only_its_months(spark, collected, con
     assert sorted(row.mesdatper for row in months.collect()) == [202407, 202409]
 
 
+def test_months_are_stored_together_without_a_task_sorting_its_rows(spark, tmp_path, capsys):
+    rows = with_period(spark.range(1_200_000, numPartitions=1).selectExpr("id", "2025 AS ano", "id % 12 + 1 AS mes"))
+    rows.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+    write_parquet(rows, str(tmp_path / "raw"))
+    files = map(pq.ParquetFile, tmp_path.glob("raw/*.parquet"))
+    groups = [file.read_row_group(at)[PERIOD] for file in files for at in range(file.num_row_groups)]
+    assert sum(map(len, groups)) == 1_200_000
+    assert max(len(group.unique()) for group in groups) <= 2
+
+
 def test_editions_merge_one_by_one_and_twice(spark, awkward_dir, tmp_path):
     rows = Dataset(spark, awkward_dir).editions
     for day in editions.edition_dates(rows):
