@@ -244,3 +244,21 @@ def test_a_damaged_decoy_costs_only_its_own_digest(spark, tmp_path):
         [(1, 1, "readme.txt", 5, None, False), (1, 2, "data.csv", 4, hashlib.sha256(b"a\n1\n").hexdigest(), True)],
     )
     assert (tmp_path / "archive_id=1" / "data.csv").read_text() == "a\n1\n"
+
+
+def test_validation_shuffles_only_the_later_blocks_of_large_archives(spark, monkeypatch):
+    # The records, and the faults among them, are made up for the test.
+    header, record, fault = "Número Estação;Extra\n", f"{'x' * 997};y\n", "1;2;3\n"
+    bodies = [record * 3, fault, record * 6000, record * 6000 + fault]
+    files = [made_up.archive(at, specs.STATIONS, header + body) for at, body in enumerate(bodies)]
+    inspect, shuffled = archives.inspect, []
+
+    def noting(blocks):
+        shuffled.extend(blocks.where("text IS NOT NULL").select("archive_id", "block").collect())
+        return inspect(blocks)
+
+    monkeypatch.setattr(archives, "inspect", noting)
+    verdicts = archives.verdicts_on(spark.createDataFrame(made_up.table("source_archives", files)))
+    expected = [(0, "accepted", 3), (1, "malformed", None), (2, "accepted", 6000), (3, "malformed", None)]
+    assert_same_rows(verdicts.select("archive_id", "status", "record_count"), expected)
+    assert sorted(shuffled) == [(2, 5), (2, 6), (3, 5), (3, 6)]
