@@ -37,6 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop the documents that hold an item of the folder's `benchmark`, verbatim or reworded.
 
     Null and empty texts stay. Repeated rows share their fate, but rows that only share an id, or lack one, do not.
+    The latent space is fitted on every passage of the benchmark and of the documents.
     """
     matches = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, matches)

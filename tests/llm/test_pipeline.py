@@ -8,7 +8,8 @@ from collections import Counter
 from pyspark import cloudpickle
 
 import corpus_pipeline
-from mastline.llm import count_filter, decontamination, encoding, language, token_counts, wavelet
+from mastline.llm import count_filter, decontamination, encoding, language, latent_space, token_counts, wavelet
+from mastline.llm.algebra import summed
 from mastline.sources.storage import small_table, stored
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashing_columns
 
@@ -39,6 +40,22 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert sharded == mixed and docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
+def test_decontamination_learns_from_every_passage(spark, tmp_path, monkeypatch):
+    decompose, row_counts = latent_space.right_singular_vectors, []
+
+    def counting(matrix, width, rank, **options):
+        sparse_rows = options.get("sparse_rows", lambda batch: [batch])
+        row_counts.append(summed(matrix, lambda batch: sum(map(len, sparse_rows(batch))), (1,))[0])
+        return decompose(matrix, width, rank, **options)
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", counting)
+    item = prose(random.Random(10), 30)
+    small_table(spark, [(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, enumerate([item, *item.split() * 1000]))
+    assert corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).count() == 30_000
+    assert row_counts == [30_002]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
