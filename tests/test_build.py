@@ -128,6 +128,19 @@ def test_landed_files_are_inflated_by_several_tasks(spark, reopened, tmp_path, m
     assert tasks == [16]
 
 
+def test_blocks_of_sound_archives_are_not_shuffled_by_archive(landed, reopened, monkeypatch, capsys, as_on_a_cluster):
+    parsed_rows = archives.parsed_rows
+
+    def explained(blocks, *options):
+        blocks.explain()
+        return parsed_rows(blocks, *options)
+
+    monkeypatch.setattr(archives, "parsed_rows", explained)
+    (report,) = collect(reopened(), landed(stations(1, "a", "b")), sources=[specs.STATIONS])
+    plan = capsys.readouterr().out
+    assert report.row_count == 2 and "FileScan" in plan and "Exchange" not in plan
+
+
 def test_a_load_may_hold_only_headers_or_only_rejects(landed, reopened):
     offered = [stations(1), archive(2, specs.INDICATORS, "a\n1;2")]
     report = collect(reopened(), landed(*offered), sources=specs.FACT_SOURCES, pace=Pace(archives_per_load=1))
