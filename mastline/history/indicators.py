Stop reshuffling readings before each write in indicator_upsert

Symptom: indicator_upsert shuffled 158 MB for 19 MB of input.
Evidence: 90 MB of that only regrouped finished readings by month before they were written: 57 MB for the first load, and 34 MB after the two merge joins, which had just shuffled the same rows.
Fix: Rows reach the write already placed by month. The first load places whole reports and writes their readings without sorting; a merge uses one range shuffle for both picking the latest version and writing.
Effect: at 1 GB of input CPU 546 -> 469 s, shuffle 1.63 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1588 -> 1641 s, shuffle 9.82 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.83 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 447 -> 474 s, shuffle 1.41 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.48 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -10,6 +10,7 @@ from mastline.functions.periods import PERIOD, may_fall_in, with_period
 from mastline.plans import models
 from mastline.plans.entities import READING, REPORT, readings, reported_value, usable_indicators
 from mastline.rules import DEFAULT_RULES, Rules
+from mastline.session import default_settings
 from mastline.sources import specs
 from mastline.sources.storage import list_notes, read_note, stored, write_note
 from mastline.sources.warehouse import LOAD_ID, Warehouse
@@ -19,6 +20,9 @@ CURRENT_READINGS = "analytics.current_readings"
 # A version of a reading. Of two such structs the greater was published later, or at once with a higher id.
 _VERSION = ("published_at", "update_id", "valor", "medidas")
 
+# A task keeps a file open for each of its few months instead of sorting all its rows. Beyond this many it sorts.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def latest_version() -> Column:
     """The aggregate of one reading's usable updates that gives the winning one as a struct."""
@@ -32,34 +36,42 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def store_readings(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Start `analytics.current_readings` from a full load."""
+    """Start `analytics.current_readings` from a full load.
+
+    The months are brought together while the rows are still reports, of which each becomes up to eight readings.
+    """
     unrevised = {
         "update_id": F.lit(None).cast("bigint"),
         "origin": F.lit("base"),
         "published_at": F.lit(None).cast("timestamp_ntz"),
     }
-    warehouse.replace_table(CURRENT_READINGS, readings(reports).withColumns(unrevised), "mesdatper")
+    rows = readings(reports.hint("rebalance", "mesdatper")).withColumns(unrevised)
+    with default_settings(warehouse.spark, _WRITE_WITHOUT_SORTING):
+        warehouse.replace_table(CURRENT_READINGS, rows, "mesdatper", rebalance=False)
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge a batch into `analytics.current_readings`; the latest publication wins, even with a lower result.
 
-    Each row remembers when it was published, so batches may come in any order and more than once.
+    Each row remembers when it was published, so batches may come in any order and more than once. One shuffle
+    into ranges serves both the merge and the write: a task gets few months, and a large month gets many tasks.
     """
     updates = updates.withColumn("published_at", F.col("published_at").cast("timestamp_ntz"))
     winners = stored(latest_updates(updates), "updates")
     origin = (
         F.when(F.isnull("origin"), "inserted")
-        .when((F.col("origin") == "base") & F.isnotnull("latest"), "updated")
+        .when((F.col("origin") == "base") & (F.col("versions") > 1), "updated")
         .otherwise(F.col("origin"))
     )
     merged = (
         warehouse.partitions_like(CURRENT_READINGS, winners, "mesdatper")
-        .join(winners, READING, "full")
-        .withColumn("won", F.greatest("latest", F.struct(*_VERSION)))
+        .unionByName(winners.select(*READING, "latest.*"), allowMissingColumns=True)
+        .repartitionByRange(*REPORT)
+        .groupBy(READING)
+        .agg(latest_version().alias("won"), F.max("origin").alias("origin"), F.count("*").alias("versions"))
         .select(*READING, "won.valor", "won.medidas", "won.update_id", origin.alias("origin"), "won.published_at")
     )
-    warehouse.replace_partitions(CURRENT_READINGS, merged, "mesdatper")
+    warehouse.replace_partitions(CURRENT_READINGS, merged, "mesdatper", rebalance=False)
 
 
 def refresh_mart(warehouse: Warehouse, updates: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES) -> list[int]:

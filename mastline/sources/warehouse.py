@@ -126,13 +126,17 @@ class Warehouse:
         columns = column_types(self.spark.read.parquet(parquet).schema)
         self.publish(name, Layout(columns, folder=storage.absolute(self.spark, parquet)))
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole table."""
-        self.publish(name, self._write(name, rows, partition_by))
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, also: Iterable = ()) -> None:
+    def replace_table(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, rebalance: bool = True
+    ) -> None:
+        """Replace the whole table. Turn `rebalance` off if each task already holds the rows of few partitions."""
+        self.publish(name, self._write(name, rows, partition_by, rebalance))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, also: Iterable = (), *, rebalance: bool = True
+    ) -> None:
         """Replace the partitions that `rows` has, empty those in `also` that it lacks, and keep the rest."""
-        self.switch_partitions(name, self._write(name, rows, partition_by), also)
+        self.switch_partitions(name, self._write(name, rows, partition_by, rebalance), also)
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Add rows as one load. Appending under the same id again replaces that load, so a rerun adds nothing.
@@ -212,13 +216,13 @@ class Warehouse:
             return layout
         raise LookupError(f"{name} has not been stored in {self.location}")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> Layout:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, rebalance: bool) -> Layout:
         folder, columns = self.new_folder(name), column_types(rows.schema)
         if partition_by is None:
             storage.write_parquet(rows, folder)
             return Layout(columns, folder=folder)
         # Rebalancing gives small partitions one file each and splits a large one over many tasks.
-        storage.write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
+        storage.write_parquet(rows.hint("rebalance", partition_by) if rebalance else rows, folder, partition_by)
         partitions = storage.partition_folders(self.spark, folder, partition_by)
         return Layout(columns, partition_by=partition_by, partitions=partitions)
 

@@ -1,7 +1,7 @@
 """Merges give the same table however their input is cut, ordered or repeated, and rewrite only what they touch."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +11,12 @@ from mastline.functions.periods import PERIOD, with_period
 from mastline.history import editions, indicators, queries
 from mastline.plans import models
 from mastline.plans.build import build
-from mastline.sources import specs
+from mastline.plans.staging import INDICATOR_COLUMNS
+from mastline.sources import specs, storage
 from mastline.sources.storage import write_parquet
 from mastline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import MOBILE, clean_archives, records, table, write_tables
+from tests.made_up import MOBILE, START, clean_archives, records, table, write_tables
 
 
 def files_of(warehouse: Warehouse, table: str, condition: str) -> set[str]:
@@ -36,6 +37,70 @@ def test_updates_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp_p
     assert untouched and files_of(warehouse, indicators.CURRENT_READINGS, "mesdatper = 202406") == untouched
 
 
+def test_readings_are_shuffled_as_reports_when_stored_and_once_when_merged(spark, awkward_dir, monkeypatch, capsys):
+    def explained(rows, *options):
+        rows.explain()
+        write_parquet(rows, *options)
+
+    monkeypatch.setattr(storage, "write_parquet", explained)
+    data, warehouse = Dataset(spark, awkward_dir), Warehouse(spark)
+    indicators.store_readings(warehouse, data.reports)
+    after_unpivot, _, before_unpivot = capsys.readouterr().out.partition("Generate posexplode")
+    assert "Exchange" not in after_unpivot and "REBALANCE" in before_unpivot
+
+    indicators.merge_updates(warehouse, data.updates)
+    assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
+
+
+def test_a_large_month_of_readings_is_split_and_small_ones_keep_few_files(spark, configure, as_on_a_cluster):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    reports = spark.range(0, 96_000, numPartitions=16).selectExpr(
+        "int(if(id % 2 = 0, 202512, 202501 + id % 11)) AS mesdatper",
+        "id AS codigo_ibge",
+        "'A' AS prestadora",
+        "array_repeat(1, 8) AS medidas",
+        *(f"1D AS {name}" for name in INDICATOR_COLUMNS),
+    )
+    late = {"ano": 2025, "codigo_ibge": 1, "prestadora": "B", "indicador": "IND1", "resultado": "2", **MOBILE}
+    updates = records("update_id mes", [(month, month) for month in range(1, 13)], published_at=START, **late)
+    warehouse, name = Warehouse(spark), indicators.CURRENT_READINGS
+
+    indicators.store_readings(warehouse, reports)
+    assert len(files_of(warehouse, name, "mesdatper = 202512")) >= 3
+    assert len(files_of(warehouse, name, "mesdatper < 202512")) <= 2 * 11
+
+    indicators.merge_updates(warehouse, spark.createDataFrame(table("indicator_updates", updates)))
+    assert len(files_of(warehouse, name, "mesdatper = 202512")) >= 3
+    assert len(files_of(warehouse, name, "mesdatper < 202512")) <= 2 * 11
+    assert warehouse.table(name).count() == 8 * 96_000 + 12
+
+
+def test_a_merge_ignores_null_keys_repeated_updates_and_empty_batches(spark, tmp_path):
+    report = {"ano": 2025, "mes": 1, "codigo_ibge": 1, "prestadora": "A", **MOBILE}
+    loaded = records("indicador resultado numero_de_medidas", [("IND1", "50", "7"), ("IND2", "60", "8")], **report)
+    updates = records(
+        "update_id published_at indicador resultado",
+        [(1, START, "IND2", "40"), (2, START, "IND3", "30"), (3, START + timedelta(1), "IND3", "20")],
+        **report,
+    )
+    keys = ("ano", "mes", "codigo_ibge", "prestadora", "indicador")
+    keyless = [updates[0] | {"update_id": number, key: None} for number, key in enumerate(keys, 4)]
+    tables = {"indicadores_rqual": 2 * loaded + keyless, "indicator_updates": 2 * updates + keyless}
+    data, warehouse = Dataset(spark, write_tables(tmp_path, tables)), Warehouse(spark)
+
+    indicators.store_readings(warehouse, data.reports)
+    for batch in ("false", "update_id < 3", "update_id > 3", "true"):
+        indicators.merge_updates(warehouse, data.updates.where(batch))
+    assert_same_rows(
+        warehouse.table(indicators.CURRENT_READINGS).drop("published_at"),
+        [
+            (202501, 1, "A", "IND1", 50.0, 7, None, "base"),
+            (202501, 1, "A", "IND2", 40.0, None, 1, "updated"),
+            (202501, 1, "A", "IND3", 20.0, None, 3, "inserted"),
+        ],
+    )
+
+
 def test_refreshing_a_mart_over_text_columns_twice_leaves_other_months_alone(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     warehouse, mart = data.warehouse([specs.MUNICIPALITIES, specs.AREA_CODES]), models.INDICATOR_MART
