@@ -18,23 +18,32 @@ _LAYER = ["prestadora", "geracao"]
 
 
 def directory(licences: DataFrame) -> DataFrame:
-    """One record per station: its city, generations, first licence, number of frequencies and position."""
+    """One record per station: its city, generations, first licence, number of frequencies and position.
+
+    A station has several frequencies but seldom several positions, so its distinct frequencies travel apart, in narrow
+    rows, and are counted in the order that the join leaves them in. The band plan bounds how many one task gets of a
+    station. Collecting them as a set in a single aggregate would make every task sort all its licence rows.
+    """
     lowest_code = F.min("codigo_ibge").alias("codigo_ibge")
-    transmitters = per_station(
+    places = per_station(
         licences,
         lowest_code,
         generation_mask().alias("generations"),
         F.min(licence_date()).alias("licensed"),
-        within=["freq_tx_mhz", "latitude", "longitude"],
+        within=["latitude", "longitude"],
     )
-    stations = transmitters.groupBy(STATION).agg(
+    stations = places.groupBy(STATION).agg(
         lowest_code,
         generation_label(F.bit_or("generations")).alias("geracoes"),
         F.min("licensed").alias("first_licensed"),
-        F.count_distinct("freq_tx_mhz").alias("frequencies"),
         lowest_position().alias("position"),
     )
-    return stations.select("*", "position.*").drop("position")
+    transmitters = per_station(licences, within=["freq_tx_mhz"]).join(stations, STATION)
+    return transmitters.groupBy(STATION).agg(
+        *(F.first(name).alias(name) for name in ("codigo_ibge", "geracoes", "first_licensed")),
+        F.count("freq_tx_mhz").alias("frequencies"),
+        *(F.first(f"position.{name}").alias(name) for name in ("latitude", "longitude")),
+    )
 
 
 def network_sizes(licences: DataFrame) -> DataFrame:

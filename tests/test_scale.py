@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.analytics import queries as analytics
+from mastline.analytics.stations import directory
 from mastline.audits import queries as audits
 from mastline.audits.values import indicator_conflicts
 from mastline.dataset import Dataset
@@ -89,6 +90,14 @@ def test_the_station_marts_scan_four_columns_once(spark, sample_dir, plan_of):
         assert schemas == ["codigo_ibge:bigint,empresa_estacao:string,numero_estacao:string,geracao:string"]
 
 
+def test_the_directory_shuffles_no_position_with_each_frequency(spark, sample_dir, plan_of, as_on_a_cluster):
+    plan = plan_of(directory(Dataset(spark, sample_dir).licences))
+    by_frequency = re.findall(r"Exchange hashpartitioning\(.*freq_tx_mhz.*", plan)
+    assert len(by_frequency) == 1 and "latitude" not in by_frequency[0]
+    assert "ObjectHashAggregate" not in plan
+    assert_is_distributed(plan)
+
+
 def test_the_indicator_pivot_filters_in_the_scan_and_shuffles_once(spark, sample_dir, plan_of):
     data = Dataset(spark, sample_dir)
     for plan in map(plan_of, (data[models.INDICATORS], entities.readings(data.reports))):
